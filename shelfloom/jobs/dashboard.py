@@ -19,12 +19,20 @@ from shelfloom.plans.joins import skew_join
 from shelfloom.plans.parallel import concurrently
 from shelfloom.plans.staging import stage, stage_measured
 from shelfloom.schema import RELATED_PRODUCTS, REVIEWS, Catalog
-from shelfloom.sources.csv import write_csv, write_csv_per_key
+from shelfloom.sources.csv import retire_export, write_csv, write_csv_per_key
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = "candidates"
 
+# The reports on a product, and the column that orders each one's rows.
+PRODUCT_REPORT_ORDER = {
+    "helpful_reviews_high": "review_rank",
+    "helpful_reviews_low": "review_rank",
+    "better_selling_similar": "similar_rank",
+    "daily_rating_trend": "review_date",
+}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -42,10 +50,8 @@ def product_reports(catalog: Catalog, asin: str | None = None) -> dict[str, Data
     similar = reports.better_selling_similar(catalog.products, catalog.related_products, asin)
     trend = reports.daily_rating_trend(catalog.reviews, asin)
     return {
-        "helpful_reviews_high": high.orderBy("product_asin", "review_rank"),
-        "helpful_reviews_low": low.orderBy("product_asin", "review_rank"),
-        "better_selling_similar": similar.orderBy("product_asin", "similar_rank"),
-        "daily_rating_trend": trend.orderBy("product_asin", "review_date"),
+        name: rows.orderBy("product_asin", order)
+        for (name, order), rows in zip(PRODUCT_REPORT_ORDER.items(), (high, low, similar, trend))
     }
 
 
@@ -142,6 +148,8 @@ def _export(
     for name, rows in on_catalog.items():
         writes[name] = partial(write_csv, _with_fixed_decimals(rows), f"{output}/{name}")
     concurrently(products.sparkSession, writes)
+    for skipped in PRODUCT_REPORT_ORDER.keys() - on_products.keys():
+        retire_export(products.sparkSession, f"{output}/{skipped}")
 
 
 def _with_fixed_decimals(rows: DataFrame) -> DataFrame:

@@ -21,12 +21,13 @@ checked(table_name, a, b, a_known, b_known, breaks_check) AS (
            b IN (SELECT asin FROM products), a >= b FROM pairs
 ),
 counted AS (
-    SELECT table_name, count(*) FILTER (a IS NULL OR b IS NULL) AS not_null,
+    SELECT table_name, count(checked.table_name) FILTER (a IS NULL OR b IS NULL) AS not_null,
            count(a || b) - count(DISTINCT (a, b)) FILTER (a || b IS NOT NULL) AS primary_key,
            count(a) FILTER (NOT a_known) AS first_foreign_key,
            count(b) FILTER (NOT b_known) AS second_foreign_key,
            count(*) FILTER (breaks_check) AS "check"
-    FROM checked GROUP BY table_name
+    FROM (SELECT unnest(['category_hierarchy', 'product_category', 'related_products']) AS table_name) names
+    LEFT JOIN checked USING (table_name) GROUP BY table_name
 )
 SELECT * FROM counted
 UNPIVOT (violations FOR rule_name IN (not_null, primary_key, first_foreign_key, second_foreign_key, "check"))

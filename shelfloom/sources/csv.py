@@ -3,16 +3,23 @@
 An export is a folder of UTF-8 files, each with a header, whose name order is the row order. A
 field is quoted only if it holds a comma, a quote or a line break, and inner quotes are doubled.
 Null and the empty string are both an empty field.
+
+An export takes the place of an earlier one only once it is complete. The earlier one is not
+deleted, but kept in the folder ``_replaced`` beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfloom.plans.ordering import running_totals
-from shelfloom.sources.files import SharedPath
+from shelfloom.sources.files import SharedPath, TemporaryFolder
 
 # Keeps every file small enough for one reader, since quoted line breaks make CSV unsplittable.
 ROWS_PER_FILE = 1_000_000
@@ -28,28 +35,36 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, *, split_by: str | None = None) -> None:
-    """Export ``rows`` in place of an earlier export. No rows give a file with just the header.
-
-    With ``split_by``, each value of that column gets a subfolder ``<split_by>=<value>``.
-    """
-    _require_replaceable(SharedPath(rows.sparkSession, folder), split_by)
-    writer = rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE)
-    if split_by:
-        writer = writer.partitionBy(split_by)
-    writer.csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Export ``rows`` in place of an earlier export. No rows give a file with just the header."""
+    with _replacing(rows.sparkSession, folder) as pending:
+        _writer(rows).csv(pending, header=True)
 
 
 def write_csv_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
     """Export a subfolder for each of ``keys``, with just the header if the key has no rows.
 
-    ``keys`` has one column, which ``rows`` has too. It names the subfolder and is not exported.
+    ``keys`` has one column, which ``rows`` has too. It is not exported, but names the subfolders
+    ``<column>=<value>``.
     """
     (key,) = keys.columns
-    write_csv(rows, folder, split_by=key)
     names = [F.lit(name).alias(name) for name in rows.columns if name != key]
     headers = keys.join(rows.select(key).distinct(), key, "left_anti").select(key, *names)
-    headers.write.options(**_DIALECT).partitionBy(key).csv(folder, mode="append")
+    with _replacing(rows.sparkSession, folder) as pending:
+        _writer(rows).partitionBy(key).csv(pending, header=True)
+        _writer(headers).partitionBy(key).csv(pending, mode="append")
+
+
+def retire_export(spark: SparkSession, folder: str) -> None:
+    """Put the export in ``folder`` aside, if there is one. Any other content is refused."""
+    export = SharedPath(spark, folder)
+    for name in export.child_names():
+        if not (name.startswith("part-") or "=" in name or name == "_SUCCESS"):
+            raise FileExistsError(f"{export} holds {name}, which is not part of a CSV export")
+    if export.exists():
+        archive = export.parent / "_replaced"
+        archive.make_folder()
+        export.move_to(archive / f"{export.name}-{uuid4().hex[:12]}")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -91,10 +106,18 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _require_replaceable(folder: SharedPath, split_by: str | None) -> None:
-    """Refuse a folder with foreign content, which overwriting would take along."""
-    for name in folder.child_names():
-        is_part = name.startswith("part-") and name.endswith(".csv")
-        is_subfolder = split_by is not None and name.startswith(f"{split_by}=")
-        if not (is_part or is_subfolder or name in ("_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of a CSV export")
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+
+
+@contextmanager
+def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder that takes the place of ``folder`` if the block succeeds."""
+    target = SharedPath(spark, folder)
+    pending = TemporaryFolder(spark, target.parent / f"_pending-{uuid4().hex}")
+    try:
+        yield str(pending / target.name)
+        retire_export(spark, folder)
+        (pending / target.name).move_to(target)
+    finally:
+        pending.remove()

@@ -23,6 +23,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent())
+
     @property
     def _fs(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())

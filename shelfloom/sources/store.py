@@ -35,8 +35,8 @@ class NotPublished(LookupError):
 class Folders:
     """Where a table lives: its ``rows``, and the ``upserts`` that override some of them."""
 
-    rows: Sequence[str] = ()
-    upserts: Sequence[str] = ()
+    rows: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
 
 
 class TableStore:
