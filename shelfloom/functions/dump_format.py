@@ -13,11 +13,13 @@ A record looks like this::
       reviews: total: 8  downloaded: 1  avg rating: 3.5
         2001-1-5  cutomer: C1  rating: 5  votes:  12  helpful:  10
 
-Apart from ``strip``, every function here expects a line that is already stripped.
+Apart from ``strip`` and ``may_be``, every function here expects a line that is already stripped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ REVIEW = (
     r"(\d{4}-\d{1,2}-\d{1,2})\s+cutomer:?\s*(\S+)"
     r"\s+rating:\s*(\d+)\s+votes:\s*(\d+)\s+helpful:\s*(\d+)"
 )
+SIMILAR_COUNT = r"^\S+\s+(\d+)(?!\S)"
+BEFORE_SIMILAR_LIST = r"^\S+\s+\S+\s+"
 CATEGORY_TOKEN = r"\|([^|\[]+)\[(\d{1,18})\]"
 
 # What the format counts as white space: Unicode's, and the separators U+001C to U+001F.
@@ -46,17 +50,28 @@ def _regex(pattern: str) -> str:
 
 
 def strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends; plain spaces go first, since that is much quicker."""
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
-def opens_record(line: Column) -> Column:
-    return line.rlike(_regex(f"^{OPENING_LABEL}:"))
+def kind(line: Column) -> Column:
+    """The line's label in lower case, or else ``path``, ``review``, ``summary`` or ``other``."""
+    labels = "|".join((OPENING_LABEL, *FIELD_LABELS))
+    return (
+        F.when(line.rlike(_regex(f"^(?:{labels}):")), F.lower(F.substring_index(line, ":", 1)))
+        .when(line.contains("|"), "path")
+        .when(line.rlike(_regex(f"^{REVIEW}")), "review")
+        .when(line.rlike(_regex(f"^{SUMMARY_LABEL}")), "summary")
+        .otherwise("other")
+    )
 
 
-def label(line: Column) -> Column:
-    """The lower-cased label that the line starts with, or null."""
-    labels = "|".join((OPENING_LABEL, *FIELD_LABELS))
-    return F.lower(F.regexp_substr(line, F.lit(_regex(f"^(?:{labels})(?=:)"))))
+def may_be(raw_line: Column, kinds: Collection[str]) -> Column:
+    """A quick test that every unstripped line of one of these kinds passes, and few others do."""
+    starts = {"review": r"\d", "summary": SUMMARY_LABEL}
+    any_start = "|".join(starts.get(name, f"{name}:") for name in kinds)
+    starts_right = raw_line.rlike(_regex(rf"^\s*+(?:{any_start})"))
+    return raw_line.contains("|") | starts_right if "path" in kinds else starts_right
 
 
 def labelled_value(line: Column) -> Column:
@@ -64,19 +79,33 @@ def labelled_value(line: Column) -> Column:
     return strip(F.substr(line, F.instr(line, ":") + 1))
 
 
-def words(line: Column) -> Column:
-    return F.split(line, _regex(r"\s+"))
+def has_similar_count(line: Column) -> Column:
+    return line.rlike(_regex(SIMILAR_COUNT))
+
+
+def similar_count(line: Column) -> Column:
+    """The digits of a line that ``has_similar_count``."""
+    return F.regexp_extract(line, _regex(SIMILAR_COUNT), 1)
 
 
-def is_summary(line: Column) -> Column:
-    return line.rlike(_regex(f"^{SUMMARY_LABEL}"))
+def has_similar_list(line: Column) -> Column:
+    return line.rlike(_regex(BEFORE_SIMILAR_LIST))
+
+
+def similar_list(line: Column) -> Column:
+    """The ASINs of a line that ``has_similar_list``."""
+    return F.split(F.regexp_replace(line, _regex(BEFORE_SIMILAR_LIST), ""), _regex(r"\s+"))
+
+
+def has_summary(line: Column) -> Column:
+    return line.rlike(_regex(SUMMARY))
 
 
 def summary(line: Column) -> Column:
-    """The declared figures, each null if it does not fit its type; null for a cut-off line."""
+    """The figures of a line that ``has_summary``, each null if it does not fit its type."""
     pattern = _regex(SUMMARY)
     return F.when(
-        line.rlike(pattern),
+        line.isNotNull(),
         F.struct(
             F.regexp_extract(line, pattern, 1).try_cast("int").alias("total_reviews"),
             F.regexp_extract(line, pattern, 2).try_cast("int").alias("downloaded_reviews"),
@@ -86,11 +115,11 @@ def summary(line: Column) -> Column:
 
 
 def review_words(line: Column) -> Column:
-    """The five values of a review line; all of them are empty for any other line.
+    """The five values of a review line.
 
     Review lines are the bulk of a dump, so the pattern runs once instead of once per value.
     """
-    return F.split(F.regexp_replace(line, _regex(f"^(?:{REVIEW})?.*"), "$1 $2 $3 $4 $5"), " ")
+    return F.split(F.regexp_replace(line, _regex(f"^{REVIEW}.*"), "$1 $2 $3 $4 $5"), " ")
 
 
 def review(values: Column) -> Column:
@@ -104,6 +133,10 @@ def review(values: Column) -> Column:
     )
 
 
+def token_count(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(CATEGORY_TOKEN))
+
+
 def token_names(line: Column) -> Column:
     """The unstripped names of the line's category tokens, from left to right."""
     return F.regexp_extract_all(line, F.lit(CATEGORY_TOKEN), 1)

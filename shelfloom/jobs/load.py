@@ -40,7 +40,7 @@ class DumpTables:
 
     @cached_property
     def judged(self) -> Staged:
-        records = normalize.judge_records(dump.records(self.lines))
+        records = normalize.judge_records(stage(dump.records(self.lines)))
         return stage_measured(records, sound=F.count_if("sound"))
 
     @cached_property
@@ -89,7 +89,7 @@ class CatalogLoad:
         self._draft = TableStore(spark, target).draft(
             from_scratch=True, resume_key=dump_fingerprint(spark, dump_path)
         )
-        self._source = DumpTables(dump.parse_lines_once(read_dump(spark, dump_path)))
+        self._source = DumpTables(dump.parse_lines(dump.classify(read_dump(spark, dump_path))))
 
     def violations(self) -> dict[str, int]:
         """How often each of the nine faults occurs."""

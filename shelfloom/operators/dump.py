@@ -1,91 +1,87 @@
-"""Parsing a dump: from positioned lines to records, review lines and category tokens.
+"""Parsing a dump: from its lines to records, review lines and category tokens.
 
-Everything works line by line. A record is never gathered into one row, so neither a huge file nor
-a product with millions of review lines ends up in a single task.
+Everything works line by line, so neither a huge file nor a product with millions of review lines
+ends up in a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions import dump_format as fmt
+from shelfloom.functions.rules import first_that_holds, is_bad_rating, is_overlong
 from shelfloom.plans.joins import skew_join
-from shelfloom.plans.ordering import block_offsets, running_totals
-from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.ordering import running_counts, running_totals
+
+# Spark's sorts are quick only while the first key tells rows apart, so the file name comes last.
+RECORD = ["record_no", "file_name"]
+RECORD_PLACE = ["file_name", "record_no"]
+
+# The kinds of line that set a record's own fields.
+RECORD_KINDS = (*fmt.FIELD_LABELS, "path", "summary")
 
-BLOCK = ["file_name", "block"]
-RECORD = ["file_name", "record_no"]
-PARSED_VALUES = ("value", "words", "summary", "review", "token_ids", "token_names")
+_TOKEN = ["category_source_id", "category_name", "parent_source_id"]
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its ``record_no`` (0 in a preamble), ``kind``, ``text`` and parsed values.
+def is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
 
-    The result is lazy and reads ``lines`` more than once, which suits a table of lines. Text files
-    need ``parse_lines_once``.
+
+def review_faults() -> dict[str, Column]:
+    """The faults of a parsed review line, in the order in which they are reported."""
+    return {
+        "bad_date": F.isnull("review.review_date"),
+        "bad_rating": is_bad_rating("review.rating"),
+        "long_customer": is_overlong("review.customer_id"),
+        "bad_votes": F.isnull("review.votes") | F.isnull("review.helpful"),
+    }
+
+
+def classify(lines: DataFrame, *needed: str) -> DataFrame:
+    """Replace ``line_text`` with the stripped ``text`` and its ``kind``.
+
+    If only some kinds are ``needed``, most lines of other kinds are dropped before any more work is
+    spent on them. Opening lines always stay, and with ``path`` so does every line with a token.
     """
-    parsed = _parse_blocks(lines)
-    return _number_records(parsed, _records_before(parsed))
+    if needed:
+        lines = lines.where(fmt.may_be(F.col("line_text"), (fmt.OPENING_LABEL, *needed)))
+    stripped = lines.withColumn("text", fmt.strip(F.col("line_text"))).drop("line_text")
+    return stripped.withColumn("kind", fmt.kind(F.col("text")))
 
 
-def parse_lines_once(
-    lines: DataFrame, session: SparkSession | None = None, *, keep: Sequence[str] = PARSED_VALUES
+def number_lines(
+    classified: DataFrame, session: SparkSession | None = None, **counted: Column
 ) -> DataFrame:
-    """Like ``parse_lines``, but scans and parses once, and stages the columns in ``keep``."""
-    columns = [*BLOCK, "position", "opens", "opened", "kind", *keep]
-    parsed = stage(_parse_blocks(lines).select(*columns), session)
-    return _number_records(parsed, stage_measured(_records_before(parsed)).as_lookup())
-
-
-def _parse_blocks(lines: DataFrame) -> DataFrame:
-    """Parse each line, and count the records ``opened`` so far in its block."""
-    text, kind, label = F.col("text"), F.col("kind"), F.col("label")
-    block = Window.partitionBy(*BLOCK).orderBy("position")
-    has_bar = text.contains("|")
-    classified = (
-        lines.select(*BLOCK, "position", fmt.strip(F.col("line_text")).alias("text"))
-        .withColumn("opens", fmt.opens_record(text).cast("int"))
-        .withColumn("opened", F.sum("opens").over(block.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("label", fmt.label(text))
-        .withColumn("review_words", F.when(label.isNull() & ~has_bar, fmt.review_words(text)))
-        .withColumn(
-            "kind",
-            F.when(label.isNotNull(), label)
-            .when(has_bar, "path")
-            .when(F.col("review_words")[0] != "", "review")
-            .when(fmt.is_summary(text), "summary")
-            .otherwise("other"),
-        )
-    )
-    values = {
-        "value": F.when(label != "similar", fmt.labelled_value(text)),
-        "words": F.when(label == "similar", fmt.words(text)),
-        "summary": F.when(kind == "summary", fmt.summary(text)),
-        "review": F.when(kind == "review", fmt.review(F.col("review_words"))),
-        "token_ids": F.when(has_bar, fmt.token_ids(text)),
-        "token_names": F.when(has_bar, fmt.token_names(text)),
-    }
-    return classified.withColumns(values).drop("label", "review_words")
+    """Add ``line_no``, ``record_no`` (0 in a preamble) and other running counts within each file.
 
+    The lines must come block by block, as ``sources.dump`` delivers them. They are read once,
+    without a shuffle, and staged in ``session``.
+    """
+    counted = {"line_no": F.lit(True), "record_no": is_kind(fmt.OPENING_LABEL), **counted}
+    return running_counts(classified, counted, within="file_name", session=session)
 
-def _records_before(parsed: DataFrame) -> DataFrame:
-    return block_offsets(parsed, within=["file_name"], blocks=["block"], before=F.col("opens"))
 
+def parse_lines(classified: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Number the lines, and turn the text of review lines into a ``review`` and its ``fault``.
 
-def _number_records(parsed: DataFrame, records_before: DataFrame) -> DataFrame:
-    return (
-        parsed.join(records_before, BLOCK, "left")
-        .withColumn("record_no", F.col("opened") + F.zeroifnull("before"))
-        .drop("opens", "opened", "before")
+    ``reviews_seen`` counts a file's review lines so far, and ``sound_seen`` those without a fault.
+    """
+    is_review = is_kind("review")
+    typed = (
+        classified.withColumn("values", F.when(is_review, fmt.review_words(F.col("text"))))
+        .withColumn("review", F.when(is_review, fmt.review(F.col("values"))))
+        .withColumn("fault", F.when(is_review, first_that_holds(review_faults())))
+        .withColumn("text", F.when(~is_review, F.col("text")))
+        .drop("values")
     )
+    is_sound = is_review & F.isnull("fault")
+    return number_lines(typed, session, reviews_seen=is_review, sound_seen=is_sound)
 
 
 def lines_of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
     """The parsed lines of these kinds that belong to a record."""
-    return lines.where(F.col("kind").isin(*kinds) & (F.col("record_no") > 0))
+    return lines.where(is_kind(*kinds) & (F.col("record_no") > 0))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -93,32 +89,26 @@ def records(lines: DataFrame) -> DataFrame:
 
     A number that does not fit its column is null, and sets ``bad_number``.
     """
-    kind, declared = F.col("kind"), F.get("words", 1)
-
-    def last(value: Column | str, condition: Column) -> Column:
-        return F.max_by(value, F.when(condition, F.struct("block", "position")))
-
-    relevant = lines_of_kind(lines, fmt.OPENING_LABEL, *fmt.FIELD_LABELS, "path", "summary")
-    fields = relevant.groupBy(*RECORD).agg(
-        fmt.source_id(F.max(F.when(kind == fmt.OPENING_LABEL, F.col("value")))).alias("source_id"),
-        last("value", kind == "asin").alias("asin"),
-        last("value", kind == "title").alias("title"),
-        last("value", kind == "group").alias("group_name"),
-        last("value", kind == "salesrank").alias("rank_text"),
-        last(declared, fmt.is_digits(declared)).alias("similar_text"),
-        last(F.slice("words", 3, F.size("words")), F.size("words") > 2).alias("similar_asins"),
-        last("summary", F.col("summary").isNotNull()).alias("summary"),
-        F.sum(F.when(kind == "path", F.size("token_ids")).otherwise(0)).alias("path_nodes"),
+    rank = fmt.labelled_value(F.col("rank_line"))
+    fields = _deciding_lines(lines).select(
+        *RECORD_PLACE,
+        fmt.source_id(fmt.labelled_value(F.col("id_line"))).alias("source_id"),
+        fmt.labelled_value(F.col("asin_line")).alias("asin"),
+        fmt.labelled_value(F.col("title_line")).alias("title"),
+        fmt.labelled_value(F.col("group_line")).alias("group_name"),
+        F.when(fmt.is_digits(rank), rank).alias("rank_digits"),
+        F.ifnull(fmt.similar_count(F.col("count_line")), F.lit("0")).alias("count_digits"),
+        fmt.similar_list(F.col("list_line")).alias("similar_asins"),
+        fmt.summary(F.col("summary_line")).alias("summary"),
+        F.col("path_nodes").try_cast("int").alias("categories_count"),
     )
-    has_rank = F.ifnull(fmt.is_digits(F.col("rank_text")), F.lit(False))
     typed = fields.withColumns(
         {
-            "salesrank": F.when(has_rank, F.col("rank_text").try_cast("int")),
+            "salesrank": F.col("rank_digits").try_cast("int"),
             "total_reviews": F.nvl2("summary", "summary.total_reviews", F.lit(0)),
             "downloaded_reviews": F.nvl2("summary", "summary.downloaded_reviews", F.lit(0)),
             "average_rating": F.col("summary.average_rating"),
-            "similar_products_count": F.ifnull("similar_text", F.lit("0")).try_cast("int"),
-            "categories_count": F.col("path_nodes").try_cast("int"),
+            "similar_products_count": F.col("count_digits").try_cast("int"),
         }
     )
     malformed = F.col("summary").isNotNull() & (
@@ -126,34 +116,49 @@ def records(lines: DataFrame) -> DataFrame:
     )
     bad_number = (
         malformed
-        | (has_rank & F.isnull("salesrank"))
+        | (F.isnotnull("rank_digits") & F.isnull("salesrank"))
         | F.isnull("similar_products_count")
         | F.isnull("categories_count")
     )
     flagged = typed.withColumns({"malformed": malformed, "bad_number": bad_number})
-    return flagged.drop("rank_text", "similar_text", "summary", "path_nodes")
+    return flagged.drop("rank_digits", "count_digits", "summary")
+
+
+def _deciding_lines(lines: DataFrame) -> DataFrame:
+    """Per record, the last line that sets each of its fields, and its number of path nodes."""
+    text = F.col("text")
+    sets = {
+        "id_line": is_kind(fmt.OPENING_LABEL),
+        "asin_line": is_kind("asin"),
+        "title_line": is_kind("title"),
+        "group_line": is_kind("group"),
+        "rank_line": is_kind("salesrank"),
+        "count_line": is_kind("similar") & fmt.has_similar_count(text),
+        "list_line": is_kind("similar") & fmt.has_similar_list(text),
+        "summary_line": is_kind("summary") & fmt.has_summary(text),
+    }
+    nodes = F.when(is_kind("path"), fmt.token_count(text)).otherwise(0)
+    by_record = lines_of_kind(lines, fmt.OPENING_LABEL, *RECORD_KINDS).groupBy(*RECORD)
+    return by_record.agg(
+        *(F.max_by(text, F.when(sets[name], F.col("line_no"))).alias(name) for name in sets),
+        F.sum(nodes).alias("path_nodes"),
+    )
 
 
 def record_texts(lines: DataFrame) -> DataFrame:
-    """Each record's non-empty lines as one text, joined block by block and then across blocks."""
-    pieces = (
+    """Each record's non-empty lines as one text. A load never needs a record in one piece."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return (
         lines.where((F.col("record_no") > 0) & (F.col("text") != ""))
-        .groupBy(*RECORD, "block")
-        .agg(
-            F.max(F.when(F.col("kind") == fmt.OPENING_LABEL, F.col("text"))).alias("opening"),
-            F.count("*").alias("line_count"),
-            _joined_in_order("position").alias("text"),
+        .groupBy(*RECORD)
+        .agg(in_order.alias("texts"))
+        .select(
+            *RECORD_PLACE,
+            fmt.labelled_value(F.col("texts")[0]).alias("id_text"),
+            F.size("texts").cast("bigint").alias("line_count"),
+            F.array_join("texts", "\n").alias("record_text"),
         )
     )
-    return pieces.groupBy(*RECORD).agg(
-        fmt.labelled_value(F.max("opening")).alias("id_text"),
-        F.sum("line_count").alias("line_count"),
-        _joined_in_order("block").alias("record_text"),
-    )
-
-
-def _joined_in_order(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
 
 
 def similar_entries(parsed_records: DataFrame) -> DataFrame:
@@ -164,60 +169,71 @@ def similar_entries(parsed_records: DataFrame) -> DataFrame:
         F.posexplode_outer("similar_asins").alias("index", "similar_asin"),
     )
     list_no = F.zeroifnull(F.col("index") + 1).cast("bigint").alias("list_no")
-    return entries.select(*RECORD, list_no, "similar_asin", "similar_products_count")
-
+    return entries.select(*RECORD_PLACE, list_no, "similar_asin", "similar_products_count")
 
-def review_lines(lines: DataFrame) -> DataFrame:
-    """The typed, unchecked values of every review line, with its place in the dump."""
-    return lines_of_kind(lines, "review").select(*RECORD, "block", "position", "review.*")
 
-
-def number_reviews(reviews: DataFrame) -> DataFrame:
-    """Add ``review_no``, a review line's place among those of its record."""
-    return running_totals(reviews, within=RECORD, order=["position"], review_no=F.lit(1))
+def numbered_reviews(lines: DataFrame) -> DataFrame:
+    """The unchecked values of every review line, its ``fault`` and its place in its record."""
+    openings = lines_of_kind(lines, fmt.OPENING_LABEL).select(
+        *RECORD, F.col("reviews_seen").alias("reviews_before")
+    )
+    review_no = (F.col("reviews_seen") - F.col("reviews_before")).alias("review_no")
+    placed = skew_join(lines_of_kind(lines, "review"), openings, RECORD)
+    return placed.select(*RECORD_PLACE, review_no, "review.*", "fault")
 
 
 def tokens(lines: DataFrame) -> DataFrame:
-    """One row per category token on ``lines``. Its parent is the token to its left."""
-    index = F.col("index")
+    """One row per category token in the ``text`` of ``lines``. Its parent is the one before it."""
+    text, index = F.col("text"), F.col("index")
     return (
-        lines.select("*", F.posexplode("token_ids").alias("index", "category_source_id"))
+        lines.withColumns({"ids": fmt.token_ids(text), "names": fmt.token_names(text)})
+        .select("*", F.posexplode("ids").alias("index", "category_source_id"))
         .withColumns(
             {
                 "depth": index + 1,
-                "category_name": fmt.strip(F.get("token_names", index)),
-                "parent_source_id": F.get("token_ids", index - 1),
+                "category_name": fmt.strip(F.get("names", index)),
+                "parent_source_id": F.get("ids", index - 1),
             }
         )
-        .drop("index")
+        .drop("ids", "names", "index")
+    )
+
+
+def sightings(lines: DataFrame) -> DataFrame:
+    """Category tokens, each with how often it is ``seen`` and the first ``place`` where it is.
+
+    A dump repeats the same few paths, so equal lines are counted first and taken apart once.
+    ``lines`` need only ``file_name, line_no, text``.
+    """
+    distinct_lines = (
+        lines.where(F.col("text").contains("|"))
+        .groupBy("text", "file_name")
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("seen"))
     )
+    place = F.struct("file_name", "line_no", "depth").alias("place")
+    return tokens(distinct_lines).select(*_TOKEN, "seen", place)
 
 
 def numbered_tokens(lines: DataFrame) -> DataFrame:
     """The tokens on lines of any kind, numbered within their record or preamble."""
-    count = F.size("token_ids")
-    counted = running_totals(lines.where(count > 0), within=RECORD, order=["position"], seen=count)
-    token_no = (F.col("seen") - count + F.col("depth")).alias("token_no")
-    return tokens(counted).select(
-        *RECORD, token_no, "category_source_id", "category_name", "parent_source_id"
-    )
+    holding = _with_token_count(lines.where(F.col("text").contains("|")))
+    counted = running_totals(holding, within=RECORD, order=["line_no"], seen=F.col("token_count"))
+    token_no = (F.col("seen") - F.col("token_count") + F.col("depth")).alias("token_no")
+    return tokens(counted).select(*RECORD_PLACE, token_no, *_TOKEN)
 
 
 def path_nodes(lines: DataFrame) -> DataFrame:
     """The nodes of each record's category paths, with the record's number of nodes."""
-    count = F.size("token_ids")
-    paths = lines_of_kind(lines, "path").where(count > 0)
-    totals = paths.groupBy(*RECORD).agg(F.sum(count).cast("int").alias("categories_count"))
-    numbered = running_totals(paths, within=RECORD, order=["position"], path_no=F.lit(1))
-    return tokens(skew_join(numbered, totals, RECORD)).select(
-        *RECORD,
-        "path_no",
-        "depth",
-        "category_source_id",
-        "category_name",
-        "parent_source_id",
-        "categories_count",
-    )
+    paths = _with_token_count(lines_of_kind(lines, "path"))
+    totals = paths.groupBy(*RECORD).agg(F.sum("token_count").cast("int").alias("categories_count"))
+    counts = (F.col("token_count") > 0).cast("int")
+    numbered = running_totals(paths, within=RECORD, order=["line_no"], path_no=counts)
+    nodes = tokens(skew_join(numbered, totals, RECORD))
+    return nodes.select(*RECORD_PLACE, "path_no", "depth", *_TOKEN, "categories_count")
+
+
+def _with_token_count(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("token_count", fmt.token_count(F.col("text")))
 
 
 def line_profile(lines: DataFrame) -> DataFrame:

@@ -7,17 +7,21 @@ sound is rejected, with the first of its faults as the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.functions.rules import first_that_holds, is_bad_rating, is_blank, is_overlong
+from shelfloom.functions.dump_format import token_ids
+from shelfloom.functions.rules import first_that_holds, is_blank, is_overlong
 from shelfloom.operators import dump
-from shelfloom.operators.dump import BLOCK, RECORD
+from shelfloom.operators.dump import RECORD, RECORD_PLACE
 from shelfloom.plans.joins import skew_join, union_all
 from shelfloom.plans.ordering import running_totals, top_k
 from shelfloom.plans.staging import stage
 from shelfloom.schema import PRODUCT_ATTRIBUTES
 
+# Categories are numbered in stretches of this many lines of a file.
+_STRETCH_LINES = 2**20
+
 
 def record_faults() -> dict[str, Column]:
     """The faults of a judged record, in the order in which they are reported."""
@@ -30,16 +34,6 @@ def record_faults() -> dict[str, Column]:
     }
 
 
-def review_faults() -> dict[str, Column]:
-    """The faults of a review line, in the order in which they are reported."""
-    return {
-        "bad_date": F.isnull("review_date"),
-        "bad_rating": is_bad_rating("rating"),
-        "long_customer": is_overlong("customer_id"),
-        "bad_votes": F.isnull("votes") | F.isnull("helpful"),
-    }
-
-
 def judge_records(records: DataFrame, earlier_ids: DataFrame | None = None) -> DataFrame:
     """Add ``kept``, ``reused_id``, ``fault`` and ``sound`` to parsed records.
 
@@ -48,7 +42,7 @@ def judge_records(records: DataFrame, earlier_ids: DataFrame | None = None) -> D
     ``source_id, asin`` pairs of kept records that were loaded before these.
     """
     records = records.withColumn("kept", ~is_blank("asin") & ~is_blank("title"))
-    place = F.struct(F.lit(1).alias("load"), *RECORD)
+    place = F.struct(F.lit(1).alias("load"), *RECORD_PLACE)
     claims = records.where(F.col("kept") & F.isnotnull("source_id")).select(
         "source_id", "asin", place.alias("since")
     )
@@ -86,40 +80,45 @@ def collapse_versions(versions: DataFrame, order: Column, *extra: Column) -> Dat
 def products(judged: DataFrame) -> DataFrame:
     """The products of the sound records, each with the first file that holds it."""
     first_file = F.min("file_name").alias("file_name")
-    return collapse_versions(judged.where("sound"), F.struct(*RECORD), first_file)
+    return collapse_versions(judged.where("sound"), F.struct(*RECORD_PLACE), first_file)
 
 
 def reviews(lines: DataFrame, judged: DataFrame, after: int = 0) -> DataFrame:
     """The sound reviews of sound records, numbered in dump order from ``after + 1``.
 
     The unit of work is a *run*, the reviews that one record has in one block. Ids are handed out
-    to runs first. The reviews themselves then need one shuffle, on a key of bounded size.
+    to runs first. The reviews themselves then need just one join, on a key of bounded size.
     """
     run = [*RECORD, "block"]
-    sound = dump.review_lines(lines).where(first_that_holds(review_faults()).isNull())
-    runs = stage(skew_join(sound.groupBy(*run).count(), _owners(judged), RECORD))
-    allotted = running_totals(runs, blocks=BLOCK, order=["record_no"], last_id=F.col("count"))
-    place = F.row_number().over(Window.partitionBy(*run).orderBy("position"))
-    review_id = F.col("last_id") - F.col("count") + place + after
-    return sound.join(allotted, run).withColumn("review_id", review_id)
+    sound = dump.lines_of_kind(lines, "review").where(F.isnull("fault"))
+    spans = sound.groupBy(*run).agg(F.count("*").alias("size"), F.max("sound_seen").alias("end"))
+    runs = stage(spans.join(_owners(judged), RECORD))
+    allotted = running_totals(
+        runs, blocks=["file_name", "block"], order=["record_no"], last_id=F.col("size")
+    ).select(*run, "product_asin", (F.col("last_id") - F.col("end") + after).alias("shift"))
+    review_id = (F.col("sound_seen") + F.col("shift")).alias("review_id")
+    return sound.join(allotted, run).select("file_name", review_id, "product_asin", "review.*")
 
 
 def first_sightings(lines: DataFrame) -> DataFrame:
     """Each category source id with the place, name and parent of its first token in the dump."""
-    sighting = F.struct(*BLOCK, "position", "depth", "category_name", "parent_source_id")
-    return (
-        dump.tokens(lines)
-        .groupBy("category_source_id")
-        .agg(F.min(sighting).alias("first"))
-        .select("category_source_id", "first.*")
+    first = F.min(F.struct("place", "category_name", "parent_source_id")).alias("first")
+    firsts = dump.sightings(lines).groupBy("category_source_id").agg(first)
+    return firsts.select(
+        "category_source_id", "first.category_name", "first.parent_source_id", "first.place.*"
     )
 
 
 def categories(sightings: DataFrame, after: int = 0) -> DataFrame:
     """Number the ids whose first sighting has a name, in dump order from ``after + 1``."""
     named = sightings.where(~is_blank("category_name"))
-    numbered = running_totals(named, blocks=BLOCK, order=["position", "depth"], serial=F.lit(1))
-    return numbered.withColumn("category_id", F.col("serial") + after).drop("serial")
+    numbered = running_totals(
+        named.withColumn("stretch", F.expr(f"line_no DIV {_STRETCH_LINES}")),
+        blocks=["file_name", "stretch"],
+        order=["line_no", "depth"],
+        serial=F.lit(1),
+    )
+    return numbered.withColumn("category_id", F.col("serial") + after).drop("stretch", "serial")
 
 
 def hierarchy_edges(children: DataFrame, known: DataFrame) -> DataFrame:
@@ -140,9 +139,9 @@ def hierarchy_edges(children: DataFrame, known: DataFrame) -> DataFrame:
 
 def category_mentions(lines: DataFrame, judged: DataFrame, known: DataFrame) -> DataFrame:
     """``file_name, product_asin, category_id`` for every path node of a sound record."""
-    paths = dump.lines_of_kind(lines, "path").select(*RECORD, "token_ids")
+    paths = dump.lines_of_kind(lines, "path").select(*RECORD, token_ids(F.col("text")).alias("ids"))
     nodes = skew_join(paths, _owners(judged), RECORD).select(
-        "file_name", "product_asin", F.explode("token_ids").alias("category_source_id")
+        "file_name", "product_asin", F.explode_outer("ids").alias("category_source_id")
     )
     ids = known.select("category_source_id", "category_id")
     return skew_join(nodes, ids, "category_source_id").drop("category_source_id")
@@ -171,10 +170,7 @@ def related_pairs(versions: DataFrame, known: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame, judged: DataFrame) -> DataFrame:
     """Faulty kept records, with ``review_no`` 0, and the faulty reviews of sound records."""
-    checked = dump.review_lines(lines).select(
-        *RECORD, "block", "position", first_that_holds(review_faults()).alias("fault")
-    )
-    faulty = dump.number_reviews(checked).where(F.isnotnull("fault"))
+    faulty = dump.numbered_reviews(lines).where(F.isnotnull("fault"))
     of_reviews = skew_join(faulty, judged.where("sound").select(*RECORD, "asin"), RECORD)
     of_records = judged.where(F.isnotnull("fault")).withColumn("review_no", F.lit(0))
     return union_all(
@@ -185,13 +181,13 @@ def rejects(lines: DataFrame, judged: DataFrame) -> DataFrame:
 def fault_counts(lines: DataFrame, judged: DataFrame) -> DataFrame:
     """``fault, violations``: how many kept records, or review lines of them, have each fault."""
     kept = judged.where("kept")
-    faulty = dump.review_lines(lines).where(first_that_holds(review_faults()).isNotNull())
+    faulty = dump.lines_of_kind(lines, "review").where(F.isnotnull("fault"))
     of_kept = skew_join(faulty, kept.select(*RECORD), RECORD)
     return union_all(
         rows.agg(*(F.count_if(test).alias(name) for name, test in faults.items())).unpivot(
             [], list(faults), "fault", "violations"
         )
-        for rows, faults in ((kept, record_faults()), (of_kept, review_faults()))
+        for rows, faults in ((kept, record_faults()), (of_kept, dump.review_faults()))
     )
 
 

@@ -23,7 +23,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     route = F.hash(*keys)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def absent_from(stored: DataFrame, proposed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,12 +7,12 @@ a summary with one row per block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfloom.plans.staging import stage
+from shelfloom.plans.staging import stage, stage_measured
 
 Order = Sequence[Column | str]
 
@@ -30,7 +30,9 @@ def top_k(rows: DataFrame, k: int, *, within: Sequence[str], order: Order, rank:
     return _first_rows(rows, k, within, order, rank).withColumn(rank, F.col(rank).cast("bigint"))
 
 
-def _first_rows(rows: DataFrame, k: int, within: Sequence[str], order: Order, rank: str):
+def _first_rows(
+    rows: DataFrame, k: int, within: Sequence[str], order: Order, rank: str
+) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
@@ -43,7 +45,7 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return stage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def block_offsets(
+def _block_offsets(
     rows: DataFrame, *, within: Sequence[str], blocks: Sequence[str], **amounts: Column
 ) -> DataFrame:
     """For every block of a group but the first, the sums of ``amounts`` over earlier blocks."""
@@ -70,7 +72,7 @@ def running_totals(
     """
     keys = [*within, *blocks]
     carried = {f"_{name}_before": amount for name, amount in amounts.items()}
-    offsets = block_offsets(rows, within=within, blocks=blocks, **carried)
+    offsets = _block_offsets(rows, within=within, blocks=blocks, **carried)
     block = Window.partitionBy(*keys).orderBy(*order)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -81,6 +83,44 @@ def running_totals(
     )
 
 
+def row_in_task() -> Column:
+    """How many earlier rows of its task this expression was evaluated for."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def running_counts(
+    rows: DataFrame,
+    conditions: Mapping[str, Column],
+    *,
+    within: str,
+    session: SparkSession | None = None,
+) -> DataFrame:
+    """Per condition, add how many rows of the group have met it so far, without a shuffle.
+
+    The rows of each ``block`` must already be side by side and in order in one task, as a scan
+    leaves them. Every task counts while it stages its rows, and the counts are then shifted block
+    by block. Conditions must not be null.
+    """
+    # A branch is evaluated only for the rows that take it, so each counts just those.
+    in_task = {
+        name: F.when(met, row_in_task() + 1).otherwise(F.col("_row") - row_in_task())
+        for name, met in conditions.items()
+    }
+    counted = stage(rows.withColumn("_row", row_in_task()).withColumns(in_task).drop("_row"), session)
+    blocks = counted.groupBy("block", within).agg(
+        *(F.max(name).alias(name) for name in conditions),
+        *(F.count_if(met).alias(f"_{name}") for name, met in conditions.items()),
+    )
+    so_far = Window.partitionBy(within).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = {f"_{name}": F.sum(f"_{name}").over(so_far) - F.col(name) for name in conditions}
+    by_block = stage_measured(blocks.withColumns(shifts).drop(*conditions)).as_lookup()
+    return (
+        counted.join(by_block, ["block", within])
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in conditions})
+        .drop(*shifts)
+    )
+
+
 def number_rows(
     rows: DataFrame, name: str, *, within: Sequence[str] = (), order: Order, after: int = 0
 ) -> DataFrame:
@@ -104,7 +144,15 @@ def with_next(
     return _with_neighbour(rows, name, value, within, order, F.lead, F.min_by)
 
 
-def _with_neighbour(rows, name, value, within, order, shift, at_border) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    within: Sequence[str],
+    order: str,
+    shift: Callable[..., Column],
+    at_border: Callable[..., Column],
+) -> DataFrame:
     keys = [*within, "block"]
     borders = rows.groupBy(*keys).agg(at_border(value, order).alias("_across"))
     across = borders.withColumn(

@@ -97,5 +97,6 @@ def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
 
 
 def _write(rows: DataFrame, folder: TemporaryFolder, session: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(str(folder))
+    # Staged columns are mostly keys and scores, on which trying a dictionary doubles the cost.
+    rows.write.option("parquet.enable.dictionary", False).parquet(str(folder), mode="append")
     return session.read.schema(rows.schema).parquet(str(folder))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
 from shelfloom.jobs.load import DumpTables
-from shelfloom.operators import feeds, quality
+from shelfloom.operators import dump, feeds, quality
 from shelfloom.plans.joins import union_all
-from shelfloom.queries.common import parsed_lines
+from shelfloom.queries.common import archived_lines, numbered_lines
 from shelfloom.sources.tables import open_catalog, read_table
 
 # Feed rows have no serial id yet, so the rules on those ids do not apply to them.
@@ -61,10 +61,10 @@ def declared_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full load of the dump would add, remove and change in the stored products."""
-    loaded = DumpTables(parsed_lines(spark, data_dir)).build(schema.PRODUCTS)
+    loaded = DumpTables(numbered_lines(spark, data_dir, *dump.RECORD_KINDS)).build(schema.PRODUCTS)
     return quality.product_changes(open_catalog(spark, data_dir).products, loaded)
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the dump names or places in more than one way."""
-    return quality.category_conflicts(parsed_lines(spark, data_dir))
+    return quality.category_conflicts(archived_lines(spark, data_dir, "path"))

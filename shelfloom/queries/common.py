@@ -9,7 +9,7 @@ from shelfloom.jobs.merge import copy_catalog
 from shelfloom.operators import dump
 from shelfloom.plans.staging import scratch_folder
 from shelfloom.schema import DUMP_LINES, Table
-from shelfloom.sources.dump import lines_from_table, write_dump
+from shelfloom.sources.dump import blocks_of_table, write_dump
 from shelfloom.sources.store import Snapshot, TableStore
 from shelfloom.sources.tables import open_catalog, read_table
 
@@ -27,14 +27,17 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot
     return copy_catalog(open_catalog(spark, data_dir), new_store(spark), tables)
 
 
-def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positioned lines of the archived dump."""
-    return lines_from_table(read_table(spark, data_dir, DUMP_LINES))
+def archived_lines(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """The classified lines of the dump that is archived as a table, or its ``needed`` kinds."""
+    return dump.classify(read_table(spark, data_dir, DUMP_LINES), *needed)
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed lines of the archived dump."""
-    return dump.parse_lines(archived_lines(spark, data_dir))
+def numbered_lines(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    return dump.number_lines(blocks_of_table(archived_lines(spark, data_dir, *needed)))
+
+
+def parsed_lines(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    return dump.parse_lines(blocks_of_table(archived_lines(spark, data_dir, *needed)))
 
 
 def restored_dump(spark: SparkSession, data_dir: str) -> str:

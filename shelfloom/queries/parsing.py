@@ -5,51 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators import dump
-from shelfloom.operators.dump import RECORD
-from shelfloom.queries.common import parsed_lines, restored_dump, with_float_rating
+from shelfloom.operators.dump import RECORD_PLACE
+from shelfloom.queries.common import numbered_lines, parsed_lines, restored_dump, with_float_rating
 from shelfloom.sources.dump import read_dump
 
 
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's text files, cut into whole multi-line records."""
-    lines = read_dump(spark, restored_dump(spark, data_dir))
-    return dump.record_texts(dump.parse_lines_once(lines, keep=["text"]))
+    lines = dump.classify(read_dump(spark, restored_dump(spark, data_dir)))
+    return dump.record_texts(dump.number_lines(lines))
 
 
 def dump_category_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category token on any line, titles and preambles included."""
-    return dump.numbered_tokens(parsed_lines(spark, data_dir))
+    return dump.numbered_tokens(numbered_lines(spark, data_dir, "path"))
 
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's id, ASIN, title, group and sales rank."""
-    records = dump.records(parsed_lines(spark, data_dir))
-    return records.select(*RECORD, "source_id", "asin", "title", "group_name", "salesrank")
+    records = dump.records(numbered_lines(spark, data_dir, "asin", "title", "group", "salesrank"))
+    return records.select(*RECORD_PLACE, "source_id", "asin", "title", "group_name", "salesrank")
 
 
 def extract_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's list of similar products, and the length that it declares."""
-    return dump.similar_entries(dump.records(parsed_lines(spark, data_dir)))
+    return dump.similar_entries(dump.records(numbered_lines(spark, data_dir, "similar")))
 
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of each record's category paths, with their depth and parent."""
-    return dump.path_nodes(parsed_lines(spark, data_dir))
+    return dump.path_nodes(numbered_lines(spark, data_dir, "path"))
 
 
 def extract_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review figures that each record declares."""
     figures = ["total_reviews", "downloaded_reviews", "average_rating", "malformed"]
-    return with_float_rating(dump.records(parsed_lines(spark, data_dir)).select(*RECORD, *figures))
+    records = dump.records(numbered_lines(spark, data_dir, "summary"))
+    return with_float_rating(records.select(*RECORD_PLACE, *figures))
 
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review line as typed values."""
-    reviews = dump.number_reviews(dump.review_lines(parsed_lines(spark, data_dir)))
-    values = ["review_date", "customer_id", "rating", "votes", "helpful"]
-    return reviews.select(*RECORD, "review_no", *values)
+    return dump.numbered_reviews(parsed_lines(spark, data_dir, "review")).drop("fault")
 
 
 def dump_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's lines counted by kind."""
-    return dump.line_profile(parsed_lines(spark, data_dir))
+    return dump.line_profile(numbered_lines(spark, data_dir))

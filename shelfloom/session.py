@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""Spark sessions with the settings that suit these jobs. Any other session works too."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -22,3 +24,20 @@ def build_session(
     """Start or reuse a session. Cluster size and master are left to ``spark-submit``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def local_session(
+    cores: int = 8, memory: str = "6g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A quiet session on this machine alone, tuned for many short jobs on small tables."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session(settings={**local, **(settings or {})})

@@ -1,8 +1,9 @@
-"""Reading dumps as positioned lines.
+"""Reading dumps as lines in blocks.
 
-Every reader here returns ``file_name, block, position, line_text``. Sorting by the first three
-gives *dump order*. A block is a bounded run of consecutive lines, which lets later steps work on
-a large file, or a large record, in many tasks.
+A *block* is a bounded run of consecutive lines of one file, which lets later steps work on a large
+file, or a large record, in many tasks. Every reader here returns ``file_name, block, line_text``,
+with the lines of each block side by side and in order in one task. *Dump order* is the order of
+file names, then of blocks, then of the lines in a block.
 
 A dump file is either one text file, possibly compressed, or a folder ``file_name=<name>`` of
 ``part-<number>`` files that follow one another, as ``write_dump`` lays it out.
@@ -15,27 +16,30 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.plans.ordering import row_in_task
+
 TABLE_BLOCK_LINES = 2**15
 
 # A compressed file is a single split, so splits are cut further every 2**20 lines.
 _SPLIT_BLOCK_BITS = 20
 # Byte offsets within a part take the low bits of a block number, the part's number the rest.
 _OFFSET_BITS = 40
-# monotonically_increasing_id counts a task's rows in its low 33 bits.
-_ROW_IN_TASK = 2**33 - 1
 
 
-def lines_from_table(dump_lines: DataFrame, block_lines: int = TABLE_BLOCK_LINES) -> DataFrame:
-    """Position the rows of a table of ``file_name, line_no, line_text``."""
-    return dump_lines.selectExpr(
-        "file_name", f"line_no DIV {block_lines} AS block", "line_no AS position", "line_text"
+def blocks_of_table(lines: DataFrame, block_lines: int = TABLE_BLOCK_LINES) -> DataFrame:
+    """Arrange a table of lines, in any order, into blocks by its ``file_name`` and ``line_no``."""
+    return (
+        lines.withColumn("block", F.expr(f"line_no DIV {block_lines}"))
+        .repartition("block", "file_name")
+        .sortWithinPartitions("block", "file_name", "line_no")
+        .drop("line_no")
     )
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read a dump file, folder or glob as UTF-8, with U+FFFD for invalid bytes.
 
-    Blocks and positions depend on how Spark splits the files, so they hold for one scan only.
+    Blocks depend on how Spark splits the files, so they hold for one scan only.
     """
     text = spark.read.text(path)
     in_parts = "file_name" in text.columns
@@ -43,13 +47,13 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.schema(_schema(in_parts)).text(path)
     else:
         _require_distinct_names(text.inputFiles())
-    return position_lines(_locate(text, in_parts))
+    return blocks_of_scan(_locate(text, in_parts))
 
 
 def stream_dump(
     spark: SparkSession, folder: str, *, in_parts: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Watch ``folder`` for dump files. Each micro-batch still needs ``position_lines``."""
+    """Watch ``folder`` for dump files. Each micro-batch still needs ``blocks_of_scan``."""
     reader = spark.readStream.schema(_schema(in_parts))
     if files_per_batch is not None:
         if in_parts:
@@ -58,13 +62,10 @@ def stream_dump(
     return _locate(reader.option("maxFileAge", "36500d").text(folder), in_parts)
 
 
-def position_lines(scanned: DataFrame) -> DataFrame:
-    """Number freshly scanned lines in the order in which their task reads them."""
-    numbered = scanned.withColumn("position", F.monotonically_increasing_id())
-    chunk = F.shiftright(F.col("position").bitwiseAND(_ROW_IN_TASK), _SPLIT_BLOCK_BITS)
-    return numbered.select(
-        "file_name", (F.col("split") + chunk).alias("block"), "position", "line_text"
-    )
+def blocks_of_scan(scanned: DataFrame) -> DataFrame:
+    """Turn the ``split`` of freshly scanned lines into their ``block``."""
+    chunk = F.shiftright(row_in_task(), _SPLIT_BLOCK_BITS)
+    return scanned.select("file_name", (F.col("split") + chunk).alias("block"), "line_text")
 
 
 def write_dump(dump_lines: DataFrame, folder: str) -> None:

@@ -16,7 +16,7 @@ from shelfloom.plans.joins import absent_from, skew_join, union_all
 from shelfloom.plans.parallel import concurrently
 from shelfloom.plans.staging import stage
 from shelfloom.schema import Table
-from shelfloom.sources.dump import position_lines
+from shelfloom.sources.dump import blocks_of_scan
 from shelfloom.sources.store import Draft
 from shelfloom.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ def load_dump(stream: DataFrame) -> StreamJob:
     """Merge a ``stream_dump`` into the six tables, and note in ``LEDGER`` what each file added."""
 
     def parse(batch: DataFrame, spark: SparkSession) -> DataFrame:
-        return dump.parse_lines_once(position_lines(batch), spark)
+        return dump.parse_lines(dump.classify(blocks_of_scan(batch)), spark)
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         if schema.PRODUCTS in draft and LEDGER not in draft:

@@ -7,24 +7,14 @@ from pyspark.sql import SparkSession
 
 from shelfloom.jobs.load import load_catalog
 from shelfloom.schema import Catalog
-from shelfloom.session import build_session
+from shelfloom.session import local_session
 from shelfloom.sources.tables import open_catalog
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "shelfloom tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-        },
-    )
+    session = local_session()
     yield session
     session.stop()
 

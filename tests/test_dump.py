@@ -10,7 +10,7 @@ import pytest
 
 from shelfloom import schema
 from shelfloom.operators import dump, normalize
-from shelfloom.sources.dump import lines_from_table, read_dump, write_dump
+from shelfloom.sources.dump import blocks_of_table, read_dump, write_dump
 from shelfloom.sources.tables import read_table
 from tests.samples import SMALL_DUMP, frame
 from tests.support import assert_same_rows, sample_dir, settings
@@ -67,12 +67,12 @@ REVIEW_CASES = {
 
 def parse(spark, text: str, block_lines: int = 3):
     rows = [("dump", number, line) for number, line in enumerate(text.split("\n"))]
-    return dump.parse_lines(lines_from_table(frame(spark, schema.DUMP_LINES, rows), block_lines))
+    lines = dump.classify(frame(spark, schema.DUMP_LINES, rows[::-1]))
+    return dump.parse_lines(blocks_of_table(lines, block_lines))
 
 
 def record_texts(spark, path):
-    lines = dump.parse_lines_once(read_dump(spark, str(path)), keep=["text"])
-    return dump.record_texts(lines)
+    return dump.record_texts(dump.number_lines(dump.classify(read_dump(spark, str(path)))))
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,7 @@ def test_record_grammar(judged_cases, case):
 
 
 def test_review_grammar(spark):
-    reviews = dump.review_lines(parse(spark, "\n".join(["Id: 1", *REVIEW_CASES])))
+    reviews = dump.numbered_reviews(parse(spark, "\n".join(["Id: 1", *REVIEW_CASES])))
     values = reviews.select("review_date", "customer_id", "rating", "votes", "helpful")
     assert_same_rows(values, filter(None, REVIEW_CASES.values()))
 
@@ -141,5 +141,5 @@ def test_a_dump_written_in_many_parts_reads_back_whole(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_dump(table, str(tmp_path / "text"))
     assert len(list(tmp_path.glob("text/*/part-*"))) > len(list(tmp_path.glob("text/*=*")))
-    expected = dump.record_texts(dump.parse_lines(lines_from_table(table)))
+    expected = dump.record_texts(dump.number_lines(blocks_of_table(dump.classify(table))))
     assert_same_rows(record_texts(spark, tmp_path / "text"), expected)

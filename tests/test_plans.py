@@ -46,6 +46,22 @@ def test_numbering_continues_across_blocks(spark, grouped):
     assert_same_rows(numbered.select("place", "n"), expected)
 
 
+@pytest.mark.parametrize("compiled", ["true", "false"])
+def test_counts_continue_across_blocks_and_tasks(spark, grouped, compiled):
+    rows, lists = grouped
+    blocked = rows.withColumn("block", F.expr("place DIV 16")).repartition(3, "group", "block")
+    in_order = blocked.sortWithinPartitions(F.desc("block"), "group", "place")
+    conditions = {"all": F.lit(True), "nulls": F.isnull("value")}
+    with settings(spark, {"spark.sql.codegen.wholeStage": compiled}):
+        counted = ordering.running_counts(in_order, conditions, within="group")
+    expected = [
+        (place, n, sum(value is None for _, value in items[:n]))
+        for items in lists.values()
+        for n, (place, _) in enumerate(items, 1)
+    ]
+    assert_same_rows(counted.select("place", "all", "nulls"), expected)
+
+
 def test_neighbours_are_found_across_blocks(spark, grouped):
     rows, lists = grouped
     with settings(spark, MANY_BLOCKS):
