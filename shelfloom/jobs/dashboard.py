@@ -7,6 +7,7 @@ subfolder ``product=<ASIN>``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,18 +20,40 @@ from shelfloom.plans.joins import skew_join
 from shelfloom.plans.parallel import concurrently
 from shelfloom.plans.staging import stage, stage_measured
 from shelfloom.schema import RELATED_PRODUCTS, REVIEWS, Catalog
-from shelfloom.sources.csv import retire_export, write_csv, write_csv_per_key
+from shelfloom.sources.csv import key_folder, retire_export, write_csv, write_csv_per_key
 
 log = logging.getLogger(__name__)
 
 CANDIDATES = "candidates"
 
-# The reports on a product, and the column that orders each one's rows.
-PRODUCT_REPORT_ORDER = {
-    "helpful_reviews_high": "review_rank",
-    "helpful_reviews_low": "review_rank",
-    "better_selling_similar": "similar_rank",
-    "daily_rating_trend": "review_date",
+
+@dataclass(frozen=True)
+class ProductReport:
+    """How to ``answer`` a report for one ASIN or, given None, for all; and its rows' ``order``."""
+
+    answer: Callable[[Catalog, str | None], DataFrame]
+    order: str
+
+
+PRODUCT_REPORTS = {
+    "helpful_reviews_high": ProductReport(
+        lambda catalog, asin: reports.helpful_reviews(catalog.reviews, asin), "review_rank"
+    ),
+    "helpful_reviews_low": ProductReport(
+        lambda catalog, asin: reports.helpful_reviews(
+            catalog.reviews, asin, high_rating_first=False
+        ),
+        "review_rank",
+    ),
+    "better_selling_similar": ProductReport(
+        lambda catalog, asin: reports.better_selling_similar(
+            catalog.products, catalog.related_products, asin
+        ),
+        "similar_rank",
+    ),
+    "daily_rating_trend": ProductReport(
+        lambda catalog, asin: reports.daily_rating_trend(catalog.reviews, asin), "review_date"
+    ),
 }
 
 
@@ -43,15 +66,11 @@ class Dashboard:
     reports: dict[str, DataFrame]
 
 
-def product_reports(catalog: Catalog, asin: str | None = None) -> dict[str, DataFrame]:
-    """The four ordered reports on the product ``asin``, or on every product."""
-    high = reports.helpful_reviews(catalog.reviews, asin)
-    low = reports.helpful_reviews(catalog.reviews, asin, high_rating_first=False)
-    similar = reports.better_selling_similar(catalog.products, catalog.related_products, asin)
-    trend = reports.daily_rating_trend(catalog.reviews, asin)
+def product_reports(catalog: Catalog, asin: str) -> dict[str, DataFrame]:
+    """The four ordered reports on the product ``asin``."""
     return {
-        name: rows.orderBy("product_asin", order)
-        for (name, order), rows in zip(PRODUCT_REPORT_ORDER.items(), (high, low, similar, trend))
+        name: report.answer(catalog, asin).orderBy(report.order)
+        for name, report in PRODUCT_REPORTS.items()
     }
 
 
@@ -84,15 +103,22 @@ def run_dashboard(
     on_product = product_reports(catalog, asin) if asin is not None else {}
     on_catalog = catalog_reports(catalog)
     if output is not None:
-        selected = matches.sparkSession.range(0, 1, 1, 1).select(F.lit(asin).alias("product"))
-        _export(on_product, selected, on_catalog, output)
+        writes = _catalog_writes(on_catalog, output)
+        for name in PRODUCT_REPORTS:
+            folder = f"{output}/{name}"
+            if asin is None:
+                writes[name] = partial(retire_export, matches.sparkSession, folder)
+            else:
+                rows = _with_fixed_decimals(on_product[name])
+                writes[name] = partial(write_csv, rows, folder, key_folder("product", asin))
+        concurrently(matches.sparkSession, writes)
     return Dashboard(asin, matches, on_product | on_catalog)
 
 
 def resolve_requests(catalog: Catalog, requests: DataFrame, output: str) -> DataFrame:
     """Resolve a table of requests, and export the candidates of the ambiguous ones."""
     matches = stage(lookups.find_matches(requests, catalog.products))
-    resolved = lookups.resolve(requests, matches)
+    resolved = stage(lookups.resolve(requests, matches))
     candidates = lookups.ambiguous_candidates(resolved, matches)
     write_csv(candidates.orderBy("lookup_id", "asin"), f"{output}/{CANDIDATES}")
     return resolved
@@ -113,13 +139,20 @@ def serve_requests(
         return skew_join(rows, wanted, "product_asin", "left_semi")
 
     pairs = of_wanted(reports.both_ways(catalog.related_products)).toDF(*RELATED_PRODUCTS.columns)
-    narrowed = catalog.with_tables({REVIEWS: of_wanted(catalog.reviews), RELATED_PRODUCTS: pairs})
-    on_products = product_reports(narrowed)
-    # A pair also reports on its other end, which nobody may have asked for.
-    similar = of_wanted(on_products["better_selling_similar"])
-    on_products["better_selling_similar"] = similar.orderBy("product_asin", "similar_rank")
-    _export(on_products, wanted.toDF("product"), catalog_reports(catalog), output)
-    return resolved, on_products
+    reviews = stage(of_wanted(catalog.reviews))
+    narrowed = catalog.with_tables({REVIEWS: reviews, RELATED_PRODUCTS: pairs})
+
+    def export(name: str, report: ProductReport) -> DataFrame:
+        # A pair also reports on its other end, which nobody may have asked for.
+        rows = stage(of_wanted(report.answer(narrowed, None))).orderBy("product_asin", report.order)
+        keyed = _with_fixed_decimals(rows).withColumn("product", F.col("product_asin"))
+        write_csv_per_key(keyed, wanted.toDF("product"), f"{output}/{name}")
+        return rows
+
+    writes = {name: partial(export, name, report) for name, report in PRODUCT_REPORTS.items()}
+    writes |= _catalog_writes(catalog_reports(catalog), output)
+    written = concurrently(requests.sparkSession, writes)
+    return resolved, {name: written[name] for name in PRODUCT_REPORTS}
 
 
 def _only_match(selector: Selector, matches: DataFrame) -> str | None:
@@ -135,21 +168,11 @@ def _only_match(selector: Selector, matches: DataFrame) -> str | None:
     return None
 
 
-def _export(
-    on_products: dict[str, DataFrame],
-    products: DataFrame,
-    on_catalog: dict[str, DataFrame],
-    output: str,
-) -> None:
-    writes = {}
-    for name, rows in on_products.items():
-        keyed = _with_fixed_decimals(rows).withColumn("product", F.col("product_asin"))
-        writes[name] = partial(write_csv_per_key, keyed, products, f"{output}/{name}")
-    for name, rows in on_catalog.items():
-        writes[name] = partial(write_csv, _with_fixed_decimals(rows), f"{output}/{name}")
-    concurrently(products.sparkSession, writes)
-    for skipped in PRODUCT_REPORT_ORDER.keys() - on_products.keys():
-        retire_export(products.sparkSession, f"{output}/{skipped}")
+def _catalog_writes(on_catalog: dict[str, DataFrame], output: str) -> dict[str, Callable]:
+    return {
+        name: partial(write_csv, _with_fixed_decimals(rows), f"{output}/{name}")
+        for name, rows in on_catalog.items()
+    }
 
 
 def _with_fixed_decimals(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfloom import schema
 from shelfloom.operators import dump, normalize
 from shelfloom.operators.quality import row_counts
-from shelfloom.plans.parallel import concurrently
+from shelfloom.plans.parallel import concurrently, side_by_side
 from shelfloom.plans.staging import Staged, scratch_scope, stage, stage_measured
 from shelfloom.schema import Table
 from shelfloom.sources.dump import dump_fingerprint, read_dump
@@ -74,7 +74,7 @@ class DumpTables:
     def build_all(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """The rows of several tables, with their shared inputs staged side by side."""
         spark = self.lines.sparkSession
-        concurrently(spark, {"records": lambda: self.judged, "categories": lambda: self.categories})
+        side_by_side(spark, lambda: self.judged, lambda: self.categories)
         return concurrently(spark, {table: partial(self.build, table) for table in tables})
 
 

@@ -1,109 +1,136 @@
 """Review rings: groups of customers who give the same products the same rating at the same time.
 
-Two patterns are found. A ``lockstep`` ring acts together again and again, on several products. A
-``burst`` is a crowd that hits one product on one day, far beyond the product's usual pace.
+A *wave* is a run of days on which a product gets one rating far more often than it usually does.
+A ``lockstep`` ring rides waves together again and again, on several products. A ``burst`` is one
+wave that is large by itself. Customers are only ever joined to waves and never to each other, so
+the work stays linear however large a wave or a ring is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfloom.operators.review_analytics import review_bursts
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import skew_join, union_all
-from shelfloom.plans.overlap import PAIR, overlapping_pairs
-from shelfloom.plans.staging import stage
+from shelfloom.plans.staging import stage, stage_measured
 
-_ACT = ["customer_id", "product_asin", "rating", "review_date"]
-_RING = ["pattern", "ring_id"]
+_DAY = ["product_asin", "rating", "review_date"]
+_RING = ["ring_id", "pattern"]
 
 
-def detect_review_rings(reviews: DataFrame, min_members: int = 3) -> DataFrame:
+def detect_review_rings(
+    reviews: DataFrame, *, min_members: int = 3, min_products: int = 3, min_burst: int = 8
+) -> DataFrame:
     """One row per ring and member, with the ring's extent and how far it moved a mean rating.
 
-    ``rating_shift`` is the largest change that the ring made to a product's mean, and null if
-    nobody else reviewed its products.
+    A ring is named after its first wave. ``rating_shift`` is the largest change that it made to a
+    product's mean, and null if nobody else reviewed its products.
     """
-    acts = union_all([lockstep_acts(reviews), burst_acts(reviews)])
-    written = stage(skew_join(reviews.groupBy(*_ACT).count(), acts, _ACT))
-    rings = written.groupBy(*_RING).agg(
-        F.count_distinct("customer_id").alias("ring_size"),
-        F.count_distinct("product_asin").alias("ring_products"),
-        F.sum("count").alias("ring_reviews"),
-        F.min("review_date").alias("first_review"),
-        F.max("review_date").alias("last_review"),
+    days = stage_measured(wave_days(reviews, min_members)).as_lookup()
+    acts = stage(skew_join(reviews, days, _DAY).groupBy("customer_id", "wave", *_DAY).count())
+    crowds = acts.groupBy("wave").agg(F.count_distinct("customer_id").alias("members"))
+    bursts = crowds.where(F.col("members") >= min_burst).select("wave", "wave")
+    rings_of_waves = union_all(
+        rows.toDF("wave", "ring_id").withColumn("pattern", F.lit(pattern))
+        for pattern, rows in (
+            ("lockstep", _lockstep_rings(acts, reviews, min_members, min_products)),
+            ("burst", bursts),
+        )
     )
-    described = rings.where(F.col("ring_size") >= min_members).join(_shifts(written, reviews), _RING)
-    return skew_join(written.select(*_RING, "customer_id").distinct(), described, _RING)
+    written = stage(skew_join(acts, rings_of_waves, "wave"))
+    members = written.select("pattern", "ring_id", "customer_id").distinct()
+    return skew_join(members, _describe(written, reviews), ["pattern", "ring_id"])
 
 
-def lockstep_acts(
-    reviews: DataFrame, min_products: int = 3, days: int = 3, min_overlap: float = 0.1
+def wave_days(
+    reviews: DataFrame, min_reviews: int, days: int = 3, usual_days: int = 90, factor: float = 5
 ) -> DataFrame:
-    """The reviews by which customers agree, within ``days``, on at least ``min_products``.
+    """``product_asin, rating, review_date, wave`` for the days that belong to a wave.
 
-    Each review falls into two overlapping time windows, so that close ones always share a window.
-    Two customers must also share ``min_overlap`` of all their windows, which rules out the chance
-    meetings of someone who reviews everything. Chains of such pairs form a ring.
+    Within ``days`` of such a day the rating was given at least ``min_reviews`` times, and at
+    ``factor`` times its pace on the other days within ``usual_days``. Windows run over one row per
+    calendar day.
     """
-    slot = F.floor(F.unix_date("review_date") / max(days, 1))
-    acts = stage(
-        reviews.select(*_ACT)
-        .distinct()
-        .withColumn("window", F.explode(F.array(slot, slot + 1)))
-        .withColumn("item", F.struct("product_asin", "rating", "window"))
-        .select(F.col("customer_id").alias("owner"), "item", "review_date")
-    )
-    candidates = overlapping_pairs(
-        acts.select("owner", "item").distinct(), min_shared=min_products, min_jaccard=min_overlap
-    )
-    meetings = stage(
-        skew_join(candidates.select(*PAIR), acts.toDF("owner1", "item", "date1"), "owner1")
-        .join(acts.toDF("owner2", "item", "date2"), ["owner2", "item"])
-        .where(F.abs(F.datediff("date1", "date2")) <= days)
-    )
-    products_met = meetings.groupBy(*PAIR).agg(F.count_distinct("item.product_asin").alias("met"))
-    pairs = products_met.where(F.col("met") >= min_products).select(*PAIR)
-    proven = skew_join(meetings, pairs, PAIR)
-    joint = union_all(
-        proven.select(f"owner{side}", "item.product_asin", "item.rating", f"date{side}").toDF(*_ACT)
-        for side in "12"
-    )
-    rings = connected_components(pairs).toDF("customer_id", "ring_id")
-    return skew_join(joint.distinct(), rings, "customer_id", "left").withColumns(
-        {"pattern": F.lit("lockstep"), "ring_id": F.ifnull("ring_id", "customer_id")}
+    timeline = Window.partitionBy("product_asin", "rating").orderBy("day")
+    near = F.sum("count").over(timeline.rangeBetween(-days, days))
+    around = F.sum("count").over(timeline.rangeBetween(-usual_days, usual_days))
+    usual = (F.col("around") - F.col("near")) * (2 * days + 1) / (2 * (usual_days - days))
+    continues = F.col("day") - F.lag("day").over(timeline) <= days
+    start = F.max(F.when(F.col("starts"), F.col("review_date"))).over(timeline)
+    return (
+        reviews.groupBy(*_DAY)
+        .count()
+        .withColumn("day", F.unix_date("review_date"))
+        .withColumns({"near": near, "around": around})
+        .where(F.col("near") >= F.greatest(F.lit(min_reviews), usual * factor))
+        .withColumn("starts", ~continues.eqNullSafe(True))
+        .select(*_DAY, F.concat_ws("/", start, "product_asin", "rating").alias("wave"))
     )
 
 
-def burst_acts(reviews: DataFrame, min_crowd: int = 8, min_agreement: float = 0.8) -> DataFrame:
-    """The reviews of crowds that, on a day of a burst, nearly all gave the same rating."""
-    day = ["product_asin", "review_date"]
-    bursts = review_bursts(reviews, min_reviews=min_crowd).select(*day)
-    acts = stage(skew_join(reviews, bursts, day).select(*_ACT).distinct())
-    crowds = (
-        acts.groupBy(*day, "rating")
-        .count()
-        .groupBy(*day)
-        .agg(F.max(F.struct("count", "rating")).alias("top"), F.sum("count").alias("all"))
-        .where(F.col("top.count") >= F.greatest(F.lit(min_crowd), F.col("all") * min_agreement))
-        .select(*day, "top.rating")
-    )
-    return skew_join(acts, crowds, [*day, "rating"]).withColumns(
-        {"pattern": F.lit("burst"), "ring_id": F.concat_ws("@", *day)}
+def _lockstep_rings(
+    acts: DataFrame, reviews: DataFrame, min_members: int, min_products: int, min_share: float = 0.1
+) -> DataFrame:
+    """``wave, ring`` for the waves that keep ``min_members`` habitual riders, linked by those.
+
+    A habitual rider is in such waves on ``min_products`` products. Dropping a wave can cost a rider
+    that status and the other way round, so both are dropped until nothing changes. Waves must make
+    up ``min_share`` of a rider's reviews, since whoever reviews everything meets some by chance.
+    """
+    in_waves = acts.groupBy("customer_id").agg(F.sum("count").alias("in_waves"))
+    suspects = (
+        in_waves.where(F.col("in_waves") >= min_products)
+        .join(reviews.groupBy("customer_id").count(), "customer_id")
+        .where(F.col("in_waves") >= F.col("count") * min_share)
     )
+    rides = skew_join(acts, suspects, "customer_id", "left_semi")
+    core, before = stage_measured(rides.select("customer_id", "wave", "product_asin")), None
+    while core.count not in (0, before):
+        habitual = _having(core.rows, "customer_id", min_products, "product_asin")
+        before = core.count
+        core = core.replaced_by(_having(habitual, "wave", min_members, "customer_id"))
+    waves = core.rows.select("wave").distinct()
+    if not core.count:
+        return waves.withColumn("ring", F.col("wave"))
+    firsts = core.rows.groupBy("customer_id").agg(F.min("wave").alias("first_wave"))
+    links = skew_join(core.rows, firsts, "customer_id").select("wave", "first_wave").distinct()
+    linked = waves.join(connected_components(links).toDF("wave", "ring"), "wave", "left")
+    return linked.withColumn("ring", F.ifnull("ring", "wave"))
+
 
+def _having(rows: DataFrame, key: str, at_least: int, distinct: str) -> DataFrame:
+    """The rows whose ``key`` occurs with ``at_least`` different values of ``distinct``."""
+    counted = rows.groupBy(key).agg(F.count_distinct(distinct).alias("values"))
+    return skew_join(rows, counted.where(F.col("values") >= at_least), key, "left_semi")
 
-def _shifts(written: DataFrame, reviews: DataFrame) -> DataFrame:
+
+def _describe(written: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per ring, its members, products, reviews and dates, and its largest effect on a mean."""
     overall = reviews.groupBy("product_asin").agg(
         F.count("*").alias("all_count"), F.sum("rating").alias("all_sum")
     )
     own = written.groupBy(*_RING, "product_asin").agg(
-        F.sum("count").alias("own_count"), F.sum(F.col("count") * F.col("rating")).alias("own_sum")
+        F.sum("count").alias("own_count"),
+        F.sum(F.col("count") * F.col("rating")).alias("own_sum"),
+        F.min("review_date").alias("first_review"),
+        F.max("review_date").alias("last_review"),
     )
     without = F.try_divide(
         F.col("all_sum") - F.col("own_sum"), F.col("all_count") - F.col("own_count")
     )
     shift = F.round(F.col("all_sum") / F.col("all_count") - without, 4)
     largest = F.max(F.struct(F.abs(shift).alias("size"), shift.alias("shift")))["shift"]
-    return skew_join(own, overall, "product_asin").groupBy(*_RING).agg(largest.alias("rating_shift"))
+    extent = (
+        skew_join(own, overall, "product_asin")
+        .groupBy(*_RING)
+        .agg(
+            F.count("*").alias("ring_products"),
+            F.sum("own_count").alias("ring_reviews"),
+            F.min("first_review").alias("first_review"),
+            F.max("last_review").alias("last_review"),
+            largest.alias("rating_shift"),
+        )
+    )
+    sizes = written.groupBy(*_RING).agg(F.count_distinct("customer_id").alias("ring_size"))
+    return sizes.join(extent, _RING)

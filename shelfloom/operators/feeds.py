@@ -127,11 +127,12 @@ def judge_links(feed: DataFrame, products: DataFrame, categories: DataFrame) ->
 
 
 def new_related_pairs(related: DataFrame, feed: DataFrame, products: DataFrame) -> DataFrame:
-    """The unstored pairs that usable feed rows list between stored or announced products."""
+    """The pairs that usable feed rows list between known products, unless stored either way."""
     usable = usable_products(feed)
     known = products.select("asin").union(usable.select("asin"))
-    proposed = normalize.related_pairs(usable, known)
-    return absent_from(related, proposed, schema.RELATED_PRODUCTS.primary_key)
+    pair = schema.RELATED_PRODUCTS.primary_key
+    stored = normalize.as_pairs(related, *pair)
+    return absent_from(stored, normalize.related_pairs(usable, known), pair)
 
 
 def product_history(products: DataFrame, feed: DataFrame) -> DataFrame:

@@ -153,13 +153,11 @@ def similar_mentions(versions: DataFrame, *carried: str) -> DataFrame:
     return mentions.where(F.col("listed") != F.col("asin"))
 
 
-def as_pairs(mentions: DataFrame) -> DataFrame:
-    """Drop the direction of similar mentions by putting the smaller ASIN first."""
-    ends = {
-        "product1_asin": F.least("asin", "listed"),
-        "product2_asin": F.greatest("asin", "listed"),
-    }
-    return mentions.withColumns(ends).drop("asin", "listed")
+def as_pairs(rows: DataFrame, one: str = "asin", other: str = "listed") -> DataFrame:
+    """Drop the direction between two ASIN columns by putting the smaller first."""
+    rest = [name for name in rows.columns if name not in (one, other)]
+    smaller, larger = F.least(one, other), F.greatest(one, other)
+    return rows.select(*rest, smaller.alias("product1_asin"), larger.alias("product2_asin"))
 
 
 def related_pairs(versions: DataFrame, known: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.operators.reports import POSITIVE_RATING, daily_totals, with_group
-from shelfloom.plans.joins import skew_join, union_all
+from shelfloom.plans.joins import possibly_repeated, skew_join, union_all
 from shelfloom.plans.ordering import top_k
+from shelfloom.plans.staging import stage
 from shelfloom.schema import REVIEW_CONTENT, Catalog
 
 
@@ -179,13 +180,14 @@ def customer_profiles(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that differ only in id from one with a lower id, their original."""
     same = ["product_asin", *REVIEW_CONTENT]
+    suspects = stage(possibly_repeated(reviews, same))
     repeated = (
-        reviews.groupBy(*same)
+        suspects.groupBy(*same)
         .agg(F.min("review_id").alias("original_review_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
-        skew_join(reviews, repeated, same)
+        skew_join(suspects, repeated, same)
         .where(F.col("review_id") != F.col("original_review_id"))
         .select("review_id", "product_asin", "original_review_id", "copies")
     )

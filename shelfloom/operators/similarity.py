@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.reports import both_ways
+from shelfloom.plans.joins import possibly_repeated
 from shelfloom.plans.ordering import top_k
-from shelfloom.plans.overlap import PAIR, overlap_of_pairs, overlapping_pairs
+from shelfloom.plans.overlap import PAIR, overlap_of_pairs, overlapping_pairs, with_sizes
+from shelfloom.plans.parallel import side_by_side
 from shelfloom.plans.staging import stage
 from shelfloom.schema import RELATED_PRODUCTS, REVIEW_CONTENT
 
 
 def _audiences(reviews: DataFrame) -> DataFrame:
-    return reviews.select("product_asin", "customer_id").toDF("owner", "item").distinct()
+    return stage(reviews.select("product_asin", "customer_id").toDF("owner", "item").distinct())
 
 
 def _ordered_pair() -> list[Column]:
@@ -25,9 +27,22 @@ def _jaccard() -> Column:
 
 
 def products_sharing_reviews(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Pairs of products that show the same reviews, as editions of one work do."""
-    contents = reviews.select("product_asin", F.struct(*REVIEW_CONTENT)).toDF("owner", "item")
-    return overlapping_pairs(contents.distinct(), min_shared=min_shared).select(
+    """Pairs of products that show the same reviews, as editions of one work do.
+
+    Most reviews are unique and cannot be shared. They only add to their product's size.
+    """
+    item = F.struct(*REVIEW_CONTENT).alias("item")
+    suspects = possibly_repeated(reviews, REVIEW_CONTENT)
+    contents = stage(suspects.groupBy(F.col("product_asin").alias("owner"), item).count())
+    surplus = contents.groupBy("owner").agg(F.sum(F.col("count") - 1).alias("surplus"))
+    sizes = (
+        reviews.groupBy(F.col("product_asin").alias("owner"))
+        .count()
+        .join(surplus, "owner")
+        .select("owner", F.col("count") - F.col("surplus"))
+    )
+    pairs = overlapping_pairs(contents, min_shared=min_shared).select(*PAIR, "shared")
+    return with_sizes(pairs, sizes).select(
         *_ordered_pair(),
         F.col("shared").alias("shared_reviews"),
         (F.col("shared") / F.least("size1", "size2")).alias("containment"),
@@ -71,17 +86,19 @@ def co_reviewed_products(
 
 
 def related_pair_overlap(related: DataFrame, links: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For each related pair, the categories and customers that its two products share."""
+    """For each row of ``related``, the categories and customers that its two products share."""
     key = RELATED_PRODUCTS.columns
-    pairs = related.select(*key).toDF(*PAIR)
+    pairs = stage(related.select(*key).toDF(*PAIR).distinct())
 
     def measure(members: DataFrame, count: str, jaccard: str) -> DataFrame:
         overlap = overlap_of_pairs(pairs, members)
         return overlap.select(*PAIR, "shared", _jaccard()).toDF(*key, count, jaccard)
 
-    in_categories = links.select("product_asin", "category_id").toDF("owner", "item")
-    by_category = measure(in_categories, "shared_categories", "category_jaccard")
-    by_customer = measure(stage(_audiences(reviews)), "shared_reviewers", "reviewer_jaccard")
-    return by_category.join(by_customer, key).select(
-        *key, "shared_categories", "shared_reviewers", "category_jaccard", "reviewer_jaccard"
+    placements = links.select("product_asin", "category_id").toDF("owner", "item").distinct()
+    by_category, by_customer = side_by_side(
+        related.sparkSession,
+        lambda: measure(stage(placements), "shared_categories", "category_jaccard"),
+        lambda: measure(_audiences(reviews), "shared_reviewers", "reviewer_jaccard"),
     )
+    figures = ["shared_categories", "shared_reviewers", "category_jaccard", "reviewer_jaccard"]
+    return related.join(by_category, key).join(by_customer, key).select(*key, *figures)

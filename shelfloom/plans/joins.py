@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.plans.staging import stage_measured
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,6 +33,16 @@ def absent_from(stored: DataFrame, proposed: DataFrame, key: Sequence[str]) -> D
     return proposed.select(*key).distinct().join(stored, list(key), "left_anti")
 
 
+def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose values in ``columns`` occur more than once, and hardly any others.
+
+    Counting hashes is far cheaper than grouping whole rows, and leaves little for the exact test.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(stage_measured(repeated).as_lookup(), "_hash", "left_semi").drop("_hash")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack ``frames`` by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,7 +1,7 @@
 """Exact overlaps between sets, without pairing everything that shares a popular item.
 
 Sets are given as distinct ``owner, item`` rows and are never gathered into arrays, so one set may
-be as large as the data.
+be as large as the data. They are read several times, so they should be staged.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def overlapping_pairs(
     looked up for those pairs that can still qualify. So an item in a third of all sets proposes
     no pair at all, yet counts in every result.
     """
-    members = stage(members.select("owner", "item"))
+    members = members.select("owner", "item")
     sizes = set_sizes(members).where(F.col("size") >= max(min_size, min_shared))
     popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
     shareable = stage(skew_join(members, popularity.where(F.col("popularity") > 1), "item"))
@@ -64,15 +64,12 @@ def overlap_of_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
     Only the smaller set of a pair is walked, so a huge set costs its partners nothing extra.
     """
-    sizes = set_sizes(members)
-    for side in "12":
-        pairs = skew_join(pairs, sizes.toDF(f"owner{side}", f"size{side}"), f"owner{side}", "left")
     first_is_smaller = F.col("size1") <= F.col("size2")
     ends = {
         "smaller": F.when(first_is_smaller, F.col("owner1")).otherwise(F.col("owner2")),
         "larger": F.when(first_is_smaller, F.col("owner2")).otherwise(F.col("owner1")),
     }
-    sized = stage(pairs.fillna(0, ["size1", "size2"]).withColumns(ends))
+    sized = stage(with_sizes(pairs, set_sizes(members)).withColumns(ends))
     walks = sized.select(*ends).distinct().toDF(*PAIR)
     counts = _count_held_by_second(walks, members, members).toDF(*ends, "shared")
     return sized.join(counts, list(ends), "left").fillna(0, ["shared"]).drop(*ends)
@@ -82,6 +79,13 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("owner").agg(F.count("*").alias("size"))
 
 
+def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``size1`` and ``size2`` from the rows ``owner, size``; an owner without one has 0."""
+    for side in "12":
+        pairs = skew_join(pairs, sizes.toDF(f"owner{side}", f"size{side}"), f"owner{side}", "left")
+    return pairs.fillna(0, ["size1", "size2"])
+
+
 def _popularity_cuts(shareable: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per owner, the popularity ``cut`` above which it holds items back, and how many it ``held``.
 

@@ -29,3 +29,8 @@ def concurrently(
             for key, action in actions.items()
         }
     return {key: future.result() for key, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run unnamed ``actions`` ``concurrently``, and return their results in the same order."""
+    return list(concurrently(spark, dict(enumerate(actions))).values())

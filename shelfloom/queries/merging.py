@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfloom import schema
 from shelfloom.jobs import merge, summaries
+from shelfloom.operators.normalize import as_pairs
 from shelfloom.operators.quality import row_counts
 from shelfloom.queries.common import new_store, with_float_rating, working_copy
 from shelfloom.schema import CATEGORIES, PRODUCTS, Table
@@ -50,17 +51,18 @@ def insert_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category links after the feed's unstored ones are added."""
+    """The distinct category links after the feed's unstored ones are added."""
     links = schema.PRODUCT_CATEGORY
     before, after = _merge(spark, data_dir, [merge.INSERT_LINKS], PRODUCTS, CATEGORIES, links)
-    return _marking_new(before, after, links)
+    return _marking_new(before, after, links).distinct()
 
 
 def insert_new_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The related pairs after the feed's unstored ones are added."""
+    """The distinct related pairs, smaller ASIN first, after the feed's unstored ones are added."""
     pairs = schema.RELATED_PRODUCTS
     before, after = _merge(spark, data_dir, [merge.INSERT_PAIRS], PRODUCTS, pairs)
-    return _marking_new(before, after, pairs)
+    unordered = as_pairs(_marking_new(before, after, pairs), *pairs.columns)
+    return unordered.select(*pairs.columns, "is_new").distinct()
 
 
 def merge_feeds_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT *, false AS is_new FROM product_category
+SELECT DISTINCT *, false AS is_new FROM product_category
 UNION ALL
 SELECT *, true FROM (
     SELECT product_asin, category_id FROM category_feed JOIN categories USING (category_source_id)

@@ -16,9 +16,11 @@ final(table_name, rows_after) AS (
     UNION ALL SELECT 'categories', count(*) FROM categories
     UNION ALL SELECT 'category_hierarchy',
         (SELECT count(*) FROM category_hierarchy) + count(parent_category_id) FROM categories WHERE is_new
-    UNION ALL SELECT 'product_category', count(*) FROM ({{insert_new_product_category}})
+    UNION ALL SELECT 'product_category',
+        (SELECT count(*) FROM product_category) + count(*) FROM ({{insert_new_product_category}}) WHERE is_new
     UNION ALL SELECT 'reviews', count(*) FROM ({{append_reviews}})
-    UNION ALL SELECT 'related_products', count(*) FROM ({{insert_new_related_products}})
+    UNION ALL SELECT 'related_products',
+        (SELECT count(*) FROM related_products) + count(*) FROM ({{insert_new_related_products}}) WHERE is_new
 )
 SELECT table_name, rows_before, rows_after - rows_before AS rows_added, rows_after
 FROM stored JOIN final USING (table_name)

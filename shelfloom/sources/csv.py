@@ -10,6 +10,7 @@ deleted, but kept in the folder ``_replaced`` beside it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -34,18 +35,21 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The characters that Spark percent-encodes in the name of a partition folder.
+_UNSAFE_IN_PATH = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+
+def write_csv(rows: DataFrame, folder: str, subfolder: str = "") -> None:
     """Export ``rows`` in place of an earlier export. No rows give a file with just the header."""
     with _replacing(rows.sparkSession, folder) as pending:
-        _writer(rows).csv(pending, header=True)
+        _writer(rows).csv(f"{pending}/{subfolder}", header=True)
 
 
 def write_csv_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
     """Export a subfolder for each of ``keys``, with just the header if the key has no rows.
 
-    ``keys`` has one column, which ``rows`` has too. It is not exported, but names the subfolders
-    ``<column>=<value>``.
+    ``keys`` has one column, which ``rows`` has too. It is not exported, but names the subfolders as
+    ``key_folder`` does. ``rows`` is evaluated more than once.
     """
     (key,) = keys.columns
     names = [F.lit(name).alias(name) for name in rows.columns if name != key]
@@ -55,6 +59,11 @@ def write_csv_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
         _writer(headers).partitionBy(key).csv(pending, mode="append")
 
 
+def key_folder(column: str, value: str) -> str:
+    """The name that Spark gives the partition folder of this value."""
+    return f"{column}={_UNSAFE_IN_PATH.sub(lambda match: f'%{ord(match[0]):02X}', value)}"
+
+
 def retire_export(spark: SparkSession, folder: str) -> None:
     """Put the export in ``folder`` aside, if there is one. Any other content is refused."""
     export = SharedPath(spark, folder)
