@@ -1,38 +1,65 @@
-"""The batch jobs as commands. A job that fails ends the process with a non-zero status."""
+"""The jobs as commands. A job that fails ends the process with a non-zero status."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
+from shelfloom.jobs import summaries
 from shelfloom.jobs.dashboard import run_dashboard, serve_requests
 from shelfloom.jobs.database import open_database_catalog, publish_catalog
 from shelfloom.jobs.load import LoadRefused, load_catalog
-from shelfloom.jobs.merge import copy_catalog, merge_feeds
+from shelfloom.jobs.merge import copy_catalog, link_catalog, merge_feeds
 from shelfloom.operators.lookups import Selector
 from shelfloom.operators.quality import audit_catalog
-from shelfloom.schema import Catalog
+from shelfloom.queries import all_queries
+from shelfloom.schema import CATEGORY_FEED, PRODUCT_FEED, REVIEW_FEED, Catalog, Table
 from shelfloom.session import build_session
+from shelfloom.sources.csv import write_csv
+from shelfloom.sources.dump import stream_dump
 from shelfloom.sources.jdbc import Database, DatabaseError
 from shelfloom.sources.store import NotPublished, TableStore
 from shelfloom.sources.tables import SchemaMismatch, open_catalog, read_parquet
+from shelfloom.streaming import dump, products, reviews
+from shelfloom.streaming.job import StreamJob, stream_feed
 
 log = logging.getLogger("shelfloom")
 
 PASSWORD_VARIABLE = "SHELFLOOM_DB_PASSWORD"
 
-_FEEDS = (schema.PRODUCT_FEED, schema.CATEGORY_FEED, schema.REVIEW_FEED)
+_FEEDS = (PRODUCT_FEED, CATEGORY_FEED, REVIEW_FEED)
+
+# Each streaming job on feeds, and its arguments: the feeds it watches and the tables it reads.
+_FEED_JOBS = {
+    reviews.append_reviews: (REVIEW_FEED, schema.PRODUCTS),
+    reviews.daily_rating_trend: (REVIEW_FEED, schema.PRODUCTS, schema.REVIEWS),
+    reviews.helpful_reviews: (REVIEW_FEED, schema.PRODUCTS, schema.REVIEWS),
+    reviews.top_reviewers: (REVIEW_FEED, schema.PRODUCTS),
+    reviews.category_helpfulness: (
+        REVIEW_FEED,
+        schema.PRODUCTS,
+        schema.PRODUCT_CATEGORY,
+        schema.CATEGORY_HIERARCHY,
+    ),
+    products.upsert_products: (PRODUCT_FEED,),
+    products.reviews_await_product: (REVIEW_FEED, PRODUCT_FEED, schema.PRODUCTS),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        return 0
     try:
         return args.run(spark or build_session(f"shelfloom {args.command}"), args) or 0
     except (LoadRefused, NotPublished, SchemaMismatch, DatabaseError, FileExistsError) as error:
@@ -40,24 +67,49 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace a store's catalog with the contents of a text dump."""
     load_catalog(spark, args.input, args.store, strict=args.strict)
+    if args.database:
+        publish_catalog(open_catalog(spark, args.store), _database(spark, args.database, args))
 
 
-def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a catalog into a store, which also compacts its files."""
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """Replace a store's contents with a copy of a catalog."""
     copy_catalog(_catalog(spark, args), TableStore(spark, args.store))
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _link(spark: SparkSession, args: Namespace) -> None:
+    """Let a store read a folder of <table>.parquet in place, without copying it."""
+    link_catalog(args.tables, TableStore(spark, args.store))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """Apply batches of feed rows to a store's catalog."""
     paths = {feed: getattr(args, feed.name) for feed in _FEEDS}
     batch = {feed: read_parquet(spark, path, feed) for feed, path in paths.items() if path}
     log.info("published version %d", merge_feeds(TableStore(spark, args.store), batch).version)
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the review summary per product and, given a product feed, the product history."""
+    store, catalog = TableStore(spark, args.store), _catalog(spark, args)
+    summaries.refresh_review_summary(store, catalog)
+    if args.product_feed:
+        feed = read_parquet(spark, args.product_feed, PRODUCT_FEED)
+        summaries.refresh_product_history(store, catalog.products, feed)
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show a store's version and tables, and the folders that it no longer uses."""
+    store = TableStore(spark, args.store)
+    published = store.published()
+    print(f"version {published.version}: {', '.join(sorted(published.tables))}")
+    for folder in store.unused_folders():
+        print(f"unused {folder}")
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Answer the reports, and print them or export them as CSV."""
     selector = Selector(args.product_asin, args.product_id, args.product_title)
     result = run_dashboard(_catalog(spark, args), selector, args.output)
@@ -69,14 +121,14 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+def _serve(spark: SparkSession, args: Namespace) -> None:
     """Export the reports for a whole table of product lookups."""
     requests = read_parquet(spark, args.requests, schema.PRODUCT_LOOKUPS)
     resolved, _ = serve_requests(_catalog(spark, args), requests, args.output)
     resolved.groupBy("outcome").count().show()
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+def _audit(spark: SparkSession, args: Namespace) -> int:
     """Check a catalog against its keys and checks; fails if any is broken."""
     broken = audit_catalog(_catalog(spark, args)).where("violations > 0").collect()
     for table, rule, violations in broken:
@@ -84,65 +136,137 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if broken else 0
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the six tables of a relational database with a catalog."""
     database = _database(spark, args.database, args)
     publish_catalog(_catalog(spark, args), database, strict=not args.lenient)
 
 
-def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the listed queries, and print or write its result."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.csv:
+        write_csv(result, args.csv)
+    elif args.parquet:
+        result.write.parquet(args.parquet)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _stream_dump(spark: SparkSession, args: Namespace) -> None:
+    """Load dump files into a store as they arrive."""
+    files = stream_dump(spark, args.input, files_per_batch=args.files_per_batch)
+    _follow(spark, dump.load_dump(files), args)
+
+
+def _stream_feeds(spark: SparkSession, args: Namespace) -> None:
+    def opened(table: Table) -> DataFrame:
+        if table in _FEEDS:
+            return stream_feed(spark, getattr(args, table.name), table, args.files_per_batch)
+        return _catalog(spark, args).read(table)
+
+    _follow(spark, args.job(*map(opened, _FEED_JOBS[args.job])), args)
+
+
+def _follow(spark: SparkSession, job: StreamJob, args: Namespace) -> None:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(TableStore(spark, args.store), **trigger).awaitTermination()
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     if args.catalog.startswith("jdbc:"):
         return open_database_catalog(_database(spark, args.catalog, args))
     return open_catalog(spark, args.catalog)
 
 
-def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
+def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
     login = {"user": args.db_user, "password": os.environ.get(PASSWORD_VARIABLE)}
     return Database(spark, url, {name: value for name, value in login.items() if value})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+def _option(name: str, **settings) -> ArgumentParser:
+    """An option that several commands can share."""
+    parent = ArgumentParser(add_help=False)
+    parent.add_argument(f"--{name.replace('_', '-')}", **settings)
+    return parent
+
+
+_CATALOG = _option("catalog", required=True, help="a store, a folder of tables, or a JDBC URL")
+_TABLES = _option("tables", required=True, help="a folder of <table>.parquet")
+_STORE = _option("store", required=True, help="the folder of the store")
+_LOGIN = _option("db_user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
+_ROWS = _option("rows", type=int, default=200, help="rows to print per result")
+
 
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument(
-        "--catalog", required=True, help="a store, a folder of <table>.parquet, or a JDBC URL"
-    )
-    reads.add_argument("--db-user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-    writes = argparse.ArgumentParser(add_help=False)
-    writes.add_argument("--store", required=True, help="the folder of the store to write")
+def _add(commands, name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
+    added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    added.set_defaults(run=run)
+    return added
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shelfloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_writing_commands(commands)
+    _add_reading_commands(commands)
+    stream = commands.add_parser("stream", help="Keep a store's tables current as files arrive.")
+    _add_streaming_commands(stream.add_subparsers(required=True))
+    return parser
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__)
-        added.set_defaults(run=run)
-        return added
 
-    load = command("load", _load, writes)
+def _add_writing_commands(commands) -> None:
+    load = _add(commands, "load", _load, _STORE, _LOGIN)
     load.add_argument("--input", required=True, help="a dump file, folder or glob")
     load.add_argument("--strict", action="store_true", help="refuse a dump that has any fault")
+    load.add_argument("--database", help="a JDBC URL to publish the loaded tables to as well")
 
-    command("copy", _copy, reads, writes)
+    feeds = {feed: _option(feed.name, help="a Parquet file or folder") for feed in _FEEDS}
+    _add(commands, "copy", _copy, _CATALOG, _LOGIN, _STORE)
+    _add(commands, "link", _link, _TABLES, _STORE)
+    _add(commands, "merge", _merge, _STORE, *feeds.values())
+    _add(commands, "summarize", _summarize, _CATALOG, _LOGIN, _STORE, feeds[PRODUCT_FEED])
 
-    merge = command("merge", _merge, writes)
-    for feed in _FEEDS:
-        merge.add_argument(f"--{feed.name.replace('_', '-')}", help="a Parquet file or folder")
+    publish = _add(commands, "publish", _publish, _CATALOG, _LOGIN)
+    publish.add_argument("--database", required=True, help="the JDBC URL to write to")
+    publish.add_argument("--lenient", action="store_true", help="leave off rules that rows break")
 
-    dashboard = command("dashboard", _dashboard, reads)
+
+def _add_reading_commands(commands) -> None:
+    dashboard = _add(commands, "dashboard", _dashboard, _CATALOG, _LOGIN, _ROWS)
     product = dashboard.add_mutually_exclusive_group()
     product.add_argument("--product-asin")
     product.add_argument("--product-id", type=int)
     product.add_argument("--product-title", help="a piece of the title; %% and _ are wildcards")
     dashboard.add_argument("--output", help="the folder to export to, instead of printing")
-    dashboard.add_argument("--rows", type=int, default=200, help="rows to print per report")
 
-    serve = command("serve", _serve, reads)
+    serve = _add(commands, "serve", _serve, _CATALOG, _LOGIN)
     serve.add_argument("--requests", required=True, help="a Parquet table of lookups")
     serve.add_argument("--output", required=True, help="the folder to export to")
 
-    command("audit", _audit, reads)
-
-    publish = command("publish", _publish, reads)
-    publish.add_argument("--database", required=True, help="the JDBC URL to write to")
-    publish.add_argument("--lenient", action="store_true", help="leave off rules that rows break")
-    return parser
+    _add(commands, "audit", _audit, _CATALOG, _LOGIN)
+    _add(commands, "status", _status, _STORE)
+
+    commands.add_parser("list", help="Name every query and say what it returns.")
+    query = _add(commands, "query", _query, _TABLES, _ROWS)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    target = query.add_mutually_exclusive_group()
+    target.add_argument("--csv", help="the folder to export to")
+    target.add_argument("--parquet", help="a new folder to write to")
+
+
+def _add_streaming_commands(commands) -> None:
+    shared = [
+        _STORE,
+        _option("every", help="keep running at this interval, such as '1 minute'"),
+        _option("files_per_batch", type=int),
+    ]
+    load = _add(commands, "load_dump", _stream_dump, *shared)
+    load.add_argument("--input", required=True, help="the folder to watch")
+    for job, inputs in _FEED_JOBS.items():
+        feeds = [table for table in inputs if table in _FEEDS]
+        options = [_option(feed.name, required=True, help="the folder to watch") for feed in feeds]
+        if len(feeds) < len(inputs):
+            options += [_CATALOG, _LOGIN]
+        about = inspect.getdoc(job).splitlines()[0]
+        added = commands.add_parser(job.__name__, parents=[*shared, *options], help=about)
+        added.set_defaults(run=_stream_feeds, job=job)

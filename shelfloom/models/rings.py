@@ -29,16 +29,14 @@ def detect_review_rings(
     """
     days = stage_measured(wave_days(reviews, min_members)).as_lookup()
     acts = stage(skew_join(reviews, days, _DAY).groupBy("customer_id", "wave", *_DAY).count())
-    crowds = acts.groupBy("wave").agg(F.count_distinct("customer_id").alias("members"))
-    bursts = crowds.where(F.col("members") >= min_burst).select("wave", "wave")
-    rings_of_waves = union_all(
-        rows.toDF("wave", "ring_id").withColumn("pattern", F.lit(pattern))
-        for pattern, rows in (
-            ("lockstep", _lockstep_rings(acts, reviews, min_members, min_products)),
-            ("burst", bursts),
-        )
+    riders = _lockstep_riders(acts, reviews, min_members, min_products)
+    patterns = {
+        "lockstep": acts.join(riders, ["customer_id", "wave"]),
+        "burst": _having(acts, "wave", min_burst, "customer_id").withColumn("ring_id", F.col("wave")),
+    }
+    written = stage(
+        union_all(rows.withColumn("pattern", F.lit(name)) for name, rows in patterns.items())
     )
-    written = stage(skew_join(acts, rings_of_waves, "wave"))
     members = written.select("pattern", "ring_id", "customer_id").distinct()
     return skew_join(members, _describe(written, reviews), ["pattern", "ring_id"])
 
@@ -69,14 +67,15 @@ def wave_days(
     )
 
 
-def _lockstep_rings(
+def _lockstep_riders(
     acts: DataFrame, reviews: DataFrame, min_members: int, min_products: int, min_share: float = 0.1
 ) -> DataFrame:
-    """``wave, ring`` for the waves that keep ``min_members`` habitual riders, linked by those.
+    """``customer_id, wave, ring_id`` for the waves that keep ``min_members`` habitual riders.
 
     A habitual rider is in such waves on ``min_products`` products. Dropping a wave can cost a rider
     that status and the other way round, so both are dropped until nothing changes. Waves must make
     up ``min_share`` of a rider's reviews, since whoever reviews everything meets some by chance.
+    Waves that share a rider form one ring.
     """
     in_waves = acts.groupBy("customer_id").agg(F.sum("count").alias("in_waves"))
     suspects = (
@@ -90,13 +89,13 @@ def _lockstep_rings(
         habitual = _having(core.rows, "customer_id", min_products, "product_asin")
         before = core.count
         core = core.replaced_by(_having(habitual, "wave", min_members, "customer_id"))
-    waves = core.rows.select("wave").distinct()
+    riders = core.rows.select("customer_id", "wave").distinct()
     if not core.count:
-        return waves.withColumn("ring", F.col("wave"))
+        return riders.withColumn("ring_id", F.col("wave"))
     firsts = core.rows.groupBy("customer_id").agg(F.min("wave").alias("first_wave"))
     links = skew_join(core.rows, firsts, "customer_id").select("wave", "first_wave").distinct()
-    linked = waves.join(connected_components(links).toDF("wave", "ring"), "wave", "left")
-    return linked.withColumn("ring", F.ifnull("ring", "wave"))
+    rings = connected_components(links).toDF("wave", "ring_id")
+    return skew_join(riders, rings, "wave", "left").withColumn("ring_id", F.ifnull("ring_id", "wave"))
 
 
 def _having(rows: DataFrame, key: str, at_least: int, distinct: str) -> DataFrame:

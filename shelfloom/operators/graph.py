@@ -16,6 +16,8 @@ from shelfloom.plans.staging import stage, stage_measured
 
 # How many steps of an iteration share one plan before their result is staged.
 STEPS_PER_STAGE = 5
+# How many levels a search advances before it drops the links that lie behind it.
+LEVELS_PER_PRUNING = 8
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,9 @@ def pagerank(graph: SimilarityGraph, damping: float = 0.85, tolerance: float = 5
     ``score = 1 + damping * (sum of the neighbours' score / degree)``. That system is solved by
     Chebyshev iteration, in about a third of the steps of power iteration.
 
-    The vector of degrees is a fixed point of the walk. So if no residual exceeds ``r`` times its
-    node's degree, no error exceeds ``r / (1 - damping)`` times it, which decides when to stop.
+    Two bounds decide when to stop, each with half of the tolerance. Residuals of at most ``r`` cause
+    a relative error of at most ``r``. Residuals of at most ``r`` times the degree cause an error of
+    at most ``r / (1 - damping)`` times it, since the degrees are a fixed point of the walk.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -117,10 +120,10 @@ def pagerank(graph: SimilarityGraph, damping: float = 0.85, tolerance: float = 5
             rows = _pagerank_step(graph, rows, damping, next(weights))
         state = state.replaced_by(
             rows,
-            residual=F.max(F.abs("residual") / degree),
-            floor=F.min(F.col("previous") / degree),
+            excess=F.max((F.abs("residual") - tolerance / 2) / degree) / (1 - damping),
+            allowed=F.min(F.col("previous") / degree) * (tolerance / 2),
         )
-        converged = state.metrics["residual"] <= tolerance * (1 - damping) * state.metrics["floor"]
+        converged = state.metrics["excess"] <= state.metrics["allowed"]
     unlinked_share = 1 - state.count / max(graph.nodes.count(), 1)
     scale = (1 - damping) / (1 - damping * unlinked_share)
     return graph.nodes.join(state.rows, "node", "left").select(
@@ -138,7 +141,9 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _pagerank_step(graph: SimilarityGraph, state: DataFrame, damping: float, weight: float):
+def _pagerank_step(
+    graph: SimilarityGraph, state: DataFrame, damping: float, weight: float
+) -> DataFrame:
     """Advance ``score``; the old one becomes ``previous`` and gets its ``residual``."""
     own = F.col("node") == F.col("target")
     heard = (
@@ -201,19 +206,28 @@ def hops_to_top_seller(graph: SimilarityGraph, products: DataFrame, k: int = 10)
     """Each product's distance to the nearest of the groups' ``k`` best sellers, and which that is.
 
     A breadth-first search from all best sellers at once. Links are undirected, so a new level only
-    has to be compared with the two before it, never with everything reached.
+    has to be compared with the two before it, never with everything reached. The many small levels
+    at the end read only the links that are left.
     """
     sellers = graph.nodes.join(reports.top_sellers(products, k), "asin", "left_semi")
     start = sellers.select("node", F.lit(0).alias("hops"), F.col("node").alias("seller"))
-    levels = [stage_measured(start)]
-    while levels[-1].count:
-        onward = skew_join(graph.arcs, levels[-1].as_lookup(), "node")
-        nearest = onward.groupBy(F.col("target").alias("node")).agg(
-            (F.min("hops") + 1).alias("hops"), F.min("seller").alias("seller")
+    frontier, arcs = stage_measured(start), graph.arcs
+    levels = [frontier.rows]
+    while frontier.count:
+        if len(levels) % LEVELS_PER_PRUNING == 0:
+            behind = union_all(levels[-LEVELS_PER_PRUNING:]).select(F.col("node").alias("target"))
+            arcs = stage(skew_join(arcs, behind, "target", "left_anti"))
+        onward = skew_join(arcs, frontier.as_lookup(), "node").select(
+            F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "seller"
         )
-        recent = union_all(level.rows for level in levels[-2:])
-        levels.append(stage_measured(nearest.join(recent, "node", "left_anti")))
-    reached = graph.named(union_all(level.rows for level in levels), "seller", "top_seller_asin")
+        nearest = (
+            union_all([onward, *levels[-2:]])
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("seller").alias("seller"))
+        )
+        frontier = stage_measured(nearest.where(F.col("hops") == len(levels)))
+        levels.append(frontier.rows)
+    reached = graph.named(union_all(levels), "seller", "top_seller_asin")
     return graph.nodes.join(reached, "node", "left").select("asin", "hops", "top_seller_asin")
 
 

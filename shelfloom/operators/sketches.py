@@ -15,6 +15,8 @@ from shelfloom.plans.joins import skew_join
 
 # HyperLogLog with 2**13 registers has a relative standard error of about 1.15%.
 HLL_REGISTER_BITS = 13
+# Large sketches of few groups are merged in this many lots first, so that no task merges them all.
+MERGE_LOTS = 256
 
 
 def _customer_sketch() -> Column:
@@ -78,11 +80,16 @@ def heavy_reviewers(products: DataFrame, reviews: DataFrame, share: float = 0.00
     to stay below a quarter of ``share``, it can draw the line at three quarters.
     """
     counters, longest_list = ceil(12 / share), ceil(2 / share)
-    frequent = F.expr(f"approx_top_k(customer_id, {longest_list}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {longest_list})")
     return (
         with_group(reviews, products)
+        .withColumn("lot", F.spark_partition_id() % MERGE_LOTS)
+        .groupBy("group_name", "lot")
+        .agg(F.count("*").alias("reviews"), sketch.alias("sketch"))
         .groupBy("group_name")
-        .agg(F.count("*").alias("group_reviews"), frequent.alias("frequent"))
+        .agg(F.sum("reviews").alias("group_reviews"), frequent.alias("frequent"))
         .select("group_name", "group_reviews", F.inline("frequent"))
         .where(F.col("count") >= F.col("group_reviews") * (0.75 * share))
         .select("group_name", "item", "group_reviews", "count")

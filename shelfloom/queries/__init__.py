@@ -9,12 +9,29 @@ runs; ``shelfloom.jobs`` and ``shelfloom.streaming`` take lasting targets.
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def has_expected_sql(name: str) -> bool:
     return (files(__name__) / "sql" / f"{name}.sql").is_file()
 

@@ -61,10 +61,17 @@ def declared_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full load of the dump would add, remove and change in the stored products."""
-    loaded = DumpTables(numbered_lines(spark, data_dir, *dump.RECORD_KINDS)).build(schema.PRODUCTS)
+    lines = numbered_lines(spark, data_dir, *dump.RECORD_KINDS)
+    loaded = DumpTables(lines).build(schema.PRODUCTS)
     return quality.product_changes(open_catalog(spark, data_dir).products, loaded)
 
 
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serial id that a full load of the dump assigns each category, beside its stored one."""
+    loaded = DumpTables(archived_lines(spark, data_dir, "path")).build(schema.CATEGORIES)
+    return quality.category_id_map(open_catalog(spark, data_dir).categories, loaded)
+
+
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the dump names or places in more than one way."""
     return quality.category_conflicts(archived_lines(spark, data_dir, "path"))

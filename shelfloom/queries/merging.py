@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,21 @@ from shelfloom.jobs import merge, summaries
 from shelfloom.operators.normalize import as_pairs
 from shelfloom.operators.quality import row_counts
 from shelfloom.queries.common import new_store, with_float_rating, working_copy
-from shelfloom.schema import CATEGORIES, PRODUCTS, Table
+from shelfloom.schema import CATEGORIES, PRODUCTS, REVIEWS, Table
 from shelfloom.sources.store import Snapshot
 from shelfloom.sources.tables import read_table
 
 
 def _merge(
-    spark: SparkSession, data_dir: str, steps: list[merge.MergeStep], *tables: Table
+    spark: SparkSession,
+    data_dir: str,
+    steps: Sequence[merge.MergeStep],
+    *,
+    copied: Sequence[Table] = (),
+    linked: Sequence[Table] = (),
 ) -> tuple[Snapshot, Snapshot]:
-    """A copy of ``tables`` before and after ``steps``."""
-    before = working_copy(spark, data_dir, *tables)
+    """A new store before and after ``steps``. Only tables that get appended to need copying."""
+    before = merge.link_catalog(data_dir, working_copy(spark, data_dir, *copied).store, linked)
     batch = {feed: read_table(spark, data_dir, feed) for feed in {step.feed for step in steps}}
     return before, merge.merge_feeds(before.store, batch, steps)
 
@@ -31,20 +38,22 @@ def _marking_new(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after the product feed is upserted by ASIN."""
-    _, after = _merge(spark, data_dir, [merge.UPSERT_PRODUCTS], PRODUCTS)
+    _, after = _merge(spark, data_dir, [merge.UPSERT_PRODUCTS], linked=[PRODUCTS])
     return with_float_rating(after.read(PRODUCTS))
 
 
 def append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews after the valid rows of the review feed are appended."""
-    _, after = _merge(spark, data_dir, [merge.APPEND_REVIEWS], PRODUCTS, schema.REVIEWS)
-    return after.read(schema.REVIEWS)
+    _, after = _merge(spark, data_dir, [merge.APPEND_REVIEWS], copied=[REVIEWS], linked=[PRODUCTS])
+    return after.read(REVIEWS)
 
 
 def insert_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category and its parent after the feed's unknown ones are added."""
     hierarchy = schema.CATEGORY_HIERARCHY
-    before, after = _merge(spark, data_dir, [merge.INSERT_CATEGORIES], CATEGORIES, hierarchy)
+    before, after = _merge(
+        spark, data_dir, [merge.INSERT_CATEGORIES], copied=[CATEGORIES, hierarchy]
+    )
     parents = after.read(hierarchy).withColumnRenamed("child_category_id", "category_id")
     placed = _marking_new(before, after, CATEGORIES).join(parents, "category_id", "left")
     return placed.select(*CATEGORIES.columns, "parent_category_id", "is_new")
@@ -53,14 +62,16 @@ def insert_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct category links after the feed's unstored ones are added."""
     links = schema.PRODUCT_CATEGORY
-    before, after = _merge(spark, data_dir, [merge.INSERT_LINKS], PRODUCTS, CATEGORIES, links)
+    before, after = _merge(
+        spark, data_dir, [merge.INSERT_LINKS], copied=[links], linked=[PRODUCTS, CATEGORIES]
+    )
     return _marking_new(before, after, links).distinct()
 
 
 def insert_new_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct related pairs, smaller ASIN first, after the feed's unstored ones are added."""
     pairs = schema.RELATED_PRODUCTS
-    before, after = _merge(spark, data_dir, [merge.INSERT_PAIRS], PRODUCTS, pairs)
+    before, after = _merge(spark, data_dir, [merge.INSERT_PAIRS], copied=[pairs], linked=[PRODUCTS])
     unordered = as_pairs(_marking_new(before, after, pairs), *pairs.columns)
     return unordered.select(*pairs.columns, "is_new").distinct()
 
@@ -68,7 +79,7 @@ def insert_new_related_products(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_feeds_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows before and after all three feeds are merged."""
     tables = schema.CATALOG_TABLES
-    versions = _merge(spark, data_dir, list(merge.ALL_STEPS), *tables)
+    versions = _merge(spark, data_dir, merge.ALL_STEPS, copied=tables)
     before, after = (row_counts({t.name: version.read(t) for t in tables}) for version in versions)
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return (

@@ -23,9 +23,13 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def absolute(self) -> SharedPath:
+        return SharedPath(self._spark, self._fs.makeQualified(self._path))
+
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent())
+        return SharedPath(self._spark, self.absolute._path.getParent())
 
     @property
     def _fs(self):

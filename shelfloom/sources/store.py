@@ -119,7 +119,8 @@ class Snapshot:
         if not names:
             nulls = (f"NULL AS {column}" for column in table.columns)
             return table.conform(spark.range(1).selectExpr(*nulls).limit(0))
-        return spark.read.schema(table.schema).parquet(*(f"{self.store.data}/{n}" for n in names))
+        paths = (name if "/" in name else f"{self.store.data}/{name}" for name in names)
+        return spark.read.schema(table.schema).parquet(*paths)
 
 
 @dataclass
@@ -136,6 +137,10 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table."""
         self.tables[table.name] = Folders([self._queue(table, table.for_writing(rows))])
 
+    def link(self, table: Table, path: str) -> None:
+        """Make the Parquet files at ``path`` the whole table. They are read where they are."""
+        self.tables[table.name] = Folders([str(SharedPath(self.store.spark, path).absolute)])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, duplicates included, without touching the stored files."""
         if self._folders(table).upserts:

@@ -13,10 +13,13 @@ class SchemaMismatch(ValueError):
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read ``table`` from ``path``.
+    """Read ``table`` from ``path``."""
+    require_schema(spark, path, table)
+    return spark.read.schema(table.schema).parquet(path)
+
 
-    The stored schema is checked first, because Spark would read a missing column as nulls.
-    """
+def require_schema(spark: SparkSession, path: str, table: Table) -> None:
+    """Fail unless ``path`` holds the declared columns. Spark would read a missing one as nulls."""
     stored = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.type}"
@@ -25,7 +28,6 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{table.name} at {path}: {'; '.join(problems)}")
-    return spark.read.schema(table.schema).parquet(path)
 
 
 def _fits(stored: str | None, declared: str) -> bool:
@@ -33,9 +35,13 @@ def _fits(stored: str | None, declared: str) -> bool:
     return stored == declared or (stored, declared) == ("timestamp", "timestamp_ntz")
 
 
+def table_path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table name>.parquet``."""
-    return read_parquet(spark, f"{folder}/{table.name}.parquet", table)
+    return read_parquet(spark, table_path(folder, table), table)
 
 
 def open_catalog(spark: SparkSession, location: str) -> Catalog:

@@ -51,7 +51,7 @@ def reviews_await_product(
     products: DataFrame,
     patience: timedelta = timedelta(days=7),
 ) -> StreamJob:
-    """Keep ``HELD_REVIEWS``, the reviews of products that are not stored.
+    """Hold the reviews of products that are not stored, until the product stream announces them.
 
     A review is ``released`` if its product was first crawled at most ``patience`` after it, and
     ``orphaned`` otherwise. Announcements can be delivered arbitrarily late, so a review is decided

@@ -1,13 +1,10 @@
-"""Helpers for comparing results, and for finding the queries and the sample tables."""
+"""Helpers for comparing results, and for finding the sample tables."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import os
-import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -15,8 +12,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-import shelfloom.queries
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -24,18 +19,6 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of the query modules, by name."""
-    names = [found.name for found in pkgutil.iter_modules(shelfloom.queries.__path__)]
-    modules = [importlib.import_module(f"shelfloom.queries.{n}") for n in names if n != "common"]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -81,11 +64,16 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         )
 
 
+def sql_columns(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The names and types of a DuckDB result's columns, spelled as in Spark."""
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    return list(zip(relation.columns, types))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the column names, types and rows of ``sql``."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        declared = list(zip(expected.columns, types))
+        declared = sql_columns(expected)
         assert result.dtypes == declared, f"{result.dtypes} instead of {declared}"
         assert_same_rows(result, expected.fetchall())

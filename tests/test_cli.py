@@ -1,4 +1,4 @@
-"""The command line's wiring and exit statuses."""
+"""The command line's wiring and exit statuses. The feed rows are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ import pytest
 from shelfloom import schema
 from shelfloom.cli import main
 from shelfloom.sources.jdbc import in_process_database
+from shelfloom.sources.store import TableStore
 from shelfloom.sources.tables import open_catalog
-from tests.samples import feed_review, to_arrow
+from shelfloom.streaming.reviews import ACCEPTED_REVIEWS
+from tests.samples import feed_review, product, to_arrow, write_tables
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -46,3 +49,49 @@ def test_the_audit_fails_on_broken_rules(run, awkward_dir):
 def test_two_selectors_are_refused(run, small_store):
     with pytest.raises(SystemExit):
         run("dashboard", "--catalog", small_store, "--product-id", 1, "--product-asin", "A001")
+
+
+def test_load_publishes_to_a_database_as_well(spark, run, small_dump, small_catalog, tmp_path):
+    with in_process_database(spark) as database:
+        target = ["--store", tmp_path, "--database", database.url]
+        assert run("load", "--input", small_dump, *target) == 0
+        assert_same_rows(database.read(schema.PRODUCTS), small_catalog.products)
+
+
+def test_merging_into_linked_tables_leaves_their_files_alone(spark, run, tmp_path):
+    tables = write_tables(tmp_path, {schema.PRODUCTS: [product("A")]})
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    pq.write_table(to_arrow(schema.REVIEW_FEED, [feed_review(1, "A")]), tmp_path / "feed")
+    assert run("link", "--tables", tables, "--store", tmp_path / "store") == 0
+    assert run("merge", "--store", tmp_path / "store", "--review-feed", tmp_path / "feed") == 0
+    assert open_catalog(spark, str(tmp_path / "store")).reviews.count() == 1
+    assert all(path.read_bytes() == content for path, content in before.items())
+
+
+def test_a_second_summary_leaves_the_first_unused(run, small_store, tmp_path, capsys):
+    for _ in range(2):
+        assert run("summarize", "--catalog", small_store, "--store", tmp_path) == 0
+    assert run("status", "--store", tmp_path) == 0
+    version, unused = capsys.readouterr().out.splitlines()
+    assert version == "version 2: product_review_summary"
+    assert "product_review_summary-v1-" in unused
+
+
+def test_a_listed_query_runs_on_a_store(spark, run, small_store, tmp_path, capsys):
+    assert run("list") == 0
+    assert "duplicate_reviews" in capsys.readouterr().out
+    target = tmp_path / "result"
+    assert run("query", "duplicate_reviews", "--tables", small_store, "--parquet", target) == 0
+    assert_same_rows(spark.read.parquet(str(target)), [(8, "A002", 7, 2)])
+
+
+def test_a_stream_takes_what_has_arrived_and_stops(spark, run, small_store, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    for number in range(2):
+        rows = to_arrow(schema.REVIEW_FEED, [feed_review(0, "A001"), feed_review(number, "A001")])
+        pq.write_table(rows, inbox / f"{number}.parquet")
+    sources = ["--review-feed", inbox, "--catalog", small_store, "--files-per-batch", 1]
+    assert run("stream", "append_reviews", *sources, "--store", store) == 0
+    published = TableStore(spark, store).published()
+    assert published.version == published.read(ACCEPTED_REVIEWS).count() == 2
