@@ -2,8 +2,8 @@
 
 A *wave* is a run of days on which a product gets one rating far more often than it usually does.
 A ``lockstep`` ring rides waves together again and again, on several products. A ``burst`` is one
-wave that is large by itself. Customers are only ever joined to waves and never to each other, so
-the work stays linear however large a wave or a ring is.
+large wave that drowns out all other ratings. Customers are only ever joined to waves and never to
+each other, so the work stays linear however large a wave or a ring is.
 """
 
 from __future__ import annotations
@@ -20,7 +20,12 @@ _RING = ["ring_id", "pattern"]
 
 
 def detect_review_rings(
-    reviews: DataFrame, *, min_members: int = 3, min_products: int = 3, min_burst: int = 8
+    reviews: DataFrame,
+    *,
+    min_members: int = 3,
+    min_products: int = 3,
+    min_burst: int = 8,
+    min_agreement: float = 0.8,
 ) -> DataFrame:
     """One row per ring and member, with the ring's extent and how far it moved a mean rating.
 
@@ -28,11 +33,14 @@ def detect_review_rings(
     product's mean, and null if nobody else reviewed its products.
     """
     days = stage_measured(wave_days(reviews, min_members)).as_lookup()
-    acts = stage(skew_join(reviews, days, _DAY).groupBy("customer_id", "wave", *_DAY).count())
+    in_waves = skew_join(reviews, days, _DAY)
+    acts = stage(in_waves.groupBy("customer_id", "wave", "agreement", *_DAY).count())
     riders = _lockstep_riders(acts, reviews, min_members, min_products)
+    unanimous = acts.where(F.col("agreement") >= min_agreement)
+    crowds = _having(unanimous, "wave", min_burst, "customer_id")
     patterns = {
         "lockstep": acts.join(riders, ["customer_id", "wave"]),
-        "burst": _having(acts, "wave", min_burst, "customer_id").withColumn("ring_id", F.col("wave")),
+        "burst": crowds.withColumn("ring_id", F.col("wave")),
     }
     written = stage(
         union_all(rows.withColumn("pattern", F.lit(name)) for name, rows in patterns.items())
@@ -44,11 +52,11 @@ def detect_review_rings(
 def wave_days(
     reviews: DataFrame, min_reviews: int, days: int = 3, usual_days: int = 90, factor: float = 5
 ) -> DataFrame:
-    """``product_asin, rating, review_date, wave`` for the days that belong to a wave.
+    """``product_asin, rating, review_date, wave, agreement`` for the days that belong to a wave.
 
     Within ``days`` of such a day the rating was given at least ``min_reviews`` times, and at
-    ``factor`` times its pace on the other days within ``usual_days``. Windows run over one row per
-    calendar day.
+    ``factor`` times its pace on the other days within ``usual_days``. ``agreement`` is the wave's
+    share of the product's reviews on its days. Windows run over one row per day and rating.
     """
     timeline = Window.partitionBy("product_asin", "rating").orderBy("day")
     near = F.sum("count").over(timeline.rangeBetween(-days, days))
@@ -56,14 +64,19 @@ def wave_days(
     usual = (F.col("around") - F.col("near")) * (2 * days + 1) / (2 * (usual_days - days))
     continues = F.col("day") - F.lag("day").over(timeline) <= days
     start = F.max(F.when(F.col("starts"), F.col("review_date"))).over(timeline)
+    any_rating = F.sum("count").over(Window.partitionBy("product_asin", "day"))
+    wave = Window.partitionBy("product_asin", "wave")
+    agreement = F.sum("count").over(wave) / F.sum("any_rating").over(wave)
     return (
         reviews.groupBy(*_DAY)
         .count()
+        .repartition("product_asin")
         .withColumn("day", F.unix_date("review_date"))
-        .withColumns({"near": near, "around": around})
+        .withColumns({"near": near, "around": around, "any_rating": any_rating})
         .where(F.col("near") >= F.greatest(F.lit(min_reviews), usual * factor))
         .withColumn("starts", ~continues.eqNullSafe(True))
-        .select(*_DAY, F.concat_ws("/", start, "product_asin", "rating").alias("wave"))
+        .withColumn("wave", F.concat_ws("/", start, "product_asin", "rating"))
+        .select(*_DAY, "wave", agreement.alias("agreement"))
     )
 
 
@@ -95,7 +108,8 @@ def _lockstep_riders(
     firsts = core.rows.groupBy("customer_id").agg(F.min("wave").alias("first_wave"))
     links = skew_join(core.rows, firsts, "customer_id").select("wave", "first_wave").distinct()
     rings = connected_components(links).toDF("wave", "ring_id")
-    return skew_join(riders, rings, "wave", "left").withColumn("ring_id", F.ifnull("ring_id", "wave"))
+    placed = skew_join(riders, rings, "wave", "left")
+    return placed.withColumn("ring_id", F.ifnull("ring_id", "wave"))
 
 
 def _having(rows: DataFrame, key: str, at_least: int, distinct: str) -> DataFrame:

@@ -104,9 +104,9 @@ def pagerank(graph: SimilarityGraph, damping: float = 0.85, tolerance: float = 5
     ``score = 1 + damping * (sum of the neighbours' score / degree)``. That system is solved by
     Chebyshev iteration, in about a third of the steps of power iteration.
 
-    Two bounds decide when to stop, each with half of the tolerance. Residuals of at most ``r`` cause
-    a relative error of at most ``r``. Residuals of at most ``r`` times the degree cause an error of
-    at most ``r / (1 - damping)`` times it, since the degrees are a fixed point of the walk.
+    Two bounds decide when to stop, each with half of the tolerance. Residuals up to ``r`` cause a
+    relative error of at most ``r``. Residuals up to ``r`` times the degree cause an error of at
+    most ``r / (1 - damping)`` times it, since the degrees are a fixed point of the walk.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")

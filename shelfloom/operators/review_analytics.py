@@ -95,7 +95,9 @@ def rating_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
         .select(*cell, "customer_id")
         .distinct()
         .cube(*cell)
-        .agg(F.grouping_id().alias("level"), F.count_distinct("customer_id").alias("reviewer_count"))
+        .agg(
+            F.grouping_id().alias("level"), F.count_distinct("customer_id").alias("reviewer_count")
+        )
     )
     counts = ["review_count", "reviewer_count", "product_count"]
     merged = (

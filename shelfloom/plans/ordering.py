@@ -106,7 +106,8 @@ def running_counts(
         name: F.when(met, row_in_task() + 1).otherwise(F.col("_row") - row_in_task())
         for name, met in conditions.items()
     }
-    counted = stage(rows.withColumn("_row", row_in_task()).withColumns(in_task).drop("_row"), session)
+    counting = rows.withColumn("_row", row_in_task()).withColumns(in_task).drop("_row")
+    counted = stage(counting, session)
     blocks = counted.groupBy("block", within).agg(
         *(F.max(name).alias(name) for name in conditions),
         *(F.count_if(met).alias(f"_{name}") for name, met in conditions.items()),

@@ -22,6 +22,14 @@ from shelfloom.sources.files import TemporaryFolder
 # The most rows of a few narrow columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Staged files are mostly keys and scores and are read whole, so dictionaries and statistics would
+# double the cost of writing them for nothing.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -97,6 +105,5 @@ def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
 
 
 def _write(rows: DataFrame, folder: TemporaryFolder, session: SparkSession) -> DataFrame:
-    # Staged columns are mostly keys and scores, on which trying a dictionary doubles the cost.
-    rows.write.option("parquet.enable.dictionary", False).parquet(str(folder), mode="append")
+    rows.write.options(**_QUICK_PARQUET).parquet(str(folder), mode="append")
     return session.read.schema(rows.schema).parquet(str(folder))

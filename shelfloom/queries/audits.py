@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
-from shelfloom.jobs.load import DumpTables
-from shelfloom.operators import dump, feeds, quality
+from shelfloom.operators import feeds, quality
 from shelfloom.plans.joins import union_all
-from shelfloom.queries.common import archived_lines, numbered_lines
+from shelfloom.queries.common import archived_lines, loaded_table
 from shelfloom.sources.tables import open_catalog, read_table
 
 # Feed rows have no serial id yet, so the rules on those ids do not apply to them.
@@ -61,14 +60,13 @@ def declared_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full load of the dump would add, remove and change in the stored products."""
-    lines = numbered_lines(spark, data_dir, *dump.RECORD_KINDS)
-    loaded = DumpTables(lines).build(schema.PRODUCTS)
+    loaded = loaded_table(spark, data_dir, schema.PRODUCTS)
     return quality.product_changes(open_catalog(spark, data_dir).products, loaded)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial id that a full load of the dump assigns each category, beside its stored one."""
-    loaded = DumpTables(archived_lines(spark, data_dir, "path")).build(schema.CATEGORIES)
+    loaded = loaded_table(spark, data_dir, schema.CATEGORIES)
     return quality.category_id_map(open_catalog(spark, data_dir).categories, loaded)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.jobs.load import DumpTables
 from shelfloom.jobs.merge import copy_catalog
 from shelfloom.operators import dump
 from shelfloom.plans.staging import scratch_folder
-from shelfloom.schema import DUMP_LINES, Table
+from shelfloom.schema import CATEGORIES, CATEGORY_HIERARCHY, DUMP_LINES, REJECTS, REVIEWS, Table
 from shelfloom.sources.dump import blocks_of_table, write_dump
 from shelfloom.sources.store import Snapshot, TableStore
 from shelfloom.sources.tables import open_catalog, read_table
@@ -40,6 +41,17 @@ def parsed_lines(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     return dump.parse_lines(blocks_of_table(archived_lines(spark, data_dir, *needed)))
 
 
+def loaded_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a load of the archived dump, from just the lines that it needs."""
+    if table in (CATEGORIES, CATEGORY_HIERARCHY):
+        lines = archived_lines(spark, data_dir, "path")
+    elif table in (REVIEWS, REJECTS):
+        lines = parsed_lines(spark, data_dir, "review", *dump.RECORD_KINDS)
+    else:
+        lines = numbered_lines(spark, data_dir, *dump.RECORD_KINDS)
+    return DumpTables(lines).build(table)
+
+
 def restored_dump(spark: SparkSession, data_dir: str) -> str:
     """The folder into which the archived dump lines were written back as text files."""
     folder = str(scratch_folder(spark, "dump") / "text")

@@ -46,15 +46,16 @@ def _exported_dashboard(spark: SparkSession, catalog: Catalog, selector: Selecto
 
     def digest(name: str, report: DataFrame) -> DataFrame:
         subject, measure = _SUBJECT_AND_MEASURE[name]
-        return csv.read_csv_numbered(spark, f"{output}/{name}", report.schema).select(
+        return csv.read_csv(spark, f"{output}/{name}", report.schema).select(
             F.lit(name).alias("report"),
-            "row_no",
+            *csv.place_in_export(),
             F.ifnull(F.col(subject).cast("string"), F.lit("")).alias("subject"),
             F.col(measure).cast("double").alias("measure"),
         )
 
     reports = run_dashboard(catalog, selector, output).reports
-    return union_all(digest(name, report) for name, report in reports.items())
+    exported = union_all(digest(name, report) for name, report in reports.items())
+    return csv.number_exported(exported, "report").select("report", "row_no", "subject", "measure")
 
 
 def dashboard(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
@@ -81,7 +82,8 @@ def dashboard_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, report in reports.items()
     )
     columns = _ROW_COUNT_COLUMNS.values()
-    counts = exported.groupBy("asin").agg(*(F.count_if(F.col("column") == c).alias(c) for c in columns))
+    per_report = (F.count_if(F.col("column") == name).alias(name) for name in columns)
+    counts = exported.groupBy("asin").agg(*per_report)
     if_found = (F.when(F.isnotnull("asin"), F.zeroifnull(c)).alias(c) for c in columns)
     return skew_join(resolved, counts, "asin", "left").select("lookup_id", "asin", *if_found)
 

@@ -12,10 +12,8 @@ from shelfloom.jobs import load
 from shelfloom.operators import dump, normalize, quality, review_analytics
 from shelfloom.plans.staging import scratch_scope
 from shelfloom.queries.common import (
-    archived_lines,
+    loaded_table,
     new_store,
-    numbered_lines,
-    parsed_lines,
     restored_dump,
     with_float_rating,
     working_copy,
@@ -26,51 +24,45 @@ from shelfloom.sources.store import refresh_table
 log = logging.getLogger(__name__)
 
 
-def _build(spark: SparkSession, table: Table, lines: DataFrame) -> DataFrame:
-    return refresh_table(new_store(spark), table, load.DumpTables(lines).build(table))
-
-
-def _record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_lines(spark, data_dir, *dump.RECORD_KINDS)
-
-
-def _record_and_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_lines(spark, data_dir, "review", *dump.RECORD_KINDS)
+def _build(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    store = new_store(spark)
+    with scratch_scope():
+        return refresh_table(store, table, loaded_table(spark, data_dir, table))
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table. A repeated ASIN keeps its first id and its last attributes."""
-    return with_float_rating(_build(spark, schema.PRODUCTS, _record_lines(spark, data_dir)))
+    return with_float_rating(_build(spark, data_dir, schema.PRODUCTS))
 
 
 def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews table, numbered in dump order."""
-    return _build(spark, schema.REVIEWS, _record_and_review_lines(spark, data_dir))
+    return _build(spark, data_dir, schema.REVIEWS)
 
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories table, numbered by first sighting."""
-    return _build(spark, schema.CATEGORIES, archived_lines(spark, data_dir, "path"))
+    return _build(spark, data_dir, schema.CATEGORIES)
 
 
 def build_category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from parent to child categories."""
-    return _build(spark, schema.CATEGORY_HIERARCHY, archived_lines(spark, data_dir, "path"))
+    return _build(spark, data_dir, schema.CATEGORY_HIERARCHY)
 
 
 def build_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from each product to every category on its paths."""
-    return _build(spark, schema.PRODUCT_CATEGORY, _record_lines(spark, data_dir))
+    return _build(spark, data_dir, schema.PRODUCT_CATEGORY)
 
 
 def build_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undirected pairs of loaded products of which one lists the other."""
-    return _build(spark, schema.RELATED_PRODUCTS, _record_lines(spark, data_dir))
+    return _build(spark, data_dir, schema.RELATED_PRODUCTS)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and reviews that the schema refuses, with their place and reason."""
-    return _build(spark, schema.REJECTS, _record_and_review_lines(spark, data_dir))
+    return _build(spark, data_dir, schema.REJECTS)
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +77,9 @@ def load_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try an all-or-nothing load over a copy of the stored catalog; one row per kind of fault."""
     before = working_copy(spark, data_dir, *schema.CATALOG_TABLES)
     violations = dict.fromkeys([*normalize.record_faults(), *dump.review_faults()], 0)
+    dump_path = restored_dump(spark, data_dir)
     try:
-        load.load_catalog(spark, restored_dump(spark, data_dir), str(before.store.root), strict=True)
+        load.load_catalog(spark, dump_path, str(before.store.root), strict=True)
     except load.LoadRefused as refusal:
         log.warning("load refused: %s", refusal)
         violations = refusal.violations

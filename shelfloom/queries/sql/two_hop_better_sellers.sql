@@ -1,4 +1,7 @@
-WITH {{with_similarity_graph}},
+WITH arcs(asin, other) AS (
+    SELECT product1_asin, product2_asin FROM related_products
+    UNION SELECT product2_asin, product1_asin FROM related_products
+),
 near AS (
     SELECT asin, other, min(hops) AS hops FROM (
         SELECT *, 1 AS hops FROM arcs

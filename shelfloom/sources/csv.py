@@ -82,12 +82,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**options).csv(folder)
 
 
-def read_csv_numbered(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read an export back with ``row_no``, each row's place in it."""
-    rows = read_csv(spark, folder, schema).withColumns(
-        {"_file": F.col("_metadata.file_path"), "_position": F.monotonically_increasing_id()}
+def place_in_export() -> list[Column]:
+    """The columns to select from ``read_csv`` that ``number_exported`` needs."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_position"),
+    ]
+
+
+def number_exported(rows: DataFrame, *within: str) -> DataFrame:
+    """Turn ``place_in_export`` into ``row_no``. ``within`` tells the rows of exports apart."""
+    numbered = running_totals(
+        rows, within=within, blocks=["_file"], order=["_position"], row_no=F.lit(1)
     )
-    numbered = running_totals(rows, blocks=["_file"], order=["_position"], row_no=F.lit(1))
     return numbered.drop("_file", "_position")
 
 

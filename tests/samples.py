@@ -182,7 +182,8 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
     reviews += reviews[:25] + reviews[:5]
 
     parents = {child: pick(range(1, child)) for child in range(3, 14)}
-    parents |= {child: child - 1 for child in range(14, 24)} | {24: 26, 25: 24, 26: 25, 27: 26, 28: 28}
+    parents |= {child: child - 1 for child in range(14, 24)}
+    parents |= {24: 26, 25: 24, 26: 25, 27: 26, 28: 28}
     pairs = {(pick(asins[:22] + [hot] * 8), pick(asins[:22])) for _ in range(60)}
     pairs |= set(zip(asins[24:36], asins[25:37])) | {(hot, hot), ("0001", "0002"), ("0002", "0001")}
     searches = ["plain", "PLAIN W", "%", "_", "___%_", "\\%", "\\_", "\\\\", "\\a", "in \\", "o\nl"]
@@ -190,11 +191,14 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
 
     return {
         schema.PRODUCTS: [
-            (number * 3, asin, *attributes(AWKWARD_TITLES, groups)) for number, asin in enumerate(asins)
+            (number * 3, asin, *attributes(AWKWARD_TITLES, groups))
+            for number, asin in enumerate(asins)
         ]
         + [(2**40, "ONLY", "One of a kind", "Toy", 4, None, None, None, 0, 0)],
         schema.REVIEWS: [(2**33 + 7 * number, *row) for number, row in enumerate(reviews)],
-        schema.CATEGORIES: [(n, 10 * (n - 1), pick(["General", "A|B", "", "#1"])) for n in range(1, 31)],
+        schema.CATEGORIES: [
+            (n, 10 * (n - 1), pick(["General", "A|B", "", "#1"])) for n in range(1, 31)
+        ],
         schema.CATEGORY_HIERARCHY: [(parent, child) for child, parent in parents.items()],
         schema.RELATED_PRODUCTS: sorted(pairs),
         schema.PRODUCT_CATEGORY: sorted({(pick(asins), pick(range(1, 29))) for _ in range(150)}),
@@ -261,7 +265,8 @@ def awkward_dump(random: Random) -> dict[str, list[str]]:
         customer = pick(["C1", "C2", "c2", "Ж"] * 3 + ["C" * 21, "a|b"])
         rating = pick([1, 3, 5, "04"] * 3 + [0, 6, 2**31])
         votes = pick([0, 7] * 6 + [2**31 - 1, 2**31])
-        return f" {day} {label}{customer}\trating: {rating} votes:{votes} helpful: {pick(range(9))}x"
+        helpful = pick(range(9))
+        return f" {day} {label}{customer}\trating: {rating} votes:{votes} helpful: {helpful}x"
 
     def summary() -> str:
         mean = pick(["3", "3.", ".5", "4.445", "9.994"] * 4 + ["9.995", "10", "3.5.2", "."])

@@ -111,7 +111,8 @@ def test_line_endings_compression_and_splits_do_not_matter(spark, tmp_path):
     (tmp_path / "unterminated.txt").write_bytes(SMALL_DUMP.rstrip().encode())
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(SMALL_DUMP.encode()))
     (tmp_path / "empty.txt").write_bytes(b"")
-    records = ["\n".join(map(str.strip, part.splitlines())) for part in SMALL_DUMP.split("\n\n")[1:]]
+    parts = SMALL_DUMP.split("\n\n")[1:]
+    records = ["\n".join(map(str.strip, part.splitlines())) for part in parts]
     expected = [
         (name, number, text)
         for name in ("lf.txt", "crlf.txt", "cr.txt", "unterminated.txt", "packed.txt.gz")

@@ -89,8 +89,10 @@ def test_heavy_customers(spark, data_dir):
 
 
 def test_heavy_customers_close_to_the_line(spark):
-    customer = "CASE WHEN id < 100100 THEN id % 100 WHEN id < 200000 THEN 100 + id % 201 ELSE id END"
-    reviews = spark.range(10**6).selectExpr("'A' AS product_asin", f"string({customer}) AS customer_id")
+    customer = "IF(id < 100100, id % 100, IF(id < 200000, 100 + id % 201, id))"
+    reviews = spark.range(10**6).selectExpr(
+        "'A' AS product_asin", f"string({customer}) AS customer_id"
+    )
     products = rows_of(spark, [("A", "Book")], asin="string", group_name="string")
     rows = sketches.heavy_reviewers(products, reviews).collect()
     assert {int(row.customer_id) for row in rows} == set(range(100))
@@ -114,7 +116,8 @@ def test_adjusted_ratings_solve_the_ridge_problem(spark, tiny_dir):
     reviews = duck(tiny_dir).execute("SELECT product_asin, customer_id, rating FROM reviews")
     asins, customers, ratings = map(np.array, zip(*reviews.fetchall()))
     products = np.unique(asins)
-    design = np.hstack([asins[:, None] == products, customers[:, None] == np.unique(customers)]) * 1.0
+    indicators = [asins[:, None] == products, customers[:, None] == np.unique(customers)]
+    design = np.hstack(indicators).astype(float)
     normal = design.T @ design + 5 * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (ratings - ratings.mean()))
     rows = learning.adjusted_product_ratings(spark, tiny_dir).collect()

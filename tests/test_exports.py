@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import string
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,14 @@ from pyspark.errors import PySparkException
 from shelfloom import schema
 from shelfloom.jobs.dashboard import run_dashboard, serve_requests
 from shelfloom.operators.lookups import Selector
-from shelfloom.sources.csv import read_csv_numbered, write_csv, write_csv_per_key
+from shelfloom.sources.csv import (
+    key_folder,
+    number_exported,
+    place_in_export,
+    read_csv,
+    write_csv,
+    write_csv_per_key,
+)
 from tests.samples import AWKWARD_TITLES, frame, rows_of
 from tests.support import assert_same_rows, settings
 
@@ -46,8 +54,9 @@ def test_any_text_survives_an_ordered_export_in_several_files(spark, tmp_path):
     assert len(list(tmp_path.glob("*.csv"))) > 1
     expected = [[str(number), title] for number, title in enumerate(AWKWARD_TITLES, 1)]
     assert exported(tmp_path) == [["number", "title"], *expected]
+    placed = read_csv(spark, str(tmp_path), rows.schema).select("*", *place_in_export())
     assert_same_rows(
-        read_csv_numbered(spark, str(tmp_path), rows.schema),
+        number_exported(placed),
         [(number, title or None, number) for number, title in enumerate(AWKWARD_TITLES, 1)],
     )
 
@@ -82,6 +91,15 @@ def test_exports_per_key_keep_their_order(spark, tmp_path):
     assert exported(tmp_path / "key=absent") == [["id"]]
 
 
+def test_a_key_names_the_same_folder_in_both_kinds_of_export(spark, tmp_path):
+    key = f"{string.punctuation} \t"
+    rows = rows_of(spark, [(key, 1)], key="string", id="int")
+    write_csv_per_key(rows, rows.select("key"), str(tmp_path / "many"))
+    write_csv(rows.drop("key"), str(tmp_path / "one"), key_folder("key", key))
+    for export in ("many", "one"):
+        assert exported(tmp_path / export / key_folder("key", key)) == [["id"], ["1"]]
+
+
 def test_dashboard_files(small_catalog, tmp_path, caplog):
     assert run_dashboard(small_catalog, Selector(title="field"), str(tmp_path)).asin == "A001"
     assert len(folders_with_files(tmp_path)) == 8
@@ -91,7 +109,8 @@ def test_dashboard_files(small_catalog, tmp_path, caplog):
         ["A001", "2001-02-10", "1", "3.00"],
         ["A001", "2002-12-31", "2", "3.50"],
     ]
-    assert exported(tmp_path / "top_sellers_by_group")[1] == ["Book", "1", 'Rivers, "Revised"', "100"]
+    best_seller = exported(tmp_path / "top_sellers_by_group")[1]
+    assert best_seller == ["Book", "1", 'Rivers, "Revised"', "100"]
 
     ambiguous = run_dashboard(small_catalog, Selector(title="rivers"), str(tmp_path))
     assert "ambiguous" in caplog.text
@@ -99,8 +118,9 @@ def test_dashboard_files(small_catalog, tmp_path, caplog):
     assert set(ambiguous.reports) == folders_with_files(tmp_path) == CATALOG_REPORTS
 
 
-def test_serving_requests_exports_each_found_product_and_the_candidates(spark, small_catalog, tmp_path):
-    wanted = [(1, "A004", None, None), (2, None, 4, None), (3, None, None, "rivers"), (4, "?", None, None)]
+def test_serving_exports_each_found_product_and_the_candidates(spark, small_catalog, tmp_path):
+    wanted = [(1, "A004", None, None), (2, None, 4, None)]
+    wanted += [(3, None, None, "rivers"), (4, "?", None, None)]
     serve_requests(small_catalog, frame(spark, schema.PRODUCT_LOOKUPS, wanted), str(tmp_path))
     per_product = folders_with_files(tmp_path) - CATALOG_REPORTS - {"candidates"}
     assert len(per_product) == 4

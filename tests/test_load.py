@@ -46,7 +46,8 @@ def test_reviews_are_numbered_in_dump_order_and_keep_duplicates(small_catalog):
 
 def test_categories_and_links(small_catalog):
     names = ["Books", "Nature", "Rivers", "Travel", "General", "Styles", "General"]
-    assert_same_rows(small_catalog.categories, zip(range(1, 8), [10, 11, 12, 13, 14, 21, 23], names))
+    source_ids = [10, 11, 12, 13, 14, 21, 23]
+    assert_same_rows(small_catalog.categories, zip(range(1, 8), source_ids, names))
     assert_same_rows(small_catalog.category_hierarchy, [(1, 2), (2, 3), (1, 4), (2, 5), (6, 7)])
     linked = {"A001": [1, 2, 3, 4], "A002": [1, 2, 5], "A003": [6, 7]}
     links = [(asin, category) for asin, ids in linked.items() for category in ids]

@@ -68,7 +68,8 @@ def test_held_out_ratings_do_not_affect_predictions(spark, awkward_dir, tmp_path
         for row in samples.awkward_tables()[schema.REVIEWS]
     ]
     altered = samples.write_tables(tmp_path, {schema.REVIEWS: reviews})
-    assert_same_rows(*(learning.predict_ratings(spark, d).drop("rating") for d in (awkward_dir, altered)))
+    before, after = (learning.predict_ratings(spark, tables) for tables in (awkward_dir, altered))
+    assert_same_rows(before.drop("rating"), after.drop("rating"))
 
 
 def test_predicted_groups_beat_the_largest_group(spark, data_dir, ask):
@@ -125,7 +126,8 @@ def test_suggestions_are_the_exact_best_of_all_items(spark):
     def score(history: list[str], item: str) -> float:
         chances = [1 / len(links[via]) for via in history if item in links.get(via, ())]
         routes = [sum(c for c in chances if c > 0.1), *(c for c in chances if c < 0.1)]
-        return np.float32(0.5 * max(routes) / len(history) + 0.5 * popularity[item] / popularity.total())
+        by_step = 0.5 * max(routes) / len(history)
+        return np.float32(by_step + 0.5 * popularity[item] / popularity.total())
 
     def pairs(lists: dict, key: str):
         rows = [(name, item) for name, listed in lists.items() for item in listed]
@@ -155,25 +157,33 @@ def test_segments_are_tight_and_stable(spark, data_dir):
 def test_embeddings_place_hidden_pairs_close_together(spark, data_dir, ask):
     catalog = open_catalog(spark, data_dir)
     pairs = sorted(ask("FROM related_products"))
-    hidden, visible = pairs[::10], frame(spark, schema.RELATED_PRODUCTS, set(pairs) - set(pairs[::10]))
-    learned = stage(embeddings.product_embeddings(catalog.with_tables({schema.RELATED_PRODUCTS: visible})))
+    hidden = pairs[::10]
+    visible = frame(spark, schema.RELATED_PRODUCTS, set(pairs) - set(hidden))
+    training = catalog.with_tables({schema.RELATED_PRODUCTS: visible})
+    learned = stage(embeddings.product_embeddings(training))
     vectors = {asin: np.array(vector) for asin, vector in learned.collect()}
     matrix = np.array(list(vectors.values()))
     assert [(len(vectors),)] == ask("SELECT count(*) FROM products")
     assert np.linalg.norm(matrix, axis=1) == pytest.approx(1, abs=1e-5)
-    farther = [np.mean(matrix @ vectors[one] < vectors[other] @ vectors[one]) for one, other in hidden]
+    farther = [np.mean(matrix @ vectors[a] < vectors[b] @ vectors[a]) for a, b in hidden]
     assert np.median(farther) >= 0.95
 
     asin = hidden[0][0]
     by_cosine = sorted(vectors.keys() - {asin}, key=lambda other: -vectors[other] @ vectors[asin])
-    assert [row.asin for row in embeddings.nearest_products(learned, asin, 3).collect()] == by_cosine[:3]
+    nearest = embeddings.nearest_products(learned, asin, 3).collect()
+    assert [row.asin for row in nearest] == by_cosine[:3]
 
 
 def test_planted_rings_are_found_and_a_busy_customer_is_not(spark):
     """The reviews are made up: random ones, a ring in lockstep and a one-day crowd."""
     random, start = Random(5), date(2020, 1, 1)
     acts = [
-        (f"P{random.randrange(30)}", f"C{random.randrange(300)}", random.randint(3, 5), random.randrange(900))
+        (
+            f"P{random.randrange(30)}",
+            f"C{random.randrange(300)}",
+            random.randint(3, 5),
+            random.randrange(900),
+        )
         for _ in range(1500)
     ]
     acts += [(f"P{p}", f"RING{n}", 1, 100 * p + n % 3) for p in range(4) for n in range(5)]

@@ -89,7 +89,8 @@ def test_top_k_with_and_without_sparks_own_trimming(spark, grouped, threshold):
 
 
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
-    facts = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    ids = spark.range(0, 30_000, 1, 8)
+    facts = ids.selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS v")
     sizes = facts.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" not in final_plan(facts.join(sizes, "key"))
@@ -98,7 +99,12 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
 
 @pytest.mark.parametrize(
     "thresholds",
-    [{"min_shared": 1}, {"min_shared": 3}, {"min_jaccard": 0.5, "min_size": 5}, {"min_jaccard": 0.3}],
+    [
+        {"min_shared": 1},
+        {"min_shared": 3},
+        {"min_jaccard": 0.5, "min_size": 5},
+        {"min_jaccard": 0.3},
+    ],
 )
 def test_overlapping_pairs_are_exact(spark, monkeypatch, thresholds):
     monkeypatch.setattr(overlap, "RARE_ITEM_OWNERS", 3)
@@ -114,9 +120,11 @@ def test_overlapping_pairs_are_exact(spark, monkeypatch, thresholds):
         and len(a & b) / len(a | b) >= limits["min_jaccard"]
         and min(len(a), len(b)) >= limits["min_size"]
     ]
-    pairs = overlap.overlapping_pairs(rows_of(spark, members, owner="int", item="int"), **thresholds)
+    rows = rows_of(spark, members, owner="int", item="int")
+    pairs = overlap.overlapping_pairs(rows, **thresholds)
     assert expected
-    assert_same_rows(pairs.select(F.least(*overlap.PAIR), F.greatest(*overlap.PAIR), "shared"), expected)
+    ordered = pairs.select(F.least(*overlap.PAIR), F.greatest(*overlap.PAIR), "shared")
+    assert_same_rows(ordered, expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

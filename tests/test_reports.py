@@ -19,7 +19,8 @@ from tests.support import assert_same_rows
     [(True, ["C1", "C2", "C3", "C1", "C5"]), (False, ["C2", "C1", "C3", "C1", "C4"])],
 )
 def test_rating_only_breaks_ties_among_helpful_reviews(small_catalog, high_rating_first, customers):
-    best = reports.helpful_reviews(small_catalog.reviews, "A001", high_rating_first=high_rating_first)
+    reviews = small_catalog.reviews
+    best = reports.helpful_reviews(reviews, "A001", high_rating_first=high_rating_first)
     assert_same_rows(best.select("review_rank", "customer_id"), enumerate(customers, 1))
 
 
@@ -28,7 +29,8 @@ def test_rating_only_breaks_ties_among_helpful_reviews(small_catalog, high_ratin
     [("A001", [(1, "A004", 50), (2, "A002", 100)]), ("A003", []), ("A004", []), ("A005", [])],
 )
 def test_better_selling_similar_follows_links_both_ways(small_catalog, asin, expected):
-    found = reports.better_selling_similar(small_catalog.products, small_catalog.related_products, asin)
+    products, related = small_catalog.products, small_catalog.related_products
+    found = reports.better_selling_similar(products, related, asin)
     assert_same_rows(found.select("similar_rank", "asin", "salesrank"), expected)
 
 

@@ -40,7 +40,7 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
-def test_a_stop_before_or_after_publishing_neither_loses_nor_doubles(spark, small_catalog, store, tmp_path):
+def test_a_stop_around_publishing_neither_loses_nor_doubles(spark, small_catalog, store, tmp_path):
     inbox = Inbox(spark, tmp_path, schema.REVIEW_FEED)
     job = reviews.append_reviews(inbox.stream, small_catalog.products)
 
