@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.reports import both_ways
 from shelfloom.plans.joins import possibly_repeated
-from shelfloom.plans.ordering import top_k
-from shelfloom.plans.overlap import PAIR, overlap_of_pairs, overlapping_pairs, with_sizes
+from shelfloom.plans.overlap import (
+    PAIR,
+    best_partners,
+    overlap_of_pairs,
+    overlapping_pairs,
+    with_sizes,
+)
 from shelfloom.plans.parallel import side_by_side
 from shelfloom.plans.staging import stage
 from shelfloom.schema import RELATED_PRODUCTS, REVIEW_CONTENT
@@ -67,22 +72,12 @@ def co_reviewed_products(
     reviews: DataFrame, related: DataFrame, k: int = 5, min_shared: int = 3
 ) -> DataFrame:
     """For each product the ``k`` that share most customers with it, and if the two are linked."""
-    ends = [
-        F.struct(F.col(one).alias("product_asin"), F.col(other).alias("other_asin"))
-        for one, other in (PAIR, PAIR[::-1])
-    ]
-    partners = overlapping_pairs(_audiences(reviews), min_shared=min_shared).select(
-        F.inline(F.array(*ends)), F.col("shared").alias("shared_reviewers")
-    )
-    order = [F.desc("shared_reviewers"), "other_asin"]
-    best = top_k(partners, k, within=["product_asin"], order=order, rank="other_rank")
+    columns = ["product_asin", "other_rank", "other_asin", "shared_reviewers"]
+    best = best_partners(_audiences(reviews), k, min_shared=min_shared).toDF(*columns)
     key = ["product_asin", "other_asin"]
     linked = both_ways(related).toDF(*key).distinct().withColumn("is_related", F.lit(True))
-    return (
-        best.join(linked, key, "left")
-        .fillna(False, ["is_related"])
-        .select("product_asin", "other_rank", "other_asin", "shared_reviewers", "is_related")
-    )
+    marked = best.join(linked, key, "left").fillna(False, ["is_related"])
+    return marked.select(*columns, "is_related")
 
 
 def related_pair_overlap(related: DataFrame, links: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.plans.joins import skew_join
-from shelfloom.plans.staging import stage
+from shelfloom.plans.ordering import top_k
+from shelfloom.plans.staging import Staged, stage, stage_measured
 
 PAIR = ["owner1", "owner2"]
 
 # Items with at most this many owners are cheaper to join on than to look up afterwards.
 RARE_ITEM_OWNERS = 32
-# The owners of an item are joined in tiles of about this many on either side.
+# An item with more owners than this is *common*. Its owners are joined in tiles of this size.
 TILE_OWNERS = 1000
 # Keeps rounding in fractional thresholds from raising a bound to the next integer.
 _SLACK = 1e-9
@@ -33,30 +34,29 @@ def overlapping_pairs(
     looked up for those pairs that can still qualify. So an item in a third of all sets proposes
     no pair at all, yet counts in every result.
     """
-    members = members.select("owner", "item")
     sizes = set_sizes(members).where(F.col("size") >= max(min_size, min_shared))
-    popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
-    shareable = stage(skew_join(members, popularity.where(F.col("popularity") > 1), "item"))
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
-    cuts = _popularity_cuts(shareable, sizes.withColumn("needed", needed))
-    tagged = stage(skew_join(shareable, cuts, "owner"))
+    owners = sizes.withColumn("follows", F.lit(False))
+    return _pairs(_shareable(members).rows, owners, min_shared, min_jaccard)
 
-    def qualifies(shared: Column) -> Column:
-        either = F.col("size1") + F.col("size2") - shared
-        return (shared >= min_shared) & (shared >= either * min_jaccard - _SLACK)
 
-    met = (
-        _meetings(tagged.where(F.col("popularity") <= F.col("cut")))
-        .where(qualifies(F.least("size1", "size2")))
-        .groupBy(*PAIR, "size1", "size2", "held1")
-        .agg(F.count("*").alias("met"))
-    )
-    candidates = stage(met.where(qualifies(F.col("met") + F.col("held1"))))
-    held = tagged.where(F.col("popularity") > F.col("cut"))
-    late = _count_held_by_second(candidates.where(F.col("held1") > 0), held, tagged)
-    shared = (F.col("met") + F.zeroifnull("shared")).alias("shared")
-    counted = candidates.join(late, PAIR, "left").select(*PAIR, "size1", "size2", shared)
-    return counted.where(qualifies(F.col("shared")))
+def best_partners(members: DataFrame, k: int, *, min_shared: int = 1) -> DataFrame:
+    """``owner, rank, partner, shared``: each set's ``k`` best partners, the lesser first on ties.
+
+    Several common items together would still pair all their owners. But among owners with the same
+    common items, only the first ``k + 1`` can win a place by those alone. The others *follow*: they
+    meet partners on their remaining items, and take over the best of the rest from the first.
+    """
+    shareable = _shareable(members)
+    sizes = set_sizes(members).where(F.col("size") >= min_shared)
+    if shareable.metrics["common_items"] < min_shared:
+        owners = sizes.withColumn("follows", F.lit(False))
+        return _best(_both_ways(_pairs(shareable.rows, owners, min_shared)), k)
+    common = shareable.rows.where(F.col("popularity") > TILE_OWNERS)
+    inherited = stage(_partners_of_followers(common, k, min_shared))
+    followers = inherited.select("owner", F.lit(True).alias("follows")).distinct()
+    owners = sizes.join(followers, "owner", "left").fillna(False, ["follows"])
+    found = _both_ways(_pairs(shareable.rows, owners, min_shared)).unionByName(inherited)
+    return _best(found.groupBy("owner", "partner").agg(F.max("shared").alias("shared")), k)
 
 
 def overlap_of_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -86,7 +86,74 @@ def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.fillna(0, ["size1", "size2"])
 
 
-def _popularity_cuts(shareable: DataFrame, sizes: DataFrame) -> DataFrame:
+def _partners_of_followers(common: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """``owner, partner, shared``: each follower's ``k`` best partners by ``common`` items alone."""
+    # Two independent 64-bit digests and the size stand for a set, which is never gathered.
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
+    kinds = stage(
+        common.groupBy("owner")
+        .agg(F.array(*digests, F.count("*")).alias("kind"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    leaders = stage(top_k(kinds, k + 1, within=["kind"], order=["owner"], rank="place"))
+    of_leaders = stage(skew_join(common, leaders, "owner", "left_semi"))
+    among_leaders = _both_ways(overlapping_pairs(of_leaders, min_shared=min_shared))
+    offered = _best(among_leaders.union(leaders.select("owner", "owner", "shared")), k)
+    firsts = leaders.where(F.col("place") == 1).select("owner", "kind")
+    followers = kinds.select("owner", "kind").join(leaders, "owner", "left_anti")
+    of_kinds = offered.join(firsts, "owner").select("kind", "partner", "shared")
+    return skew_join(followers, of_kinds, "kind").drop("kind")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = [
+        F.struct(F.col(one).alias("owner"), F.col(other).alias("partner"))
+        for one, other in (PAIR, PAIR[::-1])
+    ]
+    return pairs.select(F.inline(F.array(*ends)), "shared")
+
+
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    best = top_k(partners, k, within=["owner"], order=[F.desc("shared"), "partner"], rank="rank")
+    return best.select("owner", "rank", "partner", "shared")
+
+
+def _shareable(members: DataFrame) -> Staged:
+    """The members whose item has other owners too, with that item's ``popularity``."""
+    popularity = F.col("popularity")
+    items = members.groupBy("item").agg(F.count("*").alias("popularity")).where(popularity > 1)
+    common_items = F.round(F.zeroifnull(F.sum(F.when(popularity > TILE_OWNERS, 1 / popularity))))
+    rated = skew_join(members.select("owner", "item"), items, "item")
+    return stage_measured(rated, common_items=common_items)
+
+
+def _pairs(
+    shareable: DataFrame, owners: DataFrame, min_shared: int, min_jaccard: float = 0.0
+) -> DataFrame:
+    """The qualifying pairs among ``owners``, which are ``owner, size, follows``."""
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
+    cuts = _popularity_cuts(shareable, owners.withColumn("needed", needed))
+    tagged = stage(skew_join(shareable, cuts, "owner"))
+
+    def qualifies(shared: Column) -> Column:
+        either = F.col("size1") + F.col("size2") - shared
+        return (shared >= min_shared) & (shared >= either * min_jaccard - _SLACK)
+
+    met = (
+        _meetings(tagged.where(F.col("popularity") <= F.col("cut")))
+        .where(qualifies(F.least("size1", "size2")))
+        .groupBy(*PAIR, "size1", "size2", "held1")
+        .agg(F.count("*").alias("met"))
+    )
+    candidates = stage(met.where(qualifies(F.col("met") + F.col("held1"))))
+    held = tagged.where(F.col("popularity") > F.col("cut"))
+    late = _count_held_by_second(candidates.where(F.col("held1") > 0), held, tagged)
+    shared = (F.col("met") + F.zeroifnull("shared")).alias("shared")
+    counted = candidates.join(late, PAIR, "left").select(*PAIR, "size1", "size2", shared)
+    return counted.where(qualifies(F.col("shared")))
+
+
+def _popularity_cuts(shareable: DataFrame, owners: DataFrame) -> DataFrame:
     """Per owner, the popularity ``cut`` above which it holds items back, and how many it ``held``.
 
     The window runs over an owner's distinct popularities, of which n rows allow ``sqrt(2n)``.
@@ -94,10 +161,11 @@ def _popularity_cuts(shareable: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     levels = shareable.groupBy("owner", "popularity").count()
     downward = Window.partitionBy("owner").orderBy(F.desc("popularity"))
-    can_hold = (F.col("at_or_above") < F.col("needed")) & (F.col("popularity") > RARE_ITEM_OWNERS)
+    is_spare = (F.col("at_or_above") < F.col("needed")) & (F.col("popularity") > RARE_ITEM_OWNERS)
+    can_hold = is_spare | (F.col("follows") & (F.col("popularity") > TILE_OWNERS))
     return (
         levels.withColumn("at_or_above", F.sum("count").over(downward))
-        .join(sizes, "owner")
+        .join(owners, "owner")
         .groupBy("owner", "size", "needed")
         .agg(
             F.min(F.when(can_hold, F.col("popularity") - 1).otherwise(2**62)).alias("cut"),

@@ -127,6 +127,30 @@ def test_overlapping_pairs_are_exact(spark, monkeypatch, thresholds):
     assert_same_rows(ordered, expected)
 
 
+@pytest.mark.parametrize(("k", "min_shared"), [(1, 1), (2, 3)])
+def test_best_partners_are_exact_with_several_common_items(spark, monkeypatch, k, min_shared):
+    monkeypatch.setattr(overlap, "RARE_ITEM_OWNERS", 3)
+    monkeypatch.setattr(overlap, "TILE_OWNERS", 20)
+    random = Random(6)
+    chances = [0.8] * 5 + [0.02] * 60
+    sets = [{item for item, p in enumerate(chances) if random.random() < p} for _ in range(150)]
+    expected = []
+    for owner, own in enumerate(sets):
+        scored = sorted((-len(own & items), n) for n, items in enumerate(sets) if n != owner)
+        best = [(partner, -score) for score, partner in scored[:k] if -score >= min_shared]
+        expected += [(owner, rank, *found) for rank, found in enumerate(best, 1)]
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    rows = rows_of(spark, members, owner="int", item="int")
+    assert_same_rows(overlap.best_partners(rows, k, min_shared=min_shared), expected)
+
+
+def test_best_partners_of_a_hundred_thousand_equal_sets(spark):
+    """All pairs would be five billion."""
+    members = spark.range(300_000).selectExpr("id DIV 3 AS owner", "id % 3 AS item")
+    best = overlap.best_partners(members, 1, min_shared=3)
+    assert_same_rows(best.groupBy("partner", "shared").count(), [(0, 3, 99_999), (1, 3, 1)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(3).sample(range(1000), 1000)
     edges = [*zip(chain, chain[1:]), *((2500, leaf) for leaf in range(2000, 2500)), (3000, 3000)]
