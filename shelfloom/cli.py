@@ -17,7 +17,7 @@ from shelfloom.jobs.database import open_database_catalog, publish_catalog
 from shelfloom.jobs.load import LoadRefused, load_catalog
 from shelfloom.jobs.merge import copy_catalog, link_catalog, merge_feeds
 from shelfloom.operators.lookups import Selector
-from shelfloom.operators.quality import audit_catalog
+from shelfloom.operators.quality import broken_rules
 from shelfloom.queries import all_queries
 from shelfloom.schema import CATEGORY_FEED, PRODUCT_FEED, REVIEW_FEED, Catalog, Table
 from shelfloom.session import build_session
@@ -130,9 +130,9 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> int:
     """Check a catalog against its keys and checks; fails if any is broken."""
-    broken = audit_catalog(_catalog(spark, args)).where("violations > 0").collect()
-    for table, rule, violations in broken:
-        log.error("%d rows of %s break %s", violations, table, rule)
+    broken = broken_rules(_catalog(spark, args))
+    for message in broken:
+        log.error(message)
     return 1 if broken else 0
 
 

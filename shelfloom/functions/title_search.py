@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM_LENGTH = 4
+GRAM_BYTES = 4
 
 
 def search_pattern(text: Column) -> Column:
@@ -21,22 +21,28 @@ def search_pattern(text: Column) -> Column:
 def search_keys(pattern: Column | str) -> dict[str, Column]:
     """What every title that fits ``pattern`` has, for narrowing a search cheaply.
 
-    ``literal`` is a substring of the lower-cased title, and ``anchor`` one of ``title_anchors``.
+    ``literal`` is a substring of the lower-cased title, and ``anchor`` one of its ``anchors``.
     """
     runs = F.split(pattern, r"[%_\\]")
-    sized = F.transform(runs, lambda run: F.struct(F.length(run).alias("size"), run.alias("run")))
-    literal = F.array_max(sized)["run"]
-    middle = F.floor((F.length(literal) - GRAM_LENGTH) / 2).cast("int") + 1
-    anchor = (
-        F.when(F.length(literal) >= GRAM_LENGTH, F.substring(literal, middle, GRAM_LENGTH))
-        .when(literal != "", F.right(literal, F.lit(1)))
-        .otherwise(F.regexp_extract(pattern, r"\\(.)", 1))
-    )
-    return {"literal": literal, "anchor": anchor}
+    sized = F.transform(runs, lambda run: F.struct(F.octet_length(run), run.alias("run")))
+    escaped = F.regexp_extract(pattern, r"\\(.)", 1)
+    literal = F.ifnull(F.nullif(F.array_max(sized)["run"], F.lit("")), escaped)
+    spare = F.octet_length(literal) - GRAM_BYTES
+    start = F.when(spare >= 0, F.shiftright(spare, 1) + 1).otherwise(-1)
+    return {"literal": literal, "anchor": F.substring(literal.cast("binary"), start, GRAM_BYTES)}
+
 
+def anchors(products: DataFrame) -> DataFrame:
+    """``asin, anchor`` for every gram and every single byte of each lower-cased title.
 
-def title_anchors(title: Column) -> Column:
-    """A title's distinct grams and characters, and the empty anchor of all-wildcard patterns."""
-    lowered = F.lower(title)
-    grams = F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))."), 1)
-    return F.array_distinct(F.concat(grams, F.split(lowered, ""), F.array(F.lit(""))))
+    Each title also has the empty anchor, which is that of a pattern of only wildcards. Bytes can be
+    cut out in constant time, unlike characters.
+    """
+    text, place = F.col("text"), F.col("place")
+    places = F.sequence(-F.length(text), F.greatest(F.length(text) - GRAM_BYTES + 1, F.lit(0)))
+    width = F.when(place > 0, GRAM_BYTES).when(place < 0, 1).otherwise(0)
+    return (
+        products.select("asin", F.lower("title").cast("binary").alias("text"))
+        .withColumn("place", F.explode(places))
+        .select("asin", F.substring(text, F.abs(place), width).alias("anchor"))
+    )

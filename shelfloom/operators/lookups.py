@@ -68,10 +68,8 @@ def find_by_title(requests: DataFrame, products: DataFrame) -> DataFrame:
         "lookup_id", title_search.search_pattern(F.col("product_title")).alias("pattern")
     )
     searches = wanted.select("pattern").distinct().withColumns(title_search.search_keys("pattern"))
-    anchors = products.select(
-        "asin", F.explode(title_search.title_anchors(F.col("title"))).alias("anchor")
-    )
-    candidates = skew_join(anchors, searches, "anchor")
+    hits = skew_join(title_search.anchors(products), searches, "anchor")
+    candidates = hits.select("asin", "pattern", "literal").distinct()
     titled = skew_join(candidates, products.select("asin", "title"), "asin")
     lowered = F.lower("title")
     found = titled.where(F.contains(lowered, "literal") & F.like(lowered, "pattern"))

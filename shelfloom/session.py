@@ -41,3 +41,8 @@ def local_session(
         "spark.log.level": "ERROR",
     }
     return build_session(settings={**local, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 
 from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.operators import reports
-from shelfloom.operators.lookups import Selector
-from tests.samples import rows_of
-from tests.support import assert_same_rows
+from shelfloom.operators.lookups import Selector, find_by_title
+from shelfloom.queries import rankings
+from shelfloom.schema import PRODUCT_LOOKUPS, PRODUCTS
+from tests.samples import frame, product, rows_of
+from tests.support import assert_same_rows, final_plan, settings
 
 
 @pytest.mark.parametrize(
@@ -105,3 +109,47 @@ def test_means_are_rounded_once_and_exactly(spark):
     exact = [float((Decimal(t) / n).quantize(Decimal("0.01"), ROUND_HALF_UP)) for t, n in cases]
     means = [row[0] for row in rows.select(rounded_ratio("total", "count")).collect()]
     assert means == [*exact, None, None]
+
+
+def test_a_report_on_one_product_filters_and_prunes_in_the_scan(small_catalog):
+    plan = final_plan(reports.daily_rating_trend(small_catalog.reviews, "A001"))
+    assert "EqualTo(product_asin,A001)" in plan
+    assert "ReadSchema: struct<product_asin:string,rating:smallint,review_date:date>" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        rankings.helpful_reviews_high,
+        rankings.top_sellers_by_group,
+        rankings.top_sellers_by_category,
+        rankings.top_reviewers_by_group,
+    ],
+)
+def test_top_lists_are_trimmed_before_the_shuffle(spark, awkward_dir, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(query(spark, awkward_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert not re.search("SinglePartition|Broadcast", plan)
+
+
+def test_many_title_searches_equal_one_search_each_without_a_cross_join(spark):
+    random, letters = Random(8), "abÉж😀 %_\\"
+    titles = ["".join(random.choices(letters, k=random.randrange(12))) for _ in range(200)]
+    texts = ["".join(random.choices(letters, k=random.randint(1, 5))) for _ in range(200)]
+    products = frame(spark, PRODUCTS, (product(str(n), n, title) for n, title in enumerate(titles)))
+    requests = frame(spark, PRODUCT_LOOKUPS, ((n, None, None, t) for n, t in enumerate(texts)))
+
+    def as_regex(text: str) -> str:
+        parts = re.findall(r"\\?.", f"%{text}%".lower())
+        return "".join({"%": ".*", "_": "."}.get(part) or re.escape(part[-1]) for part in parts)
+
+    expected = [
+        (lookup, str(n), title)
+        for lookup, pattern in enumerate(map(as_regex, texts))
+        for n, title in enumerate(titles)
+        if re.fullmatch(pattern, title.lower())
+    ]
+    found = find_by_title(requests, products)
+    assert_same_rows(found, expected)
+    assert not re.search("Cartesian|NestedLoop", final_plan(found))
