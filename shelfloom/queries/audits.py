@@ -21,18 +21,27 @@ _LINK_RULES = ["not_null", "primary_key", "first_foreign_key", "second_foreign_k
 
 
 def table_scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the six stored tables."""
+    """A profile of every column of the six stored tables.
+
+    It counts rows, nulls and distinct values exactly, and fails if a table lacks a declared column.
+    """
     catalog = open_catalog(spark, data_dir)
     return union_all(quality.column_profile(catalog.read(t), t) for t in schema.CATALOG_TABLES)
 
 
 def stored_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows break each declared rule."""
+    """How many stored rows break each declared rule.
+
+    Parquet enforces no key, reference or check, so this is how a catalog is known to be whole.
+    """
     return quality.audit_catalog(open_catalog(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that products, reviews and categories would break with the feeds unchecked."""
+    """The rules that products, reviews and categories would break with the feeds unchecked.
+
+    It shows how much the write rules have to filter out. A row counts under each rule it breaks.
+    """
     candidate = feeds.appended_unchecked(
         open_catalog(spark, data_dir),
         read_table(spark, data_dir, schema.PRODUCT_FEED),
@@ -43,7 +52,10 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that the three link tables would break with the feeds unchecked."""
+    """The rules that the three link tables would break with the feeds unchecked.
+
+    Feed rows are turned into edges, links and pairs as they stand; an unknown category becomes -1.
+    """
     candidate = feeds.links_appended_unchecked(
         open_catalog(spark, data_dir),
         read_table(spark, data_dir, schema.PRODUCT_FEED),
@@ -53,23 +65,35 @@ def link_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products whose declared review figures disagree with their stored reviews."""
+    """The products whose declared review figures disagree with their stored reviews.
+
+    A count must match exactly and a mean within half a star. Gaps point at incomplete crawls.
+    """
     catalog = open_catalog(spark, data_dir)
     return quality.declared_vs_stored(catalog.products, catalog.reviews)
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a full load of the dump would add, remove and change in the stored products."""
+    """What a full load of the dump would add, remove and change in the stored products.
+
+    A preview of a refresh. A product has changed if its title, group or sales rank has.
+    """
     loaded = loaded_table(spark, data_dir, schema.PRODUCTS)
     return quality.product_changes(open_catalog(spark, data_dir).products, loaded)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serial id that a full load of the dump assigns each category, beside its stored one."""
+    """The serial id that a full load of the dump assigns each category, beside its stored one.
+
+    Whatever keeps category ids needs this map to follow a refresh. A missing side is null.
+    """
     loaded = loaded_table(spark, data_dir, schema.CATEGORIES)
     return quality.category_id_map(open_catalog(spark, data_dir).categories, loaded)
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that the dump names or places in more than one way."""
+    """The categories that the dump names or places in more than one way.
+
+    A load silently keeps the first sighting; ``overruled`` counts those that disagree with it.
+    """
     return quality.category_conflicts(archived_lines(spark, data_dir, "path"))

@@ -59,19 +59,29 @@ def _exported_dashboard(spark: SparkSession, catalog: Catalog, selector: Selecto
 
 
 def dashboard(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
-    """The eight exported reports for one product."""
+    """The eight exported reports for one product.
+
+    Four are on the product and four on the whole catalog. The result lists the subject and the main
+    figure of every CSV row, in file order.
+    """
     return _exported_dashboard(spark, open_catalog(spark, data_dir), Selector(asin=asin))
 
 
 def dump_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four exported catalog-wide reports on a fresh load of the dump."""
+    """The four exported catalog-wide reports on a fresh load of the dump.
+
+    This is the whole way from raw text to CSV, listed as in ``dashboard``.
+    """
     target = str(new_store(spark).root)
     load_catalog(spark, restored_dump(spark, data_dir), target)
     return _exported_dashboard(spark, open_catalog(spark, target), Selector())
 
 
 def dashboard_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve all lookups in one run; per request, the rows in its product's exported reports."""
+    """Serve all lookups in one run; per request, the rows in its product's exported reports.
+
+    A request that does not resolve has null counts and affects no other.
+    """
     output, requests = new_output(spark), read_table(spark, data_dir, PRODUCT_LOOKUPS)
     resolved, reports = serve_requests(open_catalog(spark, data_dir), requests, output)
     exported = union_all(
@@ -89,7 +99,10 @@ def dashboard_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the products as CSV, and list the exact text of each written record."""
+    """Export the products as CSV, and list the exact text of each written record.
+
+    It shows the quoting that other programs will meet.
+    """
     folder = f"{new_output(spark)}/products"
     columns = ["source_id", "asin", "title", "group_name", "salesrank", "average_rating"]
     csv.write_csv(open_catalog(spark, data_dir).products.select(*columns), folder)

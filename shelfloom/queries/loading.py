@@ -31,42 +31,67 @@ def _build(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products table. A repeated ASIN keeps its first id and its last attributes."""
+    """The products table. A repeated ASIN keeps its first id and its last attributes.
+
+    Only sound records count: those with an ASIN and a title that the schema accepts.
+    """
     return with_float_rating(_build(spark, data_dir, schema.PRODUCTS))
 
 
 def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews table, numbered in dump order."""
+    """The reviews table, numbered in dump order.
+
+    Sound review lines of sound records get ids from 1 without gaps, however the input is split.
+    """
     return _build(spark, data_dir, schema.REVIEWS)
 
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories table, numbered by first sighting."""
+    """The categories table, numbered by first sighting.
+
+    The first token of a source id on any line fixes its name. Ids first seen nameless are dropped.
+    """
     return _build(spark, data_dir, schema.CATEGORIES)
 
 
 def build_category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges from parent to child categories."""
+    """The edges from parent to child categories.
+
+    A category's parent is the token before its first sighting, if that is another category and its
+    source id is not 0.
+    """
     return _build(spark, data_dir, schema.CATEGORY_HIERARCHY)
 
 
 def build_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links from each product to every category on its paths."""
+    """The links from each product to every category on its paths.
+
+    Inner nodes count as much as leaves, and the links of all sound records of an ASIN add up.
+    """
     return _build(spark, data_dir, schema.PRODUCT_CATEGORY)
 
 
 def build_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undirected pairs of loaded products of which one lists the other."""
+    """The undirected pairs of loaded products of which one lists the other.
+
+    Each pair comes once, smaller ASIN first. Mentions of products that are not loaded are dropped.
+    """
     return _build(spark, data_dir, schema.RELATED_PRODUCTS)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records and reviews that the schema refuses, with their place and reason."""
+    """The records and reviews that the schema refuses, with their place and reason.
+
+    This is the quarantine table of a load. ``review_no`` is 0 where a whole record was rejected.
+    """
     return _build(spark, data_dir, schema.REJECTS)
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full load on the dump's text files and count the rows of each published table."""
+    """Run the full load on the dump's text files and count the rows of each published table.
+
+    The six catalog tables and the rejects are published together, in place of any earlier load.
+    """
     store = new_store(spark)
     load.load_catalog(spark, restored_dump(spark, data_dir), str(store.root))
     published = store.published()
@@ -74,7 +99,10 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try an all-or-nothing load over a copy of the stored catalog; one row per kind of fault."""
+    """Try an all-or-nothing load over a copy of the stored catalog; one row per kind of fault.
+
+    Any fault refuses the load. ``replaced`` and ``published_products`` show what readers then see.
+    """
     before = working_copy(spark, data_dir, *schema.CATALOG_TABLES)
     violations = dict.fromkeys([*normalize.record_faults(), *dump.review_faults()], 0)
     dump_path = restored_dump(spark, data_dir)
@@ -99,7 +127,11 @@ def load_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: abandon a load halfway, run it again and list the products it ends with."""
+    """A recovery drill: abandon a load halfway, run it again and list the products it ends with.
+
+    The second run takes over the finished tables and must end as an undisturbed one would. Each
+    product comes with its numbers of reviews, categories and neighbours.
+    """
     dump_path, store = restored_dump(spark, data_dir), new_store(spark)
     with scratch_scope():
         load.CatalogLoad(spark, dump_path, str(store.root)).write(schema.CATALOG_TABLES[:3])

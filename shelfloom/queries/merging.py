@@ -37,19 +37,29 @@ def _marking_new(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products after the product feed is upserted by ASIN."""
+    """The products after the product feed is upserted by ASIN.
+
+    An ASIN keeps its first id, and its usable row with the highest ``feed_seq`` sets all else.
+    """
     _, after = _merge(spark, data_dir, [merge.UPSERT_PRODUCTS], linked=[PRODUCTS])
     return with_float_rating(after.read(PRODUCTS))
 
 
 def append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews after the valid rows of the review feed are appended."""
+    """The reviews after the valid rows of the review feed are appended.
+
+    New rows continue the serial ids in feed order. Equal reviews all stay, while a row that is
+    delivered again counts once.
+    """
     _, after = _merge(spark, data_dir, [merge.APPEND_REVIEWS], copied=[REVIEWS], linked=[PRODUCTS])
     return after.read(REVIEWS)
 
 
 def insert_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category and its parent after the feed's unknown ones are added."""
+    """Every category and its parent after the feed's unknown ones are added.
+
+    The first feed row of a source id fixes its name and parent. Stored categories never change.
+    """
     hierarchy = schema.CATEGORY_HIERARCHY
     before, after = _merge(
         spark, data_dir, [merge.INSERT_CATEGORIES], copied=[CATEGORIES, hierarchy]
@@ -60,7 +70,10 @@ def insert_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct category links after the feed's unstored ones are added."""
+    """The distinct category links after the feed's unstored ones are added.
+
+    A feed row links only a stored product to a stored category. ``is_new`` marks what was added.
+    """
     links = schema.PRODUCT_CATEGORY
     before, after = _merge(
         spark, data_dir, [merge.INSERT_LINKS], copied=[links], linked=[PRODUCTS, CATEGORIES]
@@ -69,7 +82,10 @@ def insert_new_product_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def insert_new_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct related pairs, smaller ASIN first, after the feed's unstored ones are added."""
+    """The distinct related pairs, smaller ASIN first, after the feed's unstored ones are added.
+
+    Both ends must be stored or have a usable feed row. ``is_new`` marks what was added.
+    """
     pairs = schema.RELATED_PRODUCTS
     before, after = _merge(spark, data_dir, [merge.INSERT_PAIRS], copied=[pairs], linked=[PRODUCTS])
     unordered = as_pairs(_marking_new(before, after, pairs), *pairs.columns)
@@ -77,7 +93,10 @@ def insert_new_related_products(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_feeds_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's rows before and after all three feeds are merged."""
+    """Each table's rows before and after all three feeds are merged.
+
+    Products and categories go first, so that reviews and links of new ones are accepted.
+    """
     tables = schema.CATALOG_TABLES
     versions = _merge(spark, data_dir, merge.ALL_STEPS, copied=tables)
     before, after = (row_counts({t.name: version.read(t) for t in tables}) for version in versions)
@@ -90,6 +109,10 @@ def merge_feeds_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of title, group and sales rank that the upsert would overwrite."""
+    """The versions of title, group and sales rank that the upsert would overwrite.
+
+    One row per product and version, valid from ``from_seq`` until ``to_seq``. The stored version
+    has no start and the current one no end.
+    """
     products, feed = (read_table(spark, data_dir, t) for t in (PRODUCTS, schema.PRODUCT_FEED))
     return summaries.refresh_product_history(new_store(spark), products, feed)

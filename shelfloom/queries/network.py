@@ -14,61 +14,96 @@ def _graph(catalog: Catalog) -> graph.SimilarityGraph:
 
 
 def related_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of products that similarity links connect."""
+    """The families of products that similarity links connect.
+
+    One row per product, with its family's smallest ASIN and size.
+    """
     return graph.components(_graph(open_catalog(spark, data_dir)))
 
 
 def related_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small communities of alike products, from ten steps of label propagation."""
+    """Small communities of alike products, from ten steps of label propagation.
+
+    They split the one giant family into parts small enough to browse.
+    """
     return graph.communities(_graph(open_catalog(spark, data_dir)))
 
 
 def related_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the similarity graph."""
+    """How central each product is in the similarity graph.
+
+    The score is PageRank with damping 0.85, scaled to a mean of 1 and exact to 0.05%.
+    """
     return graph.pagerank(_graph(open_catalog(spark, data_dir)))
 
 
 def related_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly each product's neighbours are linked among themselves."""
+    """How tightly each product's neighbours are linked among themselves.
+
+    ``clustering`` is the share of its pairs of neighbours that are linked; null below two
+    neighbours.
+    """
     return graph.triangles(_graph(open_catalog(spark, data_dir)))
 
 
 def hops_to_top_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each product from the nearest group best seller."""
+    """How many links separate each product from the nearest group best seller.
+
+    The ten best sellers of every group count. Both columns are null if none can be reached.
+    """
     catalog = open_catalog(spark, data_dir)
     return graph.hops_to_top_seller(_graph(catalog), catalog.products)
 
 
 def better_seller_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where following the best-selling neighbour again and again ends."""
+    """Where following the best-selling neighbour again and again ends.
+
+    Each step must improve the sales rank, so every ranked product ends at a local best seller.
+    """
     catalog = open_catalog(spark, data_dir)
     return graph.better_seller_chain(catalog.products, catalog.related_products)
 
 
 def two_hop_better_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the five best sellers within two links that outsell it."""
+    """For each product, the five best sellers within two links that outsell it.
+
+    It finds alternatives for products whose own neighbours sell no better.
+    """
     catalog = open_catalog(spark, data_dir)
     return graph.two_hop_better_sellers(catalog.products, catalog.related_products)
 
 
 def products_sharing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Editions of one work: pairs of products that show the same reviews."""
+    """Editions of one work: pairs of products that show the same reviews.
+
+    A pair shares at least three. ``containment`` is their share of the smaller product's reviews.
+    """
     return similarity.products_sharing_reviews(open_catalog(spark, data_dir).reviews)
 
 
 def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the five that most of its customers reviewed too."""
+    """For each product, the five that most of its customers reviewed too.
+
+    A partner needs three shared customers. Where ``is_related`` is false, a link may be missing.
+    """
     catalog = open_catalog(spark, data_dir)
     return similarity.co_reviewed_products(catalog.reviews, catalog.related_products)
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that were reviewed by mostly the same customers."""
+    """The pairs of products that were reviewed by mostly the same customers.
+
+    Each product needs five customers, and the two a Jaccard similarity of one half. The search is
+    pruned in a way that misses no pair.
+    """
     return similarity.similar_audiences(open_catalog(spark, data_dir).reviews)
 
 
 def related_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories and customers that each related pair shares."""
+    """The categories and customers that each related pair shares.
+
+    Low Jaccard similarities mark links that nothing else in the catalog supports.
+    """
     catalog = open_catalog(spark, data_dir)
     return similarity.related_pair_overlap(
         catalog.related_products, catalog.product_category, catalog.reviews

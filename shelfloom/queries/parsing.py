@@ -11,44 +11,70 @@ from shelfloom.sources.dump import read_dump
 
 
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's text files, cut into whole multi-line records."""
+    """The dump's text files, cut into whole multi-line records.
+
+    A record runs from an ``Id:`` line to the next or to the end of its file. Its stripped, non-
+    empty lines come back as one text, for looking at exactly what the parser saw.
+    """
     lines = dump.classify(read_dump(spark, restored_dump(spark, data_dir)))
     return dump.record_texts(dump.number_lines(lines))
 
 
 def dump_category_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category token on any line, titles and preambles included."""
+    """Every category token on any line, titles and preambles included.
+
+    These are the sightings from which a load builds its categories. Tokens are numbered within
+    their record, and a preamble is record 0.
+    """
     return dump.numbered_tokens(numbered_lines(spark, data_dir, "path"))
 
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's id, ASIN, title, group and sales rank."""
+    """Each record's id, ASIN, title, group and sales rank.
+
+    Untitled and faulty records are included. A missing line or an unreadable number gives null.
+    """
     records = dump.records(numbered_lines(spark, data_dir, "asin", "title", "group", "salesrank"))
     return records.select(*RECORD_PLACE, "source_id", "asin", "title", "group_name", "salesrank")
 
 
 def extract_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's list of similar products, and the length that it declares."""
+    """Each record's list of similar products, and the length that it declares.
+
+    One row per entry, in the listed order and still directed. Repeats and unknown ASINs stay.
+    """
     return dump.similar_entries(dump.records(numbered_lines(spark, data_dir, "similar")))
 
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of each record's category paths, with their depth and parent."""
+    """The nodes of each record's category paths, with their depth and parent.
+
+    Only path lines count. Segments that are no token are skipped and take no depth.
+    """
     return dump.path_nodes(numbered_lines(spark, data_dir, "path"))
 
 
 def extract_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review figures that each record declares."""
+    """The review figures that each record declares.
+
+    They are taken as declared and never recomputed. ``malformed`` marks a figure that does not fit.
+    """
     figures = ["total_reviews", "downloaded_reviews", "average_rating", "malformed"]
     records = dump.records(numbered_lines(spark, data_dir, "summary"))
     return with_float_rating(records.select(*RECORD_PLACE, *figures))
 
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review line as typed values."""
+    """Every review line as typed values.
+
+    Nothing is rejected yet: an impossible date or oversized number is null, and any rating stays.
+    """
     return dump.numbered_reviews(parsed_lines(spark, data_dir, "review")).drop("fault")
 
 
 def dump_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's lines counted by kind."""
+    """Each file's lines counted by kind.
+
+    A jump in ``other`` lines is the first sign that a crawl has changed its format.
+    """
     return dump.line_profile(numbered_lines(spark, data_dir))

@@ -9,12 +9,18 @@ from shelfloom.sources.tables import open_catalog
 
 
 def helpful_reviews_high(spark: SparkSession, data_dir: str, asin: str | None = None) -> DataFrame:
-    """A product's five most helpful reviews, the higher rating first on ties."""
+    """A product's five most helpful reviews, the higher rating first on ties.
+
+    Further ties go to more votes, then the earlier date, then the smaller customer id.
+    """
     return reports.helpful_reviews(open_catalog(spark, data_dir).reviews, asin)
 
 
 def helpful_reviews_low(spark: SparkSession, data_dir: str, asin: str | None = None) -> DataFrame:
-    """A product's five most helpful reviews, the lower rating first on ties."""
+    """A product's five most helpful reviews, the lower rating first on ties.
+
+    No rating is left out, so the list can equal that of ``helpful_reviews_high``.
+    """
     reviews = open_catalog(spark, data_dir).reviews
     return reports.helpful_reviews(reviews, asin, high_rating_first=False)
 
@@ -22,23 +28,35 @@ def helpful_reviews_low(spark: SparkSession, data_dir: str, asin: str | None = N
 def better_selling_similar(
     spark: SparkSession, data_dir: str, asin: str | None = None
 ) -> DataFrame:
-    """The similar products that outsell a product."""
+    """The similar products that outsell a product.
+
+    All of them are listed, best first, whichever end named the other. Unranked products have none.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.better_selling_similar(catalog.products, catalog.related_products, asin)
 
 
 def daily_rating_trend(spark: SparkSession, data_dir: str, asin: str | None = None) -> DataFrame:
-    """A product's review count and mean rating per day."""
+    """A product's review count and mean rating per day.
+
+    The mean is that day's alone, and days without reviews are absent.
+    """
     return reports.daily_rating_trend(open_catalog(spark, data_dir).reviews, asin)
 
 
 def top_sellers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best sellers of each product group."""
+    """The ten best sellers of each product group.
+
+    A lower sales rank is better, and null or 0 means unranked. Ties go to the smaller ASIN.
+    """
     return reports.top_sellers_by_group(open_catalog(spark, data_dir).products)
 
 
 def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best sellers of each category."""
+    """The ten best sellers of each category.
+
+    Only direct links count, and a product can rank in many categories.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.top_sellers_by_category(
         catalog.products, catalog.product_category, catalog.categories
@@ -46,19 +64,28 @@ def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products whose positive reviews have the highest mean helpful count."""
+    """The ten products whose positive reviews have the highest mean helpful count.
+
+    A review is positive from three stars up. One such review is enough to rank.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.top_products_by_helpfulness(catalog.products, catalog.reviews)
 
 
 def top_products_by_helpful_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group, the ten products whose positive reviews won the largest share of their votes."""
+    """Per group, the ten products whose positive reviews won the largest share of their votes.
+
+    A product needs 50 votes, which keeps a single lucky review from leading the list.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.top_products_by_helpful_share(catalog.products, catalog.reviews)
 
 
 def top_categories_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five categories with the most helpful positive reviews, pooled with direct children."""
+    """The five categories with the most helpful positive reviews, pooled with direct children.
+
+    A review counts for a category and again for each child that its product is linked to.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.top_categories_by_helpfulness(
         catalog.reviews, catalog.product_category, catalog.categories, catalog.category_hierarchy
@@ -66,6 +93,9 @@ def top_categories_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most reviews in each product group."""
+    """The ten customers with the most reviews in each product group.
+
+    Every review counts, whatever its rating. Ties go to the smaller customer id.
+    """
     catalog = open_catalog(spark, data_dir)
     return reports.top_reviewers_by_group(catalog.products, catalog.reviews)

@@ -16,21 +16,34 @@ def _requests_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def find_product_by_asin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product with exactly each request's ASIN."""
+    """The product with exactly each request's ASIN.
+
+    Case and padding matter. A request without a match gives no row.
+    """
     return lookups.find_by_asin(*_requests_and_products(spark, data_dir))
 
 
 def find_product_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product with each request's source id."""
+    """The product with each request's source id.
+
+    0 is an id like any other. A request without a match gives no row.
+    """
     return lookups.find_by_id(*_requests_and_products(spark, data_dir))
 
 
 def find_product_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products whose title holds each request's text, ignoring case, with wildcards."""
+    """All products whose title holds each request's text, ignoring case, with wildcards.
+
+    ``%`` stands for any run of characters, ``_`` for one, and a backslash makes the next literal.
+    """
     return lookups.find_by_title(*_requests_and_products(spark, data_dir))
 
 
 def resolve_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's one ASIN, or why there is none."""
+    """Each request's one ASIN, or why there is none.
+
+    A request needs exactly one selector and exactly one match. The candidates of ambiguous requests
+    are exported, so that whoever asked can choose.
+    """
     requests = read_table(spark, data_dir, PRODUCT_LOOKUPS)
     return resolve_requests(open_catalog(spark, data_dir), requests, new_output(spark))

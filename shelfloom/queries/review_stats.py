@@ -11,56 +11,88 @@ from shelfloom.sources.tables import open_catalog
 
 
 def running_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's mean rating so far and over 30 days, on every day with reviews."""
+    """Each product's mean rating so far and over 30 days, on every day with reviews.
+
+    Both means are taken over reviews, not over daily means, and include the day itself.
+    """
     return review_analytics.running_rating_trend(open_catalog(spark, data_dir).reviews)
 
 
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a product got far more reviews than in the month before."""
+    """The days on which a product got far more reviews than in the month before.
+
+    A burst has at least five reviews and ten times the daily mean of the 30 days before. Comparing
+    the two mean ratings shows whether it pushed the product up or down.
+    """
     return review_analytics.review_bursts(open_catalog(spark, data_dir).reviews)
 
 
 def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, audience and mean rating by product group and year, with all subtotals."""
+    """Volume, audience and mean rating by product group and year, with all subtotals.
+
+    ``grain`` tells the levels apart. Customers and products are counted exactly on each of them.
+    """
     catalog = open_catalog(spark, data_dir)
     return review_analytics.rating_rollup(catalog.products, catalog.reviews)
 
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refreshed summary table, with one row per product."""
+    """The refreshed summary table, with one row per product.
+
+    It is worked out from the stored reviews, links and pairs, not from the declared counters, so
+    that product pages need no scan of the reviews.
+    """
     return refresh_review_summary(new_store(spark), open_catalog(spark, data_dir))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's activity, mean rating and main product group."""
+    """Each customer's activity, mean rating and main product group.
+
+    The catalog has no customer table; this derives one from the reviews.
+    """
     catalog = open_catalog(spark, data_dir)
     return review_analytics.customer_profiles(catalog.products, catalog.reviews)
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated reviews, which a load keeps and every report counts again."""
+    """The repeated reviews, which a load keeps and every report counts again.
+
+    One row per copy, with the lowest id of its set as the original. Removing them loses nothing.
+    """
     return review_analytics.duplicate_reviews(open_catalog(spark, data_dir).reviews)
 
 
 def approx_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different customers per category."""
+    """The estimated number of different customers per category.
+
+    HyperLogLog sketches keep it within a few percent, without joining reviews to categories.
+    """
     catalog = open_catalog(spark, data_dir)
     return sketches.reviewers_by_category(catalog.reviews, catalog.product_category)
 
 
 def approx_rolling_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's estimated customers over a trailing year, month by month."""
+    """Each group's estimated customers over a trailing year, month by month.
+
+    Twelve monthly HyperLogLog sketches are merged for each row; the review count is exact.
+    """
     catalog = open_catalog(spark, data_dir)
     return sketches.rolling_reviewers(catalog.products, catalog.reviews)
 
 
 def approx_helpful_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of helpful counts per group and rating."""
+    """The estimated median and tail of helpful counts per group and rating.
+
+    Helpful counts have a long tail that means hide. The 50th, 90th and 99th percentile show it.
+    """
     catalog = open_catalog(spark, data_dir)
     return sketches.helpful_quantiles(catalog.products, catalog.reviews)
 
 
 def approx_heavy_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who write over a thousandth of a group's reviews, with estimated counts."""
+    """The customers who write over a thousandth of a group's reviews, with estimated counts.
+
+    None of them is missed, and nobody with under half of that share is reported.
+    """
     catalog = open_catalog(spark, data_dir)
     return sketches.heavy_reviewers(catalog.products, catalog.reviews)

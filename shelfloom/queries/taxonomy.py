@@ -9,19 +9,28 @@ from shelfloom.sources.tables import open_catalog
 
 
 def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ancestor of every category, with its distance."""
+    """Every ancestor of every category, with its distance.
+
+    Each category is its own ancestor at distance 0, so one join covers a whole subtree.
+    """
     catalog = open_catalog(spark, data_dir)
     return hierarchy.closure(catalog.categories, catalog.category_hierarchy)
 
 
 def category_full_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's path from its root, which tells apart categories of the same name."""
+    """Each category's path from its root, which tells apart categories of the same name.
+
+    Names are joined by bars. Root, depth and path are null for a category on or below a cycle.
+    """
     catalog = open_catalog(spark, data_dir)
     return hierarchy.full_paths(catalog.categories, catalog.category_hierarchy)
 
 
 def category_subtree_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean helpfulness of positive reviews over each category's whole subtree."""
+    """The mean helpfulness of positive reviews over each category's whole subtree.
+
+    Unlike ``top_categories_by_helpfulness``, it goes to any depth and counts each review once.
+    """
     catalog = open_catalog(spark, data_dir)
     return hierarchy.subtree_helpfulness(
         catalog.categories, catalog.category_hierarchy, catalog.product_category, catalog.reviews
