@@ -8,6 +8,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
@@ -33,6 +34,16 @@ log = logging.getLogger("shelfloom")
 
 PASSWORD_VARIABLE = "SHELFLOOM_DB_PASSWORD"
 
+# Failures whose message says it all, such as a path that does not exist.
+_EXPECTED_FAILURES = (
+    AnalysisException,
+    DatabaseError,
+    FileExistsError,
+    LoadRefused,
+    NotPublished,
+    SchemaMismatch,
+)
+
 _FEEDS = (PRODUCT_FEED, CATEGORY_FEED, REVIEW_FEED)
 
 # Each streaming job on feeds, and its arguments: the feeds it watches and the tables it reads.
@@ -62,7 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         return args.run(spark or build_session(f"shelfloom {args.command}"), args) or 0
-    except (LoadRefused, NotPublished, SchemaMismatch, DatabaseError, FileExistsError) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s failed: %s", args.command, error)
         return 1
 
@@ -192,7 +203,7 @@ def _option(name: str, **settings) -> ArgumentParser:
 
 
 _CATALOG = _option("catalog", required=True, help="a store, a folder of tables, or a JDBC URL")
-_TABLES = _option("tables", required=True, help="a folder of <table>.parquet")
+_TABLES = _option("tables", required=True, help="the folder that holds the input tables")
 _STORE = _option("store", required=True, help="the folder of the store")
 _LOGIN = _option("db_user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
 _ROWS = _option("rows", type=int, default=200, help="rows to print per result")

@@ -15,7 +15,7 @@ from shelfloom.plans.ordering import top_k
 from shelfloom.plans.staging import stage, stage_measured
 
 # How many steps of an iteration share one plan before their result is staged.
-STEPS_PER_STAGE = 5
+STEPS_PER_STAGE = 6
 # How many levels a search advances before it drops the links that lie behind it.
 LEVELS_PER_PRUNING = 8
 
@@ -110,12 +110,14 @@ def pagerank(graph: SimilarityGraph, damping: float = 0.85, tolerance: float = 5
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    degree, start = F.col("degree"), F.lit(1 / (1 - damping))
-    state = stage_measured(graph.degrees.withColumns({"score": start, "previous": start}))
+    degree = F.col("degree")
+    state = stage_measured(graph.degrees, mean=F.avg(degree))
+    # Scores lie close to proportional to the degrees, so starting there saves several steps.
+    start = 1 + damping / (1 - damping) * degree / (state.metrics["mean"] or 1)
+    rows = state.rows.withColumns({"score": start, "previous": start})
     weights = _chebyshev_weights(damping)
     converged = state.count == 0
     while not converged:
-        rows = state.rows
         for _ in range(STEPS_PER_STAGE):
             rows = _pagerank_step(graph, rows, damping, next(weights))
         state = state.replaced_by(
@@ -123,10 +125,10 @@ def pagerank(graph: SimilarityGraph, damping: float = 0.85, tolerance: float = 5
             excess=F.max((F.abs("residual") - tolerance / 2) / degree) / (1 - damping),
             allowed=F.min(F.col("previous") / degree) * (tolerance / 2),
         )
-        converged = state.metrics["excess"] <= state.metrics["allowed"]
+        rows, converged = state.rows, state.metrics["excess"] <= state.metrics["allowed"]
     unlinked_share = 1 - state.count / max(graph.nodes.count(), 1)
     scale = (1 - damping) / (1 - damping * unlinked_share)
-    return graph.nodes.join(state.rows, "node", "left").select(
+    return graph.nodes.join(rows, "node", "left").select(
         "asin",
         F.zeroifnull(degree).alias("degree"),
         (F.ifnull("previous", F.lit(1.0)) * scale).alias("score"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.operators.reports import POSITIVE_RATING, daily_totals, with_group
 from shelfloom.plans.joins import possibly_repeated, skew_join, union_all
-from shelfloom.plans.ordering import top_k
 from shelfloom.plans.staging import stage
 from shelfloom.schema import REVIEW_CONTENT, Catalog
 
@@ -115,7 +114,6 @@ def product_review_summary(catalog: Catalog) -> DataFrame:
     product = F.col("product_asin").alias("asin")
     of_reviews = catalog.reviews.groupBy(product).agg(
         F.count("*").alias("review_count"),
-        F.count_distinct("customer_id").alias("reviewer_count"),
         F.count_if(F.col("rating") >= POSITIVE_RATING).alias("positive_reviews"),
         F.sum("helpful").alias("helpful_sum"),
         F.sum("votes").alias("votes_sum"),
@@ -123,6 +121,9 @@ def product_review_summary(catalog: Catalog) -> DataFrame:
         F.min("review_date").alias("first_review"),
         F.max("review_date").alias("last_review"),
     )
+    of_customers = catalog.reviews.groupBy(product).agg(
+        F.count_distinct("customer_id").alias("reviewer_count")
+    )
     of_links = catalog.product_category.groupBy(product).agg(F.count("*").alias("category_count"))
     ends = F.explode(F.array("product1_asin", F.nullif("product2_asin", "product1_asin")))
     of_pairs = (
@@ -131,7 +132,7 @@ def product_review_summary(catalog: Catalog) -> DataFrame:
         .agg(F.count("*").alias("neighbour_count"))
     )
     summary = catalog.products.select("asin")
-    for part in (of_reviews, of_links, of_pairs):
+    for part in (of_reviews, of_customers, of_links, of_pairs):
         summary = summary.join(part, "asin", "left")
     return summary.fillna(0, [name for name, kind in summary.dtypes if kind == "bigint"])
 
@@ -156,26 +157,27 @@ def customer_profiles(products: DataFrame, reviews: DataFrame) -> DataFrame:
             F.max("gap").alias("longest_gap_days"),
         )
     )
-    breadth = reviews.groupBy("customer_id").agg(
-        F.count_distinct("product_asin").alias("product_count")
+    per_product = reviews.groupBy("customer_id", "product_asin").count()
+    groups = products.select("asin", "group_name").toDF("product_asin", "group_name")
+    per_group = (
+        skew_join(per_product, groups, "product_asin", "left")
+        .groupBy("customer_id", "group_name")
+        .agg(F.count("*").alias("products"), F.sum("count").alias("reviews"))
     )
-    per_group = with_group(reviews, products).groupBy("customer_id", "group_name").count()
-    order = [F.desc("count"), "group_name"]
-    main = top_k(per_group, 1, within=["customer_id"], order=order, rank="place")
-    return (
-        activity.join(breadth, "customer_id")
-        .join(main, "customer_id", "left")
-        .select(
-            "customer_id",
-            "review_count",
-            "product_count",
-            "avg_rating",
-            "helpful_sum",
-            "first_review",
-            "last_review",
-            "longest_gap_days",
-            F.col("group_name").alias("main_group"),
-        )
+    claim = F.when(F.isnotnull("group_name"), F.struct(-F.col("reviews"), "group_name"))
+    breadth = per_group.groupBy("customer_id").agg(
+        F.sum("products").alias("product_count"), F.min_by("group_name", claim).alias("main_group")
+    )
+    return activity.join(breadth, "customer_id").select(
+        "customer_id",
+        "review_count",
+        "product_count",
+        "avg_rating",
+        "helpful_sum",
+        "first_review",
+        "last_review",
+        "longest_gap_days",
+        "main_group",
     )
 
 

@@ -29,6 +29,7 @@ _QUICK_PARQUET = {
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)

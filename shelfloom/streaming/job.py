@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfloom.plans.staging import scratch_scope, stage
 from shelfloom.schema import Table
+from shelfloom.session import is_local
 from shelfloom.sources.store import Draft, TableStore
 
 REDELIVERY_LOTS = 256
@@ -67,7 +68,8 @@ class StreamJob:
             .foreachBatch(partial(self.commit_batch, store))
             .option("checkpointLocation", f"{store.root}/streams/{self.name}")
         )
-        with _default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        with _default_settings(spark, _state_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, store: TableStore) -> None:
@@ -88,6 +90,14 @@ class StreamJob:
             draft.publish()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition has a state store, and Spark's default of 200 swamps a single machine."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the user has not set. A stream copies them as it starts."""

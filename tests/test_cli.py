@@ -27,6 +27,11 @@ def test_a_refused_load_fails_with_its_counts(run, tmp_path, caplog):
     assert "no_group: 1" in caplog.text
 
 
+def test_a_missing_dump_fails_by_name(run, tmp_path, caplog):
+    assert run("load", "--input", tmp_path / "absent.txt", "--store", tmp_path / "store") == 1
+    assert "absent.txt" in caplog.text
+
+
 def test_copy_then_merge(spark, run, small_store, tmp_path):
     pq.write_table(to_arrow(schema.REVIEW_FEED, [feed_review(1, "A005")]), tmp_path / "feed")
     assert run("copy", "--catalog", small_store, "--store", tmp_path / "store") == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 from datetime import date
 from decimal import Decimal
@@ -124,6 +125,16 @@ def test_line_endings_compression_and_splits_do_not_matter(spark, tmp_path):
         assert_same_rows(found, expected)
 
 
+def test_a_bzip2_file_is_read_in_order_by_many_tasks(spark, tmp_path):
+    text = "".join(f"Id: {number}\ntitle: Title {number}\n" for number in range(1, 30_001))
+    (tmp_path / "dump.txt.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert read_dump(spark, str(tmp_path)).select("block").distinct().count() > 2
+        records = record_texts(spark, tmp_path)
+    whole = records.where("record_no = id_text AND line_count = 2")
+    assert records.count() == whole.count() == 30_000
+
+
 def test_invalid_bytes_become_replacement_characters(spark, tmp_path):
     (tmp_path / "dump.txt").write_bytes(b"Id: 1\ntitle: caf\xe9 \xc3\xa9")
     assert record_texts(spark, tmp_path).first().record_text == "Id: 1\ntitle: caf� é"
