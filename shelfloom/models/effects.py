@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.plans.joins import skew_join
-from shelfloom.plans.staging import stage_measured
+from shelfloom.plans.staging import stage, stage_measured
 from shelfloom.schema import HIGHEST_RATING, LOWEST_RATING
 
 
@@ -33,13 +33,19 @@ class Effects:
 
 
 def fit_effects(
-    reviews: DataFrame, value: Column, *, ridge: float, tolerance: float, default: float = 0.0
+    reviews: DataFrame,
+    value: Column,
+    *,
+    ridge: float,
+    tolerance: float | None = None,
+    default: float = 0.0,
 ) -> Effects:
-    """Fit the effects to within ``tolerance`` of the exact solution.
+    """Fit the effects. Without any review the mean is ``default``.
 
     Given the product effects, those of the customers follow directly. Substituting them leaves
-    one linear equation per product, solved by preconditioned conjugate gradients. Without any
-    review the mean is ``default``.
+    one linear equation per product. With a ``tolerance`` the equations are solved to within it, by
+    preconditioned conjugate gradients. Without one each is solved on its own, which takes a single
+    pass and predicts almost as well, since few customers tie any two products together.
     """
     cells = stage_measured(
         reviews.groupBy("product_asin", "customer_id").agg(
@@ -49,7 +55,12 @@ def fit_effects(
     )
     mean = cells.metrics["mean"] if cells.count else default
     pairs = cells.rows.withColumn("excess", F.col("total") - F.col("n") * mean)
-    solved = _conjugate_gradients(pairs, _product_equations(pairs, ridge), ridge, tolerance)
+    equations = _product_equations(pairs, ridge)
+    if tolerance is None:
+        alone = F.col("residual") / F.col("diagonal")
+        solved = stage(equations.withColumn("product_effect", alone))
+    else:
+        solved = _conjugate_gradients(pairs, equations, ridge, tolerance)
     products = solved.select("product_asin", "review_count", "product_effect")
     unexplained = F.sum(F.col("excess") - F.col("n") * F.col("product_effect"))
     customers = (
@@ -142,7 +153,7 @@ def adjusted_product_ratings(reviews: DataFrame, ridge: float = 5.0) -> DataFram
 def predict_ratings(training: DataFrame, rows: DataFrame, ridge: float = 5.0) -> DataFrame:
     """Add ``predicted_rating`` to ``rows``, from nothing but their product and customer."""
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
-    model = fit_effects(training, F.col("rating"), ridge=ridge, tolerance=0.02, default=middle)
+    model = fit_effects(training, F.col("rating"), ridge=ridge, default=middle)
     rating = _clipped(F.col("predicted_rating"), LOWEST_RATING, HIGHEST_RATING)
     return model.predict(rows, "predicted_rating").withColumn("predicted_rating", rating)
 
@@ -169,7 +180,7 @@ def predict_helpful_share(training: DataFrame, rows: DataFrame, ridge: float = 1
         return skew_join(reviews, by_rating.as_lookup().drop("n"), "rating", "left")
 
     surprise = F.col("helpful_share") - baseline
-    model = fit_effects(with_usual(voted), surprise, ridge=ridge, tolerance=0.005)
+    model = fit_effects(with_usual(voted), surprise, ridge=ridge)
     share = _clipped(baseline + F.col("surprise"), 0, 1)
     predicted = model.predict(with_usual(rows), "surprise").withColumn("predicted_share", share)
     return predicted.drop("usual", "surprise")

@@ -15,7 +15,7 @@ from shelfloom.plans.staging import Staged, stage, stage_measured
 
 PAIR = ["owner1", "owner2"]
 
-# Items with at most this many owners are cheaper to join on than to look up afterwards.
+# An item with more owners than this is *popular*. Rarer ones are cheaper to join on than to hold.
 RARE_ITEM_OWNERS = 32
 # An item with more owners than this is *common*. Its owners are joined in tiles of this size.
 TILE_OWNERS = 1000
@@ -36,7 +36,7 @@ def overlapping_pairs(
     """
     sizes = set_sizes(members).where(F.col("size") >= max(min_size, min_shared))
     owners = sizes.withColumn("follows", F.lit(False))
-    return _pairs(_shareable(members).rows, owners, min_shared, min_jaccard)
+    return _pairs(_rated(members, _popular_items(members)), owners, min_shared, min_jaccard)
 
 
 def best_partners(members: DataFrame, k: int, *, min_shared: int = 1) -> DataFrame:
@@ -46,16 +46,17 @@ def best_partners(members: DataFrame, k: int, *, min_shared: int = 1) -> DataFra
     common items, only the first ``k + 1`` can win a place by those alone. The others *follow*: they
     meet partners on their remaining items, and take over the best of the rest from the first.
     """
-    shareable = _shareable(members)
+    popular = _popular_items(members)
+    rated = _rated(members, popular)
     sizes = set_sizes(members).where(F.col("size") >= min_shared)
-    if shareable.metrics["common_items"] < min_shared:
+    if popular.metrics["common"] < min_shared:
         owners = sizes.withColumn("follows", F.lit(False))
-        return _best(_both_ways(_pairs(shareable.rows, owners, min_shared)), k)
-    common = shareable.rows.where(F.col("popularity") > TILE_OWNERS)
+        return _best(_both_ways(_pairs(rated, owners, min_shared)), k)
+    common = rated.where(F.col("popularity") > TILE_OWNERS)
     inherited = stage(_partners_of_followers(common, k, min_shared))
     followers = inherited.select("owner", F.lit(True).alias("follows")).distinct()
     owners = sizes.join(followers, "owner", "left").fillna(False, ["follows"])
-    found = _both_ways(_pairs(shareable.rows, owners, min_shared)).unionByName(inherited)
+    found = _both_ways(_pairs(rated, owners, min_shared)).unionByName(inherited)
     return _best(found.groupBy("owner", "partner").agg(F.max("shared").alias("shared")), k)
 
 
@@ -118,62 +119,70 @@ def _best(partners: DataFrame, k: int) -> DataFrame:
     return best.select("owner", "rank", "partner", "shared")
 
 
-def _shareable(members: DataFrame) -> Staged:
-    """The members whose item has other owners too, with that item's ``popularity``."""
+def _popular_items(members: DataFrame) -> Staged:
     popularity = F.col("popularity")
-    items = members.groupBy("item").agg(F.count("*").alias("popularity")).where(popularity > 1)
-    common_items = F.round(F.zeroifnull(F.sum(F.when(popularity > TILE_OWNERS, 1 / popularity))))
-    rated = skew_join(members.select("owner", "item"), items, "item")
-    return stage_measured(rated, common_items=common_items)
+    items = members.groupBy("item").agg(F.count("*").alias("popularity"))
+    common = F.count_if(popularity > TILE_OWNERS)
+    return stage_measured(items.where(popularity > RARE_ITEM_OWNERS), common=common)
+
+
+def _rated(members: DataFrame, popular: Staged) -> DataFrame:
+    """Add the ``popularity`` of popular items; it is null for the others."""
+    return skew_join(members.select("owner", "item"), popular.as_lookup(), "item", "left")
 
 
 def _pairs(
-    shareable: DataFrame, owners: DataFrame, min_shared: int, min_jaccard: float = 0.0
+    rated: DataFrame, owners: DataFrame, min_shared: int, min_jaccard: float = 0.0
 ) -> DataFrame:
     """The qualifying pairs among ``owners``, which are ``owner, size, follows``."""
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
-    cuts = _popularity_cuts(shareable, owners.withColumn("needed", needed))
-    tagged = stage(skew_join(shareable, cuts, "owner"))
+    cuts = _popularity_cuts(rated, owners.withColumn("needed", needed))
+    tagged = stage(skew_join(rated, stage(cuts), "owner"))
+    popular = tagged.where(F.isnotnull("popularity"))
+    is_held = F.zeroifnull("popularity") > F.col("cut")
 
     def qualifies(shared: Column) -> Column:
         either = F.col("size1") + F.col("size2") - shared
         return (shared >= min_shared) & (shared >= either * min_jaccard - _SLACK)
 
+    unseen = F.least("held1", "popular2").alias("unseen")
     met = (
-        _meetings(tagged.where(F.col("popularity") <= F.col("cut")))
+        _meetings(tagged.where(~is_held))
         .where(qualifies(F.least("size1", "size2")))
-        .groupBy(*PAIR, "size1", "size2", "held1")
+        .groupBy(*PAIR, "size1", "size2", unseen)
         .agg(F.count("*").alias("met"))
     )
-    candidates = stage(met.where(qualifies(F.col("met") + F.col("held1"))))
-    held = tagged.where(F.col("popularity") > F.col("cut"))
-    late = _count_held_by_second(candidates.where(F.col("held1") > 0), held, tagged)
+    candidates = stage(met.where(qualifies(F.col("met") + F.col("unseen"))))
+    undecided = candidates.where(F.col("unseen") > 0)
+    late = _count_held_by_second(undecided, popular.where(is_held), popular)
     shared = (F.col("met") + F.zeroifnull("shared")).alias("shared")
     counted = candidates.join(late, PAIR, "left").select(*PAIR, "size1", "size2", shared)
     return counted.where(qualifies(F.col("shared")))
 
 
-def _popularity_cuts(shareable: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per owner, the popularity ``cut`` above which it holds items back, and how many it ``held``.
+def _popularity_cuts(rated: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner, its number of ``popular`` items, and how many above the ``cut`` it ``held`` back.
 
     The window runs over an owner's distinct popularities, of which n rows allow ``sqrt(2n)``.
-    Owners with too few shareable items get no row.
     """
-    levels = shareable.groupBy("owner", "popularity").count()
-    downward = Window.partitionBy("owner").orderBy(F.desc("popularity"))
-    is_spare = (F.col("at_or_above") < F.col("needed")) & (F.col("popularity") > RARE_ITEM_OWNERS)
-    can_hold = is_spare | (F.col("follows") & (F.col("popularity") > TILE_OWNERS))
+    popularity = F.col("popularity")
+    downward = Window.partitionBy("owner").orderBy(popularity.desc())
+    levels = (
+        rated.where(popularity.isNotNull())
+        .groupBy("owner", "popularity")
+        .count()
+        .withColumn("at_or_above", F.sum("count").over(downward))
+    )
+    is_spare = F.col("at_or_above") < F.col("needed")
+    can_hold = is_spare | (F.col("follows") & (popularity > TILE_OWNERS))
     return (
-        levels.withColumn("at_or_above", F.sum("count").over(downward))
-        .join(owners, "owner")
-        .groupBy("owner", "size", "needed")
+        owners.join(levels, "owner", "left")
+        .groupBy("owner", "size")
         .agg(
-            F.min(F.when(can_hold, F.col("popularity") - 1).otherwise(2**62)).alias("cut"),
+            F.min(F.when(can_hold, popularity - 1).otherwise(2**62)).alias("cut"),
             F.sum(F.when(can_hold, F.col("count")).otherwise(0)).alias("held"),
-            F.sum("count").alias("shareable"),
+            F.zeroifnull(F.sum("count")).alias("popular"),
         )
-        .where(F.col("shareable") >= F.col("needed"))
-        .select("owner", "size", "cut", "held")
     )
 
 
@@ -182,12 +191,13 @@ def _meetings(joinable: DataFrame) -> DataFrame:
 
     Every shared item that a pair does not meet on here is one that the first owner held back.
     """
-    tiles = F.ceil(F.col("popularity") / TILE_OWNERS).cast("int")
+    tiles = F.ceil(F.ifnull("popularity", F.lit(1)) / TILE_OWNERS).cast("int")
+    of_owner = ["owner", "size", "cut", "held", "popular"]
 
     def side(own: str, other: str) -> DataFrame:
         return joinable.select(
             "item",
-            *(F.col(name).alias(name + own) for name in ("owner", "size", "cut", "held")),
+            *(F.col(name).alias(name + own) for name in of_owner),
             F.pmod(F.hash("owner"), tiles).alias(f"tile{own}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile{other}"),
         )
