@@ -59,7 +59,7 @@ def number_lines(
     without a shuffle, and staged in ``session``.
     """
     counted = {"line_no": F.lit(True), "record_no": is_kind(fmt.OPENING_LABEL), **counted}
-    return running_counts(classified, counted, within="file_name", session=session)
+    return running_counts(classified, counted, within=["file_name"], session=session)
 
 
 def parse_lines(classified: DataFrame, session: SparkSession | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from shelfloom.operators.quality import TRACKED_ATTRIBUTES
 from shelfloom.plans.joins import absent_from, skew_join, union_all
 from shelfloom.plans.ordering import (
     in_blocks,
-    number_rows,
     running_totals,
+    serial_numbers,
     with_next,
     with_previous,
 )
@@ -96,7 +96,8 @@ def upsert_products(products: DataFrame, feed: DataFrame) -> DataFrame:
 def number_reviews(accepted: DataFrame, after: int) -> DataFrame:
     """Turn accepted feed rows into reviews, with ids from ``after + 1`` in feed order."""
     values = accepted.select("feed_seq", *REVIEW_VALUES)
-    return schema.REVIEWS.conform(number_rows(values, "review_id", order=["feed_seq"], after=after))
+    numbered = serial_numbers(values, "review_id", order=["feed_seq"], after=after)
+    return schema.REVIEWS.conform(numbered)
 
 
 def unknown_categories(feed: DataFrame, categories: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def unknown_categories(feed: DataFrame, categories: DataFrame) -> DataFrame:
 def number_categories(unknown: DataFrame, after: int) -> DataFrame:
     """Give the named ones of ``unknown_categories`` ids from ``after + 1`` in feed order."""
     named = unknown.where(~is_blank("category_name"))
-    return number_rows(named, "category_id", order=["feed_seq"], after=after)
+    return serial_numbers(named, "category_id", order=["feed_seq"], after=after)
 
 
 def judge_links(feed: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def running_counts(
     rows: DataFrame,
     conditions: Mapping[str, Column],
     *,
-    within: str,
+    within: Sequence[str] = (),
     session: SparkSession | None = None,
 ) -> DataFrame:
     """Per condition, add how many rows of the group have met it so far, without a shuffle.
@@ -108,29 +108,34 @@ def running_counts(
     }
     counting = rows.withColumn("_row", row_in_task()).withColumns(in_task).drop("_row")
     counted = stage(counting, session)
-    blocks = counted.groupBy("block", within).agg(
+    blocks = counted.groupBy("block", *within).agg(
         *(F.max(name).alias(name) for name in conditions),
         *(F.count_if(met).alias(f"_{name}") for name, met in conditions.items()),
     )
-    so_far = Window.partitionBy(within).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*within).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     shifts = {f"_{name}": F.sum(f"_{name}").over(so_far) - F.col(name) for name in conditions}
     by_block = stage_measured(blocks.withColumns(shifts).drop(*conditions)).as_lookup()
     return (
-        counted.join(by_block, ["block", within])
+        counted.join(by_block, ["block", *within])
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in conditions})
         .drop(*shifts)
     )
 
 
-def number_rows(
-    rows: DataFrame, name: str, *, within: Sequence[str] = (), order: Order, after: int = 0
-) -> DataFrame:
-    """Number each group's rows without gaps, from ``after + 1``, however large the group is."""
-    blocked = in_blocks(rows, [*within, *order])
-    numbered = running_totals(blocked, within=within, order=order, **{name: F.lit(1)})
+def serial_numbers(rows: DataFrame, name: str, *, order: Order, after: int = 0) -> DataFrame:
+    """Number all rows without gaps from ``after + 1``, at the cost of one distributed sort."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocked = ordered.withColumn("block", F.spark_partition_id())
+    numbered = running_counts(blocked, {name: F.lit(True)})
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 
+def number_rows(rows: DataFrame, name: str, *, within: Sequence[str], order: Order) -> DataFrame:
+    """Number each group's rows without gaps from 1, however large the group is."""
+    blocked = in_blocks(rows, [*within, *order])
+    return running_totals(blocked, within=within, order=order, **{name: F.lit(1)}).drop("block")
+
+
 def with_previous(
     rows: DataFrame, name: str, value: Column, *, within: Sequence[str], order: str
 ) -> DataFrame:

@@ -32,7 +32,7 @@ def table_scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each declared rule.
 
-    Parquet enforces no key, reference or check, so this is how a catalog is known to be whole.
+    Parquet enforces no keys or checks, so this is how a catalog is known to be whole.
     """
     return quality.audit_catalog(open_catalog(spark, data_dir))
 

@@ -41,11 +41,18 @@ def grouped(spark):
 def test_numbering_continues_across_blocks(spark, grouped):
     rows, lists = grouped
     with settings(spark, MANY_BLOCKS):
-        numbered = ordering.number_rows(rows, "n", within=["group"], order=["place"], after=10)
-    expected = [(place, n) for items in lists.values() for n, (place, _) in enumerate(items, 11)]
+        numbered = ordering.number_rows(rows, "n", within=["group"], order=["place"])
+    expected = [(place, n) for items in lists.values() for n, (place, _) in enumerate(items, 1)]
     assert_same_rows(numbered.select("place", "n"), expected)
 
 
+def test_serial_numbers_continue_across_blocks_and_from_stored_ones(spark, grouped):
+    rows, _ = grouped
+    with settings(spark, MANY_BLOCKS):
+        numbered = ordering.serial_numbers(rows, "n", order=[F.desc("place")], after=2**40)
+    assert_same_rows(numbered.select("n", "place"), enumerate(reversed(range(200)), 2**40 + 1))
+
+
 @pytest.mark.parametrize("compiled", ["true", "false"])
 def test_counts_continue_across_blocks_and_tasks(spark, grouped, compiled):
     rows, lists = grouped
@@ -53,7 +60,7 @@ def test_counts_continue_across_blocks_and_tasks(spark, grouped, compiled):
     in_order = blocked.sortWithinPartitions(F.desc("block"), "group", "place")
     conditions = {"all": F.lit(True), "nulls": F.isnull("value")}
     with settings(spark, {"spark.sql.codegen.wholeStage": compiled}):
-        counted = ordering.running_counts(in_order, conditions, within="group")
+        counted = ordering.running_counts(in_order, conditions, within=["group"])
     expected = [
         (place, n, sum(value is None for _, value in items[:n]))
         for items in lists.values()
