@@ -23,6 +23,9 @@ def skew_join(
     that no neighbour shares. Spark still broadcasts a side that it finds small enough.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
     route = F.hash(*keys)
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")

@@ -104,6 +104,11 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         assert "skew=true" in final_plan(skew_join(facts, sizes, "key"))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 @pytest.mark.parametrize(
     "thresholds",
     [
