@@ -13,7 +13,7 @@ from shelfloom import schema
 from shelfloom.functions.rules import first_that_holds, is_bad_rating, is_blank, is_overlong
 from shelfloom.operators import normalize
 from shelfloom.operators.quality import TRACKED_ATTRIBUTES
-from shelfloom.plans.joins import absent_from, skew_join, union_all
+from shelfloom.plans.joins import absent_from, skew_join, touched_by, union_all
 from shelfloom.plans.ordering import (
     in_blocks,
     running_totals,
@@ -63,18 +63,26 @@ def review_refusal() -> Column:
     )
 
 
+def _known_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    known = products.select(F.col("asin").alias("product_asin"), F.lit(True).alias("known"))
+    return touched_by(known, rows, ["product_asin"])
+
+
 def judge_reviews(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``refusal`` to review feed rows; it is null for those that can be stored."""
-    known = products.select(F.col("asin").alias("product_asin"), F.lit(True).alias("known"))
     refusal = F.coalesce(review_refusal(), F.when(F.isnull("known"), "unknown_product"))
-    matched = skew_join(feed, known, "product_asin", "left")
+    matched = skew_join(feed, _known_products(feed, products), "product_asin", "left")
     return matched.select(*feed.columns, refusal.alias("refusal"))
 
 
 def of_known_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The ``rows`` whose ``product_asin`` is a stored product."""
-    known = products.select(F.col("asin").alias("product_asin"))
-    return skew_join(rows, known, "product_asin", "left_semi")
+    return skew_join(rows, _known_products(rows, products), "product_asin", "left_semi")
+
+
+def of_unknown_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``product_asin`` is not a stored product."""
+    return skew_join(rows, _known_products(rows, products), "product_asin", "left_anti")
 
 
 def keep_stored_ids(changes: DataFrame, products: DataFrame) -> DataFrame:
@@ -118,9 +126,8 @@ def number_categories(unknown: DataFrame, after: int) -> DataFrame:
 def judge_links(feed: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category_id`` to category feed rows, and a ``refusal`` where they can link nothing."""
     ids = categories.select("category_source_id", "category_id")
-    known = products.select(F.col("asin").alias("product_asin"), F.lit(True).alias("known"))
     with_category = skew_join(feed, ids, "category_source_id", "left")
-    matched = skew_join(with_category, known, "product_asin", "left")
+    matched = skew_join(with_category, _known_products(feed, products), "product_asin", "left")
     refusal = first_that_holds(
         {"unknown_category": F.isnull("category_id"), "unknown_product": F.isnull("known")}
     )
@@ -130,10 +137,11 @@ def judge_links(feed: DataFrame, products: DataFrame, categories: DataFrame) ->
 def new_related_pairs(related: DataFrame, feed: DataFrame, products: DataFrame) -> DataFrame:
     """The pairs that usable feed rows list between known products, unless stored either way."""
     usable = usable_products(feed)
-    known = products.select("asin").union(usable.select("asin"))
+    listed = usable.select(F.explode("similar_asins").alias("asin"))
+    known = touched_by(products.select("asin"), listed, ["asin"]).union(usable.select("asin"))
+    proposed = stage(normalize.related_pairs(usable, known))
     pair = schema.RELATED_PRODUCTS.primary_key
-    stored = normalize.as_pairs(related, *pair)
-    return absent_from(stored, normalize.related_pairs(usable, known), pair)
+    return absent_from(normalize.as_pairs(related, *pair), proposed, pair)
 
 
 def product_history(products: DataFrame, feed: DataFrame) -> DataFrame:

@@ -31,9 +31,20 @@ def skew_join(
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
-def absent_from(stored: DataFrame, proposed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``proposed`` that ``stored`` does not hold yet."""
-    return proposed.select(*key).distinct().join(stored, list(key), "left_anti")
+def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` whose key is in ``batch``, which should be staged.
+
+    An outer, semi or anti join cannot broadcast its left side, so a small batch on the left would
+    have a whole stored table shuffled. This way round Spark sees the batch's true size, and if it
+    is small enough the table is only scanned.
+    """
+    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
+def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``batch``, one per key and staged, whose key ``stored`` does not hold yet."""
+    present = stored.join(batch, list(key), "left_semi")
+    return batch.join(present, list(key), "left_anti")
 
 
 def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,8 +20,8 @@ from shelfloom.plans.ordering import row_in_task
 
 TABLE_BLOCK_LINES = 2**15
 
-# A compressed file is a single split, so splits are cut further every 2**20 lines.
-_SPLIT_BLOCK_BITS = 20
+# A compressed file is a single split, so splits are cut further every 2**22 lines.
+_SPLIT_BLOCK_BITS = 22
 # Byte offsets within a part take the low bits of a block number, the part's number the rest.
 _OFFSET_BITS = 40
 

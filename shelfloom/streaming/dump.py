@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfloom import schema
 from shelfloom.operators import dump, feeds, normalize
-from shelfloom.plans.joins import absent_from, skew_join, union_all
+from shelfloom.plans.joins import absent_from, skew_join, touched_by, union_all
 from shelfloom.plans.parallel import concurrently
 from shelfloom.plans.staging import stage
 from shelfloom.schema import Table
@@ -96,8 +96,8 @@ class _Increment:
         ids = records.select("source_id").distinct()
         claimed = skew_join(self.stored(CLAIMED_IDS), ids, "source_id", "left_semi")
         judged = stage(normalize.judge_records(records, claimed))
-        claims = judged.where(F.col("kept") & F.isnotnull("source_id"))
-        self.draft.append(CLAIMED_IDS, absent_from(claimed, claims, CLAIMED_IDS.primary_key))
+        claims = CLAIMED_IDS.conform(judged.where(F.col("kept") & F.isnotnull("source_id")))
+        self.draft.append(CLAIMED_IDS, claims.distinct().join(claimed, claims.columns, "left_anti"))
         return judged
 
     def _add_categories(self, after: int) -> DataFrame:
@@ -131,9 +131,10 @@ class _Increment:
     def _add_pairs(self, judged: DataFrame, new_products: DataFrame) -> DataFrame:
         """A pair belongs to the file that lists it or, if later, the one that loads its far end."""
         arrivals = new_products.select("asin", "file_name").toDF("listed", "loaded_by")
-        earlier = self.stored(schema.PRODUCTS).select(F.col("asin").alias("listed"))
-        loaded = union_all([arrivals, earlier]).withColumn("is_loaded", F.lit(True))
         mentions = normalize.similar_mentions(judged.where("sound"), "file_name")
+        stored = self.stored(schema.PRODUCTS).select(F.col("asin").alias("listed"))
+        earlier = touched_by(stored, mentions, ["listed"])
+        loaded = union_all([arrivals, earlier]).withColumn("is_loaded", F.lit(True))
         matched = skew_join(mentions, loaded, "listed", "left")
         early = matched.where(F.isnull("is_loaded"))
         self.draft.append(EARLY_MENTIONS, EARLY_MENTIONS.conform(early).distinct())
@@ -145,8 +146,8 @@ class _Increment:
 
     def _insert_absent(self, table: Table, proposed: DataFrame) -> DataFrame:
         key = table.primary_key
-        firsts = proposed.groupBy(*key).agg(F.min("file_name").alias("file_name"))
-        added = stage(firsts.join(self.stored(table), list(key), "left_anti"))
+        firsts = stage(proposed.groupBy(*key).agg(F.min("file_name").alias("file_name")))
+        added = stage(absent_from(self.stored(table), firsts, key))
         self.draft.append(table, added)
         return added
 

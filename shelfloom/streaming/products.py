@@ -61,10 +61,9 @@ def reviews_await_product(
     announcements = feeds.usable_products(product_stream).select(
         F.col("asin").alias("product_asin"), F.col("crawled_at").alias("announced_at")
     )
-    stored = products.select(F.col("asin").alias("product_asin"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        unknown = skew_join(batch, stored, "product_asin", "left_anti")
+        unknown = stage(feeds.of_unknown_products(batch, products))
         moved = stage(_earlier_announcements(unknown, draft.read_or_empty(ANNOUNCEMENTS)))
         draft.upsert(ANNOUNCEMENTS, moved)
         reopened = skew_join(draft.read_or_empty(HELD_REVIEWS), moved, "product_asin", "left_semi")

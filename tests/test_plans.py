@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfloom.plans import ordering, overlap
 from shelfloom.plans.components import connected_components
-from shelfloom.plans.joins import skew_join
+from shelfloom.plans.joins import absent_from, skew_join
+from shelfloom.plans.staging import stage
 from tests.samples import rows_of
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -104,6 +105,14 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         assert "skew=true" in final_plan(skew_join(facts, sizes, "key"))
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
+    stored, batch = stage(spark.range(100_000)), stage(spark.range(99_999, 100_001, 1, 1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        added = absent_from(stored, batch, ["id"])
+        assert re.search("BroadcastHashJoin .* LeftSemi", final_plan(added))
+    assert_same_rows(added, [(100_000,)])
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
