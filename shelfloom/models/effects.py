@@ -108,7 +108,7 @@ def _multiply(pairs: DataFrame, state: DataFrame, ridge: float) -> DataFrame:
 def _conjugate_gradients(
     pairs: DataFrame, equations: DataFrame, ridge: float, tolerance: float
 ) -> DataFrame:
-    """Solve for ``product_effect`` in the form of Chronopoulos and Gear, with one job per step.
+    """Solve for ``product_effect`` in the form of Chronopoulos and Gear, with one pass per step.
 
     The matrix has a non-negative inverse, so no effect is further from the solution than the
     largest ratio of a residual to its row sum.
@@ -116,18 +116,15 @@ def _conjugate_gradients(
     residual, guess = F.col("residual"), F.col("guess")
     error = F.zeroifnull(F.max(F.abs(residual) / F.col("row_sum")))
     zeros = dict.fromkeys(["product_effect", "direction", "direction_image"], F.lit(0.0))
-    state = stage_measured(equations.withColumns(zeros), error=error)
+    state = stage_measured(equations.withColumns(zeros))
     rows, last_norm, step = state.rows, None, 1.0
-    while state.metrics["error"] > tolerance:
+    while rows.agg(error).first()[0] > tolerance:
         state = state.replaced_by(
             _multiply(pairs, rows.withColumn("guess", residual / F.col("diagonal")), ridge),
-            error=error,
             norm=F.sum(residual * guess),
             curvature=F.sum(F.col("image") * guess),
         )
         norm = state.metrics["norm"]
-        if norm == 0:
-            break
         carry = norm / last_norm if last_norm else 0.0
         step, last_norm = norm / (state.metrics["curvature"] - carry * norm / step), norm
         direction = guess + carry * F.col("direction")
@@ -140,7 +137,7 @@ def _conjugate_gradients(
                 "residual": residual - step * direction_image,
             }
         )
-    return state.rows
+    return rows
 
 
 def adjusted_product_ratings(reviews: DataFrame, ridge: float = 5.0) -> DataFrame:
