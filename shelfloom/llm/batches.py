@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs that weigh about ``limit``. No row is split or left out."""
@@ -25,7 +27,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_text_size(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``SLICE_BYTES`` in their ``text`` column."""
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
