@@ -12,16 +12,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm import language_id, quality_rules, secret_scan, token_files
+from shelfloom.llm.chat_format import format_chats
+from shelfloom.llm.decontamination import Decontaminator
+from shelfloom.llm.jaccard_join import JaccardJoin
+from shelfloom.llm.main_text import main_text
+from shelfloom.llm.mixing import Mixer, repeating_weights
+from shelfloom.llm.url_filter import UrlRule, filter_urls
 from shelfloom.plans.staging import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+MIXER = Mixer(repeating_weights([3, 1, 2]), budget=1.5, max_copies=2)
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by a Jaccard of 0.9 on three-word shingles."""
+    return JaccardJoin(words=3, percent=90).components(read_corpus(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and if so which and where."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return Decontaminator().report(read_corpus(spark, data_dir), benchmark)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150% of the corpus takes from each document, at most twice each.
+
+    In their order, the sources weigh 3, 1, 2, 3, 1, 2 and so on.
+    """
+    plan = MIXER.plan(read_corpus(spark, data_dir))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, the rules that it breaks, and whether it is kept.
 
@@ -80,3 +115,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(spans_of(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by its host's reputation.
+
+    A page counts against its host if its main text fails the quality rules.
+    """
+    pages = read_corpus(spark, data_dir, "pages")
+    fetched = pages.where(F.col("html").isNotNull()).select("url", main_text("html").alias("text"))
+    outcomes = quality_rules.apply_rules(fetched, carry=["url"]).withColumn("bad", ~F.col("kept"))
+    return filter_urls(pages, outcomes, URL_RULES)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in ChatML, with its roles repaired and the assistant's words marked."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"))
