@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 Each language gets a zstandard raw-content dictionary, which is just sample text. A text belongs to
-the language whose dictionary encodes it in the fewest bytes, and is rejected when the runner-up
-needs hardly more.
+the language whose dictionary encodes all its pieces in the fewest bytes, and is rejected when the
+runner-up needs hardly more.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.batches import text_function
+from shelfloom.llm.batches import borders_of, text_function
 from shelfloom.plans.ordering import top_k
 from shelfloom.plans.staging import scratch_scope, stage_measured
 
 UNDETERMINED = "und"
 
+# In one piece, a long text would soon match mostly itself and hide what the dictionary knows.
+_PIECE_BYTES = 2048
+
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 _TO_SPACE = bytes(max(byte, 0x20) for byte in range(256))
 _NOT_LETTERS = bytes(byte for byte in range(0x21, 0x80) if not chr(byte).isalpha())
@@ -52,7 +55,10 @@ class LanguageModel:
 
         def classify(texts: pa.Array) -> pa.Array:
             letters = _letters(texts)
-            sizes = np.array([[len(encode(text)) for text in letters] for encode in encoders])
+            cuts = [range(0, len(text), _PIECE_BYTES) for text in letters]
+            pieces = [text[at : at + _PIECE_BYTES] for text, own in zip(letters, cuts) for at in own]
+            encoded = [[len(encode(piece)) for piece in pieces] for encode in encoders]
+            sizes = np.add.reduceat(encoded, borders_of([*map(len, cuts)])[:-1], axis=1)
             best = sizes[: max(known, 1)].argmin(axis=0)
             least, rival = sizes[best, np.arange(len(texts))], np.sort(sizes, axis=0)[1]
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
