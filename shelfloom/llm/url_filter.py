@@ -140,14 +140,15 @@ def _prior_strength(nodes: DataFrame) -> float:
     """The concentration of a level's beta prior.
 
     With ``rho = 1 / (strength + 1)``, a node's squared Pearson residual about its parent has the
-    mean ``1 + (n - 1) * rho``, scaled down by the node's own share in that parent.
+    mean ``1 + (n - 1) * rho``, scaled down by the node's own share in that parent. Large nodes
+    weigh alike, so that one huge host does not set the prior of all.
     """
     n, prior = F.col("n"), F.col("prior")
     residual = (F.col("k") - n * prior) ** 2 / (n * prior * (1 - prior))
-    others = 1 - n / F.col("kin")
+    others, weight = 1 - n / F.col("kin"), (n - 1) / n / n
     excess, scale = (
         nodes.where((n > 0) & (n < F.col("kin")))
-        .agg(F.sum(residual - others), F.sum((n - 1) * others))
+        .agg(F.sum(weight * (residual - others)), F.sum(weight * (n - 1) * others))
         .first()
     )
     if not scale:
