@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # Element names from the HTML standard.
@@ -43,11 +44,21 @@ class Element:
     name: str
     attributes: str
     parent: Element | None
+    holds_blocks: bool = False
 
     @property
     def is_block(self) -> bool:
         return self.name in _BLOCK or self.parent is None
 
+    @property
+    def is_link(self) -> bool:
+        return self.name == "a" and "href" in self.attributes.lower()
+
+    def ancestors(self) -> Iterator[Element]:
+        element = self
+        while element := element.parent:
+            yield element
+
 
 class Page:
     """``elements`` lists parents first. A block is a list of runs of text, each with its element."""
@@ -64,6 +75,7 @@ class Page:
             name = name.lower()
             if name in _BLOCK or name in ("br", "hr"):
                 self._end_block()
+                self._open[-1].holds_blocks |= name == "br"
             if closing:
                 self._close(name)
             elif name in _UNREAD and not attributes.endswith("/"):
@@ -92,6 +104,7 @@ class Page:
             if nearest.name in ended:
                 self._close(nearest.name)
         element = Element(name, attributes, self._open[-1])
+        element.parent.holds_blocks |= element.is_block
         self.elements.append(element)
         self._open.append(element)
         self._open_names[name] += 1

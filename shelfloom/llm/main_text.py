@@ -5,21 +5,22 @@ more text and punctuation than those of its surroundings (Wu, Li, Hu and Wu, "We
 via Path Ratios", CIKM 2013). For each page:
 
 1. *Aggregate* the length and the punctuation of unlinked text per path, as ratios to how often the
-   path's container recurs. A step of a path is a tag with its first class.
+   path's container recurs. A step of a path is a tag with its first class or, for a list or
+   a container without one, its position.
 2. *Smooth* both over the tree of paths, so that headings, lists and short paragraphs get the
    evidence of the paragraphs around them.
 3. *Fuse* them into one score, and keep the paths that reach a share of the page's best.
 
 Steps that the markup itself calls navigation, advert, comment and the like weigh nothing, and
-those that it calls the article weigh more.
+those that it calls the article, or that hold the headline, weigh more.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,7 +31,7 @@ from shelfloom.llm.html_blocks import Element, Page
 _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header label menu nav search select".split()
 )
-# Words in a class, id or role that mark the furniture of a page, and those that mark its article.
+# Words in a class, id or role that mark a page's furniture, its article and its main column.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr header
@@ -38,34 +39,50 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_MAIN_WORDS = frozenset("content main".split())
 # These hold blocks of text. Lists, quotes and the rows of tables belong to the container around them.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_LISTS = frozenset("dl ol table ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PUNCTUATION = ".,;:!?。，、！？।،"
 
-_ARTICLE_WEIGHT = 8.0
-# The share of a container's evidence that reaches a plain container inside it, and any other kin.
-_INWARD, _ACROSS = 0.8, 0.15
+_ARTICLE_WEIGHT, _MAIN_WEIGHT = 9.0, 3.0
+# The share of a container's evidence that crosses to another part of its article, and elsewhere.
+_WITHIN, _ACROSS = 0.8, 0.15
 
 _LABEL = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|aria-hidden=["']?true""", re.I)
 
 
+class _Step(NamedTuple):
+    tag: str
+    label: str = ""
+    weight: float = 1.0
+    holds_blocks: bool = False
+    position: int = 0
+
+
 @dataclass(eq=False)
 class _Path:
     """A node in the tree of a page's tag paths."""
 
-    tag: str
-    label: str
+    step: _Step
     parent: _Path | None
-    weight: float
     occurrences: int = 0
     length: float = 0.0
     punctuation: float = 0.0
     linked: int = 0
-    children: dict[tuple, _Path] = field(default_factory=dict)
+    children: dict[_Step, _Path] = field(default_factory=dict)
+
+    @property
+    def is_container(self) -> bool:
+        """A box without blocks is a paragraph, unless it is a part of the page that stands alone."""
+        if self.parent is None or self.step.tag not in _CONTAINERS:
+            return self.parent is None
+        apart = self.step.tag not in ("div", "td") or self.step.label or not self.parent.parent
+        return self.step.holds_blocks or bool(apart and self.occurrences == 1)
 
 
 def main_text(markup: Column | str, threshold: float = 0.4) -> Column:
@@ -92,26 +109,25 @@ def extract(markup: str, threshold: float = 0.4) -> str:
 
 def _aggregate(page: Page) -> tuple[list[_Path], list[tuple[_Path, str]]]:
     """The page's paths, parents first, and the path and text of each block."""
-    root, wrappers = _Path("body", "", None, 1.0, occurrences=1), _wrappers(page)
-    paths, places = [root], {page.elements[0]: (root, False)}
-    for element in page.elements[1:]:
+    paths, (headed, wrappers) = [_Path(_Step("body"), None, occurrences=1)], _outline(page)
+    places = {page.elements[0]: (paths[0], False)}
+    for position, element in enumerate(page.elements[1:]):
         path, linked = places[element.parent]
-        label, weight = _role(element, path.weight, element in wrappers)
-        if element.is_block or not weight:
-            step = element.name, label, weight
+        step = _step(element, position, path.step.weight, element is headed, element in wrappers)
+        if element.is_block or not step.weight:
             if step not in path.children:
-                paths.append(path.children.setdefault(step, _Path(element.name, label, path, weight)))
+                paths.append(path.children.setdefault(step, _Path(step, path)))
             path = path.children[step]
             path.occurrences += 1
-        places[element] = path, linked or (element.name == "a" and "href" in element.attributes.lower())
+        places[element] = path, linked or element.is_link
 
     blocks = []
     for runs in page.blocks:
-        shown = [(text, *places[element]) for text, element in runs if places[element][0].weight]
+        shown = [(text, *places[inside]) for text, inside in runs if places[inside][0].step.weight]
         if joined := " ".join("".join(text for text, _, _ in shown).split()):
             path = shown[0][1]
             linked = min(sum(len(text) for text, _, link in shown if link), len(joined))
-            linked = 0 if path.tag in _HEADINGS else linked
+            linked = 0 if path.step.tag in _HEADINGS else linked
             path.linked += linked
             path.length += len(joined) - linked
             path.punctuation += sum(map(joined.count, _PUNCTUATION)) * (1 - linked / len(joined))
@@ -119,86 +135,82 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[tuple[_Path, str]]]:
     return paths, blocks
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """The elements around the ``main`` element, or around a headline with most of the page's text.
+def _outline(page: Page) -> tuple[Element | None, set[Element]]:
+    """The element that holds the longest ``h1`` and its text, and the wrappers of the article.
 
-    They frame the article, even if they are a form or have a class such as ``has-sidebar``.
+    Wrappers lie around ``main``, or around the headline and most of the page's text. They are no
+    furniture, even if they are a form or have a class such as ``has-sidebar``.
     """
     lengths = Counter()
     for runs in page.blocks:
         for text, element in runs:
             lengths[element] += len(text)
-    around = {"main": set(), "h1": set()}
     for element in reversed(page.elements[1:]):
         lengths[element.parent] += lengths[element]
-        for name, holders in around.items():
-            if element.name == name or element in holders:
-                holders.add(element.parent)
-    half = lengths[page.elements[0]] / 2
-    return around["main"] | {e for e in around["h1"] if lengths[e] > half and e.name in _CONTAINERS}
 
+    def around(name: str) -> tuple[int, list[Element]]:
+        found = max((e for e in page.elements if e.name == name), key=lengths.__getitem__, default=None)
+        return lengths[found], [e for e in found.ancestors() if e.name in _CONTAINERS] if found else []
+
+    headline, holders = around("h1")
+    headed = next((holder for holder in holders if lengths[holder] > 2 * headline), None)
+    large = (holder for holder in holders if lengths[holder] > lengths[page.elements[0]] / 2)
+    return headed, {*around("main")[1], *large}
 
-def _role(element: Element, inherited: float, is_wrapper: bool) -> tuple[str, float]:
-    """An element's first class without digits, and the weight of the text inside it."""
+
+def _step(element: Element, position: int, inherited: float, headed: bool, wrapper: bool) -> _Step:
     labels = {name.lower(): value.strip("\"'") for name, value in _LABEL.findall(element.attributes)}
     words = {word.lower() for value in labels.values() for word in _LABEL_WORD.findall(value)}
     marks = words & _FURNITURE_WORDS | {element.name} & _FURNITURE_TAGS
     if marks == {"header"} and inherited > 1:
-        return "header", inherited
-    if (marks or _HIDDEN.search(element.attributes)) and not is_wrapper:
-        return "", 0.0
-    is_article = element.name in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-    label = "".join(labels.get("class", "").split()[:1]).rstrip("0123456789")
-    return label, _ARTICLE_WEIGHT if is_article and inherited else inherited
+        return _Step("header", weight=inherited)
+    if not inherited or ((marks or _HIDDEN.search(element.attributes)) and not wrapper):
+        return _Step(element.name, weight=0.0)
+    if element.name not in _CONTAINERS:
+        return _Step(element.name, "", inherited, position=position * (element.name in _LISTS))
+    words.add(element.name)
+    own = _ARTICLE_WEIGHT if headed or words & _ARTICLE_WORDS else _MAIN_WEIGHT * bool(words & _MAIN_WORDS)
+    label = "" if own else "".join(labels.get("class", "").split()[:1])
+    distinct = element.holds_blocks and not label
+    return _Step(element.name, label, max(own, inherited), element.holds_blocks, position * distinct)
 
 
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """The smoothed and fused evidence of every path that holds unlinked text."""
     container: dict[_Path, _Path] = {}
     for path in paths:
-        holds_blocks = path.tag in _CONTAINERS and any(c.weight for c in path.children.values())
-        lone_box = path.tag in _CONTAINERS - {"td"} and path.parent and _stands_alone(path)
-        container[path] = path if holds_blocks or lone_box or not path.parent else container[path.parent]
+        container[path] = path if path.is_container else container[path.parent]
     lengths = _smoothed(container, {path: path.length for path in paths})
     marks = _smoothed(container, {path: path.punctuation for path in paths})
-    return {
-        path: lengths[path] ** 0.75 * (1 + marks[path]) ** 0.25 * _unlinked(path)
-        for path in paths
-        if path.length
-    }
-
-
-def _stands_alone(path: _Path) -> bool:
-    """Whether a box without blocks is a part of the page of its own, not one paragraph of many."""
-    return path.tag != "div" or bool(path.label) or path.parent.parent is None
 
+    def fused(path: _Path) -> float:
+        unlinked = min(2 * path.length / (path.length + path.linked), 1.0)
+        return lengths[path] ** 0.75 * (path.step.weight + marks[path]) ** 0.25 * unlinked
 
-def _unlinked(path: _Path) -> float:
-    return min(2 * path.length / (path.length + path.linked), 1.0)
+    return {path: fused(path) for path in paths if path.length}
 
 
 def _smoothed(container: dict[_Path, _Path], amounts: dict[_Path, float]) -> dict[_Path, float]:
     """Pool the ratios of each container's paths, and spread them over the tree with decay."""
-    boxes = [path for path, own in container.items() if own is path]
+    inner = [path for path, own in container.items() if own is path and path.parent]
     pooled = Counter()
     for path, box in container.items():
-        pooled[box] += amounts[path] * path.weight / math.sqrt(box.occurrences)
+        pooled[box] += amounts[path] * path.step.weight / box.occurrences
     below = pooled.copy()
-    for box in reversed(boxes[1:]):
+    for box in reversed(inner):
         outer = container[box.parent]
-        below[outer] = max(below[outer], _INWARD * below[box])
+        below[outer] = max(below[outer], _WITHIN * below[box])
         pooled[outer] = max(pooled[outer], _closeness(box, outer) * pooled[box])
-    for box in boxes[1:]:
+    for box in inner:
         outer = container[box.parent]
         pooled[box] = max(pooled[box], _closeness(box, outer) * pooled[outer])
     # A headline often stands outside the container of the text that it heads.
     return {
-        path: max(pooled[box], below[box] if path.tag == "h1" else 0)
+        path: max(pooled[box], below[box] if path.step.tag == "h1" else 0)
         for path, box in container.items()
     }
 
 
 def _closeness(box: _Path, outer: _Path) -> float:
-    same_role = box.weight == outer.weight and outer.parent is not None
-    is_part = box.tag == "section" or box.label == "header" or (box.tag != "article" and not box.label)
-    return _INWARD if same_role and is_part and outer.weight > 1 else _ACROSS
+    is_part = box.step.tag == "section" or (box.step.tag == "div" and not box.step.label)
+    return _WITHIN if is_part and outer.step.weight == _ARTICLE_WEIGHT else _ACROSS
