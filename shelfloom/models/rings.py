@@ -1,62 +1,61 @@
 """Review rings: groups of customers who give the same products the same rating at the same time.
 
 A *wave* is a run of days on which a product gets one rating far more often than it usually does.
-A ``lockstep`` ring rides waves together again and again, on several products. A ``burst`` is one
-large wave that drowns out all other ratings. Customers are only ever joined to waves and never to
-each other, so the work stays linear however large a wave or a ring is.
+A ring rides waves together again and again, on several products; a crowd on one product is none.
+Whoever reviews a lot meets some waves by chance, so membership is judged against what a customer's
+activity would give. Customers are only ever joined to waves and never to each other, so the work
+stays linear however large a wave or a ring is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import skew_join, union_all
-from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.staging import Staged, stage, stage_measured
 
 _DAY = ["product_asin", "rating", "review_date"]
-_RING = ["ring_id", "pattern"]
 
 
 def detect_review_rings(
-    reviews: DataFrame,
-    *,
-    min_members: int = 3,
-    min_products: int = 3,
-    min_burst: int = 8,
-    min_agreement: float = 0.8,
+    reviews: DataFrame, *, min_members: int = 3, min_products: int = 3, false_alarms: float = 1.0
 ) -> DataFrame:
     """One row per ring and member, with the ring's extent and how far it moved a mean rating.
 
-    A ring is named after its first wave. ``rating_shift`` is the largest change that it made to a
-    product's mean, and null if nobody else reviewed its products.
+    A ring is named after its first wave. ``surprise`` is minus the logarithm of the chance that a
+    customer so active rides so many of its waves by accident. A member's chance is so small that
+    only ``false_alarms`` of all customers would match it. ``rating_shift`` is the largest change that
+    the ring made to a product's mean, and null if nobody else reviewed its products.
     """
     days = stage_measured(wave_days(reviews, min_members)).as_lookup()
-    in_waves = skew_join(reviews, days, _DAY)
-    acts = stage(in_waves.groupBy("customer_id", "wave", "agreement", *_DAY).count())
-    riders = _lockstep_riders(acts, reviews, min_members, min_products)
-    unanimous = acts.where(F.col("agreement") >= min_agreement)
-    crowds = _having(unanimous, "wave", min_burst, "customer_id")
-    patterns = {
-        "lockstep": acts.join(riders, ["customer_id", "wave"]),
-        "burst": crowds.withColumn("ring_id", F.col("wave")),
-    }
-    written = stage(
-        union_all(rows.withColumn("pattern", F.lit(name)) for name, rows in patterns.items())
-    )
-    members = written.select("pattern", "ring_id", "customer_id").distinct()
-    return skew_join(members, _describe(written, reviews), ["pattern", "ring_id"])
+    acts = stage(skew_join(reviews, days, _DAY).groupBy("customer_id", "wave", *_DAY).count())
+    activity = stage_measured(reviews.groupBy("customer_id").count(), reviews=F.sum("count"))
+    final = math.log(max(activity.count, 1) / false_alarms)
+
+    rides = acts.select("customer_id", "wave", "product_asin").distinct()
+    rings = _scored_rings(rides, activity, min_members, min_products)
+    # Chance riders tie rings together and blur them, so the most obvious ones go first.
+    for bar in (final / 4, final / 2, final):
+        while rings.count and rings.metrics["least"] < bar:
+            beyond_chance = rings.rows.where(F.col("surprise") >= bar).select(*rides.columns)
+            rings = _scored_rings(beyond_chance, activity, min_members, min_products)
+    members = rings.rows.select("ring_id", "customer_id", "surprise").distinct()
+    written = acts.join(rings.rows, rides.columns)
+    return skew_join(members, _describe(written, reviews), "ring_id")
 
 
 def wave_days(
     reviews: DataFrame, min_reviews: int, days: int = 3, usual_days: int = 90, factor: float = 5
 ) -> DataFrame:
-    """``product_asin, rating, review_date, wave, agreement`` for the days that belong to a wave.
+    """``product_asin, rating, review_date, wave`` for the days that belong to a wave.
 
     Within ``days`` of such a day the rating was given at least ``min_reviews`` times, and at
-    ``factor`` times its pace on the other days within ``usual_days``. ``agreement`` is the wave's
-    share of the product's reviews on its days. Windows run over one row per day and rating.
+    ``factor`` times its pace on the other days within ``usual_days``. Windows run over one row
+    per day and rating.
     """
     timeline = Window.partitionBy("product_asin", "rating").orderBy("day")
     near = F.sum("count").over(timeline.rangeBetween(-days, days))
@@ -64,52 +63,49 @@ def wave_days(
     usual = (F.col("around") - F.col("near")) * (2 * days + 1) / (2 * (usual_days - days))
     continues = F.col("day") - F.lag("day").over(timeline) <= days
     start = F.max(F.when(F.col("starts"), F.col("review_date"))).over(timeline)
-    any_rating = F.sum("count").over(Window.partitionBy("product_asin", "day"))
-    wave = Window.partitionBy("product_asin", "wave")
-    agreement = F.sum("count").over(wave) / F.sum("any_rating").over(wave)
     return (
         reviews.groupBy(*_DAY)
         .count()
-        .repartition("product_asin")
         .withColumn("day", F.unix_date("review_date"))
-        .withColumns({"near": near, "around": around, "any_rating": any_rating})
+        .withColumns({"near": near, "around": around})
         .where(F.col("near") >= F.greatest(F.lit(min_reviews), usual * factor))
         .withColumn("starts", ~continues.eqNullSafe(True))
         .withColumn("wave", F.concat_ws("/", start, "product_asin", "rating"))
-        .select(*_DAY, "wave", agreement.alias("agreement"))
+        .select(*_DAY, "wave")
     )
 
 
-def _lockstep_riders(
-    acts: DataFrame, reviews: DataFrame, min_members: int, min_products: int, min_share: float = 0.1
-) -> DataFrame:
-    """``customer_id, wave, ring_id`` for the waves that keep ``min_members`` habitual riders.
+def _scored_rings(rides: DataFrame, activity: Staged, min_members: int, min_products: int) -> Staged:
+    """The rides on waves that keep ``min_members`` habitual riders, with ``ring_id`` and ``surprise``.
 
     A habitual rider is in such waves on ``min_products`` products. Dropping a wave can cost a rider
-    that status and the other way round, so both are dropped until nothing changes. Waves must make
-    up ``min_share`` of a rider's reviews, since whoever reviews everything meets some by chance.
-    Waves that share a rider form one ring.
+    that status and the other way round, so both are dropped until nothing changes. Waves that share
+    a rider form one ring.
     """
-    in_waves = acts.groupBy("customer_id").agg(F.sum("count").alias("in_waves"))
-    suspects = (
-        in_waves.where(F.col("in_waves") >= min_products)
-        .join(reviews.groupBy("customer_id").count(), "customer_id")
-        .where(F.col("in_waves") >= F.col("count") * min_share)
-    )
-    rides = skew_join(acts, suspects, "customer_id", "left_semi")
-    core, before = stage_measured(rides.select("customer_id", "wave", "product_asin")), None
+    core, before = stage_measured(rides), None
     while core.count not in (0, before):
         habitual = _having(core.rows, "customer_id", min_products, "product_asin")
         before = core.count
         core = core.replaced_by(_having(habitual, "wave", min_members, "customer_id"))
-    riders = core.rows.select("customer_id", "wave").distinct()
-    if not core.count:
-        return riders.withColumn("ring_id", F.col("wave"))
     firsts = core.rows.groupBy("customer_id").agg(F.min("wave").alias("first_wave"))
     links = skew_join(core.rows, firsts, "customer_id").select("wave", "first_wave").distinct()
     rings = connected_components(links).toDF("wave", "ring_id")
-    placed = skew_join(riders, rings, "wave", "left")
-    return placed.withColumn("ring_id", F.ifnull("ring_id", "wave"))
+    placed = skew_join(core.rows, rings, "wave", "left")
+    placed = stage(placed.withColumn("ring_id", F.ifnull("ring_id", "wave")))
+
+    shares = placed.groupBy("ring_id").agg((F.count("*") / activity.metrics["reviews"]).alias("share"))
+    riders = placed.groupBy("ring_id", "customer_id").agg(F.count("*").alias("rides"))
+    surprise = _poisson_surprise(F.col("rides"), F.col("share") * F.col("count"))
+    scores = skew_join(riders.join(activity.rows, "customer_id"), shares, "ring_id").select(
+        "customer_id", F.round(surprise, 4).alias("surprise")
+    )
+    return stage_measured(skew_join(placed, scores, "customer_id"), least=F.min("surprise"))
+
+
+def _poisson_surprise(seen: Column, expected: Column) -> Column:
+    """Minus the log of the Poisson tail from ``seen`` on, by Stirling and a geometric bound."""
+    at_seen = seen * F.log(seen / expected) - seen + expected + F.log(2 * math.pi * seen) / 2
+    return F.when(seen > expected, at_seen + F.log1p(-expected / (seen + 1))).otherwise(0.0)
 
 
 def _having(rows: DataFrame, key: str, at_least: int, distinct: str) -> DataFrame:
@@ -123,7 +119,7 @@ def _describe(written: DataFrame, reviews: DataFrame) -> DataFrame:
     overall = reviews.groupBy("product_asin").agg(
         F.count("*").alias("all_count"), F.sum("rating").alias("all_sum")
     )
-    own = written.groupBy(*_RING, "product_asin").agg(
+    own = written.groupBy("ring_id", "product_asin").agg(
         F.sum("count").alias("own_count"),
         F.sum(F.col("count") * F.col("rating")).alias("own_sum"),
         F.min("review_date").alias("first_review"),
@@ -136,7 +132,7 @@ def _describe(written: DataFrame, reviews: DataFrame) -> DataFrame:
     largest = F.max(F.struct(F.abs(shift).alias("size"), shift.alias("shift")))["shift"]
     extent = (
         skew_join(own, overall, "product_asin")
-        .groupBy(*_RING)
+        .groupBy("ring_id")
         .agg(
             F.count("*").alias("ring_products"),
             F.sum("own_count").alias("ring_reviews"),
@@ -145,5 +141,5 @@ def _describe(written: DataFrame, reviews: DataFrame) -> DataFrame:
             largest.alias("rating_shift"),
         )
     )
-    sizes = written.groupBy(*_RING).agg(F.count_distinct("customer_id").alias("ring_size"))
-    return sizes.join(extent, _RING)
+    sizes = written.groupBy("ring_id").agg(F.count_distinct("customer_id").alias("ring_size"))
+    return sizes.join(extent, "ring_id")

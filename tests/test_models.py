@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import combinations, islice
 from random import Random
 
 import numpy as np
@@ -47,6 +47,11 @@ def ranked_lists(rows: list) -> dict[str, list]:
     return lists
 
 
+def listed(spark, lists: dict, key: str):
+    rows = [(name, item) for name, items in lists.items() for item in items]
+    return rows_of(spark, rows, **{key: "string", "item": "string"})
+
+
 def test_predicted_ratings_beat_the_mean(spark, data_dir, ask):
     rows = learning.predict_ratings(spark, data_dir).collect()
     assert [(len(rows),)] == ask(f"SELECT count(*) FROM reviews WHERE NOT {PAST}")
@@ -62,14 +67,44 @@ def test_predicted_helpful_shares_beat_the_mean(spark, data_dir, ask):
     assert error_ratio(rows, ask(f"SELECT avg(helpful / votes) {voted} AND {PAST}")[0][0]) <= 0.96
 
 
-def test_held_out_ratings_do_not_affect_predictions(spark, awkward_dir, tmp_path):
-    reviews = [
-        (*row[:3], 1, *row[4:]) if row[4] >= learning.HOLDOUT_START else row
-        for row in samples.awkward_tables()[schema.REVIEWS]
-    ]
-    altered = samples.write_tables(tmp_path, {schema.REVIEWS: reviews})
-    before, after = (learning.predict_ratings(spark, tables) for tables in (awkward_dir, altered))
-    assert_same_rows(before.drop("rating"), after.drop("rating"))
+def held_out_reviews(change):
+    def alter(tables: dict) -> dict:
+        rows = tables[schema.REVIEWS]
+        return {schema.REVIEWS: [change(r) if r[4] >= learning.HOLDOUT_START else r for r in rows]}
+
+    return alter
+
+
+def other_held_out_groups(tables: dict) -> dict:
+    rows = tables[schema.PRODUCTS]
+    return {schema.PRODUCTS: [(*r[:3], "Other", *r[4:]) if r[0] % 5 == 0 else r for r in rows]}
+
+
+def all_hidden_pairs_linked(tables: dict) -> dict:
+    ids = [row[:2] for row in tables[schema.PRODUCTS]]
+    hidden = {(a, b) for (one, a), (other, b) in combinations(ids, 2) if (one + other) % 10 == 0}
+    return {schema.RELATED_PRODUCTS: sorted(hidden.union(tables[schema.RELATED_PRODUCTS]))}
+
+
+@pytest.mark.parametrize(
+    ("model", "alter", "truth"),
+    [
+        (learning.predict_ratings, held_out_reviews(lambda r: (*r[:3], 1, *r[4:])), ["rating"]),
+        (
+            learning.predict_helpful_share,
+            held_out_reviews(lambda r: (*r[:5], 7, 7) if 0 < r[5] >= r[6] else r),
+            ["helpful_share"],
+        ),
+        (learning.recommend_products, held_out_reviews(lambda r: (r[0], "0020", *r[2:])), []),
+        (learning.predict_product_group, other_held_out_groups, ["group_name"]),
+        (learning.predict_related_products, all_hidden_pairs_linked, []),
+    ],
+)
+def test_held_out_data_changes_no_prediction(spark, awkward_dir, tmp_path, model, alter, truth):
+    tables = samples.awkward_tables()
+    assert tables | alter(tables) != tables
+    altered = samples.write_tables(tmp_path, tables | alter(tables))
+    assert_same_rows(model(spark, awkward_dir).drop(*truth), model(spark, altered).drop(*truth))
 
 
 def test_predicted_groups_beat_the_largest_group(spark, data_dir, ask):
@@ -125,16 +160,11 @@ def test_suggestions_are_the_exact_best_of_all_items(spark):
 
     def score(history: list[str], item: str) -> float:
         chances = [1 / len(links[via]) for via in history if item in links.get(via, ())]
-        routes = [sum(c for c in chances if c > 0.1), *(c for c in chances if c < 0.1)]
-        by_step = 0.5 * max(routes) / len(history)
+        by_step = 0.5 * max(chances, default=0) / len(history)
         return np.float32(by_step + 0.5 * popularity[item] / popularity.total())
 
-    def pairs(lists: dict, key: str):
-        rows = [(name, item) for name, listed in lists.items() for item in listed]
-        return rows_of(spark, rows, **{key: "string", "item": "string"})
-
     picks = suggestions.suggest(
-        pairs(histories, "owner"), pairs(links, "via"), 3, step_share=0.5, hub_degree=10
+        listed(spark, histories, "owner"), listed(spark, links, "via"), 3, step_share=0.5
     )
     assert ranked_lists(picks.collect()) == {
         owner: sorted(set(popularity) - set(history), key=lambda i: (-score(history, i), i))[:3]
@@ -142,6 +172,34 @@ def test_suggestions_are_the_exact_best_of_all_items(spark):
     }
 
 
+def test_one_more_neighbour_does_not_change_how_routes_count(spark):
+    """Each owner reaches ``target`` through three products, of degree 100 or of degree 101."""
+    histories = {f"owner{degree}": [f"{via}{degree}" for via in "abc"] for degree in (100, 101)}
+    links = {
+        via: ["target", *(f"{via[0]}-{n:03}" for n in range(int(via[1:]) - 1))]
+        for history in histories.values()
+        for via in history
+    }
+    histories["all"] = sorted({item for items in links.values() for item in items})
+    picks = suggestions.suggest(
+        listed(spark, histories, "owner"), listed(spark, links, "via"), 10, step_share=0.5
+    )
+    found = ranked_lists(picks.collect())
+    assert found["owner100"] == found["owner101"] == [f"a-{n:03}" for n in range(10)]
+
+
+def test_the_share_of_steps_is_learned_from_the_histories(spark):
+    """Popularity beats a link when histories ignore the links, and loses when they follow them."""
+    links = listed(spark, {f"i{n}": [f"i{n ^ 1}"] for n in range(20)}, "via")
+
+    def first_pick(partner) -> str:
+        histories = {f"o{n}": [f"i{n}", f"i{partner(n)}", "hit"] for n in range(20)}
+        picks = suggestions.suggest(listed(spark, histories | {"new": ["i0"]}, "owner"), links, 1)
+        return ranked_lists(picks.collect())["new"][0]
+
+    assert [first_pick(lambda n: n ^ 2), first_pick(lambda n: n ^ 1)] == ["hit", "i1"]
+
+
 def test_segments_are_tight_and_stable(spark, data_dir):
     rows = learning.segment_reviewers(spark, data_dir).collect()
     count, rating, helpful, segment = np.array([row[1:] for row in rows]).T
@@ -174,26 +232,33 @@ def test_embeddings_place_hidden_pairs_close_together(spark, data_dir, ask):
     assert [row.asin for row in nearest] == by_cosine[:3]
 
 
-def test_planted_rings_are_found_and_a_busy_customer_is_not(spark):
-    """The reviews are made up: random ones, a ring in lockstep and a one-day crowd."""
+def test_planted_rings_are_found_but_not_crowds_or_busy_customers(spark):
+    """The reviews are made up: random ones, crowds, and rings of which half have cover reviews."""
     random, start = Random(5), date(2020, 1, 1)
-    acts = [
-        (
-            f"P{random.randrange(30)}",
-            f"C{random.randrange(300)}",
-            random.randint(3, 5),
-            random.randrange(900),
-        )
-        for _ in range(1500)
-    ]
-    acts += [(f"P{p}", f"RING{n}", 1, 100 * p + n % 3) for p in range(4) for n in range(5)]
-    acts += [("P9", f"CROWD{n}", 1, 500) for n in range(12)]
-    acts += [(f"P{p}", "BUSY", 1, day) for p in range(4) for day in range(0, 900, 20)]
+
+    def at_random(customer: str, count: int) -> list[tuple]:
+        return [
+            (f"P{random.randrange(600)}", customer, random.randint(3, 5), random.randrange(1800))
+            for _ in range(count)
+        ]
+
+    acts = [act for n in range(1500) for act in at_random(f"C{n}", random.choice([1, 2, 5, 40]))]
+    for crowded in range(100, 110):
+        acts += [(f"P{crowded}", f"C{n}", 1, 500) for n in random.sample(range(1500), 30)]
+    for busy in ("BUSY1", "BUSY2", "BUSY3"):
+        acts += [(f"P{p}", busy, 1, 10 * p) for p in range(0, 24, 3)] + at_random(busy, 2500)
+    planted = [{f"R{ring}-{n}" for n in range(4 + ring)} for ring in range(6)]
+    for ring, members in enumerate(planted):
+        for member in sorted(members):
+            targets = range(4 * ring, 4 * ring + 4)
+            acts += [(f"P{p}", member, 1, 10 * p + random.randrange(3)) for p in targets]
+            acts += at_random(member, 50 * (ring % 2))
+
     reviews = [(n, *act[:3], start + timedelta(act[3]), 0, 0) for n, act in enumerate(acts)]
-    found = rings.detect_review_rings(frame(spark, schema.REVIEWS, reviews)).collect()
-    assert_same_rows(
-        [(row.pattern, row.customer_id, row.ring_size, row.ring_products) for row in found],
-        [("lockstep", f"RING{n}", 5, 4) for n in range(5)]
-        + [("burst", f"CROWD{n}", 12, 1) for n in range(12)],
-    )
-    assert all(row.rating_shift < 0 for row in found)
+    rows = rings.detect_review_rings(frame(spark, schema.REVIEWS, reviews)).collect()
+    found = defaultdict(set)
+    for row in rows:
+        found[row.ring_id].add(row.customer_id)
+    # Precision and recall are both 1, and every member is in the right ring.
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, planted))
+    assert all(row.rating_shift < 0 and row.ring_products == 4 for row in rows)
