@@ -6,11 +6,11 @@ be as large as the data. They are read several times, so they should be staged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.plans.joins import skew_join
-from shelfloom.plans.ordering import top_k
+from shelfloom.plans.joins import skew_join, union_all
+from shelfloom.plans.ordering import number_rows, top_k
 from shelfloom.plans.staging import Staged, stage, stage_measured
 
 PAIR = ["owner1", "owner2"]
@@ -32,31 +32,53 @@ def overlapping_pairs(
     ``t`` items can hold back its ``t - 1`` most popular ones and still meet each of its partners
     on another item. Pairs come from the remaining items only, and the held-back ones are then
     looked up for those pairs that can still qualify. So an item in a third of all sets proposes
-    no pair at all, yet counts in every result.
+    no pair at all, yet counts in every result. The smaller set of a pair has to share a larger part
+    of itself, and holds back more (Xiao, Wang, Lin and Yu, WWW 2008).
     """
+
+    def needed(share: float) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil(F.col("size") * share - _SLACK))
+
     sizes = set_sizes(members).where(F.col("size") >= max(min_size, min_shared))
-    owners = sizes.withColumn("follows", F.lit(False))
-    return _pairs(_rated(members, _popular_items(members)), owners, min_shared, min_jaccard)
+    as_smaller = needed(2 * min_jaccard / (1 + min_jaccard))
+    owners = sizes.withColumns(
+        {"needed": as_smaller, "spare1": as_smaller - 1, "spare2": needed(min_jaccard) - 1}
+    )
+    return _pairs(_rated(members, _popular_items(members)), owners, min_jaccard)
 
 
 def best_partners(members: DataFrame, k: int, *, min_shared: int = 1) -> DataFrame:
     """``owner, rank, partner, shared``: each set's ``k`` best partners, the lesser first on ties.
 
-    Several common items together would still pair all their owners. But among owners with the same
-    common items, only the first ``k + 1`` can win a place by those alone. The others *follow*: they
-    meet partners on their remaining items, and take over the best of the rest from the first.
+    Several common items together would still pair all their owners. Two exact shortcuts limit that.
+    A set whose rare items alone give it ``k`` partners needs no pair below the last of them, and
+    holds back that many more items. And among owners with the same common items, only the first
+    ``k + 1`` can win a place by those alone. The others *follow*: they meet partners on their
+    remaining items, and take over the best of the rest from the first.
     """
     popular = _popular_items(members)
     rated = _rated(members, popular)
     sizes = set_sizes(members).where(F.col("size") >= min_shared)
     if popular.metrics["common"] < min_shared:
-        owners = sizes.withColumn("follows", F.lit(False))
-        return _best(_both_ways(_pairs(rated, owners, min_shared)), k)
+        spare = F.lit(min_shared - 1)
+        owners = sizes.withColumns({"needed": spare + 1, "spare1": spare, "spare2": spare})
+        return _best(_both_ways(_pairs(rated, owners)), k)
     common = rated.where(F.col("popularity") > TILE_OWNERS)
     inherited = stage(_partners_of_followers(common, k, min_shared))
-    followers = inherited.select("owner", F.lit(True).alias("follows")).distinct()
-    owners = sizes.join(followers, "owner", "left").fillna(False, ["follows"])
-    found = _both_ways(_pairs(rated, owners, min_shared)).unionByName(inherited)
+    followers = inherited.groupBy("owner").agg(F.max("shared").alias("followed"))
+    needed = F.greatest("assured", F.lit(min_shared))
+    owners = (
+        sizes.join(followers, "owner", "left")
+        .join(_assured_counts(rated, k, min_shared), "owner", "left")
+        .withColumns(
+            {
+                "needed": needed,
+                "spare1": F.greatest(needed - 1, "followed"),
+                "spare2": F.greatest(F.lit(min_shared - 1), "followed"),
+            }
+        )
+    )
+    found = _both_ways(_pairs(rated, owners)).unionByName(inherited)
     return _best(found.groupBy("owner", "partner").agg(F.max("shared").alias("shared")), k)
 
 
@@ -98,14 +120,35 @@ def _partners_of_followers(common: DataFrame, k: int, min_shared: int) -> DataFr
     )
     leaders = stage(top_k(kinds, k + 1, within=["kind"], order=["owner"], rank="place"))
     of_leaders = stage(skew_join(common, leaders, "owner", "left_semi"))
-    among_leaders = _both_ways(overlapping_pairs(of_leaders, min_shared=min_shared))
+    followers = stage(kinds.select("owner", "kind").join(leaders, "owner", "left_anti"))
+    followed = followers.select("kind").distinct()
+    firsts = leaders.where(F.col("place") == 1).join(followed, "kind").select("owner", "kind")
+    # Only those firsts look for partners. The other leaders need more than they have.
+    needed = F.nvl2("kind", F.lit(min_shared), F.col("size") + 1)
+    seekers = (
+        leaders.select("owner", F.col("shared").alias("size"))
+        .join(firsts, "owner", "left")
+        .withColumns({"needed": needed, "spare1": needed - 1, "spare2": F.lit(min_shared - 1)})
+    )
+    among_leaders = _both_ways(_pairs(_rated(of_leaders, _popular_items(of_leaders)), seekers))
     offered = _best(among_leaders.union(leaders.select("owner", "owner", "shared")), k)
-    firsts = leaders.where(F.col("place") == 1).select("owner", "kind")
-    followers = kinds.select("owner", "kind").join(leaders, "owner", "left_anti")
     of_kinds = offered.join(firsts, "owner").select("kind", "partner", "shared")
     return skew_join(followers, of_kinds, "kind").drop("kind")
 
 
+def _assured_counts(rated: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """``owner, assured``: what a set's ``k``-th best partner shares at least, by rare items alone."""
+    rare = rated.where(F.isnull("popularity")).select("owner", "item")
+    counts = (
+        rare.join(rare.toDF("partner", "item"), "item")
+        .where(F.col("owner") != F.col("partner"))
+        .groupBy("owner", "partner")
+        .agg(F.count("*").alias("shared"))
+    )
+    last = _best(counts.where(F.col("shared") > min_shared), k).where(F.col("rank") == k)
+    return last.select("owner", F.col("shared").alias("assured"))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     ends = [
         F.struct(F.col(one).alias("owner"), F.col(other).alias("partner"))
@@ -120,91 +163,92 @@ def _best(partners: DataFrame, k: int) -> DataFrame:
 
 
 def _popular_items(members: DataFrame) -> Staged:
+    """The popular items, with a ``standing`` that orders them by popularity and then by value."""
     popularity = F.col("popularity")
     items = members.groupBy("item").agg(F.count("*").alias("popularity"))
     common = F.count_if(popularity > TILE_OWNERS)
-    return stage_measured(items.where(popularity > RARE_ITEM_OWNERS), common=common)
+    ordered = items.where(popularity > RARE_ITEM_OWNERS).orderBy("popularity", "item")
+    standing = F.monotonically_increasing_id()
+    return stage_measured(ordered.withColumn("standing", standing), common=common)
 
 
 def _rated(members: DataFrame, popular: Staged) -> DataFrame:
-    """Add the ``popularity`` of popular items; it is null for the others."""
+    """Add the ``popularity`` and ``standing`` of popular items; they are null for the others."""
     return skew_join(members.select("owner", "item"), popular.as_lookup(), "item", "left")
 
 
-def _pairs(
-    rated: DataFrame, owners: DataFrame, min_shared: int, min_jaccard: float = 0.0
-) -> DataFrame:
-    """The qualifying pairs among ``owners``, which are ``owner, size, follows``."""
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
-    cuts = _popularity_cuts(rated, owners.withColumn("needed", needed))
-    tagged = stage(skew_join(rated, stage(cuts), "owner"))
+def _pairs(rated: DataFrame, owners: DataFrame, min_jaccard: float = 0.0) -> DataFrame:
+    """The pairs that share what their first owner has ``needed``, and reach ``min_jaccard``.
+
+    ``owners`` are ``owner, size, needed, spare1, spare2``. The first of a pair is the one that needs
+    less, or else the smaller. It holds back ``spare1`` popular items, and the second ``spare2``.
+    """
+    tagged = stage(skew_join(rated, stage(_cuts(rated, owners)), "owner"))
     popular = tagged.where(F.isnotnull("popularity"))
-    is_held = F.zeroifnull("popularity") > F.col("cut")
 
     def qualifies(shared: Column) -> Column:
         either = F.col("size1") + F.col("size2") - shared
-        return (shared >= min_shared) & (shared >= either * min_jaccard - _SLACK)
+        return (shared >= F.col("needed1")) & (shared >= either * min_jaccard - _SLACK)
+
+    def precedence(side: str) -> Column:
+        return F.struct(*(F.col(name + side).alias(name) for name in ("needed", "size", "owner")))
 
-    unseen = F.least("held1", "popular2").alias("unseen")
+    # Every shared item that a pair did not meet on was held back by the owner with the lower cut.
+    by_first = (F.col("cut1") <= F.col("cut2")).alias("by_first")
+    unseen = F.when(by_first, F.least("held1", "popular2")).otherwise(F.least("held2", "popular1"))
     met = (
-        _meetings(tagged.where(~is_held))
-        .where(qualifies(F.least("size1", "size2")))
-        .groupBy(*PAIR, "size1", "size2", unseen)
+        _meetings(tagged)
+        .where((precedence("1") < precedence("2")) & qualifies(F.least("size1", "size2")))
+        .groupBy(*PAIR, "size1", "size2", "needed1", by_first, unseen.alias("unseen"))
         .agg(F.count("*").alias("met"))
     )
     candidates = stage(met.where(qualifies(F.col("met") + F.col("unseen"))))
     undecided = candidates.where(F.col("unseen") > 0)
-    late = _count_held_by_second(undecided, popular.where(is_held), popular)
+    swap = {"owner1": F.col("owner2"), "owner2": F.col("owner1")}
+    late = _count_held_by_second(
+        undecided.where("by_first"), popular.where(_is_held("1")), popular
+    ).unionByName(
+        _count_held_by_second(
+            undecided.where("NOT by_first").withColumns(swap), popular.where(_is_held("2")), popular
+        ).withColumns(swap)
+    )
     shared = (F.col("met") + F.zeroifnull("shared")).alias("shared")
-    counted = candidates.join(late, PAIR, "left").select(*PAIR, "size1", "size2", shared)
-    return counted.where(qualifies(F.col("shared")))
+    counted = candidates.join(late, PAIR, "left").select(*PAIR, "size1", "size2", shared, "needed1")
+    return counted.where(qualifies(F.col("shared"))).drop("needed1")
 
 
-def _popularity_cuts(rated: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per owner, its number of ``popular`` items, and how many above the ``cut`` it ``held`` back.
+def _cuts(rated: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner, its number of ``popular`` items, and on either side the ``held`` from its ``cut`` on."""
+    popular = stage(rated.where(F.isnotnull("standing")).select("owner", "standing"))
+    ranked = number_rows(popular, "place", within=["owner"], order=[F.desc("standing")])
+    figures = [F.count("standing").alias("popular")]
+    for side in "12":
+        held = F.when(F.col("place") <= F.col(f"spare{side}"), F.col("standing"))
+        figures += [
+            F.ifnull(F.min(held), F.lit(2**63 - 1)).alias(f"cut{side}"),
+            F.count(held).alias(f"held{side}"),
+        ]
+    rows = union_all([skew_join(ranked, owners, "owner"), owners])
+    return rows.groupBy("owner", "size", "needed").agg(*figures)
 
-    The window runs over an owner's distinct popularities, of which n rows allow ``sqrt(2n)``.
-    """
-    popularity = F.col("popularity")
-    downward = Window.partitionBy("owner").orderBy(popularity.desc())
-    levels = (
-        rated.where(popularity.isNotNull())
-        .groupBy("owner", "popularity")
-        .count()
-        .withColumn("at_or_above", F.sum("count").over(downward))
-    )
-    is_spare = F.col("at_or_above") < F.col("needed")
-    can_hold = is_spare | (F.col("follows") & (popularity > TILE_OWNERS))
-    return (
-        owners.join(levels, "owner", "left")
-        .groupBy("owner", "size")
-        .agg(
-            F.min(F.when(can_hold, popularity - 1).otherwise(2**62)).alias("cut"),
-            F.sum(F.when(can_hold, F.col("count")).otherwise(0)).alias("held"),
-            F.zeroifnull(F.sum("count")).alias("popular"),
-        )
-    )
 
+def _is_held(side: str) -> Column:
+    return F.isnotnull("standing") & (F.col("standing") >= F.col(f"cut{side}"))
 
-def _meetings(joinable: DataFrame) -> DataFrame:
-    """Pair the owners of each item, the one with the lower cut first, in tiles of bounded size.
 
-    Every shared item that a pair does not meet on here is one that the first owner held back.
-    """
+def _meetings(tagged: DataFrame) -> DataFrame:
+    """Pair the owners that do not hold an item back, in tiles of bounded size."""
     tiles = F.ceil(F.ifnull("popularity", F.lit(1)) / TILE_OWNERS).cast("int")
-    of_owner = ["owner", "size", "cut", "held", "popular"]
 
     def side(own: str, other: str) -> DataFrame:
-        return joinable.select(
-            "item",
-            *(F.col(name).alias(name + own) for name in of_owner),
+        return tagged.where(~_is_held(own)).select(
+            *("item", f"cut{own}", f"held{own}"),
+            *(F.col(name).alias(name + own) for name in ("owner", "size", "needed", "popular")),
             F.pmod(F.hash("owner"), tiles).alias(f"tile{own}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile{other}"),
         )
 
-    cut1, cut2 = F.col("cut1"), F.col("cut2")
-    in_order = (cut1 < cut2) | ((cut1 == cut2) & (F.col("owner1") < F.col("owner2")))
-    return side("1", "2").join(side("2", "1"), ["item", "tile1", "tile2"]).where(in_order)
+    return side("1", "2").join(side("2", "1"), ["item", "tile1", "tile2"])
 
 
 def _count_held_by_second(pairs: DataFrame, of_first: DataFrame, members: DataFrame) -> DataFrame:
