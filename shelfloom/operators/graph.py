@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators import reports
 from shelfloom.plans.components import connected_components
+from shelfloom.plans.distances import nearest_sources
 from shelfloom.plans.joins import skew_join, union_all
 from shelfloom.plans.ordering import top_k
 from shelfloom.plans.staging import stage, stage_measured
 
 # How many steps of an iteration share one plan before their result is staged.
 STEPS_PER_STAGE = 6
-# How many levels a search advances before it drops the links that lie behind it.
-LEVELS_PER_PRUNING = 8
 
 
 @dataclass(frozen=True)
@@ -205,31 +204,9 @@ def triangles(graph: SimilarityGraph) -> DataFrame:
 
 
 def hops_to_top_seller(graph: SimilarityGraph, products: DataFrame, k: int = 10) -> DataFrame:
-    """Each product's distance to the nearest of the groups' ``k`` best sellers, and which that is.
-
-    A breadth-first search from all best sellers at once. Links are undirected, so a new level only
-    has to be compared with the two before it, never with everything reached. The many small levels
-    at the end read only the links that are left.
-    """
+    """Each product's distance to the nearest of the groups' ``k`` best sellers, and which that is."""
     sellers = graph.nodes.join(reports.top_sellers(products, k), "asin", "left_semi")
-    start = sellers.select("node", F.lit(0).alias("hops"), F.col("node").alias("seller"))
-    frontier, arcs = stage_measured(start), graph.arcs
-    levels = [frontier.rows]
-    while frontier.count:
-        if len(levels) % LEVELS_PER_PRUNING == 0:
-            behind = union_all(levels[-LEVELS_PER_PRUNING:]).select(F.col("node").alias("target"))
-            arcs = stage(skew_join(arcs, behind, "target", "left_anti"))
-        onward = skew_join(arcs, frontier.as_lookup(), "node").select(
-            F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "seller"
-        )
-        nearest = (
-            union_all([onward, *levels[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("seller").alias("seller"))
-        )
-        frontier = stage_measured(nearest.where(F.col("hops") == len(levels)))
-        levels.append(frontier.rows)
-    reached = graph.named(union_all(levels), "seller", "top_seller_asin")
+    reached = graph.named(nearest_sources(graph.arcs, sellers), "source", "top_seller_asin")
     return graph.nodes.join(reached, "node", "left").select("asin", "hops", "top_seller_asin")
 
 

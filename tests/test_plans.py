@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfloom.plans import ordering, overlap
+from shelfloom.plans import distances, ordering, overlap
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import absent_from, skew_join
 from shelfloom.plans.staging import stage
@@ -148,6 +148,15 @@ def test_overlapping_pairs_are_exact(spark, monkeypatch, thresholds):
     assert_same_rows(ordered, expected)
 
 
+def best_by_hand(sets: list[set], k: int, min_shared: int) -> list[tuple]:
+    expected = []
+    for owner, own in enumerate(sets):
+        scored = sorted((-len(own & items), n) for n, items in enumerate(sets) if n != owner)
+        best = [(partner, -score) for score, partner in scored[:k] if -score >= min_shared]
+        expected += [(owner, rank, *found) for rank, found in enumerate(best, 1)]
+    return expected
+
+
 @pytest.mark.parametrize(("k", "min_shared"), [(1, 1), (2, 3)])
 def test_best_partners_are_exact_with_several_common_items(spark, monkeypatch, k, min_shared):
     monkeypatch.setattr(overlap, "RARE_ITEM_OWNERS", 3)
@@ -155,16 +164,48 @@ def test_best_partners_are_exact_with_several_common_items(spark, monkeypatch, k
     random = Random(6)
     chances = [0.8] * 5 + [0.02] * 60
     sets = [{item for item, p in enumerate(chances) if random.random() < p} for _ in range(150)]
-    expected = []
-    for owner, own in enumerate(sets):
-        scored = sorted((-len(own & items), n) for n, items in enumerate(sets) if n != owner)
-        best = [(partner, -score) for score, partner in scored[:k] if -score >= min_shared]
-        expected += [(owner, rank, *found) for rank, found in enumerate(best, 1)]
+    sets += [own | {(n // 3 + 1) * 100 + m for m in range(5)} for n, own in enumerate(sets[:30])]
+    expected = best_by_hand(sets, k, min_shared)
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
     rows = rows_of(spark, members, owner="int", item="int")
     assert_same_rows(overlap.best_partners(rows, k, min_shared=min_shared), expected)
 
 
+@pytest.fixture
+def pairings(monkeypatch) -> list[int]:
+    """How many rows each self-join of an overlap search makes, before any filter."""
+    counts, meetings = [], overlap._meetings
+
+    def counted(tagged):
+        counts.append(meetings(tagged).count())
+        return meetings(tagged)
+
+    monkeypatch.setattr(overlap, "_meetings", counted)
+    return counts
+
+
+def test_sets_that_share_only_busy_items_are_never_paired(spark, pairings):
+    """Every set has the same three items and three of its own, so each Jaccard is a third."""
+    for owners in (2000, 4000):
+        rows = spark.range(6 * owners)
+        members = rows.selectExpr("id DIV 6 AS owner", "IF(id % 6 < 3, id % 6, id) AS item")
+        assert overlap.overlapping_pairs(members, min_jaccard=0.5, min_size=5).count() == 0
+    assert pairings == [3 * 2000, 3 * 4000]
+
+
+def test_partners_assured_by_rare_items_spare_the_busy_ones(spark, monkeypatch, pairings):
+    """Sets come in circles of four with eight items of their own, and have differing busy items."""
+    monkeypatch.setattr(overlap, "TILE_OWNERS", 40)
+    random = Random(7)
+    busy = [set(random.sample(range(-16, 0), 5)) for _ in range(400)]
+    sets = [own | set(range(n // 4 * 8, n // 4 * 8 + 8 * (n >= 8))) for n, own in enumerate(busy)]
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    rows = rows_of(spark, members, owner="int", item="int")
+    assert_same_rows(overlap.best_partners(rows, 3, min_shared=3), best_by_hand(sets, 3, 3))
+    in_full = sum(count**2 for count in Counter(item for _, item in members).values())
+    assert sum(pairings) < in_full / 10
+
+
 def test_best_partners_of_a_hundred_thousand_equal_sets(spark):
     """All pairs would be five billion."""
     members = spark.range(300_000).selectExpr("id DIV 3 AS owner", "id % 3 AS item")
@@ -177,3 +218,26 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [*zip(chain, chain[1:]), *((2500, leaf) for leaf in range(2000, 2500)), (3000, 3000)]
     expected = [(node, 0) for node in range(1, 1000)] + [(node, 2000) for node in range(2001, 2501)]
     assert_same_rows(connected_components(rows_of(spark, edges, a="int", b="int")), expected)
+
+
+def test_distances_across_long_chains_take_few_jobs(spark):
+    """A chain of 2,000 links between two sources, with a shortcut, a loop, a tail and a cycle."""
+    paths = [range(2001), [500, *range(3000, 3100), 1200], [700, *range(4000, 4051), 700]]
+    paths += [[1000, *range(5000, 5300)], [*range(6000, 6040), 6000], [4020, 4030]]
+    neighbours = defaultdict(set)
+    for one, other in (link for path in paths for link in pairwise(path)):
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    expected, queue = {0: (0, 0), 2000: (0, 2000)}, [0, 2000]
+    for node in queue:
+        for target in neighbours[node] - expected.keys():
+            expected[target] = expected[node][0] + 1, expected[node][1]
+            queue.append(target)
+
+    arcs = [(node, target) for node, targets in neighbours.items() for target in targets]
+    sources = rows_of(spark, [(0,), (2000,)], node="bigint")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "distances")
+    found = distances.nearest_sources(rows_of(spark, arcs, node="bigint", target="bigint"), sources)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(node, *route) for node, route in expected.items()])
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("distances")) < 150
