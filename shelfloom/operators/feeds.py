@@ -93,12 +93,21 @@ def keep_stored_ids(changes: DataFrame, products: DataFrame) -> DataFrame:
     return changes.join(touched, "asin", "left").withColumns(ids).drop("stored_id")
 
 
-def upsert_products(products: DataFrame, feed: DataFrame) -> DataFrame:
-    """The products after the feed: the last usable row sets the attributes, the first id stays."""
-    usable = usable_products(feed)
-    changes = stage(normalize.collapse_versions(usable, F.col("feed_seq")))
-    untouched = products.join(changes, "asin", "left_anti")
-    return schema.PRODUCTS.conform(union_all([untouched, keep_stored_ids(changes, products)]))
+def upserted_products(products: DataFrame, applied: DataFrame, feed: DataFrame) -> DataFrame:
+    """The products that the feed touches, as they are after it, with ``id_seq`` and ``last_seq``.
+
+    Those name the feed rows that gave a product its id and its attributes, and ``applied`` holds
+    them from earlier batches. The lowest ``feed_seq`` gives the id and the highest all else, in
+    whatever batches they arrive. A stored value that no feed row gave counts as the lowest.
+    """
+    seqs = F.min("feed_seq").alias("id_seq"), F.max("feed_seq").alias("last_seq")
+    arrived = stage(normalize.collapse_versions(usable_products(feed), F.col("feed_seq"), *seqs))
+    stored, origins = (rows.join(arrived, "asin", "left_semi") for rows in (products, applied))
+    # In a struct, a null number sorts first.
+    first = F.min(F.struct("id_seq", "source_id")).alias("first")
+    last = F.max(F.struct("last_seq", *schema.PRODUCT_ATTRIBUTES)).alias("last")
+    versions = union_all([arrived, stored.join(origins, "asin", "left")])
+    return versions.groupBy("asin").agg(first, last).select("asin", "first.*", "last.*")
 
 
 def number_reviews(accepted: DataFrame, after: int) -> DataFrame:
