@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM_BYTES = 4
 
 
 def search_pattern(text: Column) -> Column:
-    """The LIKE pattern that finds ``text`` anywhere in a lower-cased title.
+    """The pattern that finds ``text`` anywhere in a lower-cased title."""
+    return F.lower(F.concat(F.lit("%"), text, F.lit("%")))
 
-    A backslash may stand before any character, but Spark refuses one before an ordinary
-    character, so those are dropped.
-    """
-    pattern = F.lower(F.concat(F.lit("%"), text, F.lit("%")))
-    return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
+
+def literal_runs(pattern: Column | str) -> Column:
+    """The stretches without a wildcard, all of which a title must contain to fit ``pattern``."""
+    runs = F.regexp_extract_all(pattern, F.lit(r"(?s)(?:[^%_\\]++|\\.)++"), 0)
+    return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
 
 
-def search_keys(pattern: Column | str) -> dict[str, Column]:
-    """What every title that fits ``pattern`` has, for narrowing a search cheaply.
+def matcher(pattern: Column | str) -> Column:
+    """What ``fits`` needs: the pattern's longest ``literal`` and, unless that is all, a ``regex``.
 
-    ``literal`` is a substring of the lower-cased title, and ``anchor`` one of its ``anchors``.
+    The regex takes each piece between two ``%`` at its first place and never goes back on that, so
+    a title costs at most its length times the pattern's. LIKE would try every way to place them.
     """
-    runs = F.split(pattern, r"[%_\\]")
-    sized = F.transform(runs, lambda run: F.struct(F.octet_length(run), run.alias("run")))
-    escaped = F.regexp_extract(pattern, r"\\(.)", 1)
-    literal = F.ifnull(F.nullif(F.array_max(sized)["run"], F.lit("")), escaped)
-    spare = F.octet_length(literal) - GRAM_BYTES
-    start = F.when(spare >= 0, F.shiftright(spare, 1) + 1).otherwise(-1)
-    return {"literal": literal, "anchor": F.substring(literal.cast("binary"), start, GRAM_BYTES)}
 
+    def translated(token: Column) -> Column:
+        literal = F.regexp_replace(F.right(token, F.lit(1)), r"\p{Punct}", r"\\$0")
+        return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(literal)
 
-def anchors(products: DataFrame) -> DataFrame:
-    """``asin, anchor`` for every gram and every single byte of each lower-cased title.
+    tokens = F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), 0)
+    regex = F.format_string(r"(?s)\A(?>%s\z)", F.array_join(F.transform(tokens, translated), ""))
+    sized = F.transform(literal_runs(pattern), lambda run: F.struct(F.length(run), run.alias("run")))
+    literal = F.ifnull(F.array_max(sized)["run"], F.lit(""))
+    is_plain = F.equal_null(pattern, F.concat(F.lit("%"), literal, F.lit("%")))
+    return F.struct(literal.alias("literal"), F.when(~is_plain, regex).alias("regex"))
 
-    Each title also has the empty anchor, which is that of a pattern of only wildcards. Bytes can be
-    cut out in constant time, unlike characters.
-    """
-    text, place = F.col("text"), F.col("place")
-    places = F.sequence(-F.length(text), F.greatest(F.length(text) - GRAM_BYTES + 1, F.lit(0)))
-    width = F.when(place > 0, GRAM_BYTES).when(place < 0, 1).otherwise(0)
-    return (
-        products.select("asin", F.lower("title").cast("binary").alias("text"))
-        .withColumn("place", F.explode(places))
-        .select("asin", F.substring(text, F.abs(place), width).alias("anchor"))
-    )
+
+def fits(lowered_title: Column, matcher: Column) -> Column:
+    by_regex = matcher.regex.isNull() | F.rlike(lowered_title, matcher.regex)
+    return lowered_title.contains(matcher.literal) & by_regex
+
+
+def grams(data: Column, width: Column | int) -> Column:
+    """The runs of ``width`` bytes in ``data``. Unlike characters, bytes are cut in constant time."""
+    starts = F.sequence(F.lit(1), F.length(data) - width + 1)
+    cut = F.transform(starts, lambda start: F.substring(data, start, width))
+    return F.when(F.length(data) >= width, cut).otherwise(F.array())

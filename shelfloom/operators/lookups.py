@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfloom.functions import title_search
 from shelfloom.functions.rules import is_blank
 from shelfloom.plans.joins import skew_join, union_all
+from shelfloom.plans.staging import stage, stage_measured
 
 _MATCH = ["lookup_id", "asin", "source_id", "title"]
 
+# Up to this many title searches cost less as a scan than as an index. Results are the same.
+MAX_SCANNED_SEARCHES = 128
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -39,8 +44,9 @@ class Selector:
         if self.source_id is not None:
             return products.where(F.col("source_id") == self.source_id)
         if self.title:
-            pattern = title_search.search_pattern(F.lit(self.title))
-            return products.where(F.like(F.lower("title"), pattern))
+            pattern = title_search.search_pattern(F.lit(self.title)).alias("pattern")
+            searches = _searches(products.sparkSession.range(1).select(pattern)).collect()
+            return _search_by_scan(products, searches).drop("pattern")
         return products.limit(0)
 
 
@@ -60,22 +66,72 @@ def find_by_id(requests: DataFrame, products: DataFrame) -> DataFrame:
 def find_by_title(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Every product whose title holds a request's ``product_title``, in any case.
 
-    Requests are not tried on all titles. Each pattern picks a short piece of itself that a
-    fitting title must contain, and only the titles that an equi-join finds for that piece are
-    tested. Repeated requests share one search.
+    Repeated requests share one search.
     """
     wanted = requests.where(~is_blank("product_title")).select(
         "lookup_id", title_search.search_pattern(F.col("product_title")).alias("pattern")
     )
-    searches = wanted.select("pattern").distinct().withColumns(title_search.search_keys("pattern"))
-    hits = skew_join(title_search.anchors(products), searches, "anchor")
-    candidates = hits.select("asin", "pattern", "literal").distinct()
-    titled = skew_join(candidates, products.select("asin", "title"), "asin")
-    lowered = F.lower("title")
-    found = titled.where(F.contains(lowered, "literal") & F.like(lowered, "pattern"))
+    searches, titles = _searches(wanted), products.select("asin", "title")
+    few = searches.take(MAX_SCANNED_SEARCHES + 1)
+    if len(few) <= MAX_SCANNED_SEARCHES:
+        found = _search_by_scan(titles, few)
+    else:
+        found = _search_by_index(titles, searches)
     return skew_join(found, wanted, "pattern").select("lookup_id", "asin", "title")
 
 
+def _searches(patterns: DataFrame) -> DataFrame:
+    compiled = patterns.select("pattern").distinct()
+    return compiled.withColumn("matcher", title_search.matcher("pattern"))
+
+
+def _search_by_scan(products: DataFrame, searches: list[Row]) -> DataFrame:
+    """Each product with every ``pattern`` that its title fits, in one pass without a shuffle."""
+    listed = F.from_json(
+        F.lit(json.dumps([search.asDict(recursive=True) for search in searches])),
+        "array<struct<pattern: string, matcher: struct<literal: string, regex: string>>>",
+    )
+
+    def fitting(lowered: Column) -> Column:
+        return F.filter(listed, lambda search: title_search.fits(lowered, search.matcher)).pattern
+
+    return products.withColumn("pattern", F.explode(F.transform(F.array(F.lower("title")), fitting)[0]))
+
+
+def _search_by_index(titles: DataFrame, searches: DataFrame) -> DataFrame:
+    """``asin, title, pattern``. A pattern is tried only on the titles that hold its rarest gram."""
+    runs = F.transform(title_search.literal_runs("pattern"), lambda run: run.cast("binary"))
+    longest = F.zeroifnull(F.array_max(F.transform(runs, lambda run: F.length(run))))
+    sized = searches.withColumn("width", F.least(longest, F.lit(title_search.GRAM_BYTES)))
+    staged = stage_measured(sized, widths=F.collect_set(F.nullifzero("width")))
+    own = F.flatten(F.transform(runs, lambda run: title_search.grams(run, F.col("width"))))
+    asked = stage(staged.rows.select("pattern", F.explode(F.array_distinct(own)).alias("gram")))
+
+    of_widths = [title_search.grams(F.col("data"), width) for width in staged.metrics["widths"]]
+    held = F.array_distinct(F.concat(F.array().cast("array<binary>"), *of_widths).cast("array<string>"))
+    lowered = titles.select("asin", F.explode(F.array(F.lower("title").cast("binary"))).alias("data"))
+    in_titles = lowered.select("asin", F.explode(held.cast("array<binary>")).alias("gram"))
+    postings = stage(skew_join(in_titles, asked.select("gram").distinct(), "gram", "left_semi"))
+    rarest = (
+        skew_join(asked, postings.groupBy("gram").count(), "gram", "left")
+        .groupBy("pattern")
+        .agg(F.min(F.struct(F.zeroifnull("count"), "gram")).gram.alias("gram"))
+    )
+    candidates = skew_join(postings, rarest.join(staged.rows, "pattern"), "gram").drop("gram")
+    tried = skew_join(candidates.distinct(), titles, "asin")
+    found = tried.where(title_search.fits(F.lower("title"), F.col("matcher")))
+    by_length = _search_by_length(titles, staged.rows.where(F.col("width") == 0))
+    return union_all(rows.select("asin", "title", "pattern") for rows in (found, by_length))
+
+
+def _search_by_length(titles: DataFrame, searches: DataFrame) -> DataFrame:
+    """A pattern of only wildcards asks for a least length. They meet by its number of bits."""
+    least = F.regexp_count("pattern", F.lit("_"))
+    asked = searches.withColumn("bits", F.explode(F.sequence(F.length(F.bin(least)), F.lit(31))))
+    measured = titles.withColumn("bits", F.length(F.bin(F.length("title"))))
+    return skew_join(measured, asked, "bits").where(F.length("title") >= least)
+
+
 def _selectors_given() -> Column:
     given = (~is_blank("product_asin"), F.isnotnull("product_id"), ~is_blank("product_title"))
     return sum(flag.cast("int") for flag in given)
