@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfloom.operators import lookups, reports
 from shelfloom.operators.lookups import Selector
 from shelfloom.plans.joins import skew_join
-from shelfloom.plans.parallel import concurrently
+from shelfloom.plans.parallel import concurrently, side_by_side
 from shelfloom.plans.staging import stage, stage_measured
 from shelfloom.schema import RELATED_PRODUCTS, REVIEWS, Catalog
 from shelfloom.sources.csv import key_folder, retire_export, write_csv, write_csv_per_key
@@ -67,9 +67,11 @@ class Dashboard:
 
 
 def product_reports(catalog: Catalog, asin: str) -> dict[str, DataFrame]:
-    """The four ordered reports on the product ``asin``."""
+    """The four ordered reports on the product ``asin``, from one scan for its reviews."""
+    reviews = stage(catalog.reviews.where(F.col("product_asin") == asin))
+    narrowed = catalog.with_tables({REVIEWS: reviews})
     return {
-        name: report.answer(catalog, asin).orderBy(report.order)
+        name: report.answer(narrowed, asin).orderBy(report.order)
         for name, report in PRODUCT_REPORTS.items()
     }
 
@@ -78,11 +80,12 @@ def catalog_reports(catalog: Catalog) -> dict[str, DataFrame]:
     """The four ordered reports on the whole catalog."""
     products, reviews = catalog.products, catalog.reviews
     by_group = ["group_name", "rank_in_group"]
+    totals = stage(reports.positive_totals(reviews))
     return {
         "top_sellers_by_group": reports.top_sellers_by_group(products).orderBy(by_group),
-        "top_products_by_helpfulness": reports.top_products_by_helpfulness(products, reviews),
+        "top_products_by_helpfulness": reports.top_products_by_helpfulness(products, totals),
         "top_categories_by_helpfulness": reports.top_categories_by_helpfulness(
-            reviews, catalog.product_category, catalog.categories, catalog.category_hierarchy
+            totals, catalog.product_category, catalog.categories, catalog.category_hierarchy
         ),
         "top_reviewers_by_group": reports.top_reviewers_by_group(products, reviews).orderBy(
             by_group
@@ -95,15 +98,25 @@ def run_dashboard(
 ) -> Dashboard:
     """Answer the catalog-wide reports, and the product reports if ``selector`` finds one product.
 
-    With ``output`` every report is exported, and a report that fails raises.
+    With ``output`` every report is exported, and a report that fails raises. If the selector is
+    ambiguous, all its matches are exported as ``candidates``.
     """
     selector = selector or Selector()
     matches = selector.find(catalog.products).select("asin", "title")
-    asin = _only_match(selector, matches)
-    on_product = product_reports(catalog, asin) if asin is not None else {}
-    on_catalog = catalog_reports(catalog)
+    found = _first_matches(selector, matches)
+    asin = found[0] if len(found) == 1 else None
+    on_product, on_catalog = side_by_side(
+        matches.sparkSession,
+        lambda: product_reports(catalog, asin) if asin is not None else {},
+        lambda: catalog_reports(catalog),
+    )
     if output is not None:
         writes = _catalog_writes(on_catalog, output)
+        folder = f"{output}/{CANDIDATES}"
+        if len(found) > 1:
+            writes[CANDIDATES] = partial(write_csv, matches.orderBy("asin"), folder)
+        else:
+            writes[CANDIDATES] = partial(retire_export, matches.sparkSession, folder)
         for name in PRODUCT_REPORTS:
             folder = f"{output}/{name}"
             if asin is None:
@@ -155,17 +168,16 @@ def serve_requests(
     return resolved, {name: written[name] for name in PRODUCT_REPORTS}
 
 
-def _only_match(selector: Selector, matches: DataFrame) -> str | None:
+def _first_matches(selector: Selector, matches: DataFrame) -> list[str]:
+    """Up to two ASINs, which are enough to tell none, one and several apart."""
     if not selector:
         log.info("no product selected; answering the catalog-wide reports only")
-        return None
-    # Two rows are enough to tell none, one and several apart.
-    found = matches.take(2)
-    if len(found) == 1:
-        return found[0].asin
-    problem = "is ambiguous" if found else "matches no product"
-    log.warning("%s %s; skipping the product reports", selector, problem)
-    return None
+        return []
+    found = [row.asin for row in matches.take(2)]
+    if len(found) != 1:
+        problem = "is ambiguous" if found else "matches no product"
+        log.warning("%s %s; skipping the product reports", selector, problem)
+    return found
 
 
 def _catalog_writes(on_catalog: dict[str, DataFrame], output: str) -> dict[str, Callable]:

@@ -63,9 +63,9 @@ def helpful_reviews(
 
 
 def better_selling_neighbours(products: DataFrame, related: DataFrame) -> DataFrame:
-    """Each ``product_asin`` with the ASIN, title and rank of the neighbours that outsell it."""
+    """Each ``product_asin`` with the ASIN and rank of the neighbours that outsell it."""
     own = ranked(products).select("asin", "salesrank").toDF("product_asin", "own_rank")
-    others = ranked(products).select("asin", "title", "salesrank")
+    others = ranked(products).select("asin", "salesrank")
     pairs = skew_join(skew_join(both_ways(related), own, "product_asin"), others, "asin")
     return pairs.where(F.col("salesrank") < F.col("own_rank")).drop("own_rank")
 
@@ -80,7 +80,8 @@ def better_selling_similar(
     numbered = number_rows(
         better, "similar_rank", within=["product_asin"], order=["salesrank", "asin"]
     )
-    return numbered.select("product_asin", "similar_rank", "asin", "title", "salesrank")
+    titled = skew_join(numbered, products.select("asin", "title"), "asin")
+    return titled.select("product_asin", "similar_rank", "asin", "title", "salesrank")
 
 
 def daily_totals(reviews: DataFrame) -> DataFrame:
@@ -131,11 +132,9 @@ def positive_totals(reviews: DataFrame, min_rating: int = POSITIVE_RATING) -> Da
     )
 
 
-def top_products_by_helpfulness(
-    products: DataFrame, reviews: DataFrame, k: int = 10, min_rating: int = POSITIVE_RATING
-) -> DataFrame:
-    """The ``k`` products whose positive reviews have the highest mean helpful count, in order."""
-    totals = positive_totals(reviews, min_rating).withColumnRenamed("product_asin", "asin")
+def top_products_by_helpfulness(products: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products whose ``positive_totals`` give the highest mean helpful count, in order."""
+    totals = totals.withColumnRenamed("product_asin", "asin")
     mean = rounded_ratio("helpful_sum", "positive_reviews").alias("avg_helpful")
     scored = totals.join(products, "asin").select("asin", "title", mean, "positive_reviews")
     return scored.orderBy(F.desc("avg_helpful"), "asin").limit(k)
@@ -163,16 +162,14 @@ def top_products_by_helpful_share(
     )
 
 
-def pooled_category_totals(
-    reviews: DataFrame, links: DataFrame, hierarchy: DataFrame, min_rating: int = POSITIVE_RATING
-) -> DataFrame:
-    """Per category, the positive reviews of its products plus those of its direct children's.
+def pooled_category_totals(totals: DataFrame, links: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Per category, the ``positive_totals`` of its products plus those of its direct children's.
 
     Products are linked to every node of their paths, so a review usually counts for a category
     and again for one of its children. ``hierarchy.subtree_helpfulness`` counts each review once.
     """
     sums = [F.sum(name).alias(name) for name in ("positive_reviews", "helpful_sum")]
-    linked = skew_join(links, positive_totals(reviews, min_rating), "product_asin")
+    linked = skew_join(links, totals, "product_asin")
     own = linked.groupBy("category_id").agg(*sums)
     parents = hierarchy.withColumnRenamed("child_category_id", "category_id")
     credited = F.explode(F.array("category_id", "parent_category_id"))
@@ -187,16 +184,11 @@ def pooled_category_totals(
 
 
 def top_categories_by_helpfulness(
-    reviews: DataFrame,
-    links: DataFrame,
-    categories: DataFrame,
-    hierarchy: DataFrame,
-    k: int = 5,
-    min_rating: int = POSITIVE_RATING,
+    totals: DataFrame, links: DataFrame, categories: DataFrame, hierarchy: DataFrame, k: int = 5
 ) -> DataFrame:
     """The ``k`` categories with the highest pooled mean helpful count, in order."""
     return (
-        pooled_category_totals(reviews, links, hierarchy, min_rating)
+        pooled_category_totals(totals, links, hierarchy)
         .join(categories, "category_id")
         .withColumn("avg_helpful", rounded_ratio("helpful_sum", "pooled_reviews"))
         .orderBy(F.desc("avg_helpful"), "category_source_id")

@@ -69,7 +69,8 @@ def top_products_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame
     A review is positive from three stars up. One such review is enough to rank.
     """
     catalog = open_catalog(spark, data_dir)
-    return reports.top_products_by_helpfulness(catalog.products, catalog.reviews)
+    totals = reports.positive_totals(catalog.reviews)
+    return reports.top_products_by_helpfulness(catalog.products, totals)
 
 
 def top_products_by_helpful_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,9 @@ def top_categories_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFra
     A review counts for a category and again for each child that its product is linked to.
     """
     catalog = open_catalog(spark, data_dir)
+    totals = reports.positive_totals(catalog.reviews)
     return reports.top_categories_by_helpfulness(
-        catalog.reviews, catalog.product_category, catalog.categories, catalog.category_hierarchy
+        totals, catalog.product_category, catalog.categories, catalog.category_hierarchy
     )
 
 

@@ -60,7 +60,10 @@ def test_top_products_by_helpfulness(small_catalog):
 def test_top_categories_pool_their_direct_children(small_catalog):
     catalog = small_catalog
     top = reports.top_categories_by_helpfulness(
-        catalog.reviews, catalog.product_category, catalog.categories, catalog.category_hierarchy
+        reports.positive_totals(catalog.reviews),
+        catalog.product_category,
+        catalog.categories,
+        catalog.category_hierarchy,
     )
     assert top.collect() == [
         ("Styles", 9.0, 2),
