@@ -150,7 +150,8 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the six tables of a relational database with a catalog."""
     database = _database(spark, args.database, args)
-    publish_catalog(_catalog(spark, args), database, strict=not args.lenient)
+    quarantine = TableStore(spark, args.quarantine) if args.quarantine else None
+    publish_catalog(_catalog(spark, args), database, quarantine)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -239,7 +240,7 @@ def _add_writing_commands(commands) -> None:
 
     publish = _add(commands, "publish", _publish, _CATALOG, _LOGIN)
     publish.add_argument("--database", required=True, help="the JDBC URL to write to")
-    publish.add_argument("--lenient", action="store_true", help="leave off rules that rows break")
+    publish.add_argument("--quarantine", help="a store for rows that break a rule; else they fail")
 
 
 def _add_reading_commands(commands) -> None:

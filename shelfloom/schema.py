@@ -24,6 +24,7 @@ class Field:
     type: str
     required: bool = True
     is_code: bool = False
+    default: int | None = None
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,10 @@ def _optional(name: str, type_name: str) -> Field:
     return Field(name, type_name, required=False)
 
 
+def _counter(name: str, required: bool = True) -> Field:
+    return Field(name, "int", required, default=0)
+
+
 PRODUCTS = Table(
     "products",
     (
@@ -91,11 +96,11 @@ PRODUCTS = Table(
         Field("title", "string"),
         Field("group_name", "string"),
         _optional("salesrank", "int"),
-        _optional("total_reviews", "int"),
-        _optional("downloaded_reviews", "int"),
+        _counter("total_reviews", required=False),
+        _counter("downloaded_reviews", required=False),
         _optional("average_rating", "decimal(3,2)"),
-        Field("similar_products_count", "int"),
-        Field("categories_count", "int"),
+        _counter("similar_products_count"),
+        _counter("categories_count"),
     ),
     primary_key=("asin",),
     unique={"unique_source_id": ("source_id",)},
@@ -125,8 +130,8 @@ REVIEWS = Table(
         _code("customer_id"),
         Field("rating", "smallint"),
         Field("review_date", "date"),
-        Field("votes", "int"),
-        Field("helpful", "int"),
+        _counter("votes"),
+        _counter("helpful"),
     ),
     primary_key=("review_id",),
     checks={"rating_range": f"rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"},
