@@ -3,7 +3,7 @@
 Spark commits one write at a time, while a catalog is six tables that must agree. So every write
 goes to a new folder under ``data/``, and a job ends by adding one small file under ``versions/``
 that lists the folders of each table. Readers follow the newest such file. A job that stops early
-has therefore published nothing, an append rewrites no stored row, and nothing is ever deleted.
+has therefore published nothing, an append seldom rewrites stored rows, and nothing is ever deleted.
 
 A store takes one writer at a time.
 """
@@ -23,8 +23,9 @@ from shelfloom.plans.parallel import concurrently
 from shelfloom.schema import Table
 from shelfloom.sources.files import SharedPath
 
-# Upserts are folded into their table once this many have piled up.
+# A table is rewritten as one folder once this many upserts, or appends, have piled up.
 MAX_PENDING_UPSERTS = 16
+MAX_ROW_FOLDERS = 64
 
 
 class NotPublished(LookupError):
@@ -108,8 +109,11 @@ class Snapshot:
 
     def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were appended to ``table`` after ``earlier``."""
-        known = earlier._folders(table).rows
-        return self._scan(table, [name for name in self._folders(table).rows if name not in known])
+        known, current = earlier._folders(table).rows, self._folders(table).rows
+        if not set(known) <= set(current):
+            # Compaction has mixed the earlier rows with later ones.
+            return self.read(table).exceptAll(earlier.read(table))
+        return self._scan(table, [name for name in current if name not in known])
 
     def _folders(self, table: Table) -> Folders:
         return self.tables.get(table.name, Folders())
@@ -143,7 +147,8 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, duplicates included, without touching the stored files."""
-        if self._folders(table).upserts:
+        folders = self._folders(table)
+        if folders.upserts or len(folders.rows) >= MAX_ROW_FOLDERS:
             self.compact(table)
         added = self._queue(table, table.for_writing(rows))
         self.tables[table.name] = Folders([*self._folders(table).rows, added])

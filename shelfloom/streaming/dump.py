@@ -1,8 +1,8 @@
 """Loading dump files as they arrive.
 
-If files arrive in name order, the tables after each batch equal a full load of all files so far,
-serial ids included. A batch parses only its own files and rewrites no earlier rows. What it needs
-to know about earlier files, beyond the catalog itself, is kept in three side tables.
+Files must arrive in name order, and a batch that breaks it fails. The tables after each batch equal
+a full load of all files so far, serial ids included. A batch parses only its own files. What it
+needs to know about earlier ones, beyond the catalog itself, is kept in three side tables.
 """
 
 from __future__ import annotations
@@ -65,11 +65,11 @@ class _Increment:
 
     def run(self) -> None:
         spark = self.lines.sparkSession
-        last_review, last_category = (
-            self.stored(LEDGER)
-            .agg(F.zeroifnull(F.sum("reviews_added")), F.zeroifnull(F.sum("categories_added")))
-            .first()
-        )
+        totals = (F.zeroifnull(F.sum(name)) for name in ("reviews_added", "categories_added"))
+        so_far = self.stored(LEDGER).agg(*totals, F.max("file_name"))
+        last_review, last_category, last_file = so_far.first()
+        if last_file is not None:
+            self._require_names_after(last_file)
         added = concurrently(
             spark,
             {
@@ -91,6 +91,10 @@ class _Increment:
         added |= {"sound_records": judged.where("sound"), "products_added": products}
         self._add_to_ledger(added)
 
+    def _require_names_after(self, last_file: str) -> None:
+        if late := self.lines.where(F.col("file_name") <= last_file).select("file_name").first():
+            raise ValueError(f"files must arrive in name order, but {late[0]} follows {last_file}")
+
     def _judge_records(self) -> DataFrame:
         records = stage(dump.records(self.lines))
         ids = records.select("source_id").distinct()

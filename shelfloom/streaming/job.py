@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfloom.plans.staging import scratch_scope, stage
@@ -16,8 +15,6 @@ from shelfloom.schema import Table
 from shelfloom.session import is_local
 from shelfloom.sources.store import Draft, TableStore
 
-REDELIVERY_LOTS = 256
-
 # Feeds have no bound on lateness, so no watermark may expire state. It therefore lives on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,13 +37,8 @@ def stream_feed(
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each ``feed_seq`` once, however late or often it is delivered.
-
-    A stream cannot drop copies before it shuffles them. So they are thinned out in many lots first,
-    and a row that floods the feed does not land on a single task.
-    """
-    in_lots = stream.withColumn("_lot", F.spark_partition_id() % REDELIVERY_LOTS)
-    return in_lots.dropDuplicates(["feed_seq", "_lot"]).dropDuplicates(["feed_seq"]).drop("_lot")
+    """Each ``feed_seq`` once, however late or often it is delivered."""
+    return stream.dropDuplicates(["feed_seq"])
 
 
 @dataclass(frozen=True)

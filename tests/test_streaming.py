@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -19,7 +19,7 @@ from shelfloom.sources.dump import stream_dump
 from shelfloom.sources.store import TableStore
 from shelfloom.streaming import dump, products, reviews
 from shelfloom.streaming.job import stream_feed
-from tests.samples import awkward_dump, feed_review, product_version, to_arrow
+from tests.samples import awkward_dump, feed_review, frame, product, product_version, to_arrow
 from tests.support import assert_same_rows
 
 
@@ -40,21 +40,27 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
-def test_a_stop_around_publishing_neither_loses_nor_doubles(spark, small_catalog, store, tmp_path):
-    inbox = Inbox(spark, tmp_path, schema.REVIEW_FEED)
-    job = reviews.append_reviews(inbox.stream, small_catalog.products)
+def catch_up_after_a_stop(job, store) -> None:
+    """Stop inside the next batch, after its writes and before they are published, then resume."""
 
     def stop_before_publishing(draft, batch):
         job.apply(draft, batch)
         draft.flush()
         raise ConnectionError
 
-    inbox.deliver(feed_review(1, "A001"), feed_review(2, "unknown"))
-    with pytest.raises(StreamingQueryException):
+    before = store.published()
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
         replace(job, apply=stop_before_publishing).catch_up(store)
-    assert store.published().version == 0
+    assert store.published() == before
     job.catch_up(store)
 
+
+def test_a_stop_around_publishing_neither_loses_nor_doubles(spark, small_catalog, store, tmp_path):
+    inbox = Inbox(spark, tmp_path, schema.REVIEW_FEED)
+    job = reviews.append_reviews(inbox.stream, small_catalog.products)
+    inbox.deliver(feed_review(1, "A001"), feed_review(2, "unknown"))
+    catch_up_after_a_stop(job, store)
+
     # Without its commit record, Spark takes the published batch for unfinished and replays it.
     for record in (tmp_path / "store/streams" / job.name / "commits").iterdir():
         record.unlink()
@@ -66,6 +72,72 @@ def test_a_stop_around_publishing_neither_loses_nor_doubles(spark, small_catalog
     assert_same_rows(final.read(reviews.REFUSED_REVIEWS).select("feed_seq"), [(2,)])
 
 
+DAY = date(2021, 12, 1)
+SUNDAY_NIGHT, MONDAY = datetime(2022, 1, 9, 23, 59, 59, 999_999), datetime(2022, 1, 10)
+STORED = {
+    schema.PRODUCTS: [product("A")],
+    schema.REVIEWS: [(1, "A", "C", 5, DAY, 4, 4), (2, "A", "old", 1, DAY, 0, 0)],
+    schema.PRODUCT_CATEGORY: [("A", 2), ("A", 3)],
+    schema.CATEGORY_HIERARCHY: [(0, 1), (1, 2), (2, 3)],
+}
+
+
+@pytest.mark.parametrize(
+    ("report", "reads", "table", "expected"),
+    [
+        (
+            reviews.daily_rating_trend,
+            [schema.REVIEWS],
+            reviews.DAILY_RATING_TREND,
+            [("A", DAY, 4, 6, 3.17)],
+        ),
+        (
+            reviews.helpful_reviews,
+            [schema.REVIEWS],
+            reviews.HELPFUL_REVIEWS,
+            [
+                ("A", 1, 2, 9, 9, "B", DAY, True),
+                ("A", 2, 5, 4, 4, "C", DAY, False),
+                ("A", 3, 5, 4, 4, "C", DAY, True),
+                ("A", 4, 3, 1, 1, "c", DAY, True),
+                ("A", 5, 3, 1, 1, "c", DAY, True),
+            ],
+        ),
+        (
+            reviews.top_reviewers,
+            [],
+            reviews.LEADERBOARD,
+            [
+                (date(2022, 1, 3), "Book", 1, "c", 2),
+                (date(2022, 1, 10), "Book", 1, "B", 1),
+                (date(2022, 1, 10), "Book", 2, "C", 1),
+            ],
+        ),
+        (
+            reviews.category_helpfulness,
+            [schema.PRODUCT_CATEGORY, schema.CATEGORY_HIERARCHY],
+            reviews.CATEGORY_HELPFULNESS,
+            [(1, 3, 6, 2.0), (2, 6, 12, 2.0), (3, 3, 6, 2.0)],
+        ),
+    ],
+)
+def test_a_stopped_report_stream_by_hand(spark, store, tmp_path, report, reads, table, expected):
+    inbox = Inbox(spark, tmp_path, schema.REVIEW_FEED)
+    job = report(inbox.stream, *(frame(spark, t, STORED[t]) for t in (schema.PRODUCTS, *reads)))
+    first = feed_review(5, "A", "C", 5, MONDAY, helpful=4)
+    inbox.deliver(first, feed_review(6, "A", "c", 3, SUNDAY_NIGHT, helpful=1))
+    job.catch_up(store)
+    inbox.deliver(
+        first,
+        feed_review(1, "A", "c", 3, SUNDAY_NIGHT, helpful=1),
+        feed_review(2, "A", "B", 2, MONDAY, helpful=9),
+        feed_review(3, "A", rating=6),
+        feed_review(4, "a"),
+    )
+    catch_up_after_a_stop(job, store)
+    assert_same_rows(store.published().read(table), expected)
+
+
 def test_a_late_product_row_sets_a_new_id_but_no_attributes(spark, small_catalog, store, tmp_path):
     copy_catalog(small_catalog, store, [schema.PRODUCTS])
     inbox = Inbox(spark, tmp_path, schema.PRODUCT_FEED)
@@ -73,7 +145,7 @@ def test_a_late_product_row_sets_a_new_id_but_no_attributes(spark, small_catalog
     inbox.deliver(product_version(8, "NEW", 80, "Newest"), product_version(9, "A001", 90, "Newest"))
     job.catch_up(store)
     inbox.deliver(product_version(1, "NEW", 10, "Oldest"), product_version(2, "A001", 20, "Oldest"))
-    job.catch_up(store)
+    catch_up_after_a_stop(job, store)
     current = store.published().read(products.CURRENT_PRODUCTS).where("last_feed_seq IS NOT NULL")
     assert_same_rows(
         current.select("asin", "source_id", "title", "last_feed_seq"),
@@ -90,7 +162,7 @@ def test_a_late_announcement_releases_an_orphan(spark, small_catalog, store, tmp
     )
 
     def outcome() -> list[tuple]:
-        job.catch_up(store)
+        catch_up_after_a_stop(job, store)
         held = store.published().read(products.HELD_REVIEWS)
         return held.select("outcome", "wait_seconds").collect()
 
@@ -108,10 +180,16 @@ def test_loading_files_as_they_arrive_equals_loading_them_at_once(spark, store,
     job = dump.load_dump(stream_dump(spark, str(inbox)))
     for number, lines in enumerate(awkward_dump(Random(3)).values()):
         (inbox / f"crawl-{number}.txt").write_bytes("\n".join(lines).encode())
-        if number != 1:
+        if number == 2:
+            catch_up_after_a_stop(job, store)
+        elif number != 1:
             job.catch_up(store)
 
     load_catalog(spark, str(inbox), str(tmp_path / "at_once"))
     at_once = TableStore(spark, tmp_path / "at_once").published()
     for table in LOADED_TABLES:
         assert_same_rows(store.published().read(table), at_once.read(table))
+
+    (inbox / "crawl-0-late.txt").write_text("Id: 1\n")
+    with pytest.raises(StreamingQueryException, match="crawl-0-late.txt follows crawl-3.txt"):
+        job.catch_up(store)
