@@ -12,18 +12,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
-from shelfloom.jobs import summaries
+from shelfloom.jobs import retire, summaries
 from shelfloom.jobs.dashboard import run_dashboard, serve_requests
 from shelfloom.jobs.database import open_database_catalog, publish_catalog
 from shelfloom.jobs.load import LoadRefused, load_catalog
 from shelfloom.jobs.merge import copy_catalog, link_catalog, merge_feeds
+from shelfloom.models.embeddings import product_embeddings
+from shelfloom.models.nearest import nearest_products
+from shelfloom.operators.dump import classify, number_lines
 from shelfloom.operators.lookups import Selector
 from shelfloom.operators.quality import broken_rules
+from shelfloom.operators.rendering import record_lines
+from shelfloom.plans.staging import stage
 from shelfloom.queries import all_queries
 from shelfloom.schema import CATEGORY_FEED, PRODUCT_FEED, REVIEW_FEED, Catalog, Table
 from shelfloom.session import build_session
 from shelfloom.sources.csv import write_csv
-from shelfloom.sources.dump import stream_dump
+from shelfloom.sources.dump import read_dump, stream_dump, write_records
 from shelfloom.sources.jdbc import Database, DatabaseError
 from shelfloom.sources.store import NotPublished, TableStore
 from shelfloom.sources.tables import SchemaMismatch, open_catalog, read_parquet
@@ -111,6 +116,31 @@ def _summarize(spark: SparkSession, args: Namespace) -> None:
         summaries.refresh_product_history(store, catalog.products, feed)
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the map from editions to works, and each work's reviews."""
+    summaries.refresh_works(TableStore(spark, args.store), _catalog(spark, args))
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Remove the products that a dump shows as withdrawn, with all rows that name them."""
+    lines = number_lines(classify(read_dump(spark, args.input), *retire.NEEDED_LINES))
+    version = retire.retire_products(TableStore(spark, args.store), retire.withdrawn_products(lines))
+    log.info("the store is at version %d", version.version)
+
+
+def _export_dump(spark: SparkSession, args: Namespace) -> None:
+    """Export a catalog as dump text."""
+    write_records(record_lines(_catalog(spark, args)), args.output)
+
+
+def _nearest(spark: SparkSession, args: Namespace) -> None:
+    """Export the ten nearest products of the named ones, or of all, as CSV."""
+    vectors = stage(product_embeddings(_catalog(spark, args)))
+    requested = vectors.where(vectors.asin.isin(args.asins)) if args.asins else None
+    found = nearest_products(vectors, requested)
+    write_csv(found.orderBy("product_asin", "near_rank"), args.output)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show a store's version and tables, and the folders that it no longer uses."""
     store = TableStore(spark, args.store)
@@ -206,6 +236,8 @@ def _option(name: str, **settings) -> ArgumentParser:
 _CATALOG = _option("catalog", required=True, help="a store, a folder of tables, or a JDBC URL")
 _TABLES = _option("tables", required=True, help="the folder that holds the input tables")
 _STORE = _option("store", required=True, help="the folder of the store")
+_DUMP = _option("input", required=True, help="a dump file, folder or glob")
+_OUTPUT = _option("output", required=True, help="the folder to export to")
 _LOGIN = _option("db_user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
 _ROWS = _option("rows", type=int, default=200, help="rows to print per result")
 
@@ -227,8 +259,7 @@ def _parser() -> ArgumentParser:
 
 
 def _add_writing_commands(commands) -> None:
-    load = _add(commands, "load", _load, _STORE, _LOGIN)
-    load.add_argument("--input", required=True, help="a dump file, folder or glob")
+    load = _add(commands, "load", _load, _DUMP, _STORE, _LOGIN)
     load.add_argument("--strict", action="store_true", help="refuse a dump that has any fault")
     load.add_argument("--database", help="a JDBC URL to publish the loaded tables to as well")
 
@@ -237,6 +268,8 @@ def _add_writing_commands(commands) -> None:
     _add(commands, "link", _link, _TABLES, _STORE)
     _add(commands, "merge", _merge, _STORE, *feeds.values())
     _add(commands, "summarize", _summarize, _CATALOG, _LOGIN, _STORE, feeds[PRODUCT_FEED])
+    _add(commands, "consolidate", _consolidate, _CATALOG, _LOGIN, _STORE)
+    _add(commands, "retire", _retire, _DUMP, _STORE)
 
     publish = _add(commands, "publish", _publish, _CATALOG, _LOGIN)
     publish.add_argument("--database", required=True, help="the JDBC URL to write to")
@@ -251,10 +284,13 @@ def _add_reading_commands(commands) -> None:
     product.add_argument("--product-title", help="a piece of the title; %% and _ are wildcards")
     dashboard.add_argument("--output", help="the folder to export to, instead of printing")
 
-    serve = _add(commands, "serve", _serve, _CATALOG, _LOGIN)
+    serve = _add(commands, "serve", _serve, _CATALOG, _LOGIN, _OUTPUT)
     serve.add_argument("--requests", required=True, help="a Parquet table of lookups")
-    serve.add_argument("--output", required=True, help="the folder to export to")
 
+    nearest = _add(commands, "nearest", _nearest, _CATALOG, _LOGIN, _OUTPUT)
+    nearest.add_argument("asins", nargs="*", metavar="asin")
+
+    _add(commands, "export_dump", _export_dump, _CATALOG, _LOGIN, _OUTPUT)
     _add(commands, "audit", _audit, _CATALOG, _LOGIN)
     _add(commands, "status", _status, _STORE)
 

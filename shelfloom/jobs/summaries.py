@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfloom.operators import feeds, review_analytics
+from shelfloom.operators import editions, feeds, review_analytics
+from shelfloom.plans.staging import scratch_scope
 from shelfloom.schema import Catalog, Table
-from shelfloom.sources.store import TableStore, refresh_table
+from shelfloom.sources.store import Snapshot, TableStore, refresh_table
 
 PRODUCT_REVIEW_SUMMARY = Table.of(
     "product_review_summary",
@@ -36,6 +37,19 @@ PRODUCT_HISTORY = Table.of(
     to_seq="bigint",
 )
 
+PRODUCT_WORKS = Table.of("product_works", ("asin",), asin="string", work_asin="string")
+
+WORK_REVIEWS = Table.of(
+    "work_reviews",
+    ("work_asin", "customer_id", "rating", "review_date", "votes", "helpful"),
+    work_asin="string",
+    customer_id="string",
+    rating="smallint",
+    review_date="date",
+    votes="int",
+    helpful="int",
+)
+
 
 def refresh_review_summary(store: TableStore, catalog: Catalog) -> DataFrame:
     """Replace the stored summary of each product's reviews, categories and neighbours."""
@@ -46,3 +60,13 @@ def refresh_review_summary(store: TableStore, catalog: Catalog) -> DataFrame:
 def refresh_product_history(store: TableStore, products: DataFrame, feed: DataFrame) -> DataFrame:
     """Replace the stored history with the versions that ``feed`` takes ``products`` through."""
     return refresh_table(store, PRODUCT_HISTORY, feeds.product_history(products, feed))
+
+
+def refresh_works(store: TableStore, catalog: Catalog) -> Snapshot:
+    """Replace the map from products to works, and the works' reviews, in one version."""
+    draft = store.draft()
+    with scratch_scope():
+        draft.replace(PRODUCT_WORKS, editions.works_of_products(catalog.products, catalog.reviews))
+        works = draft.read(PRODUCT_WORKS)
+        draft.replace(WORK_REVIEWS, editions.reviews_of_works(works, catalog.reviews))
+        return draft.publish()

@@ -6,10 +6,11 @@ that is delivered again carries the same number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom import schema
+from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.functions.rules import first_that_holds, is_bad_rating, is_blank, is_overlong
 from shelfloom.operators import normalize
 from shelfloom.operators.quality import TRACKED_ATTRIBUTES
@@ -176,6 +177,44 @@ def product_history(products: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def salesrank_moves(product_feed: DataFrame, review_feed: DataFrame) -> DataFrame:
+    """Each product's rank on successive days with a crawl, and the reviews dated in between.
+
+    A day's latest crawl counts. A review belongs to the last crawl on or before its date. Both feeds
+    shrink to one row per product and day before they meet.
+    """
+    crawls = (
+        usable_products(product_feed)
+        .where(F.col("salesrank") > 0)
+        .select(
+            "asin",
+            F.to_date("crawled_at").alias("day"),
+            F.struct("crawled_at", "feed_seq", "salesrank").alias("crawl"),
+        )
+    )
+    valid = review_feed.where(review_refusal().isNull())
+    reviews = delivered_once(valid.select("feed_seq", "product_asin", "review_date", "rating"))
+    timeline = Window.partitionBy("asin").orderBy("day")
+    crawl_day = F.when(F.isnotnull("rank"), F.col("day"))
+    periods = Window.partitionBy("asin").orderBy("from_date")
+    return (
+        union_all([crawls, reviews.toDF("feed_seq", "asin", "day", "rating")])
+        .groupBy("asin", "day")
+        .agg(F.max("crawl").salesrank, F.count("rating"), F.sum("rating"))
+        .toDF("asin", "day", "rank", "reviews", "ratings")
+        .withColumn("from_date", F.max(crawl_day).over(timeline))
+        .groupBy("asin", "from_date")
+        .agg(F.max("rank"), F.sum("reviews"), F.sum("ratings"))
+        .toDF("asin", "from_date", "from_rank", "review_count", "ratings")
+        .select(
+            *("asin", "from_date", F.lead("from_date").over(periods).alias("to_date")),
+            *("from_rank", F.lead("from_rank").over(periods).alias("to_rank")),
+            *("review_count", rounded_ratio("ratings", "review_count").alias("avg_rating")),
+        )
+        .dropna(subset=["from_date", "to_date"])
+    )
+
+
 def appended_unchecked(
     catalog: Catalog, product_feed: DataFrame, category_feed: DataFrame, review_feed: DataFrame
 ) -> Catalog:

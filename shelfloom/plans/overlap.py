@@ -102,6 +102,11 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("owner").agg(F.count("*").alias("size"))
 
 
+def set_digest() -> Column:
+    """An aggregate that stands for a set: two independent 64-bit digests and the size."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)), F.count("*"))
+
+
 def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add ``size1`` and ``size2`` from the rows ``owner, size``; an owner without one has 0."""
     for side in "12":
@@ -111,11 +116,9 @@ def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _partners_of_followers(common: DataFrame, k: int, min_shared: int) -> DataFrame:
     """``owner, partner, shared``: each follower's ``k`` best partners by ``common`` items alone."""
-    # Two independent 64-bit digests and the size stand for a set, which is never gathered.
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
     kinds = stage(
         common.groupBy("owner")
-        .agg(F.array(*digests, F.count("*")).alias("kind"), F.count("*").alias("shared"))
+        .agg(set_digest().alias("kind"), F.count("*").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
     leaders = stage(top_k(kinds, k + 1, within=["kind"], order=["owner"], rank="place"))

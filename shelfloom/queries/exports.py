@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.jobs.dashboard import run_dashboard, serve_requests
+from shelfloom.jobs.dashboard import CANDIDATES, run_dashboard, serve_requests
 from shelfloom.jobs.database import open_database_catalog, publish_catalog
 from shelfloom.jobs.load import load_catalog
 from shelfloom.jobs.merge import copy_catalog
+from shelfloom.operators import rendering
 from shelfloom.operators.lookups import Selector
 from shelfloom.operators.quality import group_inventory
 from shelfloom.plans.joins import skew_join, union_all
 from shelfloom.queries.common import new_output, new_store, restored_dump
 from shelfloom.schema import PRODUCT_LOOKUPS, Catalog
 from shelfloom.sources import csv
+from shelfloom.sources.dump import read_dump, write_records
+from shelfloom.sources.files import SharedPath
 from shelfloom.sources.jdbc import Database, in_process_database
 from shelfloom.sources.tables import open_catalog, read_table
 
@@ -77,6 +80,19 @@ def dump_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported_dashboard(spark, open_catalog(spark, target), Selector())
 
 
+def ambiguous_title_candidates(spark: SparkSession, data_dir: str, title: str = "the") -> DataFrame:
+    """The products that a dashboard run exports to choose from, when ``title`` fits several.
+
+    However many there are, all are exported. With fewer than two there is nothing to choose.
+    """
+    output = new_output(spark)
+    matches = run_dashboard(open_catalog(spark, data_dir), Selector(title=title), output).matches
+    folder = SharedPath(spark, output) / CANDIDATES
+    if not folder.exists():
+        return matches.limit(0)
+    return csv.read_csv(spark, str(folder), matches.schema).fillna("")
+
+
 def dashboard_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all lookups in one run; per request, the rows in its product's exported reports.
 
@@ -110,6 +126,17 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_csv_records(spark, folder).select(source_id, "csv_record")
 
 
+def catalog_to_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalog as dump text, and list the written lines of each product's record.
+
+    A record holds the product's fields and neighbours, the paths to its deepest categories, its
+    declared review summary and all its reviews.
+    """
+    folder = f"{new_output(spark)}/dump"
+    write_records(rendering.record_lines(open_catalog(spark, data_dir)), folder)
+    return rendering.numbered_in_records(read_dump(spark, folder))
+
+
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Merging the feeds into a copy of the stored tables."""
+"""Merging the feeds into a copy of the stored tables, and retiring products from it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom import schema
-from shelfloom.jobs import merge, summaries
+from shelfloom.jobs import merge, retire, summaries
 from shelfloom.operators.normalize import as_pairs
 from shelfloom.operators.quality import row_counts
-from shelfloom.queries.common import new_store, with_float_rating, working_copy
+from shelfloom.plans.joins import union_all
+from shelfloom.queries.common import new_store, numbered_lines, with_float_rating, working_copy
 from shelfloom.schema import CATEGORIES, PRODUCTS, REVIEWS, Table
 from shelfloom.sources.store import Snapshot
 from shelfloom.sources.tables import read_table
@@ -108,6 +109,39 @@ def merge_feeds_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored product, whether the dump retires it, and the rows naming it that stay and go.
+
+    A product is retired if the dump has records of it, but none with a title. Its reviews, category
+    links and pairs go with it, so a removed pair counts for both its ends.
+    """
+    before = merge.link_catalog(data_dir, new_store(spark), retire.AFFECTED_TABLES)
+    withdrawn = retire.withdrawn_products(numbered_lines(spark, data_dir, *retire.NEEDED_LINES))
+    after = retire.retire_products(before.store, withdrawn)
+    mentions = union_all(
+        version.read(table).select(
+            F.explode(F.array_distinct(F.array(*retire.product_columns(table)))).alias("asin"),
+            F.lit(table.name).alias("table"),
+            F.lit(left).alias("left"),
+        )
+        for version, left in ((before, False), (after, True))
+        for table in retire.AFFECTED_TABLES
+    )
+
+    def left_in(table: Table) -> Column:
+        return F.count_if(F.col("left") & (F.col("table") == table.name))
+
+    change = F.when(F.col("table") == PRODUCTS.name, 0).when(F.col("left"), -1).otherwise(1)
+    counted = mentions.groupBy("asin").agg(
+        (left_in(PRODUCTS) == 0).alias("is_retired"),
+        left_in(REVIEWS).alias("reviews_left"),
+        left_in(schema.PRODUCT_CATEGORY).alias("links_left"),
+        left_in(schema.RELATED_PRODUCTS).alias("pairs_left"),
+        F.sum(change).alias("rows_removed"),
+    )
+    return counted.join(before.read(PRODUCTS), "asin", "left_semi")
+
+
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of title, group and sales rank that the upsert would overwrite.
 

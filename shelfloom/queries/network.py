@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfloom.operators import graph, similarity
+from shelfloom.jobs.summaries import PRODUCT_WORKS, WORK_REVIEWS, refresh_works
+from shelfloom.operators import editions, graph, similarity
+from shelfloom.queries.common import new_store
 from shelfloom.schema import Catalog
 from shelfloom.sources.tables import open_catalog
 
@@ -81,6 +83,16 @@ def products_sharing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.products_sharing_reviews(open_catalog(spark, data_dir).reviews)
 
 
+def consolidate_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its work, once editions are merged and their reviews stored only once.
+
+    Products are editions if they share three reviews that are half of those of one of them, or are
+    joined by a chain of such pairs. A work is named after its best-selling edition.
+    """
+    written = refresh_works(new_store(spark), open_catalog(spark, data_dir))
+    return editions.work_figures(written.read(PRODUCT_WORKS), written.read(WORK_REVIEWS))
+
+
 def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five that most of its customers reviewed too.
 

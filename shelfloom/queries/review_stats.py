@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.jobs.summaries import refresh_review_summary
-from shelfloom.operators import review_analytics, sketches
+from shelfloom.operators import feeds, review_analytics, sketches
 from shelfloom.queries.common import new_store
-from shelfloom.sources.tables import open_catalog
+from shelfloom.schema import PRODUCT_FEED, REVIEW_FEED
+from shelfloom.sources.tables import open_catalog, read_table
 
 
 def running_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,15 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_analytics.review_bursts(open_catalog(spark, data_dir).reviews)
 
 
+def salesrank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's sales rank moved from one day's crawl to the next, by the feeds.
+
+    Beside each move stand the valid feed reviews dated from its first day to just before its last.
+    """
+    crawls, reviews = (read_table(spark, data_dir, feed) for feed in (PRODUCT_FEED, REVIEW_FEED))
+    return feeds.salesrank_moves(crawls, reviews)
+
+
 def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, audience and mean rating by product group and year, with all subtotals.
 

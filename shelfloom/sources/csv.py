@@ -41,7 +41,7 @@ _UNSAFE_IN_PATH = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 def write_csv(rows: DataFrame, folder: str, subfolder: str = "") -> None:
     """Export ``rows`` in place of an earlier export. No rows give a file with just the header."""
-    with _replacing(rows.sparkSession, folder) as pending:
+    with replacing_export(rows.sparkSession, folder) as pending:
         _writer(rows).csv(f"{pending}/{subfolder}", header=True)
 
 
@@ -54,7 +54,7 @@ def write_csv_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
     (key,) = keys.columns
     names = [F.lit(name).alias(name) for name in rows.columns if name != key]
     headers = keys.join(rows.select(key).distinct(), key, "left_anti").select(key, *names)
-    with _replacing(rows.sparkSession, folder) as pending:
+    with replacing_export(rows.sparkSession, folder) as pending:
         _writer(rows).partitionBy(key).csv(pending, header=True)
         _writer(headers).partitionBy(key).csv(pending, mode="append")
 
@@ -69,7 +69,7 @@ def retire_export(spark: SparkSession, folder: str) -> None:
     export = SharedPath(spark, folder)
     for name in export.child_names():
         if not (name.startswith("part-") or "=" in name or name == "_SUCCESS"):
-            raise FileExistsError(f"{export} holds {name}, which is not part of a CSV export")
+            raise FileExistsError(f"{export} holds {name}, which is not part of an export")
     if export.exists():
         archive = export.parent / "_replaced"
         archive.make_folder()
@@ -127,7 +127,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 @contextmanager
-def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+def replacing_export(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new folder that takes the place of ``folder`` if the block succeeds."""
     target = SharedPath(spark, folder)
     pending = TemporaryFolder(spark, target.parent / f"_pending-{uuid4().hex}")

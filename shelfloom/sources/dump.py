@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.plans.ordering import row_in_task
+from shelfloom.sources.csv import replacing_export
 
 TABLE_BLOCK_LINES = 2**15
 
@@ -75,6 +76,13 @@ def write_dump(dump_lines: DataFrame, folder: str) -> None:
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(folder)
 
 
+def write_records(lines: DataFrame, folder: str) -> None:
+    """Export ``record_lines`` in place of an earlier export, with each record whole in one file."""
+    ordered = lines.repartition("source_id").sortWithinPartitions("source_id", "section", "place")
+    with replacing_export(lines.sparkSession, folder) as pending:
+        ordered.select("line_text").write.option("maxRecordsPerFile", 0).text(pending, "none")
+
+
 def dump_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the dump's file names, sizes and times. No content is read."""
     files = spark.read.format("binaryFile").load(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -258,3 +258,37 @@ def test_better_sellers_are_reached_through_an_unranked_product(run):
         [("A", 1, "C", 5, 2), ("A", 2, "D", 5, 1)]
         + [("E", 1, "F", 1, 1), ("E", 2, "C", 5, 2), ("E", 3, "D", 5, 2)],
     )
+
+
+def test_a_review_belongs_to_the_crawl_on_or_before_its_day(run):
+    def crawl(seq: int, rank: int, on: int, hour: int = 0) -> tuple:
+        return product_version(seq, "A", salesrank=rank, at=datetime(2020, 1, 1 + on, hour))
+
+    crawls = [crawl(1, 50, 1, 9), crawl(2, 40, 1, 9), crawl(3, 60, 1), crawl(4, 0, 2)]
+    crawls += [crawl(5, 30, 4), crawl(6, 20, 6)]
+    written = [(on, datetime(2022, 1, 1), *review(rating=on + 1, on=on)) for on in (0, 1, 1, 2, 3)]
+    assert_same_rows(
+        run(review_stats.salesrank_moves, product_feed=crawls, review_feed=written),
+        [("A", day(1), day(4), 40, 30, 3, 3.0), ("A", day(4), day(6), 30, 20, 0, None)],
+    )
+
+
+def test_editions_are_joined_through_the_one_with_few_reviews(run):
+    """B and C share too little of themselves, but three are half of A. D and E have no such link."""
+    days = {
+        "A": [0, 1, 2, 3, 4, 5, 5],
+        "B": [0, 1, 2, 10, 11, 12, 13],
+        "C": [0, 1, 2, 20, 21, 22, 23],
+        "D": [30, 31, 32, 33, 34, 35, 5],
+        "E": [30, 31, 32, 40, 41, 42, 43],
+    }
+    ranks = {"A": 0, "B": 9, "C": 9, "D": 1, "E": None, "F": 2}
+    assert_same_rows(
+        run(
+            network.consolidate_editions,
+            [review(asin, rating=1 + (on == 0), on=on) for asin in days for on in days[asin]],
+            products=[product(asin, salesrank=rank) for asin, rank in ranks.items()],
+        ),
+        [(asin, "B", 3, 14, 1.07) for asin in "ABC"]
+        + [("D", "D", 1, 7, 1.0), ("E", "E", 1, 7, 1.0), ("F", "F", 1, 0, None)],
+    )

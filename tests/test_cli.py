@@ -100,3 +100,41 @@ def test_a_stream_takes_what_has_arrived_and_stops(spark, run, small_store, tmp_
     assert run("stream", "append_reviews", *sources, "--store", store) == 0
     published = TableStore(spark, store).published()
     assert published.version == published.read(ACCEPTED_REVIEWS).count() == 2
+
+
+def test_an_exported_dump_loads_as_the_same_catalog(spark, run, small_store, small_catalog, tmp_path):
+    for _ in range(2):
+        assert run("export_dump", "--catalog", small_store, "--output", tmp_path / "dump") == 0
+    assert run("load", "--input", tmp_path / "dump", "--store", tmp_path / "store", "--strict") == 0
+    loaded = open_catalog(spark, str(tmp_path / "store"))
+    for table in (schema.PRODUCTS, schema.REVIEWS, schema.RELATED_PRODUCTS, schema.CATEGORIES):
+        derived = "review_id", "category_id", "categories_count"
+        assert_same_rows(*(own.read(table).drop(*derived) for own in (loaded, small_catalog)))
+
+
+def test_retiring_twice_removes_a_product_and_its_rows_once(spark, run, small_store, tmp_path):
+    # Made-up records: one product is withdrawn, and one has a title in just one of two records.
+    (tmp_path / "dump.txt").write_text("Id: 1\nASIN: A001\nId: 2\nASIN: A002\nId: 2\nASIN: A002\ntitle: T")
+    store = tmp_path / "store"
+    assert run("copy", "--catalog", small_store, "--store", store) == 0
+    for _ in range(2):
+        assert run("retire", "--input", tmp_path / "dump.txt", "--store", store) == 0
+    published = TableStore(spark, store).published()
+    assert (published.version, published.read(schema.PRODUCTS).count()) == (2, 4)
+    assert run("audit", "--catalog", store) == 0
+
+
+def test_all_candidates_are_exported_until_one_is_chosen(run, small_store, tmp_path, caplog):
+    options = ["dashboard", "--catalog", small_store, "--output", tmp_path, "--rows", 1]
+    assert run(*options, "--product-title", "songs") == 0
+    (exported,) = (tmp_path / "candidates").glob("*.csv")
+    assert exported.read_text() == "asin,title\nA003,Night Songs\nA004,Day Songs\n"
+    assert "is ambiguous" in caplog.text
+    assert run(*options, "--product-title", "day songs") == 0
+    assert not (tmp_path / "candidates").exists()
+
+
+def test_the_nearest_of_one_product_are_all_others_if_few(run, small_store, tmp_path):
+    assert run("nearest", "A001", "--catalog", small_store, "--output", tmp_path / "near") == 0
+    (exported,) = (tmp_path / "near").glob("*.csv")
+    assert [line[:6] for line in exported.read_text().split()[1:]] == [f"A001,{n}" for n in "1234"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, islice
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from shelfloom import schema
-from shelfloom.models import embeddings, product_group, rings, suggestions
+from shelfloom.models import embeddings, nearest, product_group, rings, suggestions
 from shelfloom.plans.staging import stage
 from shelfloom.queries import learning
 from shelfloom.sources.tables import open_catalog
@@ -228,8 +229,25 @@ def test_embeddings_place_hidden_pairs_close_together(spark, data_dir, ask):
 
     asin = hidden[0][0]
     by_cosine = sorted(vectors.keys() - {asin}, key=lambda other: -vectors[other] @ vectors[asin])
-    nearest = embeddings.nearest_products(learned, asin, 3).collect()
-    assert [row.asin for row in nearest] == by_cosine[:3]
+    requested = rows_of(spark, [(asin,)], asin="string")
+    found = nearest.nearest_products(learned, requested, 3, recall=1.0).drop("cosine")
+    assert ranked_lists(found.collect()) == {asin: by_cosine[:3]}
+
+
+def test_nearest_products_are_near_and_find_hidden_pairs(spark, data_dir, ask, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_VECTORS", 200)
+    rows = learning.nearest_products(spark, data_dir).collect()
+    vectors = {r.product_asin: np.array(json.loads(r.embedding)) for r in rows if r.embedding}
+    matrix = np.array(list(vectors.values()))
+    tenth = dict(zip(vectors, np.sort(matrix @ matrix.T)[:, -11]))
+    exact = [vectors[row.product_asin] @ vectors[row.nearest_asin] for row in rows]
+    assert [row.cosine for row in rows] == pytest.approx(exact, abs=1e-5)
+    assert np.mean([row.cosine >= tenth[row.product_asin] - 1e-4 for row in rows]) >= 0.9
+
+    picks, ids = ranked_lists([row[:3] for row in rows]), dict(ask("SELECT asin, source_id FROM products"))
+    assert all(len(picks[asin]) == 10 and asin not in picks[asin] for asin in ids)
+    hidden = [(a, b) for a, b in ask("FROM related_products") if (ids[a] + ids[b]) % 10 == 0]
+    assert np.mean([(b in picks[a], a in picks[b]) for a, b in hidden]) >= 0.25
 
 
 def test_planted_rings_are_found_but_not_crowds_or_busy_customers(spark):
