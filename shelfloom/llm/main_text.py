@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,6 +57,14 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|aria-hidden=["']?true""", re.I)
 
 
+class _Hints(NamedTuple):
+    """What a tag says of itself: its marks of furniture, its weight, or else its first class."""
+
+    furniture: set[str]
+    weight: float = 0.0
+    label: str = ""
+
+
 class _Step(NamedTuple):
     tag: str
     label: str = ""
@@ -101,26 +110,39 @@ def main_text(markup: Column | str, threshold: float = 0.4) -> Column:
 
 def extract(markup: str, threshold: float = 0.4) -> str:
     page = Page(markup)
-    paths, blocks = _aggregate(page)
+    paths, places = _trace(page)
+    blocks = _aggregate(page, places)
     scores = _scores(paths)
     least = threshold * max(scores.values(), default=0)
     return "\n".join(text for path, text in blocks if scores.get(path, 0) >= least > 0)
 
 
-def _aggregate(page: Page) -> tuple[list[_Path], list[tuple[_Path, str]]]:
-    """The page's paths, parents first, and the path and text of each block."""
+def _trace(page: Page) -> tuple[list[_Path], dict[Element, tuple[_Path, bool]]]:
+    """The page's paths, parents first, and each element's path and whether it is in a link."""
     paths, (headed, wrappers) = [_Path(_Step("body"), None, occurrences=1)], _outline(page)
-    places = {page.elements[0]: (paths[0], False)}
+    places, hints_of = {page.elements[0]: (paths[0], False)}, cache(_hints)
     for position, element in enumerate(page.elements[1:]):
         path, linked = places[element.parent]
-        step = _step(element, position, path.step.weight, element is headed, element in wrappers)
-        if element.is_block or not step.weight:
+        if not path.step.weight:
+            places[element] = path, linked
+            continue
+        hints = hints_of(element.name, element.attributes)
+        if element in wrappers:
+            hints = hints._replace(furniture=set())
+        if element is headed:
+            hints = _Hints(hints.furniture, _ARTICLE_WEIGHT)
+        if element.is_block or hints.furniture:
+            step = _step(element, position, path.step.weight, hints)
             if step not in path.children:
                 paths.append(path.children.setdefault(step, _Path(step, path)))
             path = path.children[step]
             path.occurrences += 1
         places[element] = path, linked or element.is_link
+    return paths, places
+
 
+def _aggregate(page: Page, places: dict[Element, tuple[_Path, bool]]) -> list[tuple[_Path, str]]:
+    """Add every block's figures to its path, and return the path and text of each block."""
     blocks = []
     for runs in page.blocks:
         shown = [(text, *places[inside]) for text, inside in runs if places[inside][0].step.weight]
@@ -132,7 +154,7 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[tuple[_Path, str]]]:
             path.length += len(joined) - linked
             path.punctuation += sum(map(joined.count, _PUNCTUATION)) * (1 - linked / len(joined))
             blocks.append((path, joined))
-    return paths, blocks
+    return blocks
 
 
 def _outline(page: Page) -> tuple[Element | None, set[Element]]:
@@ -158,21 +180,28 @@ def _outline(page: Page) -> tuple[Element | None, set[Element]]:
     return headed, {*around("main")[1], *large}
 
 
-def _step(element: Element, position: int, inherited: float, headed: bool, wrapper: bool) -> _Step:
-    labels = {name.lower(): value.strip("\"'") for name, value in _LABEL.findall(element.attributes)}
+def _hints(tag: str, attributes: str) -> _Hints:
+    labels = {name.lower(): value.strip("\"'") for name, value in _LABEL.findall(attributes)}
     words = {word.lower() for value in labels.values() for word in _LABEL_WORD.findall(value)}
-    marks = words & _FURNITURE_WORDS | {element.name} & _FURNITURE_TAGS
-    if marks == {"header"} and inherited > 1:
+    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) | {*_HIDDEN.findall(attributes)}
+    if tag not in _CONTAINERS:
+        return _Hints(marks)
+    if {tag, *words} & _ARTICLE_WORDS:
+        return _Hints(marks, _ARTICLE_WEIGHT)
+    if {tag, *words} & _MAIN_WORDS:
+        return _Hints(marks, _MAIN_WEIGHT)
+    return _Hints(marks, label="".join(labels.get("class", "").split()[:1]))
+
+
+def _step(element: Element, position: int, inherited: float, hints: _Hints) -> _Step:
+    if hints.furniture == {"header"} and inherited > 1:
         return _Step("header", weight=inherited)
-    if not inherited or ((marks or _HIDDEN.search(element.attributes)) and not wrapper):
+    if hints.furniture:
         return _Step(element.name, weight=0.0)
     if element.name not in _CONTAINERS:
-        return _Step(element.name, "", inherited, position=position * (element.name in _LISTS))
-    words.add(element.name)
-    own = _ARTICLE_WEIGHT if headed or words & _ARTICLE_WORDS else _MAIN_WEIGHT * bool(words & _MAIN_WORDS)
-    label = "" if own else "".join(labels.get("class", "").split()[:1])
-    distinct = element.holds_blocks and not label
-    return _Step(element.name, label, max(own, inherited), element.holds_blocks, position * distinct)
+        return _Step(element.name, "", inherited, False, position * (element.name in _LISTS))
+    distinct, weight = element.holds_blocks and not hints.label, max(hints.weight, inherited)
+    return _Step(element.name, hints.label, weight, element.holds_blocks, position * distinct)
 
 
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
