@@ -18,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.llm.alignment import GAP, MATCH, Alignment, align
-from shelfloom.llm.batches import Batches, by_text_size, lists, text_function
+from shelfloom.llm.batches import Batches, borders_of, by_text_size, expand, lists, text_function
 from shelfloom.llm.words import Hashes, bare_words, ngrams
 from shelfloom.plans.joins import skew_join
 from shelfloom.plans.staging import Staged, stage, stage_measured
@@ -44,14 +44,16 @@ class Decontaminator:
     ``long_words`` verbatim words of a longer item. It must always equal ``short_words`` verbatim
     words, or the whole of a shorter item.
 
-    Seeds have ``seed_words`` words and at least ``seed_bits`` of surprisal; the rarer half of an
-    item's n-grams always serve. A document is aligned if it holds two of an item's seeds, or its only
-    one. An item with fewer words than a seed, or under ``2 * seed_bits`` in all, is an everyday phrase
-    that proves nothing, and matches no document.
+    Seeds have ``seed_words`` words. They are rare with ``seed_bits`` of surprisal, unless more than
+    ``template_items`` items share them; the rarer half of an item's n-grams serves in any case. A
+    document is aligned if it holds two of an item's seeds, or its only one. An item with fewer
+    words than a seed, or under ``2 * seed_bits`` in all, is an everyday phrase that proves nothing,
+    and matches no document.
     """
 
     seed_words: int = 3
-    seed_bits: float = 20.0
+    seed_bits: int = 20
+    template_items: int = 100
     min_score: float = 0.5
     short_words: int = 8
     long_words: int = 25
@@ -59,8 +61,8 @@ class Decontaminator:
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``doc_id, item_id, score, leaked, first_word, end_word`` for every aligned pair.
 
-        ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Null and
-        empty texts match nothing, and so do documents with a null id. Items with the same words
+        ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Null
+        and empty texts match nothing, and so do documents with a null id. Items with the same words
         count as one, under their smallest id.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -71,8 +73,8 @@ class Decontaminator:
             .where(F.size("words") >= self.seed_words)
             .withColumn("item", F.xxhash64("words"))
         )
-        surprisal = _surprisal(texts, items)
-        seeds = stage_measured(_seeds(items, surprisal, self.seed_words, self.seed_bits))
+        rated = _rated_ngrams(items, _surprisal(texts, items), self.seed_words)
+        seeds = stage_measured(self._seeds(rated))
         pairs = stage_measured(_seeded_pairs(texts, seeds, self.seed_words))
         seeded = stage_measured(pairs.rows.select("doc_id").distinct()).as_lookup()
         passages = texts.join(seeded, "doc_id", "left_semi")
@@ -88,7 +90,7 @@ class Decontaminator:
         )
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """``doc_id, contaminated, n_items`` for every row, and the best leak of those that have one.
+        """``doc_id, contaminated, n_items`` for every row, and its best leak if it has any.
 
         That is ``item_id, score, first_word, end_word``; equal scores go to the smaller item id.
         Repeated rows stay, and rows that share an id share their verdict. With an empty benchmark
@@ -116,6 +118,20 @@ class Decontaminator:
         leaks = self.matches(docs, benchmark).where("leaked").select("doc_id").distinct()
         return docs.join(stage_measured(leaks).as_lookup(), "doc_id", "left_anti").select(docs["*"])
 
+    def _seeds(self, rated: DataFrame) -> DataFrame:
+        """``seed, item, n_seeds`` for the rare n-grams of every item."""
+        telling = rated.where(F.col("item_bits") >= 2 * self.seed_bits)
+        is_template = F.col("count") > self.template_items
+        is_rare = ~is_template & (F.col("bits") >= self.seed_bits)
+        item = Window.partitionBy("item")
+        half = F.ntile(2).over(item.orderBy(is_template, F.desc("bits"), "seed"))
+        return (
+            skew_join(telling, telling.groupBy("seed").count(), "seed")
+            .withColumn("half", half)
+            .where(is_rare | (F.col("half") == 1))
+            .select("seed", "item", F.count("*").over(item).alias("n_seeds"))
+        )
+
 
 def _word_lists(texts: pa.Array) -> pa.Array:
     words = bare_words(texts)
@@ -141,28 +157,31 @@ def _surprisal(texts: DataFrame, items: DataFrame) -> np.ndarray:
     totals = partial.groupBy("cell").sum("count").toArrow()
     counts = np.zeros(_WORD_CELLS + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return np.log2((counts[-1] + _WORD_CELLS) / (counts[:-1] + 1)).astype(np.float32)
+    return np.log2((counts[-1] + _WORD_CELLS) / (counts[:-1] + 1)).round().astype(np.int8)
 
 
-def _seeds(items: DataFrame, surprisal: np.ndarray, n: int, min_bits: float) -> DataFrame:
-    """``seed, item, n_seeds`` for the rare ``n``-grams of every item."""
+def _rated_ngrams(items: DataFrame, surprisal: np.ndarray, n: int) -> DataFrame:
+    """``item, seed, bits, item_bits``: every item's distinct ``n``-grams and their surprisal."""
     shared = items.sparkSession.sparkContext.broadcast(surprisal)
 
-    def rare_ngrams(words: np.ndarray) -> np.ndarray:
-        hashes = ngrams(Hashes(words, np.array([0, len(words)])), n).values
-        bits = shared.value[words % _WORD_CELLS]
-        rarity = np.convolve(bits, np.ones(n), "valid")
-        rare = rarity >= min(min_bits, np.median(rarity))
-        return np.unique(hashes[rare & (bits.sum() >= 2 * min_bits)]).view(np.int64)
-
-    def choose(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds = [rare_ngrams(own.values.to_numpy().view(np.uint64)) for own in batch["words"]]
-            listed = pa.array(seeds, pa.list_(pa.int64()))
-            yield pa.record_batch({"item": batch["item"], "seeds": listed})
+            borders = borders_of(batch["words"].value_lengths().to_numpy())
+            words = Hashes(batch["words"].flatten().to_numpy().view(np.uint64), borders)
+            found = ngrams(words, n)
+            before = borders_of(shared.value[words.values % _WORD_CELLS])
+            starts = expand(borders[:-1], found.counts)
+            yield pa.record_batch(
+                {
+                    "item": np.repeat(batch["item"].to_numpy(), found.counts),
+                    "seed": found.values.view(np.int64),
+                    "bits": before[starts + n] - before[starts],
+                    "item_bits": np.repeat(np.diff(before[borders]), found.counts),
+                }
+            )
 
-    chosen = items.select("item", "words").mapInArrow(choose, "item long, seeds array<long>")
-    return chosen.select(F.explode("seeds").alias("seed"), "item", F.size("seeds").alias("n_seeds"))
+    columns = "item long, seed long, bits long, item_bits long"
+    return items.select("item", "words").mapInArrow(rate, columns).distinct()
 
 
 def _seeded_pairs(texts: DataFrame, seeds: Staged, n: int) -> DataFrame:

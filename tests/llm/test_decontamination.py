@@ -61,7 +61,8 @@ def test_report_on_awkward_items_and_documents(spark):
     }
     clean = {**dict(enumerate(ODD_TEXTS)), 50: " ".join(item[:7]), 51: " ".join(essay[:20])}
     docs = documents(spark, leaks | clean)
-    report = Decontaminator().report(docs.union(docs.where("doc_id = 100")), table(spark, items, ITEMS))
+    docs = docs.union(docs.where("doc_id = 100"))
+    report = Decontaminator().report(docs, table(spark, items, ITEMS))
     assert_same_rows(
         report,
         [
@@ -83,7 +84,17 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     assert_same_rows(kept.select("doc_id"), [(at,) for at in range(0, 3000, 10)])
 
 
+def test_a_template_that_all_items_share_pairs_no_document_with_them(spark):
+    rng, template = random.Random(5), "which of the following statements is correct"
+    items = [" ".join([template, *prose(rng, 20)]) for _ in range(300)]
+    docs = documents(spark, [f"{template}?", items[17]])
+    found = Decontaminator().matches(docs, table(spark, enumerate(items), ITEMS))
+    assert found.count() < 10
+    assert_same_rows(found.where("leaked").select("doc_id", "item_id", "score"), [(1, 17, 1.0)])
+
+
 def test_empty_tables(spark):
     text = " ".join(prose(random.Random(4), 20))
-    assert Decontaminator().clean(documents(spark, [text]), table(spark, [], ITEMS)).count() == 1
-    assert Decontaminator().report(documents(spark, []), table(spark, [(1, text)], ITEMS)).count() == 0
+    docs, items = documents(spark, [text]), table(spark, [(1, text)], ITEMS)
+    assert Decontaminator().clean(docs, table(spark, [], ITEMS)).count() == 1
+    assert Decontaminator().report(documents(spark, []), items).count() == 0
