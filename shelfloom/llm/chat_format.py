@@ -62,15 +62,15 @@ def format_chats(
 ) -> DataFrame:
     """One row per conversation from rows of ``conv_id, turn, role, text``.
 
-    The columns are ``conv_id, part, text``, the counts of turns, messages and repairs, their ``cost``,
-    and ``assistant_spans``: what the assistant wrote, in code points of ``text``, for a loss mask.
-    A conversation of more than ``part_turns`` turns has a row per ``part``, counted from 0, and their
-    texts end to end are its rendering.
+    The columns are ``conv_id, part, text``, the counts of turns, messages and repairs, their
+    ``cost``, and ``assistant_spans``: what the assistant wrote, in code points of ``text``, for a
+    loss mask. A conversation of more than ``part_turns`` turns has a row per ``part``, counted from
+    0, and their texts end to end are its rendering.
 
     No turn is dropped. Turns are ordered by ``turn`` with nulls last, then by role as in a legal
-    conversation, then by text; a repeated row is another turn of the same role. Roles are matched in
-    any case, and a null or unknown one takes the label that fits best. A null text is empty, and the
-    rows with a null ``conv_id`` are one conversation. An empty table gives no rows.
+    conversation, then by text; a repeated row is another turn of the same role. Roles are matched
+    in any case, and a null or unknown one takes the label that fits best. A null text is empty, and
+    the rows with a null ``conv_id`` are one conversation. An empty table gives no rows.
     """
     spoken = F.lower(F.trim("role"))
     role = F.coalesce(*(F.when(spoken.isin(*names), role) for role, names in ROLE_NAMES.items()))
@@ -84,7 +84,8 @@ def format_chats(
     # In a struct, the null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
     long = stage_measured(rows.groupBy("chat").count().where(F.col("count") > part_turns))
-    whole = {"part": F.lit(0).cast("bigint"), "last": F.lit(True), "states": F.lit([START, ASSISTANT])}
+    states = F.lit([START, ASSISTANT])
+    whole = {"part": F.lit(0).cast("bigint"), "last": F.lit(True), "states": states}
     parts = _gathered(rows.join(long.as_lookup(), "chat", "left_anti"), "chat").withColumns(whole)
     if long.count:
         parts = parts.unionByName(_in_parts(rows.join(long.as_lookup(), "chat"), costs, part_turns))
@@ -121,7 +122,8 @@ def _in_parts(rows: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame
     distinct = stage(rows.withColumn("copy", F.monotonically_increasing_id()))
     numbered = number_rows(distinct, "place", within=["chat"], order=["turn", "copy"])
     part, last_part = (F.floor((F.col(name) - 1) / part_turns) for name in ("place", "count"))
-    parts = stage(_gathered(numbered, "chat", part.alias("part"), (part == last_part).alias("last")))
+    last = (part == last_part).alias("last")
+    parts = stage(_gathered(numbered, "chat", part.alias("part"), last))
     tables = parts.select("chat", "part", crossings("turns.role", "last").alias("ways"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "ways"))).ways
     chosen = tables.groupBy("chat").agg(in_order.alias("tables"))

@@ -28,12 +28,12 @@ def encode(values: np.ndarray) -> bytes:
         return struct.pack(_HEADER, 0, 0, 0)
     above = (values - values[0]).view(np.uint64)
     width = max((int(above[-1]) // count).bit_length() - 1, 0)
-    low = np.unpackbits(above.view(np.uint8).reshape(count, 8), axis=1, bitorder="little")[:, :width]
+    low = _bits(above.view(np.uint8)).reshape(count, 64)[:, :width]
     ones = (above >> width).view(np.int64) + np.arange(count)
     high = np.zeros(ones[-1] + 1, bool)
     high[ones] = True
     samples = ones[::_SAMPLE_EVERY].astype("<u4")
-    parts = samples, np.packbits(low, bitorder="little"), np.packbits(high, bitorder="little")
+    parts = samples, _bytes(low), _bytes(high)
     return struct.pack(_HEADER, count, width, values[0]) + b"".join(p.tobytes() for p in parts)
 
 
@@ -62,16 +62,24 @@ class EliasFano:
     def decode(self) -> np.ndarray:
         """All values."""
         bits = np.zeros((self._count, 64), np.uint8)
-        low = np.unpackbits(self._low, bitorder="little")[: self._count * self._width]
+        low = _bits(self._low)[: self._count * self._width]
         bits[:, : self._width] = low.reshape(self._count, self._width)
-        ones = np.flatnonzero(np.unpackbits(self._high, bitorder="little"))
+        ones = np.flatnonzero(_bits(self._high))
         high = (ones - np.arange(self._count)).view(np.uint64) << self._width
-        return (high | np.packbits(bits, bitorder="little").view("<u8")).view(np.int64) + self._first
+        return (high | _bytes(bits).view("<u8")).view(np.int64) + self._first
 
     def _select(self, index: int) -> int:
         """The position of set bit number ``index``, read between its two samples."""
         sample, further = divmod(index, _SAMPLE_EVERY)
         start, *following = self._samples[sample : sample + 2].tolist()
         end = following[0] // 8 + 1 if following else None
-        bits = np.unpackbits(self._high[start // 8 : end], bitorder="little")[start % 8 :]
+        bits = _bits(self._high[start // 8 : end])[start % 8 :]
         return start + int(np.flatnonzero(bits)[further])
+
+
+def _bits(packed: np.ndarray) -> np.ndarray:
+    return np.unpackbits(packed, bitorder="little")
+
+
+def _bytes(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, bitorder="little")

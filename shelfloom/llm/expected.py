@@ -49,7 +49,8 @@ WITH split AS MATERIALIZED (
     FROM split
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + shift) AS n_repeat_words
-    FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(5) r(shift)
+    FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+         range(5) shifts(shift)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,

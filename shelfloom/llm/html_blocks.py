@@ -61,7 +61,7 @@ class Element:
 
 
 class Page:
-    """``elements`` lists parents first. A block is a list of runs of text, each with its element."""
+    """``elements`` lists parents first. A block lists its runs of text, each with its element."""
 
     def __init__(self, markup: str):
         self.elements = [Element("body", "", None)]

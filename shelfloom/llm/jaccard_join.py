@@ -57,9 +57,9 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_shingles, component_id`` and, if counted, ``n_links`` for every row.
 
-        Words are the runs without ASCII white space in ``text``, with A-Z in lower case. A text with
-        fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id`` that
-        links reach, and ``n_links`` counts the other rows linked directly.
+        Words are the runs without ASCII white space in ``text``, with A-Z in lower case. A text
+        with fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id``
+        that links reach, and ``n_links`` counts the other rows linked directly.
 
         A null or blank text has no shingles and links with nothing. Neither does a row with a null
         ``doc_id``, whose component is null. Rows that share an id must be copies; each stays a row
@@ -94,7 +94,7 @@ class JaccardJoin:
         )
 
     def _sets(self, docs: DataFrame) -> DataFrame:
-        """Every row's size and fingerprint, with tokens only if a different set could link with it."""
+        """Every row's size and fingerprint, and its tokens if another set could link with it."""
         owner = F.xxhash64("text").alias("owner")
         texts = docs.select(F.col("doc_id").cast("bigint"), "text", owner)
         share = min(1.1 - self.percent / 100, 1)
@@ -109,8 +109,8 @@ class JaccardJoin:
         pivots = candidates.select(F.col("set_id").alias("pivot"), "tokens")
         proposed = stage_measured(_proposed_pivots(candidates))
         followers = candidates.drop("bands").join(proposed.as_lookup(), "set_id")
-        followed = pivots.join(proposed.as_lookup(), "pivot", "left_semi")
-        rewritten = skew_join(followers, followed.toDF("pivot", "pivot_tokens"), "pivot").mapInArrow(
+        followed = pivots.join(proposed.as_lookup(), "pivot", "semi").toDF("pivot", "pivot_tokens")
+        rewritten = skew_join(followers, followed, "pivot").mapInArrow(
             partial(tasks.as_changes, percent=self.percent, count_links=self.count_links),
             "set_id long, copies long, size long, pivot long, close boolean, changed array<long>",
         )
@@ -143,8 +143,8 @@ class JaccardJoin:
 
     def _index(self, blocks: DataFrame) -> DataFrame:
         """``token, unit, size, position``: the earliest place of a token in a unit's prefixes."""
-        gained = F.flatten("members.changed")
-        held = blocks.select("block", "unit", F.explode(F.array_union("tokens", gained)).alias("token"))
+        in_any_member = F.array_union("tokens", F.flatten("members.changed"))
+        held = blocks.select("block", "unit", F.explode(in_any_member).alias("token"))
         common = stage_measured(
             held.groupBy("token")
             .agg(F.count("*").alias("spread"), (F.min("unit") < F.max("unit")).alias("crosses"))
@@ -164,7 +164,7 @@ class JaccardJoin:
         return entries.groupBy("token", "unit", "size").agg(F.min("position").alias("position"))
 
     def _unit_pairs(self, blocks: DataFrame) -> DataFrame:
-        """``unit, other_unit`` for the units that may hold a link. Long lists are read in pieces."""
+        """``unit, other_unit`` that may hold a link. Long lists are read in pieces."""
         entries = stage(self._index(blocks))
         lengths = entries.groupBy("token").count().where(F.col("count") > 1)
         pieces = F.ceil(F.col("count") / self.list_load)
@@ -216,7 +216,8 @@ def _proposed_pivots(candidates: DataFrame) -> DataFrame:
     """``set_id, pivot``: the other set that leads most of a set's bands. Copied sets lead first."""
     rank = F.struct((-F.col("copies")).alias("rarity"), "set_id")
     bands = candidates.select("set_id", rank.alias("rank"), F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("rank").set_id.alias("leader"), F.count("*").alias("n"))
+    leader = F.min("rank").set_id.alias("leader")
+    leaders = bands.groupBy("band").agg(leader, F.count("*").alias("n"))
     return (
         skew_join(bands.drop("rank"), leaders.where(F.col("n") > 1), "band")
         .where(F.col("leader") != F.col("set_id"))

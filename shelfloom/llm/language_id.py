@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,9 @@ class LanguageModel:
         encoders = [_compressor(content).compress for content in contents]
 
         def classify(texts: pa.Array) -> pa.Array:
-            letters = _letters(texts)
-            cuts = [range(0, len(text), _PIECE_BYTES) for text in letters]
-            pieces = [text[at : at + _PIECE_BYTES] for text, own in zip(letters, cuts) for at in own]
-            encoded = [[len(encode(piece)) for piece in pieces] for encode in encoders]
-            sizes = np.add.reduceat(encoded, borders_of([*map(len, cuts)])[:-1], axis=1)
+            pieces = [_pieces(text) for text in _letters(texts)]
+            encoded = [[len(encode(piece)) for piece in chain(*pieces)] for encode in encoders]
+            sizes = np.add.reduceat(encoded, borders_of([*map(len, pieces)])[:-1], axis=1)
             best = sizes[: max(known, 1)].argmin(axis=0)
             least, rival = sizes[best, np.arange(len(texts))], np.sort(sizes, axis=0)[1]
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
@@ -117,6 +116,10 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return [b" %b " % text.translate(_TO_SPACE, _NOT_LETTERS) for text in lowered]
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)]
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Greedy matching of five bytes or more tells languages apart as well as the slower strategies.
     parameters = zstandard.ZstdCompressionParameters(

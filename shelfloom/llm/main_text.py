@@ -37,12 +37,12 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr header
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
-# These hold blocks of text. Lists, quotes and the rows of tables belong to the container around them.
+# These hold blocks of text. Lists, quotes and table rows belong to the container around them.
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("dl ol table ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -87,7 +87,7 @@ class _Path:
 
     @property
     def is_container(self) -> bool:
-        """A box without blocks is a paragraph, unless it is a part of the page that stands alone."""
+        """A box without blocks is a paragraph, unless it stands alone in its page."""
         if self.parent is None or self.step.tag not in _CONTAINERS:
             return self.parent is None
         apart = self.step.tag not in ("div", "td") or self.step.label or not self.parent.parent
@@ -171,8 +171,9 @@ def _outline(page: Page) -> tuple[Element | None, set[Element]]:
         lengths[element.parent] += lengths[element]
 
     def around(name: str) -> tuple[int, list[Element]]:
-        found = max((e for e in page.elements if e.name == name), key=lengths.__getitem__, default=None)
-        return lengths[found], [e for e in found.ancestors() if e.name in _CONTAINERS] if found else []
+        named = (element for element in page.elements if element.name == name)
+        found = max(named, key=lengths.__getitem__, default=page.elements[0])
+        return lengths[found], [outer for outer in found.ancestors() if outer.name in _CONTAINERS]
 
     headline, holders = around("h1")
     headed = next((holder for holder in holders if lengths[holder] > 2 * headline), None)

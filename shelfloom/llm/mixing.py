@@ -93,10 +93,8 @@ class Mixer:
         source = F.struct(F.isnull("source").alias("absent"), F.col("source").alias("name"))
         measured = docs.select("doc_id", source.alias("source"), size, draw)
         units = stage(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")))
-        histogram = stage_measured(
-            units.groupBy("source", "size").agg(F.sum(F.col("rows") * F.col("size")).alias("words")),
-            words=F.sum("words"),
-        )
+        words = F.sum(F.col("rows") * F.col("size")).alias("words")
+        histogram = stage_measured(units.groupBy("source", "size").agg(words), words=F.sum("words"))
         sources = self._tilts(_in_few_tasks(histogram), self._targets(histogram))
         rate = F.when((F.col("size") > 0) & (F.col("target") > 0), self._rate()).otherwise(0.0)
         return _round_to_targets(units.join(sources.as_lookup(), "source").withColumn("rate", rate))
@@ -130,7 +128,7 @@ class Mixer:
         return F.when(capped, float(self.max_copies)).otherwise(F.exp(exponent))
 
     def _tilts(self, histogram: DataFrame, targets: DataFrame) -> Staged:
-        """Solve the dual. A Newton step that would leave the bracket of the root halves it instead."""
+        """Solve the dual. A step that would leave the root's bracket halves it instead."""
         share = F.try_divide("target", "source_size")
         low = F.least(F.log(share), F.lit(0.0)) / F.col("least_size")
         high = F.lit(math.log(self.max_copies)) / F.col("least_size")
@@ -149,6 +147,7 @@ class Mixer:
         newton = F.col("tilt") - F.try_divide(gap, "curvature")
         step = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
         tilt = F.when(settled, F.col("tilt")).otherwise(step)
+        update = {"tilt": tilt, "low": low, "high": high, "open": ~settled}
         for _ in range(_MAX_STEPS):
             moments = (
                 histogram.join(state.as_lookup(), "source")
@@ -158,8 +157,8 @@ class Mixer:
                     _exact_sum(F.when(free, taken * F.col("size"))).alias("curvature"),
                 )
             )
-            stepped = moments.withColumns({"tilt": tilt, "low": low, "high": high, "open": ~settled})
-            state = state.replaced_by(stepped.drop("taken", "curvature"), open=F.count_if("open"))
+            stepped = moments.withColumns(update).drop("taken", "curvature")
+            state = state.replaced_by(stepped, open=F.count_if("open"))
             if not state.metrics["open"]:
                 return state
         raise ArithmeticError(f"the tilts of {state.metrics['open']} sources did not converge")

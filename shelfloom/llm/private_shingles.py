@@ -10,14 +10,14 @@ a shingle that a third of the corpus holds is no hotter than the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.batches import binaries, by_text_size, raw_bytes, run_starts
+from shelfloom.llm.batches import Batches, binaries, by_text_size, raw_bytes, run_starts
 from shelfloom.llm.words import ngrams, spaced_words
 
 # A shingle takes at least two bytes of text, so a bucket gets about half as many at most.
@@ -35,7 +35,7 @@ def private_shingles(texts: DataFrame, words: int, share: float) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(int(text_bytes * share / _BUCKET_TEXT_BYTES) + 1, partitions)
 
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             shingles = ngrams(spaced_words(batch["text"]), words)
             chosen = np.flatnonzero(shingles.values >> 56 < round(256 * share))

@@ -80,7 +80,7 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_read_back(
     docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token files and read their index. The folder of tokenizers defaults to TOKENIZER_DIR."""
+    """Write token files and read their index. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     spark = docs.sparkSession
     folder = folder or str(scratch_folder(spark, "tokens"))
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -93,12 +93,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = language_id.fit_languages(docs.where(~held_out))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("guess"))
+    guess = model.predict("text").alias("guess")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), guess)
     return predicted.select("doc_id", "held_out", "guess.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document as ``kind:start:end``, with counts and a digest of base kinds."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of base kinds."""
     ledger = str(scratch_folder(spark, "ledger"))
     found = secret_scan.scan_secrets(read_corpus(spark, data_dir), ledger).findings
     base = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -107,7 +108,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return found.select(
         "doc_id",

@@ -16,7 +16,7 @@ LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSIST
 
 
 class Move(NamedTuple):
-    """One way to take a turn: after ``inserted`` empty turns, as ``state``, or ``merged`` into it."""
+    """A way to take a turn: after ``inserted`` empty turns, as ``state``, or ``merged`` into it."""
 
     cost: float
     state: str
@@ -29,7 +29,7 @@ Options = Mapping[str, Sequence[Move]]
 
 @dataclass(frozen=True)
 class RepairCosts:
-    """Merging keeps who said what and is cheapest. An unknown role takes any label for ``label``."""
+    """Merging keeps who said what and is cheapest. ``label`` is for turns of an unknown role."""
 
     merge: int = 2
     insert: int = 3
@@ -58,13 +58,13 @@ class RepairCosts:
     def _endings(self) -> Options:
         missing = {state: (*_routes(state)[ASSISTANT], ASSISTANT) for state in STATES}
         missing[ASSISTANT] = ()
-        return {s: [Move(self.insert * len(turns), ASSISTANT, turns)] for s, turns in missing.items()}
+        return {s: [Move(self.insert * len(missing[s]), ASSISTANT, missing[s])] for s in STATES}
 
 
 def cheapest_paths(steps: Iterable[Options], entry: str) -> dict[str, tuple[float, list[Move]]]:
     """For every state that ``steps`` can end in, the least cost from ``entry`` and its moves.
 
-    Of equally cheap paths, the one found first stays: no merge before a merge, at the earliest turn.
+    Of equally cheap paths, the first in the order of the options stays.
     """
     best: dict[str, tuple[float, tuple | None]] = {entry: (0, None)}
     for options in steps:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm.batches import borders_of, bounded_slices, by_text_size
+from shelfloom.llm.batches import Batches, borders_of, bounded_slices, by_text_size
 from shelfloom.llm.elias_fano import EliasFano, encode
 from shelfloom.llm.tokenizing import Encoder
 from shelfloom.plans.ordering import running_totals
@@ -53,10 +53,11 @@ def write_tokens(
     """Encode every ``text``, append ``end_id``, and write a dataset into ``folder``.
 
     ``folder`` must not hold a dataset yet, and executors must reach it through ``pyarrow.fs``.
-    Shards close at the first document border after about ``shard_tokens``; no document is cut.
-    A null text is empty and leaves just ``end_id``. Every row is a document, so a repeated row is
-    written again; rows with one ``doc_id`` are ordered by text, and null ids come first. An empty
-    table gives an empty dataset. Returns the manifest.
+    Shards close at the first document border after about ``shard_tokens``; no document is cut. A
+    null text is empty and leaves just ``end_id``. Every row is a document, so a repeated row is
+    written again. Null ids come first, and rows with one ``doc_id`` follow the CRC-32 of their
+    text, which spreads them over tasks. An empty table gives an empty dataset. Returns the
+    manifest.
     """
     spark = docs.sparkSession
     root = SharedPath(spark, folder).absolute
@@ -69,16 +70,18 @@ def write_tokens(
     # A broadcast value lives as long as its worker, so each worker's memo serves many tasks.
     memo, location = spark.sparkContext.broadcast({}), str(root)
 
-    def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_task(batches: Batches) -> Iterator[pa.RecordBatch]:
         files, task = _shard_folder(location), TaskContext.get().partitionId()
         pending = (_encoded(rows, encoder, memo.value, end_id) for rows in by_text_size(batches))
         for place, first in enumerate(pending):
             name = f"{task:06d}-{place:04d}-{uuid4().hex[:12]}"
             sizes = _write_shard(files, name, chain([first], pending), shard_tokens)
-            yield pa.RecordBatch.from_pylist([{"task": task, "place": place, "name": name, **sizes}])
+            entry = {"task": task, "place": place, "name": name, **sizes}
+            yield pa.RecordBatch.from_pylist([entry])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.crc32("text")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     with scratch_scope():
         shards = stage(ordered.mapInArrow(write_task, _SHARDS))
         _with_offsets(shards).write.parquet(str(root / "manifest"))
@@ -99,7 +102,7 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
     """
     location = str(SharedPath(spark, folder).absolute)
 
-    def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_task(batches: Batches) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             shard = Shard(location, entry["name"], entry["id_bytes"])
             yield from shard.scan(entry["first_token"], with_ids)

@@ -2,9 +2,9 @@
 
 Reputation is empirical Bayes. The share of bad pages is beta-binomial at three levels: a suffix is
 shrunk towards the whole crawl, a registered domain towards its suffix, and a host towards its
-domain. How strongly is estimated per level, by the method of moments over all labelled pages. A host
-is blocked only if even the lower bound of its posterior is too high, so few pages condemn no host,
-while a new host of a domain that is known to be bad inherits that name.
+domain. How strongly is estimated per level, by the method of moments over all labelled pages. A
+host is blocked only if even the lower bound of its posterior is too high, so few pages condemn no
+host, while a new host of a domain that is known to be bad inherits that name.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _DEFAULT_STRENGTH, _MIN_STRENGTH, _MAX_STRENGTH = 10.0, 2.0, 1000.0
 
 @dataclass(frozen=True)
 class UrlRule:
-    """Applies ``verdict`` to ``host`` and all its subdomains, for paths that start with ``path``."""
+    """Applies ``verdict`` to ``host`` and its subdomains, for paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -50,10 +50,9 @@ class UrlRule:
 
 
 def split_url(url: Column | str) -> tuple[Column, Column]:
-    """``host``, with A-Z in lower case, and ``path``. Both are empty for null or without ``://``."""
-    host, path = (
-        F.ifnull(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2)
-    )
+    """``host``, with A-Z in lower case, and ``path``. Both are empty without a ``://``."""
+    pattern = r"://([^/?#]*)([^?#]*)"
+    host, path = (F.ifnull(F.regexp_extract(url, pattern, group), F.lit("")) for group in (1, 2))
     return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
 
 
@@ -63,17 +62,17 @@ def host_reputation(
     """``host, domain, suffix, labelled, bad_rate, bad_rate_low`` from rows of ``url, bad``.
 
     A null ``bad`` leaves a page unlabelled; its host gets the reputation of its kin. Every row
-    counts, repeated ones too. ``bad_rate`` is the posterior mean, and ``bad_rate_low`` the one-sided
-    score bound at ``confidence``, which is close to the beta quantile.
+    counts, repeated ones too. ``bad_rate`` is the posterior mean, and ``bad_rate_low`` the
+    one-sided score bound at ``confidence``, which is close to the beta quantile.
     """
     host, _ = split_url("url")
     counts = outcomes.groupBy(host).agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
     hosts = stage(counts.withColumns(_ancestors(long_suffixes)))
     n, k = hosts.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("k"))).first()
 
-    posterior = None
+    posterior, sums = None, [F.sum(name).alias(name) for name in "nk"]
     for depth in range(len(LEVELS)):
-        nodes = hosts.groupBy(*LEVELS[: depth + 1]).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        nodes = hosts.groupBy(*LEVELS[: depth + 1]).agg(*sums)
         if posterior is None:
             nodes = nodes.withColumns({"prior": F.lit((k + 0.5) / (n + 1)), "kin": F.lit(n)})
         else:
@@ -82,7 +81,8 @@ def host_reputation(
         nodes = stage(nodes)
         strength = _prior_strength(nodes)
         evidence = F.col("n") + strength
-        posterior = nodes.withColumn("bad_rate", (F.col("k") + strength * F.col("prior")) / evidence)
+        bad = F.col("k") + strength * F.col("prior")
+        posterior = nodes.withColumn("bad_rate", bad / evidence)
 
     low = _lower_bound(F.col("bad_rate"), evidence, NormalDist().inv_cdf(confidence))
     labelled = F.col("n").alias("labelled")
@@ -99,14 +99,15 @@ def filter_urls(
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_rate, bad_rate_low`` for every row of ``pages``.
 
-    ``pages`` has ``page_id`` and ``url``; ``outcomes`` has the ``url`` and ``bad`` of labelled pages,
-    which need not be among them. Of the rules that fit, the longest decides, and of equally long ones
-    the first. Without one, ``rule`` is null and the verdict is ``block`` if the host's ``bad_rate_low``
-    is above ``max_bad_rate``, else ``allow``. URLs that are null or have no ``://`` share the empty
-    host. Repeated rows stay, and without outcomes only rules block.
+    ``pages`` has ``page_id`` and ``url``; ``outcomes`` has the ``url`` and ``bad`` of labelled
+    pages, which need not be among them. Of the rules that fit, the longest decides, and of equally
+    long ones the first. Without one, ``rule`` is null and the verdict is ``block`` if the host's
+    ``bad_rate_low`` is above ``max_bad_rate``, else ``allow``. URLs that are null or have no
+    ``://`` share the empty host. Repeated rows stay, and without outcomes only rules block.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean"))
-    reputation = host_reputation(outcomes.select("url", "bad").union(unlabelled), confidence=confidence)
+    every_host = outcomes.select("url", "bad").union(unlabelled)
+    reputation = host_reputation(every_host, confidence=confidence)
     rates = stage_measured(reputation.select("host", "bad_rate", "bad_rate_low"))
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
@@ -128,10 +129,11 @@ def _ancestors(long_suffixes: Sequence[str]) -> dict[str, Column]:
     """The ``suffix`` and registered ``domain`` of ``host``. An IP address is its own domain."""
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
     is_address = name.rlike(r"\A(\[.*|[\d.]*)\z")
-    suffix = "|".join([*map(re.escape, long_suffixes), "[^.]*"])
-    domain = F.nullif(F.regexp_extract(name, rf"(?:\A|\.)([^.]*\.(?:{suffix}))\z", 1), F.lit(""))
+    endings = "|".join([*map(re.escape, long_suffixes), "[^.]*"])
+    suffix = F.regexp_extract(name, rf"(?:\A|\.)({endings})\z", 1)
+    domain = F.nullif(F.regexp_extract(name, rf"(?:\A|\.)([^.]*\.(?:{endings}))\z", 1), F.lit(""))
     return {
-        "suffix": F.when(is_address, "").otherwise(F.regexp_extract(name, rf"(?:\A|\.)({suffix})\z", 1)),
+        "suffix": F.when(is_address, "").otherwise(suffix),
         "domain": F.when(is_address, name).otherwise(F.ifnull(domain, name)),
     }
 

@@ -72,7 +72,7 @@ def bare_words(texts: pa.Array) -> Hashes:
 
 
 def ngrams(words: Hashes, n: int) -> Hashes:
-    """Every run of ``n`` words, in order. A text with fewer words is one run, unless it has none."""
+    """Every run of ``n`` words, in order. A shorter text is one run, unless it is blank."""
     counts = words.counts
     padded_starts = words.borders[:-1] + (n - 1) * np.arange(len(counts))
     padded = np.insert(words.values, np.repeat(words.borders[1:], n - 1), 0)

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SYLLABLES = "ka lo mi ren tu sa vo ne pi dor"
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Two words", "ÀÉ\u00a0x \x0b y\x1cz 😀 \x00", "\n\nx\n\n"]
 
 # Names that the operators use for columns of their own.
-CLASHING = """size rate copies score kept words tokens owner blob path spans rules count host verdict
-    n_words item seed draw part chat rows first target rejected component_id""".split()
+CLASHING = """size rate copies score kept words tokens owner blob path spans rules count host
+    verdict n_words item seed draw part chat rows first target rejected component_id""".split()
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(rng: random.Random, count: int, syllables: str = "ka lo mi ren tu sa vo ne pi dor") -> list[str]:
+def prose(rng: random.Random, count: int, syllables: str = SYLLABLES) -> list[str]:
     parts = syllables.split()
     return ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(count)]
 
@@ -41,7 +42,8 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
 def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """The rows in three partitions, beside extra columns whose names clash with internal ones."""
     schema = StructType.fromDDL(columns)
-    data = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    data = pa.Table.from_pylist(records, to_arrow_schema(schema))
     extra = {name: F.lit("extra") for name in CLASHING if name not in schema.names}
     return spark.createDataFrame(data).repartition(3).withColumns(extra)
 

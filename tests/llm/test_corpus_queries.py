@@ -22,7 +22,8 @@ def share(rows, condition) -> float:
 
 
 def test_similar_documents_match_their_sql(spark):
-    assert_matches_sql(queries.similar_documents(spark, SAMPLE), expected.SIMILAR_DOCUMENTS_SQL, SAMPLE)
+    groups = queries.similar_documents(spark, SAMPLE)
+    assert_matches_sql(groups, expected.SIMILAR_DOCUMENTS_SQL, SAMPLE)
 
 
 def test_quality_matches_its_sql_and_the_labels(spark):
@@ -44,7 +45,8 @@ def test_leaks_are_the_documents_that_quote_an_item(spark):
     items = [plain(item.text) for item in read_corpus(spark, SAMPLE, "benchmark").collect()]
     docs = {doc.doc_id: plain(doc.text) for doc in read_corpus(spark, SAMPLE).collect()}
     quoting = [(doc_id, any(item in text for item in items)) for doc_id, text in docs.items()]
-    assert_same_rows(queries.benchmark_leaks(spark, SAMPLE).select("doc_id", "contaminated"), quoting)
+    leaks = queries.benchmark_leaks(spark, SAMPLE)
+    assert_same_rows(leaks.select("doc_id", "contaminated"), quoting)
 
 
 def test_languages_are_right_on_held_out_documents(spark):
@@ -67,7 +69,7 @@ def test_the_other_queries_account_for_every_row(spark):
     docs = read_corpus(spark, SAMPLE)
     with_token = docs.where(F.col("text").contains('token = "')).count()
     secrets = queries.document_secrets(spark, SAMPLE)
-    assert secrets.agg(F.count("*"), F.count_if(F.col("n_assign") > 0)).first() == (docs.count(), with_token)
+    assert (secrets.count(), secrets.where("n_assign > 0").count()) == (docs.count(), with_token)
     turns = queries.formatted_chats(spark, SAMPLE).agg(F.sum("n_turns")).first()[0]
     assert turns == read_corpus(spark, SAMPLE, "conversations").count()
     taken, size = queries.source_mix(spark, SAMPLE).agg(F.sum("taken"), F.sum("size")).first()
@@ -87,7 +89,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     clean = [" ".join(prose(rng, 20_000 if at == 7 else 90)) for at in range(40)]
     item = " ".join(prose(rng, 30))
-    dropped = [None, "", "12 34", clean[0], clean[1] + " more", f"{' '.join(prose(rng, 50))} {item}"]
+    leak = " ".join([*prose(rng, 50), item])
+    dropped = [None, "", "12 34", clean[0], clean[1] + " more", leak]
     docs = [(at, text, "aa" if at % 5 else None, None) for at, text in enumerate(clean + dropped)]
     folder = write_tables(spark, tmp_path, [*docs, docs[3]], [(1, item)])
     written = corpus_pipeline.run(spark, folder, f"{folder}/tokens")

@@ -78,7 +78,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     base = prose(random.Random(2), 400)
-    texts = [" ".join([*base[: at % 400], f"edit{at}", *base[at % 400 + 1 :]]) for at in range(3000)]
+    texts = [" ".join([*base[: n % 400], f"edit{n}", *base[n % 400 + 1 :]]) for n in range(3000)]
     compared, compare = spark.sparkContext.accumulator(0), jaccard_tasks.compare_blocks
 
     def counting(batches, percent):

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows
 
 def sentences(seed: int, count: int) -> str:
     rng = random.Random(seed)
-    return " ".join(", ".join(" ".join(prose(rng, 5)) for _ in range(2)) + "." for _ in range(count))
+    return " ".join(" ".join(prose(rng, 5)) + mark for mark in ",." * count)
 
 
 TITLE, A, B, C = "A headline", sentences(1, 5), "Short.", sentences(2, 4)
@@ -45,7 +45,8 @@ LAYOUTS = {
     "boxes as paragraphs": f"""<div class="x">{OTHER}</div><div class="y"><h2>{TITLE}</h2>
         <div class="z">{A}</div><div class="z">{B}</div><div class="z">{C}</div></div>""",
     "sections and lists": f"""<article><h1>{TITLE}</h1><section><p>{A}</p></section>
-        <section><ul><li>{B}</ul></section><blockquote>{C}</blockquote><ul>{LINKS}</ul></article>""",
+        <section><ul><li>{B}</ul></section><blockquote>{C}</blockquote>
+        <ul>{LINKS}</ul></article>""",
     "one form, unclosed tags": f"""<FORM><DIV class=menu>{OTHER}</DIV><DIV><H1>{TITLE}</H1>
         <P><B>{A}<BR><P>{B}<P>{C}<p hidden>{OTHER}</DIV>""",
     "bare": f"<h1>{TITLE}</h1>{BODY}<div>{OTHER}</div>",
@@ -71,7 +72,8 @@ def test_a_one_word_article_beats_long_furniture():
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<a b='", "<!--", "<", "&#1", "<b></i>", "<ul><li>", "<td><b>", "<script></", "9"]
+    "unit",
+    ["<div>x", "<a b='", "<!--", "<", "&#1", "<b></i>", "<ul><li>", "<td><b>", "<script></", "9"],
 )
 def test_hostile_pages_take_linear_time(unit):
     began = time.process_time()
@@ -79,7 +81,10 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - began < 10
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' \nx.", *"p div td li a h1 nav &amp; <p> </div> <!--".split()])))
+FRAGMENTS = [*"<>/=\"' \nx.", *"p div td li a h1 nav &amp; <p> </div> <!--".split()]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = extract("".join(pieces))

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / "byte_bpe_50k.json")
-PIECES = [*"ab Z.,'\n\n\t\r1é日😀\u00a0\u0085\u2003\u3000\u2029\x1c\x00", "  ", "'s", "<|endoftext|>"]
+PIECES = [*"ab Z.,'\n\n\t\r1éíàß×日😀\u00a0\u0085\u2003\u3000\u2029\x1c\x00"]
+PIECES += ["  ", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)) | st.lists(st.integers(0, 40), max_size=600))
@@ -63,8 +64,11 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     docs, folder = table(spark, rows, "doc_id long, text string"), str(tmp_path / "token files")
     manifest = write_tokens(docs, folder, BYTE_LEVEL, end_id=2, shard_tokens=1000)
 
+    def order(row: tuple) -> tuple:
+        return row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())
+
     plain, expected, start = Tokenizer.from_file(BYTE_LEVEL), [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=order):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)

@@ -22,8 +22,9 @@ def outcomes(**counts: tuple[int, int]) -> list[tuple]:
 
 
 def test_the_longest_fitting_rule_decides(spark):
+    www = "www.example.com"
     cases = {
-        "https://WWW.Example.COM/en/A?b#c": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "https://WWW.Example.COM/en/A?b#c": (www, "/en/A", f"{www}/en/", "allow"),
         "http://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -63,7 +64,8 @@ def test_reputation_needs_evidence_and_is_shared_within_a_domain(spark):
 def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
     rng = np.random.default_rng(0)
     centres = rng.beta(2, 4, 30)
-    truth = {f"h{n}.d{n % 30}.org": rng.beta(*20 * abs([0, 1] - centres[n % 30])) for n in range(600)}
+    rates = [rng.beta(20 * centre, 20 * (1 - centre)) for centre in np.tile(centres, 20)]
+    truth = {f"h{n}.d{n % 30}.org": rate for n, rate in enumerate(rates)}
     seen = {host: (rng.binomial(8, rate), 8) for host, rate in truth.items()}
     rows = host_reputation(table(spark, outcomes(**seen), OUTCOMES)).collect()
     shrunk = np.mean([(row.bad_rate - truth[row.host]) ** 2 for row in rows])

@@ -31,7 +31,7 @@ def test_shingle_sets_overlap_as_sets_of_word_tuples_do(texts, n):
     hashed = shingle_sets(pa.array(texts, pa.string()), n)
     found = [set(hashed.of(row)) for row in range(len(texts))]
     words = [[word.encode().lower() for word in words_of(text)] for text in texts]
-    expected = [{tuple(w[at : at + n]) for at in range(max(len(w) - n + 1, bool(w)))} for w in words]
+    expected = [{tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, bool(w)))} for w in words]
     assert hashed.counts.tolist() == [len(own) for own in expected]
     assert [len(found[0] & other) for other in found] == [len(expected[0] & e) for e in expected]
 
