@@ -124,8 +124,8 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 def _retire(spark: SparkSession, args: Namespace) -> None:
     """Remove the products that a dump shows as withdrawn, with all rows that name them."""
     lines = number_lines(classify(read_dump(spark, args.input), *retire.NEEDED_LINES))
-    version = retire.retire_products(TableStore(spark, args.store), retire.withdrawn_products(lines))
-    log.info("the store is at version %d", version.version)
+    after = retire.retire_products(TableStore(spark, args.store), retire.withdrawn_products(lines))
+    log.info("the store is at version %d", after.version)
 
 
 def _export_dump(spark: SparkSession, args: Namespace) -> None:

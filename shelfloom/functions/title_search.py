@@ -32,7 +32,8 @@ def matcher(pattern: Column | str) -> Column:
 
     tokens = F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), 0)
     regex = F.format_string(r"(?s)\A(?>%s\z)", F.array_join(F.transform(tokens, translated), ""))
-    sized = F.transform(literal_runs(pattern), lambda run: F.struct(F.length(run), run.alias("run")))
+    runs = literal_runs(pattern)
+    sized = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run")))
     literal = F.ifnull(F.array_max(sized)["run"], F.lit(""))
     is_plain = F.equal_null(pattern, F.concat(F.lit("%"), literal, F.lit("%")))
     return F.struct(literal.alias("literal"), F.when(~is_plain, regex).alias("regex"))
@@ -44,7 +45,7 @@ def fits(lowered_title: Column, matcher: Column) -> Column:
 
 
 def grams(data: Column, width: Column | int) -> Column:
-    """The runs of ``width`` bytes in ``data``. Unlike characters, bytes are cut in constant time."""
+    """The runs of ``width`` bytes in ``data``. Unlike characters, they take constant time."""
     starts = F.sequence(F.lit(1), F.length(data) - width + 1)
     cut = F.transform(starts, lambda start: F.substring(data, start, width))
     return F.when(F.length(data) >= width, cut).otherwise(F.array())

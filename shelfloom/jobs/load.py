@@ -89,7 +89,8 @@ class CatalogLoad:
         self._draft = TableStore(spark, target).draft(
             from_scratch=True, resume_key=dump_fingerprint(spark, dump_path)
         )
-        self._source = DumpTables(dump.parse_lines(dump.classify(read_dump(spark, dump_path))))
+        classified = dump.classify(read_dump(spark, dump_path))
+        self._source = DumpTables(dump.parse_lines(classified, by_kind=True))
 
     def violations(self) -> dict[str, int]:
         """How often each of the nine faults occurs."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.plans.components import connected_components
-from shelfloom.plans.joins import skew_join, union_all
+from shelfloom.plans.joins import skew_join
 from shelfloom.plans.staging import Staged, stage, stage_measured
 
 _DAY = ["product_asin", "rating", "review_date"]
@@ -28,8 +28,8 @@ def detect_review_rings(
 
     A ring is named after its first wave. ``surprise`` is minus the logarithm of the chance that a
     customer so active rides so many of its waves by accident. A member's chance is so small that
-    only ``false_alarms`` of all customers would match it. ``rating_shift`` is the largest change that
-    the ring made to a product's mean, and null if nobody else reviewed its products.
+    only ``false_alarms`` of all customers would match it. ``rating_shift`` is the largest change
+    that the ring made to a product's mean, and null if nobody else reviewed its products.
     """
     days = stage_measured(wave_days(reviews, min_members)).as_lookup()
     acts = stage(skew_join(reviews, days, _DAY).groupBy("customer_id", "wave", *_DAY).count())
@@ -75,8 +75,10 @@ def wave_days(
     )
 
 
-def _scored_rings(rides: DataFrame, activity: Staged, min_members: int, min_products: int) -> Staged:
-    """The rides on waves that keep ``min_members`` habitual riders, with ``ring_id`` and ``surprise``.
+def _scored_rings(
+    rides: DataFrame, activity: Staged, min_members: int, min_products: int
+) -> Staged:
+    """The rides on waves that keep ``min_members`` habitual riders, with ring and surprise.
 
     A habitual rider is in such waves on ``min_products`` products. Dropping a wave can cost a rider
     that status and the other way round, so both are dropped until nothing changes. Waves that share
@@ -93,7 +95,8 @@ def _scored_rings(rides: DataFrame, activity: Staged, min_members: int, min_prod
     placed = skew_join(core.rows, rings, "wave", "left")
     placed = stage(placed.withColumn("ring_id", F.ifnull("ring_id", "wave")))
 
-    shares = placed.groupBy("ring_id").agg((F.count("*") / activity.metrics["reviews"]).alias("share"))
+    share = F.count("*") / activity.metrics["reviews"]
+    shares = placed.groupBy("ring_id").agg(share.alias("share"))
     riders = placed.groupBy("ring_id", "customer_id").agg(F.count("*").alias("rides"))
     surprise = _poisson_surprise(F.col("rides"), F.col("share") * F.col("count"))
     scores = skew_join(riders.join(activity.rows, "customer_id"), shares, "ring_id").select(

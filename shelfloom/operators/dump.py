@@ -51,18 +51,25 @@ def classify(lines: DataFrame, *needed: str) -> DataFrame:
 
 
 def number_lines(
-    classified: DataFrame, session: SparkSession | None = None, **counted: Column
+    classified: DataFrame,
+    session: SparkSession | None = None,
+    by_kind: bool = False,
+    **counted: Column,
 ) -> DataFrame:
     """Add ``line_no``, ``record_no`` (0 in a preamble) and other running counts within each file.
 
     The lines must come block by block, as ``sources.dump`` delivers them. They are read once,
-    without a shuffle, and staged in ``session``.
+    without a shuffle, and staged in ``session``. Staging them ``by_kind`` costs a local sort, and
+    lets each of many readers skip the kinds that it does not need.
     """
     counted = {"line_no": F.lit(True), "record_no": is_kind(fmt.OPENING_LABEL), **counted}
-    return running_counts(classified, counted, within=["file_name"], session=session)
+    staging = {"session": session, "split_by": "kind" if by_kind else None}
+    return running_counts(classified, counted, within=["file_name"], **staging)
 
 
-def parse_lines(classified: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def parse_lines(
+    classified: DataFrame, session: SparkSession | None = None, by_kind: bool = False
+) -> DataFrame:
     """Number the lines, and turn the text of review lines into a ``review`` and its ``fault``.
 
     ``reviews_seen`` counts a file's review lines so far, and ``sound_seen`` those without a fault.
@@ -76,7 +83,7 @@ def parse_lines(classified: DataFrame, session: SparkSession | None = None) -> D
         .drop("values")
     )
     is_sound = is_review & F.isnull("fault")
-    return number_lines(typed, session, reviews_seen=is_review, sound_seen=is_sound)
+    return number_lines(typed, session, by_kind, reviews_seen=is_review, sound_seen=is_sound)
 
 
 def lines_of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
@@ -203,10 +210,10 @@ def sightings(lines: DataFrame) -> DataFrame:
     """Category tokens, each with how often it is ``seen`` and the first ``place`` where it is.
 
     A dump repeats the same few paths, so equal lines are counted first and taken apart once.
-    ``lines`` need only ``file_name, line_no, text``.
+    ``lines`` need only ``file_name, line_no, kind, text``.
     """
     distinct_lines = (
-        lines.where(F.col("text").contains("|"))
+        lines.where(~is_kind("review", "summary", "other") & F.col("text").contains("|"))
         .groupBy("text", "file_name")
         .agg(F.min("line_no").alias("line_no"), F.count("*").alias("seen"))
     )

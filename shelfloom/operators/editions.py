@@ -65,7 +65,8 @@ def _matches(reviews: DataFrame, min_shared: int, min_containment: float) -> Dat
     )
     smallest = F.min(F.struct("size", "owner")).alias("first")
     firsts = stage(kinds.groupBy("kind").agg(smallest).select("kind", "first.owner", "first.size"))
-    across = overlapping_pairs(stage(skew_join(shared, firsts, "owner", "semi")), min_shared=min_shared)
+    of_firsts = stage(skew_join(shared, firsts, "owner", "semi"))
+    across = overlapping_pairs(of_firsts, min_shared=min_shared)
     across = stage(with_sizes(across.select(*PAIR, "shared"), firsts.drop("kind")))
 
     # A product that lies mostly within a kind's contents matches every product of that kind.

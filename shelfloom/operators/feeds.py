@@ -180,8 +180,8 @@ def product_history(products: DataFrame, feed: DataFrame) -> DataFrame:
 def salesrank_moves(product_feed: DataFrame, review_feed: DataFrame) -> DataFrame:
     """Each product's rank on successive days with a crawl, and the reviews dated in between.
 
-    A day's latest crawl counts. A review belongs to the last crawl on or before its date. Both feeds
-    shrink to one row per product and day before they meet.
+    A day's latest crawl counts. A review belongs to the last crawl on or before its date. Both
+    feeds shrink to one row per product and day before they meet.
     """
     crawls = (
         usable_products(product_feed)

@@ -204,7 +204,7 @@ def triangles(graph: SimilarityGraph) -> DataFrame:
 
 
 def hops_to_top_seller(graph: SimilarityGraph, products: DataFrame, k: int = 10) -> DataFrame:
-    """Each product's distance to the nearest of the groups' ``k`` best sellers, and which that is."""
+    """Each product's distance to the nearest of the groups' ``k`` best sellers, and its ASIN."""
     sellers = graph.nodes.join(reports.top_sellers(products, k), "asin", "left_semi")
     reached = graph.named(nearest_sources(graph.arcs, sellers), "source", "top_seller_asin")
     return graph.nodes.join(reached, "node", "left").select("asin", "hops", "top_seller_asin")

@@ -95,7 +95,8 @@ def _search_by_scan(products: DataFrame, searches: list[Row]) -> DataFrame:
     def fitting(lowered: Column) -> Column:
         return F.filter(listed, lambda search: title_search.fits(lowered, search.matcher)).pattern
 
-    return products.withColumn("pattern", F.explode(F.transform(F.array(F.lower("title")), fitting)[0]))
+    patterns = F.transform(F.array(F.lower("title")), fitting)[0]
+    return products.withColumn("pattern", F.explode(patterns))
 
 
 def _search_by_index(titles: DataFrame, searches: DataFrame) -> DataFrame:
@@ -107,10 +108,13 @@ def _search_by_index(titles: DataFrame, searches: DataFrame) -> DataFrame:
     own = F.flatten(F.transform(runs, lambda run: title_search.grams(run, F.col("width"))))
     asked = stage(staged.rows.select("pattern", F.explode(F.array_distinct(own)).alias("gram")))
 
-    of_widths = [title_search.grams(F.col("data"), width) for width in staged.metrics["widths"]]
-    held = F.array_distinct(F.concat(F.array().cast("array<binary>"), *of_widths).cast("array<string>"))
-    lowered = titles.select("asin", F.explode(F.array(F.lower("title").cast("binary"))).alias("data"))
-    in_titles = lowered.select("asin", F.explode(held.cast("array<binary>")).alias("gram"))
+    def distinct_grams(data: Column) -> Column:
+        of_widths = (title_search.grams(data, width) for width in staged.metrics["widths"])
+        # Spark tells strings apart by hashing, but binaries only pair by pair.
+        return F.array_distinct(F.concat(F.array(), *of_widths).cast("array<string>"))
+
+    held = F.transform(F.array(F.lower("title").cast("binary")), distinct_grams)[0]
+    in_titles = titles.select("asin", F.explode(held.cast("array<binary>")).alias("gram"))
     postings = stage(skew_join(in_titles, asked.select("gram").distinct(), "gram", "left_semi"))
     rarest = (
         skew_join(asked, postings.groupBy("gram").count(), "gram", "left")

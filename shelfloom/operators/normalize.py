@@ -94,7 +94,11 @@ def reviews(lines: DataFrame, judged: DataFrame, after: int = 0) -> DataFrame:
     spans = sound.groupBy(*run).agg(F.count("*").alias("size"), F.max("sound_seen").alias("end"))
     runs = stage(spans.join(_owners(judged), RECORD))
     allotted = running_totals(
-        runs, blocks=["file_name", "block"], order=["record_no"], last_id=F.col("size")
+        runs,
+        blocks=["file_name", "block"],
+        blocks_per_span=4096,
+        order=["record_no"],
+        last_id=F.col("size"),
     ).select(*run, "product_asin", (F.col("last_id") - F.col("end") + after).alias("shift"))
     review_id = (F.col("sound_seen") + F.col("shift")).alias("review_id")
     return sound.join(allotted, run).select("file_name", review_id, "product_asin", "review.*")

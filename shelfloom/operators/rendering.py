@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.hierarchy import full_paths
@@ -33,10 +33,12 @@ def record_lines(catalog: Catalog) -> DataFrame:
         F.zeroifnull("downloaded_reviews"),
         F.col("average_rating").cast("string"),
     )
+    paths = skew_join(_paths(catalog), owners, "product_asin")
+    rated = catalog.products.where(F.isnotnull("average_rating"))
     sections = [
         _fields(catalog),
-        skew_join(_paths(catalog), owners, "product_asin").select("source_id", "category_id", "path"),
-        catalog.products.where(F.isnotnull("average_rating")).select("source_id", F.lit(0), summary),
+        paths.select("source_id", "category_id", "path"),
+        rated.select("source_id", F.lit(0), summary),
         skew_join(catalog.reviews, owners, "product_asin").select("source_id", "review_id", review),
     ]
     lines = union_all(

@@ -133,7 +133,7 @@ def positive_totals(reviews: DataFrame, min_rating: int = POSITIVE_RATING) -> Da
 
 
 def top_products_by_helpfulness(products: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products whose ``positive_totals`` give the highest mean helpful count, in order."""
+    """The ``k`` products with the highest mean helpful count in ``positive_totals``."""
     totals = totals.withColumnRenamed("product_asin", "asin")
     mean = rounded_ratio("helpful_sum", "positive_reviews").alias("avg_helpful")
     scored = totals.join(products, "asin").select("asin", "title", mean, "positive_reviews")

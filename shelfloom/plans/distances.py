@@ -54,10 +54,11 @@ def _best(routes: DataFrame, *carried: str) -> DataFrame:
 
 
 def _across_chains(arcs: DataFrame, start: DataFrame) -> DataFrame:
-    """Relax the distances of junctions until none improves, then fill in the chains between them."""
+    """Relax the distances of junctions until none improves, then fill in the chains."""
     inner = stage(
         arcs.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("target").alias("one"), F.max("target").alias("other"))
+        .agg(F.count("*"), F.min("target"), F.max("target"))
+        .toDF("node", "degree", "one", "other")
         .where(F.col("degree") == 2)
         .join(start, "node", "left_anti")
     )

@@ -46,16 +46,31 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _block_offsets(
-    rows: DataFrame, *, within: Sequence[str], blocks: Sequence[str], **amounts: Column
+    rows: DataFrame,
+    within: Sequence[str],
+    blocks: Sequence[str],
+    amounts: dict[str, Column],
+    blocks_per_span: int | None = None,
 ) -> DataFrame:
-    """For every block of a group but the first, the sums of ``amounts`` over earlier blocks."""
-    totals = rows.groupBy(*within, *blocks).agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    group = Window.partitionBy(*within).orderBy(*blocks)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumns({name: F.sum(name).over(earlier) for name in amounts})
-    return offsets.dropna(how="all", subset=list(amounts))
+    """For the blocks of a group, the sums of ``amounts`` over earlier blocks, if there are any."""
+    sums = [F.sum(name).alias(name) for name in amounts]
+    totals = rows.withColumns(amounts).groupBy(*within, *blocks).agg(*sums)
+
+    def earlier(name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return F.sum(name).over(group.rowsBetween(Window.unboundedPreceding, -1))
+
+    if blocks_per_span is None:
+        offsets = totals.withColumns({name: earlier(name, within, blocks) for name in amounts})
+        return offsets.dropna(how="all", subset=list(amounts))
+    spans = [*blocks[:-1], "_span"]
+    totals = totals.withColumn("_span", F.expr(f"{blocks[-1]} DIV {blocks_per_span}"))
+    carried = {f"{name}_span": F.col(name) for name in amounts}
+    of_spans = _block_offsets(totals, within, spans, carried)
+    inside = {name: F.zeroifnull(earlier(name, [*within, *spans], blocks)) for name in amounts}
+    both = ((F.col(name) + F.zeroifnull(f"{name}_span")).alias(name) for name in amounts)
+    joined = totals.withColumns(inside).join(of_spans, [*within, *spans], "left")
+    return joined.select(*within, *blocks, *both)
 
 
 def running_totals(
@@ -64,15 +79,17 @@ def running_totals(
     within: Sequence[str] = (),
     blocks: Sequence[str] = ("block",),
     order: Order,
+    blocks_per_span: int | None = None,
     **amounts: Column,
 ) -> DataFrame:
     """Add the running sum of each amount per group, ordered by ``blocks`` and then ``order``.
 
-    ``rows`` is evaluated twice, and its group and block columns must not be null.
+    ``rows`` is evaluated twice, and its group and block columns must not be null. If a group has
+    too many blocks for one task, ``blocks_per_span`` adds a second level on the last block number.
     """
     keys = [*within, *blocks]
     carried = {f"_{name}_before": amount for name, amount in amounts.items()}
-    offsets = _block_offsets(rows, within=within, blocks=blocks, **carried)
+    offsets = _block_offsets(rows, within, blocks, carried, blocks_per_span)
     block = Window.partitionBy(*keys).orderBy(*order)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -94,12 +111,13 @@ def running_counts(
     *,
     within: Sequence[str] = (),
     session: SparkSession | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """Per condition, add how many rows of the group have met it so far, without a shuffle.
 
     The rows of each ``block`` must already be side by side and in order in one task, as a scan
     leaves them. Every task counts while it stages its rows, and the counts are then shifted block
-    by block. Conditions must not be null.
+    by block. Conditions must not be null. ``session`` and ``split_by`` are as in ``stage``.
     """
     # A branch is evaluated only for the rows that take it, so each counts just those.
     in_task = {
@@ -107,7 +125,7 @@ def running_counts(
         for name, met in conditions.items()
     }
     counting = rows.withColumn("_row", row_in_task()).withColumns(in_task).drop("_row")
-    counted = stage(counting, session)
+    counted = stage(counting, session, split_by)
     blocks = counted.groupBy("block", *within).agg(
         *(F.max(name).alias(name) for name in conditions),
         *(F.count_if(met).alias(f"_{name}") for name, met in conditions.items()),

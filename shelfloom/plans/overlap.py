@@ -140,7 +140,7 @@ def _partners_of_followers(common: DataFrame, k: int, min_shared: int) -> DataFr
 
 
 def _assured_counts(rated: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """``owner, assured``: what a set's ``k``-th best partner shares at least, by rare items alone."""
+    """``owner, assured``: what a set's ``k``-th best partner shares by rare items alone."""
     rare = rated.where(F.isnull("popularity")).select("owner", "item")
     counts = (
         rare.join(rare.toDF("partner", "item"), "item")
@@ -183,8 +183,9 @@ def _rated(members: DataFrame, popular: Staged) -> DataFrame:
 def _pairs(rated: DataFrame, owners: DataFrame, min_jaccard: float = 0.0) -> DataFrame:
     """The pairs that share what their first owner has ``needed``, and reach ``min_jaccard``.
 
-    ``owners`` are ``owner, size, needed, spare1, spare2``. The first of a pair is the one that needs
-    less, or else the smaller. It holds back ``spare1`` popular items, and the second ``spare2``.
+    ``owners`` are ``owner, size, needed, spare1, spare2``. The first of a pair is the one that
+    needs less, or else the smaller. It holds back ``spare1`` popular items, and the second
+    ``spare2``.
     """
     tagged = stage(skew_join(rated, stage(_cuts(rated, owners)), "owner"))
     popular = tagged.where(F.isnotnull("popularity"))
@@ -221,7 +222,7 @@ def _pairs(rated: DataFrame, owners: DataFrame, min_jaccard: float = 0.0) -> Dat
 
 
 def _cuts(rated: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per owner, its number of ``popular`` items, and on either side the ``held`` from its ``cut`` on."""
+    """Per owner, how many items are ``popular``, and per side how many ``held`` from ``cut`` on."""
     popular = stage(rated.where(F.isnotnull("standing")).select("owner", "standing"))
     ranked = number_rows(popular, "place", within=["owner"], order=[F.desc("standing")])
     figures = [F.count("standing").alias("popular")]

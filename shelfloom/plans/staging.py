@@ -89,10 +89,15 @@ class Staged:
         return following
 
 
-def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, in ``session`` if one is given."""
+def stage(
+    rows: DataFrame, session: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, in ``session`` if one is given.
+
+    Each value of ``split_by`` gets files of its own, so that a filter on it skips all others.
+    """
     session = session or rows.sparkSession
-    return _write(rows, scratch_folder(session), session)
+    return _write(rows, scratch_folder(session), session, split_by)
 
 
 def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
@@ -106,6 +111,8 @@ def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(written, values.pop("_rows"), values, folder)
 
 
-def _write(rows: DataFrame, folder: TemporaryFolder, session: SparkSession) -> DataFrame:
-    rows.write.options(**_QUICK_PARQUET).parquet(str(folder), mode="append")
+def _write(
+    rows: DataFrame, folder: TemporaryFolder, session: SparkSession, split_by: str | None = None
+) -> DataFrame:
+    rows.write.options(**_QUICK_PARQUET).parquet(str(folder), mode="append", partitionBy=split_by)
     return session.read.schema(rows.schema).parquet(str(folder))

@@ -142,8 +142,8 @@ def database_round_trip(
 ) -> DataFrame:
     """Publish the catalog to a database, read it back and take its inventory per product group.
 
-    Pairs are written smaller ASIN first, repeated links once, and rows that break a rule not at all.
-    Without ``database`` an in-process one is used, which works on a local session only.
+    Pairs are written smaller ASIN first, repeated links once, and rows that break a rule not at
+    all. Without ``database`` an in-process one is used, which works on a local session only.
     """
     if database is None:
         with in_process_database(spark) as trial:

@@ -37,13 +37,15 @@ def test_the_recent_mean_holds_day_29_but_not_day_30(run):
     reviews = [review(rating=1), review(rating=2), review(rating=5, on=29), review(rating=4, on=30)]
     assert_same_rows(
         run(review_stats.running_rating_trend, reviews),
-        [("A", day(0), 2, 1.5, 2, 1.5), ("A", day(29), 3, 2.67, 3, 2.67), ("A", day(30), 4, 3.0, 2, 4.5)],
+        [("A", day(0), 2, 1.5, 2, 1.5), ("A", day(29), 3, 2.67, 3, 2.67)]
+        + [("A", day(30), 4, 3.0, 2, 4.5)],
     )
 
 
 def test_a_burst_is_at_least_a_third_of_the_thirty_days_before(run):
     def history(asin: str, prior: int, burst: int) -> list[tuple]:
-        return [review(asin, rating=1, on=n) for n in range(prior + 1)] + [review(asin, on=31)] * burst
+        before = [review(asin, rating=1, on=n) for n in range(prior + 1)]
+        return before + [review(asin, on=31)] * burst
 
     reviews = history("A", 15, 5) + history("B", 16, 5) + history("C", 0, 4) + history("D", 0, 5)
     assert_same_rows(
@@ -70,11 +72,13 @@ def test_the_empty_group_is_no_subtotal(run):
 
 
 def test_a_tied_main_group_is_the_smallest_name(run):
-    reviews = [review("A", helpful=2), review("A", helpful=2), review("B", on=3), review("B", "C", 4, 10)]
+    reviews = [review("A", helpful=2), review(customer="c")] * 2
+    reviews += [review("B", on=3), review("B", rating=4, on=10)]
     products = [product("A"), product("B", group="")]
     assert_same_rows(
-        run(review_stats.customer_profiles, reviews + [review(customer="c")] * 2, products=products),
-        [("C", 4, 2, 4.75, 4, day(0), day(10), 7, ""), ("c", 2, 1, 5.0, 0, day(0), day(0), None, "Book")],
+        run(review_stats.customer_profiles, reviews, products=products),
+        [("C", 4, 2, 4.75, 4, day(0), day(10), 7, "")]
+        + [("c", 2, 1, 5.0, 0, day(0), day(0), None, "Book")],
     )
 
 
@@ -93,7 +97,8 @@ def test_a_summary_counts_from_three_stars_and_from_either_end(run):
     )
     unreviewed = (0, 0, 0, 0, 0, None, None, None, 0, 1)
     assert_same_rows(
-        summary, [("A", 2, 1, 1, 3, 6, 2.5, day(0), day(9), 2, 2), ("B", *unreviewed), ("0", *unreviewed)]
+        summary,
+        [("A", 2, 1, 1, 3, 6, 2.5, day(0), day(9), 2, 2), ("B", *unreviewed), ("0", *unreviewed)],
     )
 
 
@@ -106,18 +111,21 @@ def test_a_helpful_share_needs_fifty_plausible_votes(run):
             [*reviews, review("B", rating=2, votes=9)],
             products=[*map(product, votes)],
         ),
-        [("Book", 1, "C", 100, 50, 0.5), ("Book", 2, "A", 50, 25, 0.5), ("Book", 3, "E", 20_000, 1, 0.0001)],
+        [("Book", 1, "C", 100, 50, 0.5), ("Book", 2, "A", 50, 25, 0.5)]
+        + [("Book", 3, "E", 20_000, 1, 0.0001)],
     )
 
 
 def test_a_gap_of_exactly_half_a_star_is_no_difference(run):
-    declared = {"A": (1, "3.50"), "B": (1, "3.49"), "C": (None, "4.50"), "D": (1, None), "E": (0, None)}
+    declared = {"A": (1, "3.50"), "B": (1, "3.49"), "C": (None, "4.50")}
+    declared |= {"D": (1, None), "E": (0, None)}
     products = [
         (0, asin, "T", "G", None, 0, count, rating and Decimal(rating), 0, 0)
         for asin, (count, rating) in declared.items()
     ]
+    reviews = [review(asin, rating=4) for asin in "ABCD"]
     assert_same_rows(
-        run(audits.declared_vs_stored, [review(asin, rating=4) for asin in "ABCD"], products=products),
+        run(audits.declared_vs_stored, reviews, products=products),
         [
             ("B", 1, 1, 3.49, 4.0, False, True),
             ("C", None, 1, 4.5, 4.0, True, False),
@@ -140,7 +148,8 @@ def test_a_return_to_earlier_values_is_a_new_version(run):
 
 
 def test_a_refresh_compares_the_last_sound_record(run):
-    records = [("A", "Old", 1), ("A", "Title", -1), ("B", "title", 7), ("C", "", 1), ("D", "New", 2)]
+    records = [("A", "Old", 1), ("A", "Title", -1), ("B", "title", 7)]
+    records += [("C", "", 1), ("D", "New", 2)]
     dump = "".join(
         f"Id: {ord(asin)}\nASIN: {asin}\ntitle: {title}\ngroup: Book\nsalesrank: {rank}\n"
         for asin, title, rank in records
@@ -186,12 +195,13 @@ def test_unchecked_links(run):
         category_feed=[(1, "A", 10, "", 10), (2, None, 77, "", 10), (3, "A", 10, "", None)],
     ).collect()
     assert len(found) == 15
+    by_both = "not_null", "primary_key", "second_foreign_key"
     assert_same_rows(
         [row for row in found if row.violations],
         [
             *(("category_hierarchy", rule, 1) for rule in ("check", "second_foreign_key")),
-            *(("product_category", r, 1) for r in ("not_null", "primary_key", "second_foreign_key")),
-            *(("related_products", r, 1) for r in ("not_null", "primary_key", "second_foreign_key")),
+            *(("product_category", rule, 1) for rule in by_both),
+            *(("related_products", rule, 1) for rule in by_both),
             ("related_products", "check", 1),
         ],
     )
@@ -199,24 +209,27 @@ def test_unchecked_links(run):
 
 # A chain 1 > 2 > 3, a cycle of 4 and 5 with 6 below it, and 7 alone.
 FOREST = {
-    "categories": [(number, number, name) for number, name in enumerate("a b|c d e f g h".split(), 1)],
+    "categories": [(n, n, name) for n, name in enumerate("a b|c d e f g h".split(), 1)],
     "category_hierarchy": [(1, 2), (2, 3), (4, 5), (5, 4), (5, 6)],
 }
 
 
 def test_ancestors_in_a_cycle_come_once(run):
     proper = [(1, 2, 1), (1, 3, 2), (2, 3, 1), (4, 5, 1), (5, 4, 1), (5, 6, 1), (4, 6, 2)]
-    assert_same_rows(run(taxonomy.category_closure, **FOREST), proper + [(n, n, 0) for n in range(1, 8)])
+    selves = [(number, number, 0) for number in range(1, 8)]
+    assert_same_rows(run(taxonomy.category_closure, **FOREST), proper + selves)
 
 
 def test_a_cycle_has_no_path(run):
     rooted = [(1, 1, 1, "a", False), (2, 1, 2, "a|b|c", False), (3, 1, 3, "a|b|c|d", True)]
     rootless = [(number, None, None, None, number == 6) for number in (4, 5, 6)]
-    assert_same_rows(run(taxonomy.category_full_paths, **FOREST), [*rooted, *rootless, (7, 7, 1, "h", True)])
+    paths = run(taxonomy.category_full_paths, **FOREST)
+    assert_same_rows(paths, [*rooted, *rootless, (7, 7, 1, "h", True)])
 
 
 def test_a_product_counts_once_in_a_subtree(run):
-    reviews = [review(helpful=1), review(rating=3), review(rating=2, helpful=9), review("B", helpful=1)]
+    reviews = [review(helpful=1), review(rating=3), review(rating=2, helpful=9)]
+    reviews += [review("B", helpful=1)]
     links = [("A", 2), ("A", 3), ("B", 1), ("C", 6)]
     assert_same_rows(
         run(taxonomy.category_subtree_helpfulness, reviews, product_category=links, **FOREST),
@@ -274,7 +287,7 @@ def test_a_review_belongs_to_the_crawl_on_or_before_its_day(run):
 
 
 def test_editions_are_joined_through_the_one_with_few_reviews(run):
-    """B and C share too little of themselves, but three are half of A. D and E have no such link."""
+    """Three reviews are too few of B, C, D and E, but half of A, which joins B and C."""
     days = {
         "A": [0, 1, 2, 3, 4, 5, 5],
         "B": [0, 1, 2, 10, 11, 12, 13],

@@ -102,7 +102,7 @@ def test_a_stream_takes_what_has_arrived_and_stops(spark, run, small_store, tmp_
     assert published.version == published.read(ACCEPTED_REVIEWS).count() == 2
 
 
-def test_an_exported_dump_loads_as_the_same_catalog(spark, run, small_store, small_catalog, tmp_path):
+def test_an_exported_dump_loads_back_the_same(spark, run, small_store, small_catalog, tmp_path):
     for _ in range(2):
         assert run("export_dump", "--catalog", small_store, "--output", tmp_path / "dump") == 0
     assert run("load", "--input", tmp_path / "dump", "--store", tmp_path / "store", "--strict") == 0
@@ -114,7 +114,8 @@ def test_an_exported_dump_loads_as_the_same_catalog(spark, run, small_store, sma
 
 def test_retiring_twice_removes_a_product_and_its_rows_once(spark, run, small_store, tmp_path):
     # Made-up records: one product is withdrawn, and one has a title in just one of two records.
-    (tmp_path / "dump.txt").write_text("Id: 1\nASIN: A001\nId: 2\nASIN: A002\nId: 2\nASIN: A002\ntitle: T")
+    records = ["Id: 1\nASIN: A001", "Id: 2\nASIN: A002", "Id: 2\nASIN: A002\ntitle: T"]
+    (tmp_path / "dump.txt").write_text("\n".join(records))
     store = tmp_path / "store"
     assert run("copy", "--catalog", small_store, "--store", store) == 0
     for _ in range(2):

@@ -244,7 +244,8 @@ def test_nearest_products_are_near_and_find_hidden_pairs(spark, data_dir, ask, m
     assert [row.cosine for row in rows] == pytest.approx(exact, abs=1e-5)
     assert np.mean([row.cosine >= tenth[row.product_asin] - 1e-4 for row in rows]) >= 0.9
 
-    picks, ids = ranked_lists([row[:3] for row in rows]), dict(ask("SELECT asin, source_id FROM products"))
+    picks = ranked_lists([row[:3] for row in rows])
+    ids = dict(ask("SELECT asin, source_id FROM products"))
     assert all(len(picks[asin]) == 10 and asin not in picks[asin] for asin in ids)
     hidden = [(a, b) for a, b in ask("FROM related_products") if (ids[a] + ids[b]) % 10 == 0]
     assert np.mean([(b in picks[a], a in picks[b]) for a, b in hidden]) >= 0.25

@@ -39,11 +39,12 @@ def test_random_patterns(search):
     random, alphabet = Random(1), "aaabBÉ😀%_\\.$(\n"
 
     def strings(count: int, longest: int) -> list[str]:
-        return ["".join(random.choices(alphabet, k=random.randint(1, longest))) for _ in range(count)]
+        lengths = random.choices(range(1, longest + 1), k=count)
+        return ["".join(random.choices(alphabet, k=length)) for length in lengths]
 
     texts = [*strings(300, 6), "%", "_", "________", "plain", "école жук", "in \\"]
     titles = [*strings(200, 14), *AWKWARD_TITLES]
-    expected = [(i, j) for i, text in enumerate(texts) for j, t in enumerate(titles) if fits(text, t)]
+    expected = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(titles) if fits(a, b)]
     assert_same_rows(search(texts, titles), expected)
 
 
