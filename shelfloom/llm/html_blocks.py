@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,7 +66,8 @@ class Page:
     def __init__(self, markup: str):
         self.elements = [Element("body", "", None)]
         self.blocks: list[list[tuple[str, Element]]] = []
-        self._open, self._open_names = self.elements[:], Counter()
+        self._open = self.elements[:]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, Element]] = []
         at = 0
         while tag := _MARKUP.search(markup, at):
@@ -98,24 +99,26 @@ class Page:
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCK:
             self._close("p")
-        ended, shields = _IMPLIED_ENDS.get(name, ((), ()))
-        if any(self._open_names[other] for other in ended):
-            nearest = next(e for e in reversed(self._open) if e.name in ended or e.name in shields)
-            if nearest.name in ended:
-                self._close(nearest.name)
+        if name in _IMPLIED_ENDS:
+            ended, shield = (max(map(self._depth, names)) for names in _IMPLIED_ENDS[name])
+            if ended > shield:
+                self._close(self._open[ended].name)
         element = Element(name, attributes, self._open[-1])
-        element.parent.holds_blocks |= element.is_block
+        element.parent.holds_blocks |= name in _BLOCK
         self.elements.append(element)
+        self._depths[name].append(len(self._open))
         self._open.append(element)
-        self._open_names[name] += 1
+
+    def _depth(self, name: str) -> int:
+        """How deep the innermost open element of this name lies; 0 if there is none."""
+        depths = self._depths[name]
+        return depths[-1] if depths else 0
 
     def _close(self, name: str) -> None:
-        """End the innermost open element of this name and all inside it, if there is one."""
-        remaining = self._open_names[name] - 1
-        while 0 <= remaining < self._open_names[name]:
-            if name not in _BLOCK and self._open[-1].is_block:
-                return
-            self._open_names[self._open.pop().name] -= 1
+        """End that element and all inside it. The end of an inline element ends no block."""
+        depth = self._depth(name)
+        while 0 < depth < len(self._open) and (name in _BLOCK or not self._open[-1].is_block):
+            self._depths[self._open.pop().name].pop()
 
 
 def _decode(text: str) -> str:

@@ -18,7 +18,8 @@ those that it calls the article, or that hold the headline, weigh more.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
@@ -130,7 +131,7 @@ def _trace(page: Page) -> tuple[list[_Path], dict[Element, tuple[_Path, bool]]]:
         if element in wrappers:
             hints = hints._replace(furniture=set())
         if element is headed:
-            hints = _Hints(hints.furniture, _ARTICLE_WEIGHT)
+            hints = _Hints(set() if hints.weight else hints.furniture, _ARTICLE_WEIGHT)
         if element.is_block or hints.furniture:
             step = _step(element, position, path.step.weight, hints)
             if step not in path.children:
@@ -158,27 +159,36 @@ def _aggregate(page: Page, places: dict[Element, tuple[_Path, bool]]) -> list[tu
 
 
 def _outline(page: Page) -> tuple[Element | None, set[Element]]:
-    """The element that holds the longest ``h1`` and its text, and the wrappers of the article.
+    """The container of the headline and the text below it, and the wrappers of the article.
 
-    Wrappers lie around ``main``, or around the headline and most of the page's text. They are no
-    furniture, even if they are a form or have a class such as ``has-sidebar``.
+    The headline is the longest ``h1`` that is not a site's name in its masthead. Wrappers lie
+    around ``main``, or hold most of the page's text and are a form or lie around an ``h1``. They
+    are no furniture, even with a class such as ``has-sidebar``.
     """
-    lengths = Counter()
+    lengths, root = Counter(), page.elements[0]
     for runs in page.blocks:
         for text, element in runs:
             lengths[element] += len(text)
+    named = defaultdict(list)
     for element in reversed(page.elements[1:]):
         lengths[element.parent] += lengths[element]
+        named[element.name].append(element)
 
-    def around(name: str) -> tuple[int, list[Element]]:
-        named = (element for element in page.elements if element.name == name)
-        found = max(named, key=lengths.__getitem__, default=page.elements[0])
-        return lengths[found], [outer for outer in found.ancestors() if outer.name in _CONTAINERS]
+    def longest(elements: Iterable[Element]) -> Element:
+        return max(elements, key=lengths.__getitem__, default=root)
 
-    headline, holders = around("h1")
-    headed = next((holder for holder in holders if lengths[holder] > 2 * headline), None)
-    large = (holder for holder in holders if lengths[holder] > lengths[page.elements[0]] / 2)
-    return headed, {*around("main")[1], *large}
+    def around(element: Element) -> list[Element]:
+        return [outer for outer in element.ancestors() if outer.name in _CONTAINERS]
+
+    def in_masthead(heading: Element) -> bool:
+        hints = _hints(heading.parent.name, heading.parent.attributes)
+        return bool(hints.furniture) and not hints.weight
+
+    headline = longest(heading for heading in named["h1"] if not in_masthead(heading))
+    headed = next((box for box in around(headline) if lengths[box] > 2 * lengths[headline]), None)
+    suspects = [*around(longest(named["h1"])), *named["form"]]
+    large = (box for box in suspects if lengths[box] > lengths[root] / 2)
+    return headed, {*around(longest(named["main"])), *large}
 
 
 def _hints(tag: str, attributes: str) -> _Hints:

@@ -49,6 +49,10 @@ LAYOUTS = {
         <ul>{LINKS}</ul></article>""",
     "one form, unclosed tags": f"""<FORM><DIV class=menu>{OTHER}</DIV><DIV><H1>{TITLE}</H1>
         <P><B>{A}<BR><P>{B}<P>{C}<p hidden>{OTHER}</DIV>""",
+    "long site name": f"""<div><div id="masthead"><h1>{OTHER}</h1></div><div><p>{OTHER}</div>
+        <div class="post has-comments"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="comments">{REMARK * 9}</div></div>""",
+    "form without a headline": f"<form><div><h2>{TITLE}</h2>{BODY}</div><div>{OTHER}</div></form>",
     "bare": f"<h1>{TITLE}</h1>{BODY}<div>{OTHER}</div>",
 }
 
