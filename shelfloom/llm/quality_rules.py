@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +87,12 @@ def apply_rules(
     """
     text = F.ifnull("text", F.lit(""))
     spellings = sorted({case(w) for w in stop_words for case in (str.lower, str.title, str.upper)})
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character is faster than matching every word.
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = _let(words, lambda w: _let(lines, lambda ls: _counts(text, w, ls, spellings)))
     failed = F.array_compact(F.array(*(F.when(rule.broken(), rule.name) for rule in rules)))
-    # Filters are not pushed through ``inline``, so a later ``where("kept")`` measures nothing twice.
+    # No filter is pushed through ``inline``, so a later ``where("kept")`` measures nothing twice.
     return docs.select(*carry, F.inline(F.array(counts))).withColumns(
         {"failed_rules": failed.cast("array<string>"), "kept": F.size(failed) == 0}
     )
@@ -131,27 +133,50 @@ def _ends_in_ellipsis(line: Column) -> Column:
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a run of ``width`` that the text holds twice, in O(n log n).
 
-    Most texts have none, which distinct hashes prove. For the others the runs themselves are
-    sorted and compared, so a collision of hashes changes nothing.
+    Most texts have none, which distinct hashes prove. In the others, the runs whose hashes repeat
+    are compared word for word, so a collision of hashes changes nothing.
     """
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-    runs = F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, width)))
 
-    def covered(runs: Column) -> Column:
-        hashes = F.transform(runs, lambda run: F.xxhash64(run))
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
-        starts = _let(F.sort_array(placed), _places_of_repeats)
-        repeats = F.size(F.array_distinct(hashes)) < F.size(runs)
-        return F.when(repeats, _let(starts, lambda s: _union_length(s, width))).otherwise(0)
+    def covered(hashes: Column) -> Column:
+        def spelled_out(at: Column) -> Column:
+            run = F.array_join(F.slice(words, at + 1, width), " ")
+            return F.struct(run.alias("run"), at.alias("at"))
 
-    return _let(runs, covered)
+        suspects = F.transform(_places_of_repeated_hashes(hashes), spelled_out)
+        starts = F.sort_array(_repeats(suspects, lambda entry: entry.run).at)
+        any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_repeat, _let(starts, lambda s: _union_length(s, width))).otherwise(0)
 
+    of_words = F.transform(words, lambda word: F.xxhash64(word))
+    return _let(_let(of_words, lambda hashes: _hashes_of_runs(hashes, width)), covered)
 
-def _places_of_repeats(ordered: Column) -> Column:
-    def equals_a_neighbour(entry: Column, at: Column) -> Column:
-        return (entry.run == F.get(ordered, at - 1).run) | (entry.run == F.get(ordered, at + 1).run)
 
-    return F.sort_array(F.filter(ordered, equals_a_neighbour).at)
+def _hashes_of_runs(of_words: Column, width: int) -> Column:
+    def combined(first: Column, at: Column) -> Column:
+        others = (F.shiftleft(of_words[at + step], step) for step in range(1, width))
+        return reduce(lambda one, other: one.bitwiseXOR(other), others, first)
+
+    count = F.greatest(F.size(of_words) - (width - 1), F.lit(0))
+    return F.transform(F.slice(of_words, 1, count), combined)
+
+
+def _places_of_repeated_hashes(hashes: Column) -> Column:
+    """With its place in its low half, a hash sorts as one number."""
+    placed = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, 32) + at)
+    repeated = _repeats(placed, lambda entry: F.shiftright(entry, 32))
+    return F.transform(repeated, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
+
+
+def _repeats(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``entries`` that share their ``key``, by which they must sort, with another."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_equal_neighbour(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal_neighbour)
+
+    return _let(F.sort_array(entries), of_sorted)
 
 
 def _union_length(starts: Column, width: int) -> Column:

@@ -71,4 +71,4 @@ def test_the_plan_has_no_python_and_splits_a_text_once(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     plan = final_plan(apply_rules(docs).where("kept"))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_remove") == 1
