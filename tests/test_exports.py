@@ -115,7 +115,9 @@ def test_dashboard_files(small_catalog, tmp_path, caplog):
     ambiguous = run_dashboard(small_catalog, Selector(title="rivers"), str(tmp_path))
     assert "ambiguous" in caplog.text
     assert ambiguous.matches.count() == 2
-    assert set(ambiguous.reports) == folders_with_files(tmp_path) == CATALOG_REPORTS
+    assert set(ambiguous.reports) == CATALOG_REPORTS
+    assert folders_with_files(tmp_path) == {*CATALOG_REPORTS, "candidates"}
+    assert [row[0] for row in exported(tmp_path / "candidates")] == ["asin", "A001", "A002"]
 
 
 def test_serving_exports_each_found_product_and_the_candidates(spark, small_catalog, tmp_path):

@@ -53,7 +53,8 @@ def test_top_sellers_leave_out_unranked_products(small_catalog):
 
 
 def test_top_products_by_helpfulness(small_catalog):
-    top = reports.top_products_by_helpfulness(small_catalog.products, small_catalog.reviews)
+    totals = reports.positive_totals(small_catalog.reviews)
+    top = reports.top_products_by_helpfulness(small_catalog.products, totals)
     assert top.drop("title").collect() == [("A003", 9.0, 1), ("A001", 5.25, 4), ("A002", 2.0, 2)]
 
 
