@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 
 # In one piece, a long text would soon match mostly itself and hide what the dictionary knows.
 _PIECE_BYTES = 2048
+# A piece that hardly shrinks is stored as it is. Padded, it shrinks, and every match counts.
+_PADDING = bytes(32)
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 _TO_SPACE = bytes(max(byte, 0x20) for byte in range(256))
@@ -117,19 +119,20 @@ def _letters(texts: pa.Array) -> list[bytes]:
 
 
 def _pieces(text: bytes) -> list[bytes]:
-    return [text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)]
+    starts = range(0, len(text), _PIECE_BYTES)
+    return [_PADDING + text[at : at + _PIECE_BYTES] + _PADDING for at in starts]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # Greedy matching of five bytes or more tells languages apart as well as the slower strategies.
+    # Lazy matches of five bytes or more tell languages apart better than faster or slower ones.
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY2,
         min_match=5,
-        search_log=2,
+        search_log=4,
         window_log=22,
-        hash_log=17,
-        chain_log=16,
+        hash_log=18,
+        chain_log=18,
         write_content_size=False,
     )
     if not content:
