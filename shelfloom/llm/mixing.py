@@ -25,6 +25,7 @@ from shelfloom.plans.ordering import in_blocks, running_totals, serial_numbers
 from shelfloom.plans.staging import Staged, stage, stage_measured
 
 _MAX_STEPS = 100
+_NEGLIGIBLE_WORDS = 0.01
 _ROWS_PER_TASK = 500_000
 
 Weigh = Callable[[Column, Column], Column]
@@ -141,7 +142,8 @@ class Mixer:
         taken = F.col("words") * self._rate()
         free = F.col("tilt") * F.col("size") <= math.log(self.max_copies)
         gap = F.col("taken") - F.col("target")
-        settled = (F.abs(gap) <= self.tolerance * F.col("target")) | (F.col("target") == 0)
+        allowed = F.greatest(self.tolerance * F.col("target"), F.lit(_NEGLIGIBLE_WORDS))
+        settled = (F.abs(gap) <= allowed) | (F.col("target") == 0)
         low = F.when(gap < 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("high"))
         newton = F.col("tilt") - F.try_divide(gap, "curvature")
