@@ -8,14 +8,24 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a slice at a time, unless it names a size of its own.
+
+    Spark's default suits short rows. Of texts, JVM and worker each keep hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs that weigh about ``limit``. No row is split or left out."""
     run = (np.cumsum(weights) - weights) // limit
@@ -41,6 +51,7 @@ def text_function(
         compute = prepare()
         return (compute(texts[rows]) for texts in batches for rows in text_slices(texts))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_batches, returns)
 
 

@@ -29,7 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm.batches import Batches, borders_of, bounded_slices, by_text_size
+from shelfloom.llm.batches import (
+    Batches,
+    borders_of,
+    bounded_slices,
+    by_text_size,
+    use_small_batches,
+)
 from shelfloom.llm.elias_fano import EliasFano, encode
 from shelfloom.llm.tokenizing import Encoder
 from shelfloom.plans.ordering import running_totals
@@ -60,6 +66,7 @@ def write_tokens(
     manifest.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     root = SharedPath(spark, folder).absolute
     if (root / "manifest").exists():
         raise FileExistsError(f"{root} already holds token files")
