@@ -7,7 +7,7 @@ columns, and gives the planner true sizes instead of estimates.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -102,10 +102,20 @@ def stage(
 
 def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
     """Stage ``rows`` and evaluate the aggregates in ``metrics`` in the same pass."""
+    return _write_measured(rows, scratch_folder(rows.sparkSession), metrics)
+
+
+def stage_only(spark: SparkSession, compute: Callable[[], DataFrame], **metrics: Column) -> Staged:
+    """Stage and measure what ``compute`` returns, and free all that it staged on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_measured(compute(), folder, metrics)
+
+
+def _write_measured(rows: DataFrame, folder: TemporaryFolder, metrics: dict[str, Column]) -> Staged:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
-    folder = scratch_folder(rows.sparkSession)
     written = _write(observed, folder, rows.sparkSession)
     values = dict(observation.get)
     return Staged(written, values.pop("_rows"), values, folder)
