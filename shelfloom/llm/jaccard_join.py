@@ -30,7 +30,7 @@ from shelfloom.llm.batches import use_small_batches
 from shelfloom.llm.private_shingles import private_shingles
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import skew_join
-from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.staging import stage, stage_measured, stage_only
 
 # What a member weighs in its block besides its changes. It bounds the members of a block.
 _MEMBER_LOAD = 64
@@ -147,14 +147,14 @@ class JaccardJoin:
         """``token, unit, size, position``: the earliest place of a token in a unit's prefixes."""
         in_any_member = F.array_union("tokens", F.flatten("members.changed"))
         held = blocks.select("block", "unit", F.explode(in_any_member).alias("token"))
-        common = stage_measured(
+        common = stage(
             held.groupBy("token")
             .agg(F.count("*").alias("spread"), (F.min("unit") < F.max("unit")).alias("crosses"))
             .where("crosses")
             .drop("crosses")
         )
         spreads = (
-            held.join(common.as_lookup(), "token")
+            skew_join(held, common, "token")
             .groupBy("block")
             .agg(F.sort_array(F.collect_list(F.struct("token", "spread"))).alias("common"))
         )
@@ -202,15 +202,17 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows with a null ``doc_id`` or without words link with nothing, and stay.
     """
-    found = JaccardJoin(words, percent, count_links=False).components(docs)
-    ids = found.dropna().groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id"))
-    verdicts = stage(ids.toDF("doc_id", "rows", "first").where("rows > 1 OR first < doc_id"))
-    affected = stage_measured(verdicts.select("doc_id"))
-    repeated = stage_measured(verdicts.where("first = doc_id").select("doc_id"))
+
+    def copies() -> DataFrame:
+        found = JaccardJoin(words, percent, count_links=False).components(docs).dropna()
+        ids = found.groupBy("doc_id").agg(F.count("*"), F.every(F.expr("component_id = doc_id")))
+        return ids.toDF("doc_id", "rows", "leads").where("rows > 1 OR NOT leads")
+
+    affected = stage_only(docs.sparkSession, copies, repeated=F.count_if("leads"))
     kept = docs.join(affected.as_lookup(), "doc_id", "left_anti")
-    if repeated.count:
-        once = docs.join(repeated.as_lookup(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.union(once)
+    if affected.metrics["repeated"]:
+        repeated = docs.join(affected.as_lookup().where("leads"), "doc_id", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
     return kept.select(docs["*"])
 
 
