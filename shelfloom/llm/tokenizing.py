@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 from shelfloom.llm.batches import binaries, raw_bytes
 
 _MEMO_ENTRIES = 600_000
 _MEMO_PIECE_BYTES = 32
-_ENCODE_AT_ONCE = 256
+
+# An optional space and Latin-1 letters, in UTF-8.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -29,9 +38,9 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._cuts_words = _has_word_borders(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
         highest = max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype(np.uint16 if highest < 2**16 else np.uint32)
+        self._typecode = "H" if highest < 2**16 else "I"
+        self.dtype = np.dtype(self._typecode)
 
     def encode(self, texts: pa.Array, memo: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders of the texts in them.
@@ -50,33 +59,40 @@ class Encoder:
 
     def _ids_of(self, pieces: list[bytes], memo: dict[bytes, bytes]) -> list[bytes]:
         ids = list(map(memo.get, pieces))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for at, encoded in zip(unknown, self._encode([pieces[at].decode() for at in unknown])):
-            ids[at] = encoded
-            if len(pieces[at]) <= _MEMO_PIECE_BYTES and len(memo) < _MEMO_ENTRIES:
-                memo[pieces[at]] = encoded
+        for at in [at for at, found in enumerate(ids) if found is None]:
+            piece = pieces[at]
+            ids[at] = array(self._typecode, self._encode(piece)).tobytes()
+            if len(memo) < _MEMO_ENTRIES and len(piece) <= _MEMO_PIECE_BYTES:
+                memo[piece] = ids[at]
         return ids
 
-    def _encode(self, pieces: list[str]) -> Iterator[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a worker per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        for start in range(0, len(pieces), _ENCODE_AT_ONCE):
-            some = pieces[start : start + _ENCODE_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array(self.dtype.char, encoding.ids).tobytes()
+    def _encode(self, piece: bytes) -> list[int]:
+        if self._cuts_words and _PLAIN_WORD.fullmatch(piece):
+            # The pre-tokenizer would leave it whole, and takes twice as long as the model.
+            spelled, _ = codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)
+            return [token.id for token in self._tokenize(spelled)]
+        return self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _tokenize(self) -> Callable[[str], list[Token]]:
+        return self._tokenizer.model.tokenize
 
 
 def _has_word_borders(definition: dict) -> bool:
     """Whether cutting a text at ``_word_borders`` leaves this tokenizer's ids unchanged."""
 
-    def could_be_cut(added: dict) -> bool:
-        content = np.frombuffer(added["content"].encode(), np.uint8)
+    def interferes(added: dict) -> bool:
+        content = added["content"].encode()
         reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return reaches_out or _word_borders(content).any()
+        in_a_word = _PLAIN_WORD.fullmatch(content + b"a")
+        return reaches_out or in_a_word or _word_borders(np.frombuffer(content, np.uint8)).any()
 
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -85,7 +101,7 @@ def _has_word_borders(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(map(could_be_cut, definition.get("added_tokens", ())))
+        and not any(map(interferes, definition.get("added_tokens", ())))
     )
 
 
