@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -87,16 +86,18 @@ def _searches(patterns: DataFrame) -> DataFrame:
 
 def _search_by_scan(products: DataFrame, searches: list[Row]) -> DataFrame:
     """Each product with every ``pattern`` that its title fits, in one pass without a shuffle."""
-    listed = F.from_json(
-        F.lit(json.dumps([search.asDict(recursive=True) for search in searches])),
-        "array<struct<pattern: string, matcher: struct<literal: string, regex: string>>>",
-    )
+    lowered = F.col("lowered")
 
-    def fitting(lowered: Column) -> Column:
-        return F.filter(listed, lambda search: title_search.fits(lowered, search.matcher)).pattern
+    def if_fitting(search: Row) -> Column:
+        literal, regex = search.matcher
+        fits = lowered.contains(literal)
+        return F.when(fits if regex is None else fits & lowered.rlike(regex), search.pattern)
 
-    patterns = F.transform(F.array(F.lower("title")), fitting)[0]
-    return products.withColumn("pattern", F.explode(patterns))
+    patterns = F.array(*map(if_fitting, searches)).cast("array<string>")
+    tried = products.withColumn("lowered", F.lower("title"))
+    return tried.select(*products.columns, F.explode(patterns).alias("pattern")).dropna(
+        subset=["pattern"]
+    )
 
 
 def _search_by_index(titles: DataFrame, searches: DataFrame) -> DataFrame:
