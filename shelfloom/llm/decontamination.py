@@ -6,7 +6,8 @@
 2. The rare n-grams of the items are the seeds. A bitmap of bounded size lets tasks pass on little
    but their occurrences, which Spark joins to the items, so the benchmark may be of any size.
 3. The passages around the seeds are aligned with their items by Smith-Waterman, which tolerates
-   replaced, inserted and dropped words.
+   replaced, inserted and dropped words. A document meets its items in bundles, so that a page
+   which holds a whole benchmark is neither read once per item nor left to one task.
 
 Words are compared in lower case and without punctuation.
 """
@@ -31,6 +32,8 @@ from shelfloom.plans.staging import Staged, stage, stage_measured
 # Together they bound what is collected and broadcast, whatever the size of corpus and benchmark.
 _WORD_CELLS = 1 << 20
 _MAX_BITMAP_BITS = 1 << 28
+# The seeds and seed occurrences in one bundle of a document's items, on average.
+_BUNDLE_LOAD = 1 << 15
 
 _MATCHES = "doc_id long, item long, points long, item_words long, first_word long, end_word long"
 
@@ -75,11 +78,8 @@ class Decontaminator:
         )
         rated = _rated_ngrams(items, _surprisal(texts, items), self.seed_words)
         seeds = stage_measured(self._seeds(rated))
-        pairs = stage_measured(_seeded_pairs(texts, seeds, self.seed_words))
-        seeded = stage_measured(pairs.rows.select("doc_id").distinct()).as_lookup()
-        passages = texts.join(seeded, "doc_id", "left_semi")
-        aligned = skew_join(skew_join(pairs.rows, items, "item"), passages, "doc_id")
-        scored = aligned.drop("item_id").mapInArrow(_align, _MATCHES)
+        pairs = stage(_seeded_pairs(texts, seeds, self.seed_words))
+        scored = _bundles(pairs, items, texts).mapInArrow(_align, _MATCHES)
 
         verbatim, length = F.col("points") / MATCH, F.col("item_words")
         enough = F.least(self.min_score * length, F.lit(self.long_words))
@@ -185,7 +185,7 @@ def _rated_ngrams(items: DataFrame, surprisal: np.ndarray, n: int) -> DataFrame:
 
 
 def _seeded_pairs(texts: DataFrame, seeds: Staged, n: int) -> DataFrame:
-    """``doc_id, item, places`` for the documents that hold enough seeds of an item."""
+    """``doc_id, item, n_seeds, places`` for the documents that hold enough seeds of an item."""
     bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(seeds))
 
     def occurrences(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -199,10 +199,10 @@ def _seeded_pairs(texts: DataFrame, seeds: Staged, n: int) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "seed", "place"])
 
     hits = texts.dropna().mapInArrow(occurrences, "doc_id long, seed long, place long")
-    enough = (F.min("seed") < F.max("seed")) | (F.min("n_seeds") == 1)
+    enough = (F.min("seed") < F.max("seed")) | (F.col("n_seeds") == 1)
     return (
         hits.join(seeds.as_lookup(), "seed")
-        .groupBy("doc_id", "item")
+        .groupBy("doc_id", "item", "n_seeds")
         .agg(F.collect_set("place").alias("places"), enough.alias("enough"))
         .where("enough")
         .drop("enough")
@@ -220,20 +220,38 @@ def _bitmap(seeds: Staged) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
+def _bundles(pairs: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id, text, items``: each seeded document, once per bundle of ``item, words, places``."""
+    load = F.sum(F.col("n_seeds") + F.size("places"))
+    needed = pairs.groupBy("doc_id").agg(F.ceil(load / _BUNDLE_LOAD).alias("bundles"))
+    seeded = stage_measured(needed).as_lookup()
+    bundles = (
+        skew_join(skew_join(pairs, seeded, "doc_id"), items, "item")
+        .groupBy("doc_id", F.pmod("item", "bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct("item", "words", "places")).alias("items"))
+    )
+    each_bundle = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)).alias("bundle")
+    passages = texts.join(seeded, "doc_id").select("doc_id", "text", each_bundle)
+    # Without the hint, a broadcast of the bundles would leave a document's work to its scan task.
+    return skew_join(passages, bundles.hint("merge"), ["doc_id", "bundle"]).drop("bundle")
+
+
 def _align(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
         texts = bare_words(batch["text"])
+        rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
+        items, words, places = batch["items"].flatten().flatten()
         best = [
-            _best_alignment(item.values.to_numpy(), texts.of(row), places.values.to_numpy())
-            for row, (item, places) in enumerate(zip(batch["words"], batch["places"]))
+            _best_alignment(item.values.to_numpy(), texts.of(row), seeded.values.to_numpy())
+            for row, item, seeded in zip(rows, words, places)
         ]
         points, starts, ends = zip(*best)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "item": batch["item"],
+                "doc_id": batch["doc_id"].take(rows),
+                "item": items,
                 "points": points,
-                "item_words": batch["words"].value_lengths().cast(pa.int64()),
+                "item_words": words.value_lengths().cast(pa.int64()),
                 "first_word": starts,
                 "end_word": ends,
             }

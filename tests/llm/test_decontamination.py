@@ -93,6 +93,15 @@ def test_a_template_that_all_items_share_pairs_no_document_with_them(spark):
     assert_same_rows(found.where("leaked").select("doc_id", "item_id", "score"), [(1, 17, 1.0)])
 
 
+def test_a_page_that_holds_a_whole_benchmark_is_aligned_with_every_item_once(spark):
+    rng = random.Random(6)
+    items = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(4000)]
+    docs = documents(spark, ["\n".join(items), items[9]])
+    found = Decontaminator().matches(docs, table(spark, enumerate(items), ITEMS))
+    in_page = [(0, at, 1.0, True, 20 * at, 20 * at + 20) for at in range(len(items))]
+    assert_same_rows(found, [*in_page, (1, 9, 1.0, True, 0, 20)])
+
+
 def test_empty_tables(spark):
     text = " ".join(prose(random.Random(4), 20))
     docs, items = documents(spark, [text]), table(spark, [(1, text)], ITEMS)
