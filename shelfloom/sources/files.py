@@ -44,6 +44,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -73,7 +77,7 @@ class SharedPath:
 class TemporaryFolder(SharedPath):
     """A folder that this process creates, and the only kind of path it ever deletes.
 
-    It goes when ``remove`` is called, or else when the application ends.
+    It goes when ``remove`` is called, or else, unless it is kept, when the application ends.
     """
 
     def __init__(self, spark: SparkSession, location: object):
@@ -83,6 +87,10 @@ class TemporaryFolder(SharedPath):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -3,7 +3,10 @@
 Spark commits one write at a time, while a catalog is six tables that must agree. So every write
 goes to a new folder under ``data/``, and a job ends by adding one small file under ``versions/``
 that lists the folders of each table. Readers follow the newest such file. A job that stops early
-has therefore published nothing, an append seldom rewrites stored rows, and nothing is ever deleted.
+has therefore published nothing, and nothing is ever deleted.
+
+Appends are merged by *size tier*: only folders of about the same size are rewritten as one. A row
+is thus rewritten a logarithmic number of times, and small appends leave a large folder alone.
 
 A store takes one writer at a time.
 """
@@ -11,6 +14,8 @@ A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -23,9 +28,12 @@ from shelfloom.plans.parallel import concurrently
 from shelfloom.schema import Table
 from shelfloom.sources.files import SharedPath
 
-# A table is rewritten as one folder once this many upserts, or appends, have piled up.
+# A table is rewritten as one folder once this many upserts have piled up.
 MAX_PENDING_UPSERTS = 16
-MAX_ROW_FOLDERS = 64
+# A tier holds the folders whose bytes lie between two powers of this number, and is merged once it
+# has as many. A petabyte spans 14 tiers.
+TIER_FOLDERS = 8
+MERGED_FILE_BYTES = 128 << 20
 
 
 class NotPublished(LookupError):
@@ -34,10 +42,14 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Folders:
-    """Where a table lives: its ``rows``, and the ``upserts`` that override some of them."""
+    """Where a table lives: its ``rows``, and the ``upserts`` that override some of them.
+
+    ``sizes`` remembers the bytes of the row folders that were measured, so each is listed once.
+    """
 
     rows: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 class TableStore:
@@ -72,6 +84,10 @@ class TableStore:
         tables = {} if from_scratch else dict(last.tables)
         return Draft(self, last.version + 1, tables, dict(last.progress), resume_key)
 
+    def folder(self, name: str) -> str:
+        """The location of a folder that a version names, in the store or linked from outside."""
+        return name if "/" in name else f"{self.data}/{name}"
+
     def unused_folders(self) -> list[str]:
         """Folders of older or unfinished versions, for a retention policy to clear."""
         tables = self.published().tables.values()
@@ -110,10 +126,11 @@ class Snapshot:
     def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were appended to ``table`` after ``earlier``."""
         known, current = earlier._folders(table).rows, self._folders(table).rows
-        if not set(known) <= set(current):
-            # Compaction has mixed the earlier rows with later ones.
+        merged = [name for name in known if name not in current]
+        if merged and earlier._folders(table).upserts:
             return self.read(table).exceptAll(earlier.read(table))
-        return self._scan(table, [name for name in current if name not in known])
+        added = self._scan(table, [name for name in current if name not in known])
+        return added.exceptAll(self._scan(table, merged)) if merged else added
 
     def _folders(self, table: Table) -> Folders:
         return self.tables.get(table.name, Folders())
@@ -123,8 +140,7 @@ class Snapshot:
         if not names:
             nulls = (f"NULL AS {column}" for column in table.columns)
             return table.conform(spark.range(1).selectExpr(*nulls).limit(0))
-        paths = (name if "/" in name else f"{self.store.data}/{name}" for name in names)
-        return spark.read.schema(table.schema).parquet(*paths)
+        return spark.read.schema(table.schema).parquet(*map(self.store.folder, names))
 
 
 @dataclass
@@ -146,12 +162,12 @@ class Draft(Snapshot):
         self.tables[table.name] = Folders([str(SharedPath(self.store.spark, path).absolute)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, duplicates included, without touching the stored files."""
-        folders = self._folders(table)
-        if folders.upserts or len(folders.rows) >= MAX_ROW_FOLDERS:
+        """Add ``rows``, duplicates included, and merge the size tiers that are full."""
+        if self._folders(table).upserts:
             self.compact(table)
+        folders = self._with_tiers_merged(table)
         added = self._queue(table, table.for_writing(rows))
-        self.tables[table.name] = Folders([*self._folders(table).rows, added])
+        self.tables[table.name] = Folders([*folders.rows, added], sizes=folders.sizes)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Let ``rows``, one per primary key, override stored rows. Only they are written."""
@@ -202,6 +218,28 @@ class Draft(Snapshot):
             self.flush()
         return super()._scan(table, names)
 
+    def _with_tiers_merged(self, table: Table) -> Folders:
+        folders = self._folders(table)
+        if len(folders.rows) < TIER_FOLDERS:
+            return folders
+        if self._queued.keys() & folders.rows:
+            self.flush()
+        tiers: dict[int, dict[str, int]] = defaultdict(dict)
+        for name in folders.rows:
+            size = folders.sizes.get(name)
+            if size is None:
+                size = SharedPath(self.store.spark, self.store.folder(name)).size()
+            tiers[int(math.log(size + 1, TIER_FOLDERS))][name] = size
+        kept, merged = {}, []
+        for tier in tiers.values():
+            if len(tier) < TIER_FOLDERS:
+                kept |= tier
+            else:
+                files = sum(tier.values()) // MERGED_FILE_BYTES + 1
+                rows = self._scan(table, list(tier)).coalesce(files)
+                merged.append(self._queue(table, table.for_writing(rows)))
+        return Folders([*kept, *merged], sizes=kept)
+
     def _queue(self, table: Table, rows: DataFrame) -> str:
         name = self._prefix(table) + uuid4().hex[:12]
         self._queued[name] = rows
