@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.plans.staging import stage_measured
+from shelfloom.plans.staging import Staged, stage_measured
+
+# Spark's bitmap functions work on pages of 2**15 bits. A hash filter takes 16 MB at most.
+_PAGE_SHIFT, _MAX_PAGES, _BITS_PER_KEY = 15, 4096, 64
 
 
 def skew_join(
@@ -47,6 +51,41 @@ def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return batch.join(present, list(key), "left_anti")
 
 
+def with_keys(rows: DataFrame, keys: Staged, on: Sequence[str]) -> DataFrame:
+    """The inner join of wide ``rows`` with ``keys``, which shuffles hardly any row that fails it.
+
+    Keys that are too many for a broadcast are sent as a hash filter of bounded size instead.
+    """
+    if keys.fits_broadcast:
+        return rows.join(keys.as_lookup(), list(on))
+    return split_by_hash(rows, keys, on)[0].join(keys.rows, list(on))
+
+
+def without_keys(rows: DataFrame, keys: Staged, on: Sequence[str]) -> DataFrame:
+    """The anti join of wide ``rows`` with ``keys``, which shuffles hardly any row that stays."""
+    if keys.fits_broadcast:
+        return rows.join(keys.as_lookup(), list(on), "left_anti").select(rows["*"])
+    suspects, cleared = split_by_hash(rows, keys, on)
+    return cleared.unionByName(suspects.join(keys.rows, list(on), "left_anti"))
+
+
+def split_by_hash(rows: DataFrame, keys: Staged, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may be among ``keys``, and those that surely are not, without a shuffle.
+
+    The filter errs on one row in 64 up to two million keys, and on ever more beyond that.
+    """
+    pages = min((_BITS_PER_KEY * keys.count >> _PAGE_SHIFT) + 1, _MAX_PAGES)
+    typed = (F.col(name).cast(keys.rows.schema[name].dataType) for name in on)
+    bit = F.pmod(F.xxhash64(*typed), F.lit(pages << _PAGE_SHIFT)).cast("int")
+    number, place = F.shiftright(bit, _PAGE_SHIFT), bit % (1 << _PAGE_SHIFT)
+    page, bitmap = f"page_{uuid4().hex}", f"bitmap_{uuid4().hex}"
+    filled = keys.rows.groupBy(number.alias(page)).agg(F.bitmap_construct_agg(place).alias(bitmap))
+    paged = rows.join(F.broadcast(filled), number == F.col(page), "left")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(place, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.bit_get(byte, place % 8).eqNullSafe(1)
+    return paged.where(is_set).drop(page, bitmap), paged.where(~is_set).drop(page, bitmap)
+
+
 def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows whose values in ``columns`` occur more than once, and hardly any others.
 

@@ -16,12 +16,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfloom.session import is_local
 from shelfloom.sources.files import TemporaryFolder
 
-# The most rows of a few narrow columns that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# The session setting for the most bytes of rows that are sent to every executor, and its default.
+BROADCAST_LIMIT = "spark.shelfloom.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # Staged files are mostly keys and scores and are read whole, so dictionaries and statistics would
 # double the cost of writing them for nothing.
@@ -75,12 +77,18 @@ class Staged:
 
     rows: DataFrame
     count: int
+    bytes: int
     metrics: dict[str, Any]
     folder: TemporaryFolder
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES))
+        return self.bytes < int(limit)
+
     def as_lookup(self) -> DataFrame:
-        """The rows, marked for broadcast if their counted number allows it."""
-        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+        """The rows, marked for broadcast if their measured bytes allow it."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
     def replaced_by(self, rows: DataFrame, **metrics: Column) -> Staged:
         """Stage the next state of an iteration and free this one."""
@@ -115,10 +123,32 @@ def stage_only(spark: SparkSession, compute: Callable[[], DataFrame], **metrics:
 def _write_measured(rows: DataFrame, folder: TemporaryFolder, metrics: dict[str, Column]) -> Staged:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
+    size = F.expr(f"sum({_bytes_of(rows.schema)})").alias("_bytes")
+    observed = rows.observe(observation, F.count("*").alias("_rows"), size, *named)
     written = _write(observed, folder, rows.sparkSession)
     values = dict(observation.get)
-    return Staged(written, values.pop("_rows"), values, folder)
+    return Staged(written, values.pop("_rows"), values.pop("_bytes") or 0, values, folder)
+
+
+def _bytes_of(kind: DataType, value: str = "") -> str:
+    """SQL for the bytes that a value takes in memory beyond its own slot of eight.
+
+    Without a ``value``, ``kind`` describes the row itself. Compressed files would understate this.
+    """
+    if isinstance(kind, StringType | BinaryType):
+        return f"bigint(ifnull(octet_length({value}), 0))"
+    if isinstance(kind, StructType):
+        owner = value and f"{value}."
+        fields = [_bytes_of(f.dataType, f"{owner}`{f.name.replace('`', '``')}`") for f in kind]
+        return " + ".join([f"{8 * (len(kind) + 1)}L", *filter(None, fields)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(ArrayType(entry), f"map_entries({value})")
+    if isinstance(kind, ArrayType):
+        each = _bytes_of(kind.elementType, "element")
+        held = each and f" + aggregate({value}, 0L, (total, element) -> total + {each})"
+        return f"ifnull(16L + 8L * array_size({value}){held}, 0L)"
+    return ""
 
 
 def _write(

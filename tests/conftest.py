@@ -10,15 +10,27 @@ from shelfloom.schema import Catalog
 from shelfloom.session import local_session
 from shelfloom.sources.tables import open_catalog
 from tests import samples
+from tests.support import NO_BROADCASTS, settings
+
+
+def pytest_addoption(parser):
+    parser.addoption("--no-broadcasts", action="store_true", help="shuffle every lookup")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session()
+def spark(pytestconfig):
+    session = local_session(settings=NO_BROADCASTS if pytestconfig.option.no_broadcasts else None)
     yield session
     session.stop()
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark: SparkSession):
+    """Run a test again with the plans for lookups that are too large to broadcast."""
+    with settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dump(tmp_path_factory) -> Path:
     path = tmp_path_factory.mktemp("dump") / "small.txt"

@@ -12,6 +12,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfloom.plans.staging import BROADCAST_LIMIT
+
+NO_BROADCASTS = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -22,14 +26,17 @@ def sample_dir(scale: str) -> str:
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_plan(rows: DataFrame) -> str:
