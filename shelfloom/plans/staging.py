@@ -108,6 +108,12 @@ def stage(
     return _write(rows, scratch_folder(session), session, split_by)
 
 
+def stage_bulky(rows: DataFrame) -> DataFrame:
+    """Stage a result that rivals the input in size, with a codec that is slower but tighter."""
+    spark = rows.sparkSession
+    return _write(rows, scratch_folder(spark), spark, compression="zstd")
+
+
 def stage_measured(rows: DataFrame, **metrics: Column) -> Staged:
     """Stage ``rows`` and evaluate the aggregates in ``metrics`` in the same pass."""
     return _write_measured(rows, scratch_folder(rows.sparkSession), metrics)
@@ -152,7 +158,11 @@ def _bytes_of(kind: DataType, value: str = "") -> str:
 
 
 def _write(
-    rows: DataFrame, folder: TemporaryFolder, session: SparkSession, split_by: str | None = None
+    rows: DataFrame,
+    folder: TemporaryFolder,
+    session: SparkSession,
+    split_by: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
-    rows.write.options(**_QUICK_PARQUET).parquet(str(folder), mode="append", partitionBy=split_by)
+    rows.write.options(**_QUICK_PARQUET).parquet(str(folder), "append", split_by, compression)
     return session.read.schema(rows.schema).parquet(str(folder))

@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     # Joins on hot keys are shaped so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The default suits short rows. Of texts, JVM and worker would each keep hundreds of megabytes.
+    ARROW_BATCH_BYTES: str(1 << 21),
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat more generated classes than Spark keeps by default.
