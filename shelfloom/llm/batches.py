@@ -3,27 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import wraps
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 21
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from shelfloom.session import ARROW_BATCH_BYTES, SETTINGS
+
+SLICE_BYTES = int(SETTINGS[ARROW_BATCH_BYTES])
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python about a slice at a time, unless it names a size of its own.
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point that sizes its session's Arrow batches for texts, unless that is done.
+
+    Sessions from ``build_session`` are sized already. Operators never change a session.
+    """
+
+    @wraps(job)
+    def sized(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES)
+        return job(spark, *args, **kwargs)
+
+    return sized
+
 
-    Spark's default suits short rows. Of texts, JVM and worker each keep hundreds of megabytes.
+class WorkerMemo:
+    """A dictionary per Python worker, which the tasks of one job fill one after the other.
+
+    Each worker unpickles its own copy of a broadcast once, and frees it when it turns to other
+    work. No entry ever travels, so a memo may hold only what can be worked out again.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+    def __init__(self, spark: SparkSession):
+        self._copies = spark.sparkContext.broadcast({})
+
+    @property
+    def entries(self) -> dict:
+        return self._copies.value
 
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -51,7 +74,6 @@ def text_function(
         compute = prepare()
         return (compute(texts[rows]) for texts in batches for rows in text_slices(texts))
 
-    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_batches, returns)
 
 
@@ -75,6 +97,20 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(borders_of(counts).astype(np.int32), values)
 
 
+def list_lengths(values: pa.Array) -> np.ndarray:
+    return values.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def owners(counts: np.ndarray) -> np.ndarray:
+    """For runs of these lengths end to end, the number of each element's run."""
+    return np.repeat(np.arange(len(counts)), counts)
+
+
+def sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``values`` between two ``borders``; 0 for an empty one."""
+    return np.diff(borders_of(values)[borders])
+
+
 def borders_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 

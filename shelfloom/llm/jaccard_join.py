@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm import jaccard_tasks as tasks
-from shelfloom.llm.batches import use_small_batches
 from shelfloom.llm.private_shingles import private_shingles
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import skew_join
@@ -66,7 +65,6 @@ class JaccardJoin:
         ``doc_id``, whose component is null. Rows that share an id must be copies; each stays a row
         and counts as a link. An empty table gives no rows.
         """
-        use_small_batches(docs.sparkSession)
         sets = stage(self._sets(docs))
         linkable = sets.where(F.col("fingerprint").isNotNull())
         classes = [F.min("doc_id").alias("set_id"), F.count("*").alias("copies")]

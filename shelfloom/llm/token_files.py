@@ -29,15 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm.batches import (
-    Batches,
-    borders_of,
-    bounded_slices,
-    by_text_size,
-    use_small_batches,
-)
+from shelfloom.llm.batches import Batches, WorkerMemo, borders_of, bounded_slices, by_text_size
 from shelfloom.llm.elias_fano import EliasFano, encode
-from shelfloom.llm.tokenizing import Encoder
+from shelfloom.llm.tokenizing import Encoder, JsonEncoder
 from shelfloom.plans.ordering import running_totals
 from shelfloom.plans.staging import scratch_scope, stage
 from shelfloom.sources.files import SharedPath
@@ -66,20 +60,18 @@ def write_tokens(
     manifest.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
     root = SharedPath(spark, folder).absolute
-    if (root / "manifest").exists():
+    if holds_tokens(spark, folder):
         raise FileExistsError(f"{root} already holds token files")
-    encoder = Encoder(tokenizer_file)
+    encoder = JsonEncoder(tokenizer_file)
     if not 0 <= end_id <= np.iinfo(encoder.dtype).max:
         raise ValueError(f"end id {end_id} does not fit into {encoder.dtype}")
     (root / "shards").make_folder()
-    # A broadcast value lives as long as its worker, so each worker's memo serves many tasks.
-    memo, location = spark.sparkContext.broadcast({}), str(root)
+    memo, location = WorkerMemo(spark), str(root)
 
     def write_task(batches: Batches) -> Iterator[pa.RecordBatch]:
         files, task = _shard_folder(location), TaskContext.get().partitionId()
-        pending = (_encoded(rows, encoder, memo.value, end_id) for rows in by_text_size(batches))
+        pending = (_encoded(rows, encoder, memo.entries, end_id) for rows in by_text_size(batches))
         for place, first in enumerate(pending):
             name = f"{task:06d}-{place:04d}-{uuid4().hex[:12]}"
             sizes = _write_shard(files, name, chain([first], pending), shard_tokens)
@@ -91,11 +83,17 @@ def write_tokens(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     with scratch_scope():
         shards = stage(ordered.mapInArrow(write_task, _SHARDS))
-        _with_offsets(shards).write.parquet(str(root / "manifest"))
-    memo.unpersist()
+        draft = root / f"_manifest-{uuid4().hex}"
+        _with_offsets(shards).write.parquet(str(draft))
+        draft.move_to(root / "manifest")
     return read_manifest(spark, folder)
 
 
+def holds_tokens(spark: SparkSession, folder: str) -> bool:
+    """Whether a dataset in ``folder`` is complete. Its manifest appears last, by one rename."""
+    return SharedPath(spark, f"{folder}/manifest").exists()
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """``name, id_bytes, n_docs, n_tokens, first_doc, first_token`` for every shard."""
     return spark.read.parquet(f"{folder}/manifest")

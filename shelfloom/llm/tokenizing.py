@@ -1,10 +1,11 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
+"""Token ids from a tokenizer's file, with each distinct word encoded once per worker."""
 
 from __future__ import annotations
 
 import codecs
 import json
 import re
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable
 from functools import cached_property
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Token, Tokenizer
 
 from shelfloom.llm.batches import binaries, raw_bytes
@@ -26,48 +28,121 @@ _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_ALPHABET = "".join(
     chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
 )
+# A model is a protocol buffer. Appended to it, this field turns off the space put before a text.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
 
-class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+class Encoder(ABC):
+    """Gives exactly the ids that its tokenizer gives whole texts, without adding special tokens.
 
-    Byte-level BPE never merges across the borders that its pre-tokenizer draws. Texts are cut at
-    such borders, and the ids of the pieces are remembered. Other tokenizers get whole texts.
+    Most tokenizers never merge across ``word_borders``. For those that provably do not, texts are
+    cut there, and the ids of the pieces are remembered. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, vocabulary_size: int, cuts_words: bool):
+        self.vocabulary_size, self.cuts_words = vocabulary_size, cuts_words
+        self.dtype = np.dtype("H" if vocabulary_size <= 2**16 else "I")
+
+    def encode(self, texts: pa.Array, memo: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the borders of the texts in them."""
+        ids, borders = piece_by_piece(texts, self.cuts_words, self._packed_ids, memo)
+        return ids.view(self.dtype), borders // self.dtype.itemsize
+
+    @abstractmethod
+    def ids_of(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece, encoded on its own."""
+
+    @abstractmethod
+    def spellings(self) -> list[bytes]:
+        """The bytes of text that each id stands for."""
+
+    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        typecode = self.dtype.char
+        return [array(typecode, ids).tobytes() for ids in self.ids_of(pieces)]
+
+
+def piece_by_piece(
+    texts: pa.Array,
+    cuts_words: bool,
+    convert: Callable[[list[bytes]], list[bytes]],
+    memo: dict[bytes, bytes],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that ``convert`` makes of all pieces, end to end, and the borders of the texts.
+
+    ``memo`` starts empty and carries a bounded number of pieces from call to call.
+    """
+    data, borders = raw_bytes(texts)
+    is_cut = word_borders(data) if cuts_words else np.zeros(len(data) + 1, bool)
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = binaries(data, cuts).dictionary_encode()
+    pieces = coded.dictionary.to_pylist()
+    results = list(map(memo.get, pieces))
+    unknown = [at for at, result in enumerate(results) if result is None]
+    for at, result in zip(unknown, convert([pieces[at] for at in unknown])):
+        results[at] = result
+        if len(memo) < _MEMO_ENTRIES and len(pieces[at]) <= _MEMO_PIECE_BYTES:
+            memo[pieces[at]] = result
+    joined, piece_borders = raw_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
+    return joined, piece_borders[np.searchsorted(cuts, borders)]
+
+
+def open_encoder(path: str, *, plain_text: bool = False) -> Encoder:
+    """The encoder of a SentencePiece ``.model`` or else of a ``tokenizers`` file."""
+    return PieceEncoder(path) if path.endswith(".model") else JsonEncoder(path, plain_text)
+
+
+class PieceEncoder(Encoder):
+    """A SentencePiece model that puts no space before a text; the caller adds it if need be."""
+
+    def __init__(self, model_file: str):
+        self._model = Path(model_file).read_bytes() + _NO_DUMMY_PREFIX
+        keeps_spaces = self._open().normalize(" a  b ") == "▁a▁▁b▁"
+        data, borders = raw_bytes(pa.array(self.spellings()))
+        inside_pieces = word_borders(data)
+        inside_pieces[borders] = False
+        super().__init__(len(borders) - 1, keeps_spaces and not inside_pieces.any())
+
+    def spellings(self) -> list[bytes]:
+        model = self._open()
+        return [
+            bytes.fromhex(piece[3:5]) if model.is_byte(at) else piece.replace("▁", " ").encode()
+            for at, piece in enumerate(map(model.id_to_piece, range(model.vocab_size())))
+        ]
+
+    def ids_of(self, pieces: list[bytes]) -> list[list[int]]:
+        return self._processor.encode([piece.decode() for piece in pieces], num_threads=1)
+
+    def _open(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model)
+
+    _processor = cached_property(_open)
+
+
+class JsonEncoder(Encoder):
+    """A ``tokenizers`` file. With ``plain_text``, the strings of special tokens are mere text."""
+
+    def __init__(self, tokenizer_file: str, plain_text: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._cuts_words = _has_word_borders(json.loads(self._definition))
+        self._plain_text = plain_text
         highest = max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._typecode = "H" if highest < 2**16 else "I"
-        self.dtype = np.dtype(self._typecode)
+        super().__init__(highest + 1, _has_word_borders(json.loads(self._definition)))
 
-    def encode(self, texts: pa.Array, memo: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the borders of the texts in them.
-
-        ``memo`` starts empty and carries a bounded number of pieces from call to call.
-        """
-        data, borders = raw_bytes(texts)
-        is_cut = _word_borders(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = binaries(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(pieces.dictionary.to_pylist(), memo), pa.large_binary())
-        ids, piece_borders = raw_bytes(distinct.take(pieces.indices))
-        text_borders = piece_borders[np.searchsorted(cuts, borders)] // self.dtype.itemsize
-        return ids.view(self.dtype), text_borders
-
-    def _ids_of(self, pieces: list[bytes], memo: dict[bytes, bytes]) -> list[bytes]:
-        ids = list(map(memo.get, pieces))
-        for at in [at for at, found in enumerate(ids) if found is None]:
-            piece = pieces[at]
-            ids[at] = array(self._typecode, self._encode(piece)).tobytes()
-            if len(memo) < _MEMO_ENTRIES and len(piece) <= _MEMO_PIECE_BYTES:
-                memo[piece] = ids[at]
-        return ids
+    def spellings(self) -> list[bytes]:
+        """The entries of a byte-level vocabulary, decoded. Added tokens spell themselves."""
+        tokenizer, spelled = Tokenizer.from_str(self._definition), [b""] * self.vocabulary_size
+        to_bytes = {sign: bytes([byte]) for byte, sign in enumerate(_BYTE_ALPHABET)}
+        for entry, at in tokenizer.get_vocab(with_added_tokens=False).items():
+            spelled[at] = b"".join(to_bytes.get(sign) or sign.encode() for sign in entry)
+        for at, added in tokenizer.get_added_tokens_decoder().items():
+            spelled[at] = added.content.encode()
+        return spelled
+
+    def ids_of(self, pieces: list[bytes]) -> list[list[int]]:
+        return list(map(self._encode, pieces))
 
     def _encode(self, piece: bytes) -> list[int]:
-        if self._cuts_words and _PLAIN_WORD.fullmatch(piece):
+        if self.cuts_words and _PLAIN_WORD.fullmatch(piece):
             # The pre-tokenizer would leave it whole, and takes twice as long as the model.
             spelled, _ = codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)
             return [token.id for token in self._tokenize(spelled)]
@@ -78,6 +153,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_text
         return tokenizer
 
     @cached_property
@@ -86,13 +162,13 @@ class Encoder:
 
 
 def _has_word_borders(definition: dict) -> bool:
-    """Whether cutting a text at ``_word_borders`` leaves this tokenizer's ids unchanged."""
+    """Whether cutting a text at ``word_borders`` leaves this tokenizer's ids unchanged."""
 
     def interferes(added: dict) -> bool:
         content = added["content"].encode()
         reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
         in_a_word = _PLAIN_WORD.fullmatch(content + b"a")
-        return reaches_out or in_a_word or _word_borders(np.frombuffer(content, np.uint8)).any()
+        return reaches_out or in_a_word or word_borders(np.frombuffer(content, np.uint8)).any()
 
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -105,7 +181,7 @@ def _has_word_borders(definition: dict) -> bool:
     )
 
 
-def _word_borders(data: np.ndarray) -> np.ndarray:
+def word_borders(data: np.ndarray) -> np.ndarray:
     """Mark where a space or line feed follows a word, or ``.`` or ``,`` follows an ASCII letter."""
     visible = data > 0x20
     # Characters with these lead bytes may be white space, so nothing is cut after them.

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfloom.llm.elias_fano import EliasFano, encode
 from shelfloom.llm.token_files import Shard, read_tokens, write_tokens
-from shelfloom.llm.tokenizing import Encoder
+from shelfloom.llm.tokenizing import JsonEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -44,7 +44,7 @@ def test_elias_fano_is_near_minimal_and_selects_across_samples():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name):
     path = str(TOKENIZERS / name)
-    encoder, plain, memo = Encoder(path), Tokenizer.from_file(path), {}
+    encoder, plain, memo = JsonEncoder(path), Tokenizer.from_file(path), {}
 
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
     @settings(deadline=None, max_examples=300)
