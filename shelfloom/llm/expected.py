@@ -78,3 +78,19 @@ FROM urls LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 GROUP BY ALL
 """
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+           coalesce(list_sum([w[1] * w[2] FOR w IN list_zip(q.weights, v.weights)]), 0) AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score::BIGINT AS score
+FROM scores QUALIFY rank <= 10
+"""

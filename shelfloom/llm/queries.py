@@ -7,13 +7,24 @@ a scratch folder under ``spark.checkpoint.dir``; the operators themselves take l
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm import language_id, quality_rules, secret_scan, token_files
+from shelfloom.llm import (
+    conversation_repair,
+    language_id,
+    quality_rules,
+    secret_scan,
+    token_alignment,
+    token_files,
+    vector_search,
+)
+from shelfloom.llm.batches import in_small_batches
 from shelfloom.llm.chat_format import format_chats
 from shelfloom.llm.decontamination import Decontaminator
+from shelfloom.llm.digests import sha256_of_parts
 from shelfloom.llm.jaccard_join import JaccardJoin
 from shelfloom.llm.main_text import main_text
 from shelfloom.llm.mixing import Mixer, repeating_weights
@@ -21,6 +32,7 @@ from shelfloom.llm.url_filter import UrlRule, filter_urls
 from shelfloom.plans.staging import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 2
 MIXER = Mixer(repeating_weights([3, 1, 2]), budget=1.5, max_copies=2)
 URL_RULES = (
@@ -36,17 +48,25 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, which defaults to TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+@in_small_batches
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked by a Jaccard of 0.9 on three-word shingles."""
     return JaccardJoin(words=3, percent=90).components(read_corpus(spark, data_dir))
 
 
+@in_small_batches
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a copy of a benchmark item, and if so which and where."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
     return Decontaminator().report(read_corpus(spark, data_dir), benchmark)
 
 
+@in_small_batches
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, at most twice each.
 
@@ -57,6 +77,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
 
+@in_small_batches
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, the rules that it breaks, and whether it is kept.
 
@@ -72,6 +93,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum in them."""
     return tokens_read_back(read_corpus(spark, data_dir))
@@ -80,14 +102,15 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_read_back(
     docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token files and read their index. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    """Write token files, to a scratch folder unless one is given, and read their index."""
     spark = docs.sparkSession
     folder = folder or str(scratch_folder(spark, "tokens"))
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     token_files.write_tokens(docs, folder, tokenizer, end_id=END_ID)
     return token_files.read_tokens(spark, folder, with_ids=False)
 
 
+@in_small_batches
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language. A quarter is ``held_out`` of training, to measure accuracy."""
     docs = read_corpus(spark, data_dir)
@@ -98,6 +121,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "guess.*")
 
 
+@in_small_batches
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of base kinds."""
     ledger = str(scratch_folder(spark, "ledger"))
@@ -119,6 +143,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = read_corpus(spark, data_dir, "pages")
@@ -126,6 +151,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@in_small_batches
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by ``URL_RULES`` or else by its host's reputation.
 
@@ -137,6 +163,50 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, outcomes, URL_RULES)
 
 
+@in_small_batches
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation in ChatML, with its roles repaired and the assistant's words marked."""
     return format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
+def repair_report(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults and cheapest repair, with a digest of its ``role:text`` lines."""
+    figures = conversation_repair.FIGURES
+    lines = F.array_join(F.transform("turns", lambda t: F.concat_ws(":", t.role, t.text)), "\n")
+    repairs = conversation_repair.repair_conversations(turns)
+    whole = repairs.where("NOT in_parts").withColumn("sha256", F.sha2(lines, 256))
+
+    parts = repairs.where("in_parts").withColumn("chat", F.struct("conv_id"))
+    audit = F.array_join(F.sort_array(F.collect_list(F.struct("part", "audit"))).audit, "")
+    totals = parts.groupBy("chat", "conv_id").agg(*_sums(figures), audit.alias("audit"))
+    texts = parts.select("chat", "part", F.when(F.size("turns") > 0, lines).alias("lines"))
+    joined = totals.join(sha256_of_parts(texts, "\n"), "chat")
+    columns = "conv_id", *figures, "audit", F.col("sha256").alias("repaired_sha256")
+    return whole.select(*columns).union(joined.select(*columns))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = vector_search.quantized(read_corpus(spark, data_dir, "embeddings"))
+    return vector_search.search(vectors.where("vec_id % 100 = 0"), vectors, skip_own=True)
+
+
+@in_small_batches
+def aligned_tokenizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers group and link, with a digest of it."""
+    files = map(tokenizer_path, (TOKENIZER_FILE, SECOND_TOKENIZER_FILE))
+    alignment = token_alignment.align_tokenizers(read_corpus(spark, data_dir), *files)
+    derived = {"figures": alignment.figures(), "groups": alignment.spelled()}
+    runs = alignment.runs.withColumns(derived).select("*", "figures.*")
+    whole = runs.where("split_id IS NULL").withColumn("sha256", F.sha2("groups", 256))
+
+    split = runs.where("split_id IS NOT NULL")
+    totals = split.groupBy("split_id", "doc_id").agg(*_sums(token_alignment.FIGURES))
+    digests = sha256_of_parts(split.select("split_id", "start", "groups"), ";")
+    digest = F.when(F.col("n_groups") > 0, F.col("sha256")).otherwise("")
+    columns = "doc_id", *token_alignment.FIGURES, digest.alias("groups_sha256")
+    return whole.select(*columns).union(totals.join(digests, "split_id").select(*columns))
+
+
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -26,6 +26,10 @@ def test_similar_documents_match_their_sql(spark):
     assert_matches_sql(groups, expected.SIMILAR_DOCUMENTS_SQL, SAMPLE)
 
 
+def test_nearest_vectors_match_their_sql(spark):
+    assert_matches_sql(queries.nearest_vectors(spark, SAMPLE), expected.NEAREST_VECTORS_SQL, SAMPLE)
+
+
 def test_quality_matches_its_sql_and_the_labels(spark):
     judged = queries.document_quality(spark, SAMPLE)
     assert_matches_sql(judged.drop("kept", "failed_rules"), expected.DOCUMENT_COUNTS_SQL, SAMPLE)
