@@ -1,11 +1,14 @@
 """Benchmark decontamination by rare seeds and local alignment.
 
-1. The benchmark's words are counted over the whole corpus. An n-gram is *rare* if words that
+1. The benchmark's words are counted over the whole corpus. A spaced n-gram is *rare* if words that
    frequent would seldom meet by chance. Unlike the n-gram's own count, that does not change when
-   an item has leaked a thousand times.
-2. The rare n-grams of the items are the seeds. A bitmap of bounded size lets tasks pass on little
-   but their occurrences, which Spark joins to the items, so the benchmark may be of any size.
-3. The passages around the seeds are aligned with their items by Smith-Waterman, which tolerates
+   an item has leaked a thousand times. The rare n-grams of the items are the seeds.
+2. The items that share a passage, such as an instruction, form a class, and only its shortest item
+   is indexed under the passage. That one leaks at the fewest words, so aligning it settles the
+   class, be it of two items or of millions. The others are indexed under what they add.
+3. A bitmap of bounded size lets tasks pass on little but the occurrences of seeds, which Spark
+   joins to the index, so the benchmark may be of any size.
+4. The passages around the seeds are aligned with their items by Smith-Waterman, which tolerates
    replaced, inserted and dropped words. A document meets its items in bundles, so that a page
    which holds a whole benchmark is neither read once per item nor left to one task.
 
@@ -19,23 +22,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.llm.alignment import GAP, MATCH, Alignment, align
-from shelfloom.llm.batches import Batches, borders_of, by_text_size, expand, lists, text_function
-from shelfloom.llm.words import Hashes, bare_words, ngrams
-from shelfloom.plans.joins import skew_join
+from shelfloom.llm.batches import (
+    Batches,
+    borders_of,
+    by_text_size,
+    list_lengths,
+    lists,
+    owners,
+    text_function,
+)
+from shelfloom.llm.seeds import Shape, item_seeds, occurrences, shapes_for
+from shelfloom.llm.words import Hashes, bare_words
+from shelfloom.plans.joins import skew_join, with_keys, without_keys
 from shelfloom.plans.staging import Staged, stage, stage_measured
 
 # Words are counted in this many hashed cells, and the bitmap of seeds has at most this many bits.
 # Together they bound what is collected and broadcast, whatever the size of corpus and benchmark.
 _WORD_CELLS = 1 << 20
 _MAX_BITMAP_BITS = 1 << 28
-# The seeds and seed occurrences in one bundle of a document's items, on average.
+# The words and seed occurrences in one bundle of a document's items, on average.
 _BUNDLE_LOAD = 1 << 15
+# Seeds that cover this many words of an item have it aligned; one seed alone may be chance.
+_EVIDENT_WORDS = 4
 
-_MATCHES = "doc_id long, item long, points long, item_words long, first_word long, end_word long"
+_MATCHES = "doc_id long, item long, points long, length long, first_word long, end_word long"
 
 
 @dataclass(frozen=True)
@@ -43,20 +57,15 @@ class Decontaminator:
     """Finds the documents that hold a copy of a benchmark item, even an edited one.
 
     An alignment's ``score`` is its points over those of a verbatim copy of the item. It is a leak
-    from ``min_score`` on, where 0.5 allows about every third word to be replaced, or once it equals
+    from ``min_score`` on, where 0.5 allows every third word to be replaced, or once it equals
     ``long_words`` verbatim words of a longer item. It must always equal ``short_words`` verbatim
-    words, or the whole of a shorter item.
+    words, or the whole of a shorter item. This one rule holds for every item that has a word,
+    however short or common it is and however many items share its words.
 
-    Seeds have ``seed_words`` words. They are rare with ``seed_bits`` of surprisal, unless more than
-    ``template_items`` items share them; the rarer half of an item's n-grams serves in any case. A
-    document is aligned if it holds two of an item's seeds, or its only one. An item with fewer
-    words than a seed, or under ``2 * seed_bits`` in all, is an everyday phrase that proves nothing,
-    and matches no document.
+    Seeds are rare with ``seed_bits`` of surprisal; the rarer half of an item's serves in any case.
     """
 
-    seed_words: int = 3
-    seed_bits: int = 20
-    template_items: int = 100
+    seed_bits: int = 26
     min_score: float = 0.5
     short_words: int = 8
     long_words: int = 25
@@ -66,27 +75,28 @@ class Decontaminator:
 
         ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``. Null
         and empty texts match nothing, and so do documents with a null id. Items with the same words
-        count as one, under their smallest id.
+        count as one, under their smallest id. A passage that items share is matched with the
+        shortest of them, and with another only if the document has words of that one's own too.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         words = text_function(lambda: _word_lists, "array<long>")("text").alias("words")
         distinct = benchmark.select("item_id", words).groupBy("words").agg(F.min("item_id"))
-        items = stage(
+        length = F.col("length")
+        measured = stage_measured(
             distinct.toDF("words", "item_id")
-            .where(F.size("words") >= self.seed_words)
-            .withColumn("item", F.xxhash64("words"))
+            .withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
+            .where(length > 0),
+            short=F.collect_set(F.when(length <= max(self.short_words, 2), length)),
         )
-        rated = _rated_ngrams(items, _surprisal(texts, items), self.seed_words)
-        seeds = stage_measured(self._seeds(rated))
-        pairs = stage(_seeded_pairs(texts, seeds, self.seed_words))
+        items, shapes = measured.rows, shapes_for(measured.metrics["short"])
+        index = stage_measured(self._index(self._seeds(items, _surprisal(texts, items))))
+        pairs = stage(_seeded_pairs(texts, index, shapes))
         scored = _bundles(pairs, items, texts).mapInArrow(_align, _MATCHES)
 
-        verbatim, length = F.col("points") / MATCH, F.col("item_words")
-        enough = F.least(self.min_score * length, F.lit(self.long_words))
-        leaked = verbatim >= F.greatest(enough, F.least(length, F.lit(self.short_words)))
+        verbatim = F.col("points") / MATCH
         return skew_join(scored, items.select("item", "item_id"), "item").select(
-            *("doc_id", "item_id", (verbatim / length).alias("score"), leaked.alias("leaked")),
-            *("first_word", "end_word"),
+            *("doc_id", "item_id", (verbatim / length).alias("score")),
+            *((verbatim >= self._leaks_at()).alias("leaked"), "first_word", "end_word"),
         )
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -116,21 +126,59 @@ class Decontaminator:
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """All columns of the rows that are not contaminated."""
         leaks = self.matches(docs, benchmark).where("leaked").select("doc_id").distinct()
-        return docs.join(stage_measured(leaks).as_lookup(), "doc_id", "left_anti").select(docs["*"])
-
-    def _seeds(self, rated: DataFrame) -> DataFrame:
-        """``seed, item, n_seeds`` for the rare n-grams of every item."""
-        telling = rated.where(F.col("item_bits") >= 2 * self.seed_bits)
-        is_template = F.col("count") > self.template_items
-        is_rare = ~is_template & (F.col("bits") >= self.seed_bits)
-        item = Window.partitionBy("item")
-        half = F.ntile(2).over(item.orderBy(is_template, F.desc("bits"), "seed"))
-        return (
-            skew_join(telling, telling.groupBy("seed").count(), "seed")
-            .withColumn("half", half)
-            .where(is_rare | (F.col("half") == 1))
-            .select("seed", "item", F.count("*").over(item).alias("n_seeds"))
+        return without_keys(docs, stage_measured(leaks), ["doc_id"])
+
+    def _leaks_at(self) -> Column:
+        """The verbatim words that make a leak of an item of this ``length``."""
+        enough = F.least(self.min_score * F.col("length"), F.lit(self.long_words))
+        return F.greatest(enough, F.least("length", F.lit(self.short_words)))
+
+    def _seeds(self, items: DataFrame, surprisal: np.ndarray) -> DataFrame:
+        """``item, item_id, length, seed, covers`` for the rare n-grams of every item."""
+        shared = items.sparkSession.sparkContext.broadcast(surprisal)
+        kept, limits = ["item", "item_id", "length"], (self.seed_bits, self.short_words)
+
+        def draw(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch["words"].flatten().to_numpy().view(np.uint64)
+                words = Hashes(values, borders_of(list_lengths(batch["words"])))
+                rows, *found = item_seeds(words, shared.value[values % _WORD_CELLS], *limits)
+                columns = [*batch.select(kept).take(rows).columns, *found]
+                yield pa.record_batch(columns, [*kept, "seed", "covers"])
+
+        added = "bigint(NULL) AS seed", "CAST(NULL AS array<int>) AS covers"
+        return items.mapInArrow(draw, items.selectExpr(*kept, *added).schema)
+
+    def _index(self, seeds: DataFrame) -> DataFrame:
+        """``seed, item, length, own, needed``: which item a seed leads to, and what it proves.
+
+        An item lists its seeds from the most shared to the least. Items whose lists agree up to a
+        seed are one class there, and all but its leader hold that seed back. So whatever seeds a
+        document has of an item, they lead to one that has them all and is no longer.
+
+        ``own`` are the words that a seed covers beyond those held back. An item is aligned on
+        ``needed`` of them: fewer if it has few, or if few would tip a shared passage into a leak.
+        """
+        so_far = Window.partitionBy("item").orderBy(F.desc("count"), "seed")
+        shared = skew_join(seeds, seeds.groupBy("seed").count(), "seed")
+        listed = stage(shared.withColumn("class", F.bit_xor(F.xxhash64("seed")).over(so_far)))
+        leader = F.min(F.struct("length", "item_id", "item")).item.alias("leader")
+        leaders = listed.where(F.col("count") > 1).groupBy("class").agg(leader)
+        leads = F.ifnull("leader", "item") == F.col("item")
+        by_item = skew_join(listed, leaders, "class", "left").groupBy("item", "length").agg(
+            F.collect_list(F.when(leads, F.struct("seed", "covers"))).alias("led"),
+            _union_of(F.when(~leads, F.col("covers"))).alias("held"),
         )
+        half = F.ceil(F.size(F.array_except(F.flatten("led.covers"), "held")) / 2)
+        lacking = F.ceil(self._leaks_at()) - F.size("held")
+        needed = F.least(F.lit(_EVIDENT_WORDS), half, F.when(lacking > 0, lacking))
+        entries = F.transform("led", lambda e: e.withField("own", F.array_except(e.covers, "held")))
+        rated = by_item.select("item", "length", needed.alias("needed"), entries.alias("entries"))
+        return rated.select("item", "length", "needed", F.inline("entries")).drop("covers")
+
+
+def _union_of(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -160,52 +208,23 @@ def _surprisal(texts: DataFrame, items: DataFrame) -> np.ndarray:
     return np.log2((counts[-1] + _WORD_CELLS) / (counts[:-1] + 1)).round().astype(np.int8)
 
 
-def _rated_ngrams(items: DataFrame, surprisal: np.ndarray, n: int) -> DataFrame:
-    """``item, seed, bits, item_bits``: every item's distinct ``n``-grams and their surprisal."""
-    shared = items.sparkSession.sparkContext.broadcast(surprisal)
-
-    def rate(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            borders = borders_of(batch["words"].value_lengths().to_numpy())
-            words = Hashes(batch["words"].flatten().to_numpy().view(np.uint64), borders)
-            found = ngrams(words, n)
-            before = borders_of(shared.value[words.values % _WORD_CELLS])
-            starts = expand(borders[:-1], found.counts)
-            yield pa.record_batch(
-                {
-                    "item": np.repeat(batch["item"].to_numpy(), found.counts),
-                    "seed": found.values.view(np.int64),
-                    "bits": before[starts + n] - before[starts],
-                    "item_bits": np.repeat(np.diff(before[borders]), found.counts),
-                }
-            )
-
-    columns = "item long, seed long, bits long, item_bits long"
-    return items.select("item", "words").mapInArrow(rate, columns).distinct()
-
+def _seeded_pairs(texts: DataFrame, index: Staged, shapes: list[Shape]) -> DataFrame:
+    """``doc_id, item, length, places`` for the documents that hold enough seeds of an item."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(index))
 
-def _seeded_pairs(texts: DataFrame, seeds: Staged, n: int) -> DataFrame:
-    """``doc_id, item, n_seeds, places`` for the documents that hold enough seeds of an item."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(seeds))
-
-    def occurrences(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            found = ngrams(bare_words(batch["text"]), n)
-            hashes = found.values.view(np.int64)
-            bit = hashes & (8 * len(bitmap.value) - 1)
-            hits = np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            rows = found.rows_at(hits)
-            columns = [batch["doc_id"].take(rows), hashes[hits], hits - found.borders[rows]]
-            yield pa.record_batch(columns, ["doc_id", "seed", "place"])
-
-    hits = texts.dropna().mapInArrow(occurrences, "doc_id long, seed long, place long")
-    enough = (F.min("seed") < F.max("seed")) | (F.col("n_seeds") == 1)
+            for rows, *hits in occurrences(bare_words(batch["text"]), shapes, bitmap.value):
+                columns = [batch["doc_id"].take(rows), *hits]
+                yield pa.record_batch(columns, ["doc_id", "seed", "place"])
+
+    hits = texts.dropna().mapInArrow(scan, "doc_id long, seed long, place long")
     return (
-        hits.join(seeds.as_lookup(), "seed")
-        .groupBy("doc_id", "item", "n_seeds")
-        .agg(F.collect_set("place").alias("places"), enough.alias("enough"))
-        .where("enough")
-        .drop("enough")
+        skew_join(hits, index.as_lookup(), "seed")
+        .groupBy("doc_id", "item", "length", "needed")
+        .agg(F.collect_set("place").alias("places"), _union_of("own").alias("own"))
+        .where(F.size("own") >= F.col("needed"))
+        .drop("own", "needed")
     )
 
 
@@ -222,16 +241,16 @@ def _bitmap(seeds: Staged) -> np.ndarray:
 
 def _bundles(pairs: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
     """``doc_id, text, items``: each seeded document, once per bundle of ``item, words, places``."""
-    load = F.sum(F.col("n_seeds") + F.size("places"))
+    load = F.sum(F.col("length") + F.size("places"))
     needed = pairs.groupBy("doc_id").agg(F.ceil(load / _BUNDLE_LOAD).alias("bundles"))
-    seeded = stage_measured(needed).as_lookup()
+    seeded = stage_measured(needed)
     bundles = (
-        skew_join(skew_join(pairs, seeded, "doc_id"), items, "item")
+        skew_join(skew_join(pairs, seeded.as_lookup(), "doc_id"), items, "item")
         .groupBy("doc_id", F.pmod("item", "bundles").alias("bundle"))
         .agg(F.collect_list(F.struct("item", "words", "places")).alias("items"))
     )
     each_bundle = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)).alias("bundle")
-    passages = texts.join(seeded, "doc_id").select("doc_id", "text", each_bundle)
+    passages = with_keys(texts, seeded, ["doc_id"]).select("doc_id", "text", each_bundle)
     # Without the hint, a broadcast of the bundles would leave a document's work to its scan task.
     return skew_join(passages, bundles.hint("merge"), ["doc_id", "bundle"]).drop("bundle")
 
@@ -239,7 +258,7 @@ def _bundles(pairs: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
 def _align(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
         texts = bare_words(batch["text"])
-        rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
+        rows = owners(list_lengths(batch["items"]))
         items, words, places = batch["items"].flatten().flatten()
         best = [
             _best_alignment(item.values.to_numpy(), texts.of(row), seeded.values.to_numpy())
@@ -251,7 +270,7 @@ def _align(batches: Batches) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"].take(rows),
                 "item": items,
                 "points": points,
-                "item_words": words.value_lengths().cast(pa.int64()),
+                "length": list_lengths(words),
                 "first_word": starts,
                 "end_word": ends,
             }

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,8 +11,9 @@ from hypothesis import strategies as st
 
 from shelfloom.llm.alignment import GAP, MATCH, MISMATCH, align
 from shelfloom.llm.decontamination import Decontaminator
+from shelfloom.llm.queries import read_corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_dir
 
 ITEMS = "item_id long, text string"
 
@@ -49,11 +53,11 @@ def test_edited_copies_get_the_score_of_aligning_everything(spark):
     assert_same_rows(found.where("leaked").select("doc_id", "item_id", "score"), expected)
 
 
-def test_report_on_awkward_items_and_documents(spark):
+def test_report_on_awkward_items_and_documents(spark, either_join):
     rng = random.Random(2)
     item, essay = prose(rng, 20), prose(rng, 300)
     shouted = ", ".join(item).upper()
-    items = [(7, " ".join(item)), (3, shouted), (None, " ".join(essay)), (1, None), (2, "one")]
+    items = [(7, " ".join(item)), (3, shouted), (None, " ".join(essay)), (1, None), (2, "?!")]
     leaks = {
         100: f"Question: “{shouted}”",
         101: " ".join(prose(rng, 200_000) + item),
@@ -84,13 +88,75 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark):
     assert_same_rows(kept.select("doc_id"), [(at,) for at in range(0, 3000, 10)])
 
 
-def test_a_template_that_all_items_share_pairs_no_document_with_them(spark):
-    rng, template = random.Random(5), "which of the following statements is correct"
-    items = [" ".join([template, *prose(rng, 20)]) for _ in range(300)]
-    docs = documents(spark, [f"{template}?", items[17]])
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    def words_in(table_name: str) -> list[list[str]]:
+        rows = read_corpus(spark, sample_dir("sf0.01"), table_name).collect()
+        return [re.findall(r"[^\W_]+", row.text.lower()) for row in rows]
+
+    def rewritten(item: list[str], plan: str) -> list[str]:
+        """Keep, replace, drop or follow by another each word, as the repeated ``plan`` says."""
+        new = zip(item, rng.choices(vocabulary, k=len(item)), (plan * 99)[rng.randrange(3) :])
+        return [w for x, y, how in new for w in {"k": [x], "r": [y], "d": [], "f": [x, y]}[how]]
+
+    rng, items, texts = random.Random(7), words_in("benchmark"), words_in("documents")
+    vocabulary, edits = [word for text in texts for word in text], {}
+    for item, plan in product(items, ["kkr", "kkd", "f", "kkrkkdkkf", "kkkkrr", "", ""]):
+        edits[len(texts)], around = plan, rng.choice(texts[:1000])
+        copy = rewritten(item, plan or "".join(rng.choices("kkkkkkkrdf", k=99)))
+        texts.append(around[:20] + copy + around[20:40])
+
+    def leaks(item: list[str], text: list[str]) -> bool:
+        points = align(*(np.array([*map(hash, words)]) for words in (item, text))).points
+        return points / MATCH >= max(min(len(item) / 2, 25), 8)
+
+    true = {(d, i) for d in edits for i, item in enumerate(items) if leaks(item, texts[d])}
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    matches = Decontaminator().matches(documents(spark, map(" ".join, texts)), benchmark)
+    found = {row[:2] for row in matches.where("leaked").collect() if row.doc_id in edits}
+    planted, caught = (Counter(edits[doc_id] for doc_id, _ in pairs) for pairs in (true, found))
+    print(caught, "of", planted)
+    assert found <= true and len(true) > 240
+    assert all(caught[plan] >= 0.95 * planted[plan] > 0 for plan in edits.values())
+
+
+def test_a_shared_passage_has_one_verdict_and_one_alignment_however_many_items_share_it(spark):
+    def phrase(words: int) -> str:
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(words))
+
+    rng, items, texts, expected = random.Random(5), [], [], []
+    forms = [(40, 20, True), (15, 6, True), (15, 30, False), (7, 20, False)]
+    for (shared, own, is_leak), count in product(forms, (1, 2, 100, 101, 300)):
+        passage, first = phrase(shared), len(items)
+        items += [f"{passage} {phrase(own)}" for _ in range(count)]
+        expected += [(len(texts) + at, first, shared / (shared + own), is_leak) for at in range(20)]
+        texts += [f"{phrase(9)} {passage} {phrase(9)}" for _ in range(20)]
+    docs = documents(spark, [*texts, items[-1]])
     found = Decontaminator().matches(docs, table(spark, enumerate(items), ITEMS))
-    assert found.count() < 10
-    assert_same_rows(found.where("leaked").select("doc_id", "item_id", "score"), [(1, 17, 1.0)])
+    of_whole_copy = [(len(texts), first, 7 / 27, False), (len(texts), len(items) - 1, 1.0, True)]
+    assert_same_rows(found.drop("first_word", "end_word"), expected + of_whole_copy)
+
+
+def test_items_made_of_shared_passages_alone_and_a_word_that_tips_one_into_a_leak(spark):
+    rng = random.Random(8)
+    slots = [[" ".join(prose(rng, 6)) for _ in range(4)] for _ in range(4)]
+    items = [" ".join(choice) for choice in product(*slots)]
+    opening = " ".join(prose(rng, 11))
+    items += [f"{opening} own{at} {' '.join(prose(rng, 12))}" for at in range(50)]
+    docs = documents(spark, {**{at: items[at] for at in range(0, 256, 5)}, -1: opening})
+    docs = docs.union(documents(spark, {256 + 9: f"{opening} own9"}))
+    report = Decontaminator().report(docs, table(spark, enumerate(items), ITEMS))
+    expected = [*((at, at, 1.0) for at in range(0, 256, 5)), (-1, None, None), (265, 265, 0.5)]
+    assert_same_rows(report.select("doc_id", "item_id", "score"), expected)
+
+
+def test_short_and_common_items_are_matched_exactly(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(25))) for _ in range(400)] + ["a d"]
+    items = ["d", "a a", "b c b", "a b c a b", "c c a b b a c c"]
+    found = Decontaminator().matches(documents(spark, texts), table(spark, enumerate(items), ITEMS))
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(d, i) for (d, text), (i, item) in pairs if item in text]
+    assert_same_rows(found.where("leaked").select("doc_id", "item_id"), expected)
 
 
 def test_a_page_that_holds_a_whole_benchmark_is_aligned_with_every_item_once(spark):
