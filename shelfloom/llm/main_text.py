@@ -6,20 +6,18 @@ via Path Ratios", CIKM 2013). For each page:
 
 1. *Aggregate* the length and the punctuation of unlinked text per path, as ratios to how often the
    path's container recurs. A step of a path is a tag with its first class or, for a list or
-   a container without one, its position.
-2. *Smooth* both over the tree of paths, so that headings, lists and short paragraphs get the
-   evidence of the paragraphs around them.
-3. *Fuse* them into one score, and keep the paths that reach a share of the page's best.
-
-Steps that the markup itself calls navigation, advert, comment and the like weigh nothing, and
-those that it calls the article, or that hold the headline, weigh more.
+   a container without one, its position. The markup's own hints weigh these amounts.
+2. *Smooth* both over the tree of paths, so that headings, lists, tables and boxes get the evidence
+   of the paragraphs beside them.
+3. *Fuse* them into one score, and smooth that in page order: a block between two parts of the
+   article, or a heading right above one, belongs to it wherever it hangs in the tree.
+4. *Threshold*: keep the blocks that reach a share of the page's best score.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
@@ -29,50 +27,52 @@ from pyspark.sql import Column
 
 from shelfloom.llm.batches import text_function
 from shelfloom.llm.html_blocks import Element, Page
-
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header label menu nav search select".split()
-)
-# Words in a class, id or role that mark a page's furniture, its article and its main column.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+from shelfloom.llm.html_hints import (
+    ARTICLE,
+    COMMON_WORDS,
+    CONTAINERS,
+    FAINT,
+    HEADINGS,
+    LIKELY,
+    MAIN,
+    ClassWords,
+    Hints,
 )
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-# These hold blocks of text. Lists, quotes and table rows belong to the container around them.
-_CONTAINERS = frozenset("article body center div form main section td".split())
+
 _LISTS = frozenset("dl ol table ul".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Inside these, classes only colour the text.
+_CODE = frozenset("code kbd pre samp".split())
 _PUNCTUATION = ".,;:!?。，、！？।،"
 
-_ARTICLE_WEIGHT, _MAIN_WEIGHT = 9.0, 3.0
-# The share of a container's evidence that crosses to another part of its article, and elsewhere.
+# The share of a container's evidence that crosses to another part of its text, and elsewhere.
 _WITHIN, _ACROSS = 0.8, 0.15
+# The share of a block's score that carries past a stretch of links or furniture.
+_PAST = 0.65
+# About the score of one plain sentence. Furniture has to match it even on a page without one.
+_SENTENCE = 20.0
 
-_LABEL = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display:\s*none|aria-hidden=["']?true""", re.I)
-
-
-class _Hints(NamedTuple):
-    """What a tag says of itself: its marks of furniture, its weight, or else its first class."""
-
-    furniture: set[str]
-    weight: float = 0.0
-    label: str = ""
+HintsOf = Callable[[Element], Hints]
 
 
 class _Step(NamedTuple):
+    """``boost`` and ``damping`` are the strongest on the way from the root."""
+
     tag: str
     label: str = ""
-    weight: float = 1.0
+    boost: float = 1.0
+    damping: float = 1.0
+    in_article: bool = False
     holds_blocks: bool = False
     position: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.damping < FAINT
+
+    @property
+    def weight(self) -> float:
+        return self.damping if self.is_furniture else self.damping * self.boost
+
 
 @dataclass(eq=False)
 class _Path:
@@ -89,14 +89,35 @@ class _Path:
     @property
     def is_container(self) -> bool:
         """A box without blocks is a paragraph, unless it stands alone in its page."""
-        if self.parent is None or self.step.tag not in _CONTAINERS:
+        if self.parent is None or self.step.tag not in CONTAINERS:
             return self.parent is None
         apart = self.step.tag not in ("div", "td") or self.step.label or not self.parent.parent
         return self.step.holds_blocks or bool(apart and self.occurrences == 1)
 
+    @property
+    def unlinked(self) -> float:
+        """1 up to half of the text in links, and less from there on."""
+        return min(2 * self.length / (self.length + self.linked), 1.0)
+
+
+class _Place(NamedTuple):
+    """Where an element's text goes. ``damping`` is that of the inline elements around it."""
+
+    path: _Path
+    damping: float = 1.0
+    linked: bool = False
+    in_code: bool = False
+
 
-def main_text(markup: Column | str, threshold: float = 0.4) -> Column:
-    """The article of each page: the paths that score ``threshold`` times the best, or more.
+class _Block(NamedTuple):
+    path: _Path
+    runs: list[tuple[str, _Place]]
+
+
+def main_text(
+    markup: Column | str, threshold: float = 0.4, words: ClassWords = COMMON_WORDS
+) -> Column:
+    """The article of each page: the blocks that score ``threshold`` times the best, or more.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by a line feed; ``<br>`` ends a block. Broken markup is read leniently, and
@@ -104,66 +125,74 @@ def main_text(markup: Column | str, threshold: float = 0.4) -> Column:
     """
 
     def extract_all(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(page or "", threshold) for page in pages.to_pylist()], pa.string())
+        texts = [extract(page or "", threshold, words) for page in pages.to_pylist()]
+        return pa.array(texts, pa.string())
 
     return text_function(lambda: extract_all, "string")(markup)
 
 
-def extract(markup: str, threshold: float = 0.4) -> str:
-    page = Page(markup)
-    paths, places = _trace(page)
+def extract(markup: str, threshold: float = 0.4, words: ClassWords = COMMON_WORDS) -> str:
+    page, hints = Page(markup), cache(words.hints)
+    paths, places = _trace(page, lambda element: hints(element.name, element.attributes))
     blocks = _aggregate(page, places)
-    scores = _scores(paths)
-    least = threshold * max(scores.values(), default=0)
-    return "\n".join(text for path, text in blocks if scores.get(path, 0) >= least > 0)
+    scores = _in_page_order([block.path for block in blocks], _evidence(paths))
+    best, lines = max(scores, default=0), []
+    for (path, runs), score in zip(blocks, scores):
+        least = threshold * max(best, _SENTENCE * path.step.is_furniture)
+        if score >= least > 0:
+            lines.append(_joined(text for text, place in runs if score * place.damping >= least))
+    return "\n".join(filter(None, lines))
+
 
+def _joined(texts: Iterable[str]) -> str:
+    return " ".join("".join(texts).split())
 
-def _trace(page: Page) -> tuple[list[_Path], dict[Element, tuple[_Path, bool]]]:
-    """The page's paths, parents first, and each element's path and whether it is in a link."""
-    paths, (headed, wrappers) = [_Path(_Step("body"), None, occurrences=1)], _outline(page)
-    places, hints_of = {page.elements[0]: (paths[0], False)}, cache(_hints)
+
+def _trace(page: Page, hints_of: HintsOf) -> tuple[list[_Path], dict[Element, _Place]]:
+    """The page's paths, parents first, and each element's place."""
+    paths, (headed, wrappers) = [_Path(_Step("body"), None, 1)], _outline(page, hints_of)
+    places = {page.elements[0]: _Place(paths[0])}
     for position, element in enumerate(page.elements[1:]):
-        path, linked = places[element.parent]
-        if not path.step.weight:
-            places[element] = path, linked
+        path, damping, linked, in_code = places[element] = places[element.parent]
+        if not path.step.damping:
             continue
-        hints = hints_of(element.name, element.attributes)
-        if element in wrappers:
-            hints = hints._replace(furniture=set())
-        if element is headed:
-            hints = _Hints(set() if hints.weight else hints.furniture, _ARTICLE_WEIGHT)
-        if element.is_block or hints.furniture:
-            step = _step(element, position, path.step.weight, hints)
+        hints = wrappers.get(element) or hints_of(element)
+        if in_code and hints.damping:
+            hints = Hints()
+        if element.is_block:
+            hints = hints._replace(damping=min(hints.damping, damping)) if damping < 1 else hints
+            step = _step(element, position, path.step, hints, element is headed)
             if step not in path.children:
                 paths.append(path.children.setdefault(step, _Path(step, path)))
-            path = path.children[step]
+            path, damping = path.children[step], 1.0
             path.occurrences += 1
-        places[element] = path, linked or element.is_link
+        elif hints.damping < LIKELY:
+            damping = min(damping, hints.damping)
+        in_code = in_code or element.name in _CODE
+        places[element] = _Place(path, damping, linked or element.is_link, in_code)
     return paths, places
 
 
-def _aggregate(page: Page, places: dict[Element, tuple[_Path, bool]]) -> list[tuple[_Path, str]]:
-    """Add every block's figures to its path, and return the path and text of each block."""
-    blocks = []
-    for runs in page.blocks:
-        shown = [(text, *places[inside]) for text, inside in runs if places[inside][0].step.weight]
-        if joined := " ".join("".join(text for text, _, _ in shown).split()):
-            path = shown[0][1]
-            linked = min(sum(len(text) for text, _, link in shown if link), len(joined))
-            linked = 0 if path.step.tag in _HEADINGS else linked
-            path.linked += linked
-            path.length += len(joined) - linked
-            path.punctuation += sum(map(joined.count, _PUNCTUATION)) * (1 - linked / len(joined))
-            blocks.append((path, joined))
-    return blocks
+def _step(element: Element, position: int, outer: _Step, hints: Hints, headed: bool) -> _Step:
+    tag, named = element.name, hints.boost == ARTICLE
+    boost, damping = ARTICLE if headed else max(hints.boost, outer.boost), hints.damping
+    if (headed and hints.boost > 1) or (tag == "footer" and outer.tag == "blockquote"):
+        damping = 1.0
+    damping = min(damping, outer.damping, hints.as_header if boost == 1 else 1.0)
+    weights = boost, damping, named or outer.in_article
+    if tag not in CONTAINERS:
+        return _Step(tag, "", *weights, False, position * (tag in _LISTS))
+    label = "" if headed else hints.label
+    distinct = element.holds_blocks and not label and damping >= FAINT
+    return _Step(tag, label, *weights, element.holds_blocks, position * distinct)
 
 
-def _outline(page: Page) -> tuple[Element | None, set[Element]]:
-    """The container of the headline and the text below it, and the wrappers of the article.
+def _outline(page: Page, hints_of: HintsOf) -> tuple[Element | None, dict[Element, Hints]]:
+    """The container of the headline and the text below it, and the hints of the article's wrappers.
 
     The headline is the longest ``h1`` that is not a site's name in its masthead. Wrappers lie
-    around ``main``, or hold most of the page's text and are a form or lie around an ``h1``. They
-    are no furniture, even with a class such as ``has-sidebar``.
+    around the main column or a lone, long article, or hold most of the page's text and are a form
+    or lie around an ``h1``. Whatever their names say, they are no furniture.
     """
     lengths, root = Counter(), page.elements[0]
     for runs in page.blocks:
@@ -178,79 +207,122 @@ def _outline(page: Page) -> tuple[Element | None, set[Element]]:
         return max(elements, key=lengths.__getitem__, default=root)
 
     def around(element: Element) -> list[Element]:
-        return [outer for outer in element.ancestors() if outer.name in _CONTAINERS]
+        return [outer for outer in element.ancestors() if outer.name in CONTAINERS]
 
     def in_masthead(heading: Element) -> bool:
-        hints = _hints(heading.parent.name, heading.parent.attributes)
-        return bool(hints.furniture) and not hints.weight
+        hints = hints_of(heading.parent)
+        return min(hints.damping, hints.as_header) < FAINT and hints.boost == 1
+
+    def is_long_article(box: Element) -> bool:
+        is_long = lengths[box] > lengths[root] / 10 and articles_in[box.parent] < 2
+        return is_long and hints_of(box).boost == ARTICLE and hints_of(box).damping >= FAINT
 
+    articles_in = Counter(box.parent for box in named["article"])
     headline = longest(heading for heading in named["h1"] if not in_masthead(heading))
     headed = next((box for box in around(headline) if lengths[box] > 2 * lengths[headline]), None)
+    article = longest(filter(is_long_article, around(headline) or named["article"] or named["div"]))
     suspects = [*around(longest(named["h1"])), *named["form"]]
     large = (box for box in suspects if lengths[box] > lengths[root] / 2)
-    return headed, {*around(longest(named["main"])), *large}
-
-
-def _hints(tag: str, attributes: str) -> _Hints:
-    labels = {name.lower(): value.strip("\"'") for name, value in _LABEL.findall(attributes)}
-    words = {word.lower() for value in labels.values() for word in _LABEL_WORD.findall(value)}
-    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) | {*_HIDDEN.findall(attributes)}
-    if tag not in _CONTAINERS:
-        return _Hints(marks)
-    if {tag, *words} & _ARTICLE_WORDS:
-        return _Hints(marks, _ARTICLE_WEIGHT)
-    if {tag, *words} & _MAIN_WORDS:
-        return _Hints(marks, _MAIN_WEIGHT)
-    return _Hints(marks, label="".join(labels.get("class", "").split()[:1]))
-
-
-def _step(element: Element, position: int, inherited: float, hints: _Hints) -> _Step:
-    if hints.furniture == {"header"} and inherited > 1:
-        return _Step("header", weight=inherited)
-    if hints.furniture:
-        return _Step(element.name, weight=0.0)
-    if element.name not in _CONTAINERS:
-        return _Step(element.name, "", inherited, False, position * (element.name in _LISTS))
-    distinct, weight = element.holds_blocks and not hints.label, max(hints.weight, inherited)
-    return _Step(element.name, hints.label, weight, element.holds_blocks, position * distinct)
-
-
-def _scores(paths: list[_Path]) -> dict[_Path, float]:
-    """The smoothed and fused evidence of every path that holds unlinked text."""
+    wrappers = {box: Hints(1.0, 1.0, *hints_of(box)[2:]) for box in (*large, *around(article))}
+    tagged = next((box for box in around(headline) if box.name == "article"), root)
+    for box in (*around(longest(named["main"])), *around(tagged)):
+        wrappers[box] = Hints(boost=min(hints_of(box).boost, MAIN))
+    return headed, wrappers
+
+
+def _aggregate(page: Page, places: dict[Element, _Place]) -> list[_Block]:
+    """Add every block's figures to its path, and return the blocks that have any."""
+    blocks = []
+    for runs in page.blocks:
+        placed = [(text, places[inside]) for text, inside in runs]
+        shown = [(text, place) for text, place in placed if place.path.step.damping]
+        plain = [(text, place) for text, place in shown if place.damping == 1]
+        if joined := _joined(text for text, _ in plain):
+            path = plain[0][1].path
+            linked = min(sum(len(text) for text, place in plain if place.linked), len(joined))
+            linked = 0 if path.step.tag in HEADINGS else linked
+            path.linked += linked
+            path.length += len(joined) - linked
+            path.punctuation += sum(map(joined.count, _PUNCTUATION)) * (1 - linked / len(joined))
+            blocks.append(_Block(path, shown))
+    return blocks
+
+
+def _evidence(paths: list[_Path]) -> dict[_Path, float]:
+    """The smoothed and fused ratios of every path."""
     container: dict[_Path, _Path] = {}
     for path in paths:
         container[path] = path if path.is_container else container[path.parent]
     lengths = _smoothed(container, {path: path.length for path in paths})
     marks = _smoothed(container, {path: path.punctuation for path in paths})
-
-    def fused(path: _Path) -> float:
-        unlinked = min(2 * path.length / (path.length + path.linked), 1.0)
-        return lengths[path] ** 0.75 * (path.step.weight + marks[path]) ** 0.25 * unlinked
-
-    return {path: fused(path) for path in paths if path.length}
+    return {p: lengths[p] ** 0.75 * (p.step.weight + marks[p]) ** 0.25 for p in lengths}
 
 
 def _smoothed(container: dict[_Path, _Path], amounts: dict[_Path, float]) -> dict[_Path, float]:
-    """Pool the ratios of each container's paths, and spread them over the tree with decay."""
-    inner = [path for path, own in container.items() if own is path and path.parent]
-    pooled = Counter()
-    for path, box in container.items():
-        pooled[box] += amounts[path] * path.step.weight / box.occurrences
-    below = pooled.copy()
-    for box in reversed(inner):
-        outer = container[box.parent]
+    """Pool the ratios of each container's paths, and spread them over the tree with decay.
+
+    A box that stands among paragraphs inherits their evidence in full. What a container only has
+    from one of its boxes reaches the others as far as they are parts of one text.
+    """
+    shown = {path: box for path, box in container.items() if path.step.damping}
+    nested = [(box, shown[box.parent]) for box, own in shown.items() if own is box and box.parent]
+    direct = Counter()
+    for path, box in shown.items():
+        direct[box] += amounts[path] * path.step.weight / box.occurrences
+    pooled, below = direct.copy(), direct.copy()
+    for box, outer in reversed(nested):
         below[outer] = max(below[outer], _WITHIN * below[box])
         pooled[outer] = max(pooled[outer], _closeness(box, outer) * pooled[box])
-    for box in inner:
-        outer = container[box.parent]
-        pooled[box] = max(pooled[box], _closeness(box, outer) * pooled[outer])
-    # A headline often stands outside the container of the text that it heads.
-    return {
-        path: max(pooled[box], below[box] if path.step.tag == "h1" else 0)
-        for path, box in container.items()
-    }
+    for box, outer in nested:
+        left = box.step.damping / outer.step.damping
+        if outer.parent and box.step.tag != "article":
+            direct[box] = max(direct[box], left * direct[outer])
+        pooled[box] = max(pooled[box], direct[box], left * _closeness(box, outer) * pooled[outer])
+
+    def of(path: _Path, box: _Path) -> float:
+        # A headline often stands outside the container of the text that it heads.
+        amount = max(pooled[box], below[box] if path.step.tag == "h1" else 0)
+        return amount * path.step.damping / box.step.damping
+
+    return {path: of(path, box) for path, box in shown.items()}
 
 
 def _closeness(box: _Path, outer: _Path) -> float:
-    is_part = box.step.tag == "section" or (box.step.tag == "div" and not box.step.label)
-    return _WITHIN if is_part and outer.step.weight == _ARTICLE_WEIGHT else _ACROSS
+    tag, unnamed = box.step.tag, not box.step.label
+    if outer.step.in_article and tag != "article":
+        return 1.0
+    if outer.step.boost == ARTICLE:
+        return _WITHIN if tag == "section" or (tag == "div" and unnamed) else _ACROSS
+    return _WITHIN if tag == "section" and unnamed and outer.parent else _ACROSS
+
+
+def _in_page_order(order: list[_Path], evidence: dict[_Path, float]) -> list[float]:
+    """The score of each block, given the blocks' paths."""
+
+    def of_prose_before(paths: Iterable[_Path]) -> Iterator[float]:
+        carried, previous = 0.0, None
+        for path in paths:
+            if path is not previous and previous and _interrupts(previous):
+                carried *= _PAST
+            yield carried
+            if path.punctuation and path.step.tag not in HEADINGS:
+                carried = max(carried, evidence[path] * path.unlinked)
+            previous = path
+
+    scores, score, unheaded = [], 0.0, 0.0
+    backwards = order[::-1]
+    sides = zip([*of_prose_before(order)][::-1], of_prose_before(backwards))
+    for path, enclosed in zip(backwards, map(min, sides)):
+        # A heading borrows from the next block, and a headline from all text that has no heading.
+        is_heading = path.step.tag in HEADINGS and not path.step.is_furniture
+        headed = max(score, unheaded * (path.step.tag == "h1")) * is_heading
+        lent = max(enclosed, _WITHIN * headed) * path.step.damping
+        # Links count against a block, unless both tree and order put it in the midst of the text.
+        score = max(max(evidence[path], lent) * path.unlinked, min(evidence[path], enclosed))
+        unheaded = 0.0 if is_heading else max(unheaded, score)
+        scores.append(score)
+    return scores[::-1]
+
+
+def _interrupts(path: _Path) -> bool:
+    return path.step.is_furniture or path.unlinked < 1

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfloom.llm.html_hints import ClassWords
 from shelfloom.llm.main_text import extract, main_text
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
@@ -64,6 +65,97 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract(page).split("\n") == [TITLE, A, B, C]
 
 
+# The other layouts set a text beside the article, or into it, that only its name tells apart.
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - {"classes", "long site name"}))
+def test_the_ratios_find_the_article_without_any_class_words(layout):
+    assert extract(LAYOUTS[layout], words=ClassWords()).split("\n") == [TITLE, A, B, C]
+
+
+# Each frame holds a headline and a body.
+FRAMES = [
+    "<article><h1>{}</h1>{}</article>",
+    '<article class="post tag-social-media"><h2>{}</h2>{}</article>',
+    '<div class="content-with-sidebar"><h2>{}</h2>{}</div>',
+    '<article><h1>{}</h1><div class="entry-content has-share-buttons">{}</div></article>',
+    '<div class="content-sidebar-wrap"><article><h2>{}</h2>{}</article></div>',
+    '<article><header><h2>{}</h2></header><div class="k1"><div class="k2">{}</div></div></article>',
+    '<main><div class="hero"><h1>{}</h1></div><div class="rich-text">{}</div></main>',
+    '<div class="k3"><h2 class="section-header">{}</h2>{}</div>',
+    '<div class="k4"><h1>{}</h1></div><div class="builder-widget-container">{}</div>',
+]
+PARTS = [
+    '<section id="related-work"><p>{}</p></section>',
+    '<h2 id="side-effects">{}</h2>',
+    '<h2 id="comments">{}</h2>',
+    '<div class="wp-block-group"><p>{}</p></div>',
+    '<div class="highlight"><pre>{}</pre></div>',
+    "<table><tr><td><p>{}</p></td></tr></table>",
+    '<div class="scroll"><table><thead><tr class="header"><th>{}</table></div>',
+    '<pre><code><span class="hljs-comment">{}</span></code></pre>',
+    '<pre><button>Copy</button><span class="token comment">{}</span></pre>',
+    '<div class="side-by-side"><div><div><div><div><div><p>{}</div></div></div></div></div></div>',
+    "<figure><img src=x><figcaption>{}</figcaption></figure>",
+    "<blockquote><footer>{}</footer></blockquote>",
+    "<details><summary>{}</summary></details>",
+    "<ol><li><div><p>{}</p></div></ol>",
+]
+INTRUDERS = [
+    f'<div class="ad">{OTHER}</div>',
+    f'<div class="ad-leaderboard"><p>{REMARK}</p></div>',
+    f'<div class="share-buttons">Share this:<ul>{LINKS}</ul></div>',
+    f'<p class="newsletter-pitch">{OTHER}</p>',
+    f'<section id="comments"><h2>Comments</h2>{f"<article><p>{A}</p></article>" * 4}</section>',
+    f"<aside><p>{REMARK}</p></aside>",
+    f"<form><p>{OTHER}</p></form>",
+]
+SURROUNDINGS = [
+    f'<div class="q1"><ul>{LINKS}</ul></div>',
+    f'<div class="q2"><h3>More</h3><p>{OTHER}</p><ul>{LINKS}</ul></div>',
+    f'<div id="cookie-banner">{REMARK}</div>',
+    f'<div class="sidebar"><p>{A}</p><p>{C}</p></div>',
+    *INTRUDERS,
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_no_part_of_an_article_is_lost_wherever_it_stands(frame):
+    for part in PARTS:
+        for place in range(3):
+            lines, markup = [A, C], [f"<p>{A}</p>", f"<p>{C}</p>"]
+            lines.insert(place, "x = 1")
+            markup.insert(place, part.format("x = 1"))
+            page = SURROUNDINGS[0] + frame.format(TITLE, "".join(markup)) + SURROUNDINGS[1]
+            assert extract(page).split("\n") == [TITLE, *lines], part
+
+
+def test_random_pages_give_back_the_article_that_they_were_built_around():
+    rng, wrong = random.Random(5), []
+    for _ in range(1000):
+        lines = [sentences(rng.random(), rng.randint(3, 8)) for _ in range(rng.randint(2, 6))]
+        blocks = [(line, f"<p>{line}</p>") for line in lines]
+        blocks += [(f"Part {n}", rng.choice(PARTS).format(f"Part {n}")) for n in range(3)]
+        blocks += [("", intruder) for intruder in rng.sample(INTRUDERS, 2)]
+        rng.shuffle(blocks)
+        lines, markup = zip(*blocks)
+        before, after = ("".join(rng.sample(SURROUNDINGS, 3)) for _ in range(2))
+        page = before + rng.choice(FRAMES).format(TITLE, "".join(markup)) + after
+        wrong += [page] * (extract(page).split("\n") != [TITLE, *filter(None, lines)])
+    assert len(wrong) <= 10, wrong[0]
+
+
+def test_page_order_joins_what_the_tree_keeps_apart():
+    code = '<div class="highlight"><pre>x = 1</pre></div>'
+    apart = f'<div class="t1"><p>{A}</p></div>{code}<div class="t2"><p>{C}</p></div>{code}'
+    assert extract(apart, words=ClassWords()).split("\n") == [A, "x = 1", C]
+    sources = f"<div><p>{A}</p><ul>{LINKS}</ul><p>{C}</p><ul>{LINKS}</ul></div>"
+    assert extract(sources).split("\n") == [A, *(f"Section {n}" for n in range(9)), C]
+
+
+def test_a_name_only_weighs_and_enough_text_outweighs_it():
+    assert extract(f'<p>Hi</p><div class="sidebar">{BODY * 9}</div>').count(A) == 9
+    assert extract(f'<div class="sidebar">{OTHER}</div><article></article>') == ""
+
+
 def test_text_is_decoded_once_and_inline_markup_adds_no_space():
     page = """<p title="a>b"> 1 < 2 &amp;amp; caf&eacute;&#x21;&nbsp;\n un<b>bro</b>ken,
         <a href=/x>linked</a> &lt;p&gt;<span class="ad">Buy!</span> </p>"""
