@@ -1,40 +1,56 @@
 """Chat formatting: repair each conversation's roles at minimum cost, then render it.
 
-A conversation is worked on in *parts* of a bounded number of turns. For one of several parts, each
-part first reports its cheapest cost between any two states of the automaton. The same dynamic
-programme over those small tables fixes the state at every border, and the parts are then repaired
-and rendered independently, at the same total cost as in one piece.
+Only roles and text lengths reach Python, which repairs a whole batch of conversations at once and
+says what stands before each turn. Spark puts that and the texts together.
+
+A very long conversation is worked on in *parts*. Each first reports its cheapest path between any
+two states of the automaton. Those small tables fix the state at every border, with the same order
+of ties as within a part, so the parts' texts join to exactly the text of one piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.llm.batches import binaries, borders_of, list_lengths, lists, owners, sums
+from shelfloom.llm.chat_parts import OPTIONS, PART, cheapest_labels, gathered, split_chats
 from shelfloom.llm.role_repair import (
     ASSISTANT,
+    END,
+    FOREIGN,
+    NEVER,
     START,
     STATES,
     SYSTEM,
+    UNNAMED,
     USER,
     Move,
     RepairCosts,
     cheapest_paths,
 )
-from shelfloom.plans.ordering import number_rows
-from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.staging import stage
 
-# The names that chat datasets give to the three roles.
+# The names that chat datasets give to the three roles. The first of each is the one rendered.
 ROLE_NAMES = {
     SYSTEM: ("system", "developer"),
     USER: ("user", "human", "prompter"),
-    ASSISTANT: ("assistant", "bot", "model"),
+    ASSISTANT: ("assistant", "bot", "gpt", "model"),
 }
 
-_RENDERED = """text string, n_turns long, n_messages long, n_merged long, n_relabelled long,
+# A part's label names the states in which it starts and stops.
+_ENDS = np.array([*product(STATES, STATES)])
+_LABELS = [f"{start}{stop}" for start, stop in _ENDS]
+_JOINS = {(x, y): x[0] + y[1] for x, y in product(_LABELS, _LABELS) if x[1] == y[0]}
+_WHOLE = f"{START}{ASSISTANT}"
+
+_LAYOUT = """leads array<string>, n_turns long, n_messages long, n_merged long, n_relabelled long,
     n_inserted long, cost long, assistant_spans array<struct<start: long, end: long>>"""
 
 
@@ -64,110 +80,100 @@ def format_chats(
 
     The columns are ``conv_id, part, text``, the counts of turns, messages and repairs, their
     ``cost``, and ``assistant_spans``: what the assistant wrote, in code points of ``text``, for a
-    loss mask. A conversation of more than ``part_turns`` turns has a row per ``part``, counted from
-    0, and their texts end to end are its rendering.
+    loss mask. A turn that names any other role, such as a tool, is never in it. A conversation of
+    more than ``part_turns`` turns, or of megabytes, has a row per ``part``, counted from 0. Their
+    texts end to end are its rendering, whatever ``part_turns`` is.
 
     No turn is dropped. Turns are ordered by ``turn`` with nulls last, then by role as in a legal
     conversation, then by text; a repeated row is another turn of the same role. Roles are matched
-    in any case, and a null or unknown one takes the label that fits best. A null text is empty, and
-    the rows with a null ``conv_id`` are one conversation. An empty table gives no rows.
+    in any case, and a null or unknown one takes the label that fits best. Of equally cheap repairs,
+    the one wins that has the earlier of system, user and assistant where they first differ. A null
+    text is empty, and the rows with a null ``conv_id`` are one conversation. An empty table gives
+    no rows.
     """
-    spoken = F.lower(F.trim("role"))
-    role = F.coalesce(*(F.when(spoken.isin(*names), role) for role, names in ROLE_NAMES.items()))
-    turn = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        F.array_position(F.lit(list(STATES)), role).alias("rank"),
-        F.ifnull("text", F.lit("")).alias("text"),
-        role.alias("role"),
+    spoken = F.lower(F.trim(F.ifnull("role", F.lit(""))))
+    known = (F.when(spoken.isin(*names), role) for role, names in ROLE_NAMES.items())
+    symbol = F.coalesce(*known, F.when(spoken == "", UNNAMED).otherwise(FOREIGN))
+    text = F.replace(F.ifnull("text", F.lit("")), F.lit(template.marker), F.lit(template.escaped))
+    turn = F.struct(F.isnull("turn"), "turn", symbol.alias("symbol"), text.alias("text"))
+    whole, cut = split_chats(turns, turn, part_turns)
+
+    moves, parts = costs.moves(), gathered(whole).withColumn("label", F.lit(_WHOLE))
+    if cut is not None:
+        long = stage(gathered(cut))
+        labels = cheapest_labels(long.withColumn("options", _options(moves)), _JOINS, [_WHOLE])
+        parts = parts.unionByName(long.join(labels, PART))
+    pieces = F.zip_with("layout.leads", "turns.text", lambda lead, own: F.concat_ws("", lead, own))
+    return (
+        parts.withColumn("layout", _layout(moves, template))
+        .select("chat.conv_id", "part", F.array_join(pieces, "").alias("text"), "layout.*")
+        .drop("leads")
     )
-    # In a struct, the null id joins like any other.
-    rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
-    long = stage_measured(rows.groupBy("chat").count().where(F.col("count") > part_turns))
-    states = F.lit([START, ASSISTANT])
-    whole = {"part": F.lit(0).cast("bigint"), "last": F.lit(True), "states": states}
-    parts = _gathered(rows.join(long.as_lookup(), "chat", "left_anti"), "chat").withColumns(whole)
-    if long.count:
-        parts = parts.unionByName(_in_parts(rows.join(long.as_lookup(), "chat"), costs, part_turns))
-
-    @F.udf(_RENDERED, useArrow=True)
-    def render(turns: list[Row], states: list[str], last: bool) -> dict:
-        entry, exit_state = states
-        steps = costs.steps([turn["role"] for turn in turns], last)
-        return _render(turns, entry, cheapest_paths(steps, entry)[exit_state][1], template)
-
-    rendered = parts.select("chat.conv_id", "part", render("turns", "states", "last").alias("out"))
-    return rendered.select("conv_id", "part", "out.*")
-
-
-def _gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-
-
-def _in_parts(rows: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
-    """Cut long conversations into parts, each with the ``states`` in which it starts and ends."""
-
-    @F.udf("array<array<struct<cost: long, state: string>>>", useArrow=True)
-    def crossings(roles: list[str | None], last: bool) -> list[list[tuple]]:
-        ends = (cheapest_paths(costs.steps(roles, last), entry) for entry in STATES)
-        return [[(cost, state) for state, (cost, _) in paths.items()] for paths in ends]
-
-    @F.udf("array<array<string>>", useArrow=True)
-    def borders(tables: list[list[list[Row]]]) -> list[list[str]]:
-        steps = ({s: [Move(*way) for way in ways] for s, ways in zip(STATES, t)} for t in tables)
-        states = [START, *(move.state for move in cheapest_paths(steps, START)[ASSISTANT][1])]
-        return [states[at : at + 2] for at in range(len(tables))]
-
-    # Equal rows differ in ``copy``, so that even a flood of them is cut into even ranges.
-    distinct = stage(rows.withColumn("copy", F.monotonically_increasing_id()))
-    numbered = number_rows(distinct, "place", within=["chat"], order=["turn", "copy"])
-    part, last_part = (F.floor((F.col(name) - 1) / part_turns) for name in ("place", "count"))
-    last = (part == last_part).alias("last")
-    parts = stage(_gathered(numbered, "chat", part.alias("part"), last))
-    tables = parts.select("chat", "part", crossings("turns.role", "last").alias("ways"))
-    in_order = F.sort_array(F.collect_list(F.struct("part", "ways"))).ways
-    chosen = tables.groupBy("chat").agg(in_order.alias("tables"))
-    states = chosen.select("chat", F.posexplode(borders("tables")).alias("part", "states"))
-    return parts.join(states, ["chat", "part"])
-
-
-def _render(turns: list[Row], entry: str, moves: list[Move], template: Template) -> dict:
-    pieces, spans, length = [], [], 0
-    for piece, by_assistant in _pieces(turns, entry, moves, template):
-        if by_assistant and piece:
-            spans.append((length, length + len(piece)))
-        pieces.append(piece)
-        length += len(piece)
-    merged, inserted = sum(m.merged for m in moves), sum(len(m.inserted) for m in moves)
-    return {
-        "text": "".join(pieces),
-        "n_turns": len(turns),
-        "n_messages": len(turns) - merged + inserted,
-        "n_merged": merged,
-        "n_relabelled": sum(turn["role"] != move.state for turn, move in zip(turns, moves)),
-        "n_inserted": inserted,
-        "cost": sum(move.cost for move in moves),
-        "assistant_spans": spans,
-    }
 
 
-def _pieces(
-    turns: list[Row], state: str, moves: list[Move], template: Template
-) -> Iterator[tuple[str, bool]]:
-    """The pieces of a part's text, and whether the assistant wrote each.
+def _to_the_end(values: Column, at_end: int) -> Column:
+    return F.when(F.col("last"), F.array_append(values, at_end)).otherwise(values)
 
-    A message is closed only when the next begins, since a turn of the next part may be merged into
-    it. The move after the last turn, if there is one, ends the conversation.
-    """
-    for turn, move in zip([*turns, None], moves):
-        if move.merged:
-            yield template.between_merged, move.state == ASSISTANT
-        elif state != START:
-            yield template.closing, False
-        for role in move.inserted:
-            yield template.opening.format(role=role) + template.closing, False
-        if turn is not None:
-            if not move.merged:
-                yield template.opening.format(role=move.state), False
-            yield turn["text"].replace(template.marker, template.escaped), move.state == ASSISTANT
-        state = move.state
+
+def _options(moves: list[Move]) -> Column:
+    """A part's labels with their least costs, in the order of the paths that achieve them."""
+
+    @F.arrow_udf(OPTIONS)
+    def options(parts: pa.Array) -> pa.Array:
+        symbols, lengths = parts.flatten().to_numpy(), list_lengths(parts)
+        found = []
+        for label, ends in zip(_LABELS, _ENDS):
+            costs, taken = cheapest_paths(moves, symbols, lengths, np.tile(ends, (len(parts), 1)))
+            paths = binaries(taken.astype(np.uint8), borders_of(lengths)).to_pylist()
+            found.append([(path, label, cost) for path, cost in zip(paths, costs.tolist())])
+        return pa.array(
+            [{"label": label, "cost": cost} for _, label, cost in sorted(own) if cost < NEVER]
+            for own in zip(*found)
+        )
+
+    return options(_to_the_end(F.col("turns.symbol"), END))
+
+
+def _layout(moves: list[Move], template: Template) -> Column:
+    """The ``leads`` that stand before a part's turns, its figures and its assistant's spans."""
+    leads = pa.array(_lead(move, template) for move in moves)
+    by_move = {
+        "n_turns": [m.symbol != END for m in moves],
+        "n_messages": [(m.symbol != END) - m.merged + len(m.inserted) for m in moves],
+        "n_merged": [m.merged for m in moves],
+        "n_relabelled": [m.symbol not in (m.target, END) for m in moves],
+        "n_inserted": [len(m.inserted) for m in moves],
+    }
+    in_mask = np.array([m.target == ASSISTANT and m.symbol in (ASSISTANT, UNNAMED) for m in moves])
+    joints = len(template.between_merged) * np.array(by_move["n_merged"])
+
+    @F.arrow_udf(_LAYOUT)
+    def layout(parts: pa.Array, text_lengths: pa.Array, labels: pa.Array) -> pa.Array:
+        lengths, widths = list_lengths(parts), text_lengths.flatten().to_numpy()
+        ends = _ENDS[pc.index_in(labels, pa.array(_LABELS)).to_numpy()]
+        costs, taken = cheapest_paths(moves, parts.flatten().to_numpy(), lengths, ends)
+        borders = borders_of(lengths)
+        written = borders_of(pc.utf8_length(leads).to_numpy()[taken] + widths)
+        end = written[1:] - written[borders[owners(lengths)]]
+        spans = pa.StructArray.from_arrays([end - widths - joints[taken], end], ["start", "end"])
+        masked = in_mask[taken] & (widths > 0)
+        columns = {
+            "leads": lists(leads.take(taken), lengths),
+            **{name: sums(np.take(each, taken), borders) for name, each in by_move.items()},
+            "cost": costs,
+            "assistant_spans": lists(spans.filter(masked), sums(masked, borders)),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    text_lengths = F.transform("turns", lambda turn: F.length(turn.text))
+    return layout(_to_the_end(F.col("turns.symbol"), END), _to_the_end(text_lengths, 0), "label")
+
+
+def _lead(move: Move, template: Template) -> str:
+    """A message is closed only when the next begins, since a later turn may be merged into it."""
+    if move.merged:
+        return template.between_merged
+    opening = {role: template.opening.format(role=names[0]) for role, names in ROLE_NAMES.items()}
+    empty_turns = "".join(opening[role] + template.closing for role in move.inserted)
+    own = "" if move.symbol == END else opening.get(move.target, "")
+    return template.closing * (move.state != START) + empty_turns + own

@@ -14,6 +14,7 @@ from shelfloom.plans.ordering import in_blocks, running_totals
 from shelfloom.plans.staging import stage, stage_measured
 
 PART = ["chat", "part"]
+OPTIONS = "array<struct<label: string, cost: long>>"
 
 # A turn counts once more for each time that its text holds this many bytes.
 _TURN_BYTES = 4096

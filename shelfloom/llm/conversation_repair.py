@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfloom.llm.batches import text_function
-from shelfloom.llm.chat_parts import PART, cheapest_labels, gathered, split_chats
+from shelfloom.llm.chat_parts import OPTIONS, PART, cheapest_labels, gathered, split_chats
 from shelfloom.llm.weighted_cyk import Cell, Parser
 from shelfloom.plans.staging import stage
 
@@ -49,7 +49,6 @@ _CHART_ROWS = 12
 
 _SPACE, _SENTENCE_ENDS = " \t\n\v\f\r", ".!?"
 _PLAN = "cost long, audit string, turns array<struct<row: int, role: string, edit: string>>"
-_OPTIONS = "array<struct<label: string, cost: long>>"
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,7 @@ def _parts_of_long_chats(rows: DataFrame, costs: EditCosts) -> DataFrame:
     firsts = rows.groupBy(*said).agg(F.min("place").alias("place"), F.lit(True).alias("first"))
     known = rows.join(firsts.select("chat", "place", "first"), ["chat", "place"], "left")
     parts = stage(gathered(known.withColumn("turn", _with_fault(F.col("turn"), F.isnull("first")))))
-    options = _on_distinct(_options, costs, _OPTIONS)(_shape()).alias("options")
+    options = _on_distinct(_options, costs, OPTIONS)(_shape()).alias("options")
     labels = cheapest_labels(parts.select(*PART, options), _JOINS, _SOUND)
     final = F.element_at("turns", -1).withField("text", F.lit(""))
     handed_on = parts.select("chat", F.col("part") + 1, final).toDF(*PART, "before")

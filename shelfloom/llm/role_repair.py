@@ -1,32 +1,40 @@
-"""The cheapest repair of a sequence of roles, by dynamic programming over the legal turns.
+"""The cheapest repair of sequences of roles, by dynamic programming over the legal turns.
 
 A legal conversation has an optional system turn, then user and assistant in turn, and ends with
-the assistant. The automaton's state is the role of the last message.
+the assistant. The automaton's state is the role of the last message. A turn's *symbol* is the state
+of its role, or ``UNNAMED`` or ``FOREIGN``, and ``END`` follows a conversation's last turn.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
-START, SYSTEM, USER, ASSISTANT = STATES = "start", "system", "user", "assistant"
+import numpy as np
+
+from shelfloom.llm.batches import borders_of
+
+START, SYSTEM, USER, ASSISTANT = STATES = range(4)
+UNNAMED, _, _, _, FOREIGN, END = SYMBOLS = range(6)
 LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 
+# The cost of what cannot be done. Twice that still fits into 64 bits.
+NEVER = 1 << 61
+TABLE_SHAPE = len(SYMBOLS), len(STATES), len(STATES)
+
 
 class Move(NamedTuple):
-    """A way to take a turn: after ``inserted`` empty turns, as ``state``, or ``merged`` into it."""
+    """A way to take a turn: after ``inserted`` empty turns, or ``merged`` into the last message."""
 
-    cost: float
-    state: str
-    inserted: tuple[str, ...] = ()
+    symbol: int
+    state: int
+    target: int
+    cost: int
+    inserted: tuple[int, ...] = ()
     merged: bool = False
 
 
-Options = Mapping[str, Sequence[Move]]
-
-
 @dataclass(frozen=True)
 class RepairCosts:
     """Merging keeps who said what and is cheapest. ``label`` is for turns of an unknown role."""
@@ -36,58 +44,62 @@ class RepairCosts:
     relabel: int = 5
     label: int = 1
 
-    def options(self, role: str | None) -> Options:
-        """The moves open to a turn of ``role`` in each state."""
-
-        def naming(target: str) -> int:
-            return 0 if target == role else self.label if role is None else self.relabel
-
-        def moves(state: str) -> Iterable[Move]:
-            for target, inserted in _routes(state).items():
-                yield Move(naming(target) + self.insert * len(inserted), target, inserted)
-            if state != START:
-                yield Move(naming(state) + self.merge, state, merged=True)
-
-        return {state: list(moves(state)) for state in STATES}
-
-    def steps(self, roles: Iterable[str | None], ends: bool) -> list[Options]:
-        """The options of every turn and, if the conversation ``ends`` here, of its ending."""
-        by_role = {role: self.options(role) for role in {*roles}}
-        return [by_role[role] for role in roles] + [self._endings()] * ends
-
-    def _endings(self) -> Options:
-        missing = {state: (*_routes(state)[ASSISTANT], ASSISTANT) for state in STATES}
-        missing[ASSISTANT] = ()
-        return {s: [Move(self.insert * len(missing[s]), ASSISTANT, missing[s])] for s in STATES}
-
-
-def cheapest_paths(steps: Iterable[Options], entry: str) -> dict[str, tuple[float, list[Move]]]:
-    """For every state that ``steps`` can end in, the least cost from ``entry`` and its moves.
-
-    Of equally cheap paths, the first in the order of the options stays.
+    def moves(self) -> list[Move]:
+        """The cheapest move for each symbol, state and next state, in that nesting."""
+        return [self._move(*case) for case in product(SYMBOLS, STATES, STATES)]
+
+    def _move(self, symbol: int, state: int, target: int) -> Move:
+        case, between = (symbol, state, target), _routes(state).get(target)
+        if between is None or (symbol == END and target != ASSISTANT):
+            route = Move(*case, NEVER)
+        elif symbol == END:
+            missing = () if state == ASSISTANT else (*between, ASSISTANT)
+            route = Move(*case, self.insert * len(missing), missing)
+        else:
+            route = Move(*case, self._naming(symbol, target) + self.insert * len(between), between)
+        merge = Move(*case, self._naming(symbol, target) + self.merge, merged=True)
+        can_merge = state == target != START and symbol != END
+        return merge if can_merge and merge.cost <= route.cost else route
+
+    def _naming(self, symbol: int, target: int) -> int:
+        if symbol in (UNNAMED, FOREIGN):
+            return self.label
+        return 0 if symbol == target else self.relabel
+
+
+def cheapest_paths(
+    moves: list[Move], symbols: np.ndarray, lengths: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For many sequences end to end: each one's least cost, and the move that takes each symbol.
+
+    ``ends`` has a row per sequence, with the states in which it starts and stops. The sequences
+    advance in step, first backwards for the cost to go and then forwards. So of equally cheap paths
+    the one wins that has the lower state where they first differ, which no later turn can change.
     """
-    best: dict[str, tuple[float, tuple | None]] = {entry: (0, None)}
-    for options in steps:
-        following: dict[str, tuple[float, tuple | None]] = {}
-        for state, (cost, trail) in best.items():
-            for move in options[state]:
-                if cost + move.cost < following.get(move.state, (math.inf,))[0]:
-                    following[move.state] = cost + move.cost, (move, trail)
-        best = following
-    return {state: (cost, _unrolled(trail)) for state, (cost, trail) in best.items()}
-
-
-def _unrolled(trail: tuple | None) -> list[Move]:
-    moves = []
-    while trail:
-        move, trail = trail
-        moves.append(move)
-    return moves[::-1]
-
-
-def _routes(state: str) -> dict[str, tuple[str, ...]]:
+    table = np.reshape([move.cost for move in moves], TABLE_SHAPE)
+    order = np.argsort(-lengths, kind="stable")
+    starts, (state, exits) = borders_of(lengths)[order], ends[order].T.astype(np.int64)
+    running = [*enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))))]
+
+    to_go = np.where(exits[:, None] == STATES, 0, NEVER)
+    best_next = np.zeros((len(symbols), len(STATES)), np.int8)
+    for step, count in reversed(running):
+        at = starts[:count] + step
+        through = table[symbols[at]] + to_go[:count, None, :]
+        best_next[at], to_go[:count] = through.argmin(axis=2), through.min(axis=2, initial=NEVER)
+
+    costs, taken = np.zeros(len(order), np.int64), np.zeros((2, len(symbols)), np.int64)
+    costs[order] = to_go[np.arange(len(order)), state]
+    for step, count in running:
+        at = starts[:count] + step
+        taken[0, at] = state = state[:count]
+        taken[1, at] = state = best_next[at, state]
+    return costs, np.ravel_multi_index((symbols, *taken), TABLE_SHAPE)
+
+
+def _routes(state: int) -> dict[int, tuple[int, ...]]:
     """For every role that can follow ``state``, the fewest turns that must come between."""
-    routes: dict[str, tuple[str, ...]] = {}
+    routes: dict[int, tuple[int, ...]] = {}
     queue = [(role, ()) for role in LEGAL_NEXT[state]]
     for role, between in queue:
         if role not in routes:
