@@ -9,65 +9,45 @@ host, while a new host of a domain that is known to be bad inherits that name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from statistics import NormalDist
-from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.llm.hosts import ascii_lower, endings, label_count, split_url, with_domains
 from shelfloom.plans.joins import skew_join
 from shelfloom.plans.staging import stage, stage_measured
 
-# Widely used public suffixes of more than one label. Any other suffix is a host's last label.
-LONG_SUFFIXES = tuple(
-    """ac.uk co.uk gov.uk org.uk com.au net.au org.au com.ar com.br com.cn com.mx com.tr co.in co.jp
-    co.kr co.nz co.za blogspot.com github.io""".split()
-)
 LEVELS = ("suffix", "domain", "host")
 
 # Priors count as this many pages: where the data cannot tell, at least, and at most.
 _DEFAULT_STRENGTH, _MIN_STRENGTH, _MAX_STRENGTH = 10.0, 2.0, 1000.0
 
 
-@dataclass(frozen=True)
-class UrlRule:
+class UrlRule(NamedTuple):
     """Applies ``verdict`` to ``host`` and its subdomains, for paths that start with ``path``."""
 
     verdict: str
     host: str
     path: str = ""
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self) -> Column:
-        under = F.concat(F.lit("."), "host").endswith(f".{self.host}")
-        return under & F.col("path").startswith(self.path)
-
-
-def split_url(url: Column | str) -> tuple[Column, Column]:
-    """``host``, with A-Z in lower case, and ``path``. Both are empty without a ``://``."""
-    pattern = r"://([^/?#]*)([^?#]*)"
-    host, path = (F.ifnull(F.regexp_extract(url, pattern, group), F.lit("")) for group in (1, 2))
-    return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
-
 
 def host_reputation(
-    outcomes: DataFrame, *, confidence: float = 0.95, long_suffixes: Sequence[str] = LONG_SUFFIXES
+    outcomes: DataFrame, *, confidence: float = 0.95, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """``host, domain, suffix, labelled, bad_rate, bad_rate_low`` from rows of ``url, bad``.
 
     A null ``bad`` leaves a page unlabelled; its host gets the reputation of its kin. Every row
     counts, repeated ones too. ``bad_rate`` is the posterior mean, and ``bad_rate_low`` the
-    one-sided score bound at ``confidence``, which is close to the beta quantile.
+    one-sided score bound at ``confidence``, which is close to the beta quantile. ``suffixes`` is a
+    table of public suffixes, as ``with_domains`` takes it.
     """
     host, _ = split_url("url")
     counts = outcomes.groupBy(host).agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
-    hosts = stage(counts.withColumns(_ancestors(long_suffixes)))
+    hosts = stage(with_domains(stage(counts), suffixes))
     n, k = hosts.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("k"))).first()
 
     posterior, sums = None, [F.sum(name).alias(name) for name in "nk"]
@@ -92,50 +72,69 @@ def host_reputation(
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: DataFrame | Sequence[UrlRule] = (),
     *,
+    suffixes: DataFrame | None = None,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_rate, bad_rate_low`` for every row of ``pages``.
 
     ``pages`` has ``page_id`` and ``url``; ``outcomes`` has the ``url`` and ``bad`` of labelled
-    pages, which need not be among them. Of the rules that fit, the longest decides, and of equally
-    long ones the first. Without one, ``rule`` is null and the verdict is ``block`` if the host's
-    ``bad_rate_low`` is above ``max_bad_rate``, else ``allow``. URLs that are null or have no
-    ``://`` share the empty host. Repeated rows stay, and without outcomes only rules block.
+    pages, which need not be among them. ``rules`` is a list, or a table of any size with their
+    columns. Of the rules that fit, the longest decides, then the one with the longer host, then
+    ``block``. Without one, ``rule`` is null and the verdict is ``block`` if the host's
+    ``bad_rate_low`` is above ``max_bad_rate``, else ``allow``.
+
+    URLs that are null or have no ``://`` share the empty host. A rule's null path is empty, and one
+    without host or verdict is ignored. Repeated rows stay, and without outcomes only rules block.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean"))
     every_host = outcomes.select("url", "bad").union(unlabelled)
-    reputation = host_reputation(every_host, confidence=confidence)
+    reputation = host_reputation(every_host, confidence=confidence, suffixes=suffixes)
     rates = stage_measured(reputation.select("host", "bad_rate", "bad_rate_low"))
-    longest_first = sorted(rules, key=lambda rule: -len(rule.name))
+    urls = pages.select("page_id", *split_url("url"))
+    ruled = stage_measured(_deciding_rules(urls, rates.rows, _as_table(pages.sparkSession, rules)))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
-    names = (F.when(rule.fits(), rule.name) for rule in longest_first)
-    verdicts = (F.when(rule.fits(), rule.verdict) for rule in longest_first)
-    return (
-        pages.select("page_id", *split_url("url"))
-        .join(rates.as_lookup(), "host", "left")
-        .select(
-            *("page_id", "host", "path"),
-            F.coalesce(*names, F.lit(None).cast("string")).alias("rule"),
-            F.coalesce(*verdicts, by_reputation).alias("verdict"),
-            *("bad_rate", "bad_rate_low"),
-        )
+    rated = skew_join(urls, rates.as_lookup(), "host", "left")
+    return skew_join(rated, ruled.as_lookup(), ["host", "path"], "left").select(
+        *("page_id", "host", "path", "rule", F.ifnull("verdict", by_reputation).alias("verdict")),
+        *("bad_rate", "bad_rate_low"),
     )
 
 
-def _ancestors(long_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The ``suffix`` and registered ``domain`` of ``host``. An IP address is its own domain."""
-    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
-    is_address = name.rlike(r"\A(\[.*|[\d.]*)\z")
-    endings = "|".join([*map(re.escape, long_suffixes), "[^.]*"])
-    suffix = F.regexp_extract(name, rf"(?:\A|\.)({endings})\z", 1)
-    domain = F.nullif(F.regexp_extract(name, rf"(?:\A|\.)([^.]*\.(?:{endings}))\z", 1), F.lit(""))
-    return {
-        "suffix": F.when(is_address, "").otherwise(suffix),
-        "domain": F.when(is_address, name).otherwise(F.ifnull(domain, name)),
-    }
+def _as_table(spark: SparkSession, rules: DataFrame | Sequence[UrlRule]) -> DataFrame:
+    if isinstance(rules, DataFrame):
+        return rules
+    columns = pa.schema(dict.fromkeys(UrlRule._fields, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([r._asdict() for r in rules], columns))
+
+
+def _deciding_rules(urls: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``host, path, rule, verdict`` for each distinct URL that a rule fits, by equi-joins alone.
+
+    A host learns once which of its endings have rules, and how long their paths are. A URL then
+    looks up one prefix per such length, however many rules its host has.
+    """
+    keys = ascii_lower("host").alias("ending"), F.ifnull("path", F.lit("")).alias("prefix")
+    distinct = rules.dropna(subset=["host", "verdict"]).groupBy(*keys).agg(F.max("verdict"))
+    listed = stage_measured(
+        distinct.toDF("ending", "prefix", "verdict"), labels=F.max(label_count("ending"))
+    )
+    lengths = listed.rows.groupBy("ending").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    ending = F.explode(endings("host", listed.metrics["labels"] or 1)).alias("ending")
+    governed = stage_measured(skew_join(hosts.select("host", ending), lengths, "ending"))
+
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    asked = skew_join(urls, governed.as_lookup(), "host").withColumn("prefix", F.explode(prefixes))
+    rule = F.concat("ending", "prefix")
+    precedence = F.struct(F.length(rule), F.length("ending"), rule.alias("rule"), "verdict")
+    return (
+        skew_join(asked, listed.as_lookup(), ["ending", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.max(precedence).alias("deciding"))
+        .select("host", "path", "deciding.rule", "deciding.verdict")
+    )
 
 
 def _prior_strength(nodes: DataFrame) -> float:

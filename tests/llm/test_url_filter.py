@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from shelfloom.llm.queries import URL_RULES
+from shelfloom.llm.hosts import read_suffix_list, with_domains
+from shelfloom.llm.queries import URL_RULES, url_verdicts
 from shelfloom.llm.url_filter import filter_urls, host_reputation
-from tests.llm.corpus import table
+from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
 
 PAGES, OUTCOMES = "page_id long, url string", "url string, bad boolean"
@@ -75,15 +79,97 @@ def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
     assert covered == pytest.approx(0.95, abs=0.06)
 
 
-def test_registered_domains(spark):
-    hosts = {
+def posteriors(seen: dict[str, tuple[int, int]]) -> dict[str, tuple[float, float]]:
+    """The two parameters of each host's beta posterior, for hosts of three labels."""
+    bad, pages = Counter(), Counter()
+    for host, (k, n) in seen.items():
+        for depth in range(4):
+            node = tuple(host.split(".")[depth:])
+            bad[node], pages[node] = bad[node] + k, pages[node] + n
+    rate = {(): (bad[()] + 0.5) / (pages[()] + 1)}
+    for depth in (1, 2, 3):
+        level, excess, scale = [node for node in pages if len(node) == depth], 0, 0
+        for node in (node for node in level if pages[node] < pages[node[1:]]):
+            n, prior, others = pages[node], rate[node[1:]], 1 - pages[node] / pages[node[1:]]
+            residual = (bad[node] - n * prior) ** 2 / (n * prior * (1 - prior))
+            excess += (n - 1) / n**2 * (residual - others)
+            scale += (n - 1) ** 2 / n**2 * others
+        strength = min(max(scale / excess - 1, 2), 1000) if excess > 0 else 1000
+        rate |= {x: (bad[x] + strength * rate[x[1:]]) / (pages[x] + strength) for x in level}
+    weights = {node: pages[node] + strength for node in level}
+    return {".".join(x): (rate[x] * w, (1 - rate[x]) * w) for x, w in weights.items()}
+
+
+def test_the_posterior_equals_a_plain_version_and_its_bound_the_beta_quantile(spark):
+    rng, seen = np.random.default_rng(1), {}
+    for at, pages in enumerate(rng.integers(1, 60, 200).tolist()):
+        chance = 0.1 + at % 4 / 10 + at % 28 / 100 + rng.uniform(0, 0.25)
+        seen[f"h{at}.d{at % 28}.s{at % 4}"] = rng.binomial(pages, chance), pages
+    expected = posteriors(seen)
+    for row in host_reputation(table(spark, outcomes(**seen), OUTCOMES)).collect():
+        a, b = expected.pop(row.host)
+        quantile = np.quantile(rng.beta(a, b, 9999), 0.05)
+        assert row.bad_rate == pytest.approx(a / (a + b))
+        assert row.bad_rate_low == pytest.approx(quantile, abs=0.02)
+    assert not expected
+
+
+def test_a_table_of_a_hundred_thousand_rules_equals_trying_each(spark, either_join):
+    def drawn(labels: int, steps: int) -> tuple[str, str]:
+        host = ".".join(rng.choices("abcdefgh", k=labels))
+        return host, "".join(f"/{rng.randrange(12)}" for _ in range(steps))
+
+    rng = random.Random(2)
+    shapes = ((rng.randint(2, 5), rng.randint(2, 3)) for _ in range(100_000))
+    rules = [(rng.choice(["allow", "block"]), *drawn(*shape)) for shape in shapes]
+    rules += [("block", "a", ""), ("allow", "b.a", "")]
+    urls, expected = [drawn(rng.randint(1, 5), rng.randrange(5)) for _ in range(150)], []
+    for at, (host, path) in enumerate(urls):
+        near = [rule for rule in rules if path.startswith(rule[2])]
+        fitting = [(len(h + p), len(h), h + p, v) for v, h, p in near if host.endswith(h)]
+        expected.append((at, *max(fitting, default=(None, "allow"))[-2:]))
+    listed = table(spark, [*rules, (None,) * 3], "verdict string, host string, path string")
+    pages = table(spark, enumerate(f"http://{host}{path}" for host, path in urls), PAGES)
+    found = filter_urls(pages, table(spark, [], OUTCOMES), listed)
+    assert_same_rows(found.select("page_id", "rule", "verdict"), expected)
+
+
+def test_the_query_blocks_a_host_of_junk_pages_by_its_reputation(spark, tmp_path):
+    def page(host: str) -> str:
+        lines = (f"The {' '.join(prose(rng, 9))} of {' '.join(prose(rng, 2))}." for _ in range(9))
+        return f"<p>{'buy now ' * 40 if 'junk' in host else ' '.join(lines)}</p>"
+
+    rng = random.Random(3)
+    verdicts = {"a.co.il": "allow", "b.co.il": "allow", "junk.co.il": "block", "junk.com": "allow"}
+    rows = [(at, f"http://{host}/", page(host)) for at, host in enumerate([*verdicts] * 25)]
+    table(spark, rows, f"{PAGES}, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).select("host", "verdict").distinct()
+    assert_same_rows(found, verdicts.items())
+
+
+def test_registered_domains_by_rule_and_by_a_suffix_list(spark, tmp_path):
+    def check(expected: dict, suffixes=None) -> None:
+        hosts = table(spark, [(host,) for host in expected], "host string")
+        found = with_domains(hosts, suffixes).select("host", "domain", "suffix")
+        assert_same_rows(found, [(host, *kin) for host, kin in expected.items()])
+
+    unlisted = {
         "a.b.shop.co.uk": ("shop.co.uk", "co.uk"),
+        "a.co.il": ("a.co.il", "co.il"),
+        "b.co.il": ("b.co.il", "co.il"),
         "me@www.shop.org.:8080": ("shop.org", "org"),
         "10.0.0.1": ("10.0.0.1", ""),
         "localhost": ("localhost", "localhost"),
     }
-    found = host_reputation(table(spark, [(f"http://{host}/", False) for host in hosts], OUTCOMES))
-    assert_same_rows(found.select("host", "domain", "suffix"), [(h, *k) for h, k in hosts.items()])
+    listed = {
+        "x.me.pages.test": ("me.pages.test", "pages.test"),
+        "x.other.test": ("other.test", "test"),
+        "x.shop.any.zz": ("shop.any.zz", "any.zz"),
+        "x.www.zz": ("www.zz", "zz"),
+    }
+    (tmp_path / "list.dat").write_text("// Made up\ntest\npages.test\n\n*.zz\n!www.zz\n")
+    check(unlisted)
+    check(unlisted | listed, read_suffix_list(spark, str(tmp_path / "list.dat")))
 
 
 def test_an_empty_table_gives_no_rows(spark):
