@@ -62,8 +62,8 @@ class LanguageModel:
             sizes = np.add.reduceat(encoded, borders_of([*map(len, pieces)])[:-1], axis=1)
             best = sizes[: max(known, 1)].argmin(axis=0)
             least, rival = sizes[best, np.arange(len(texts))], np.sort(sizes, axis=0)[1]
-            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-            decided = has_letter.to_numpy(zero_copy_only=False) & (known > 0)
+            lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+            decided = lettered.to_numpy(zero_copy_only=False) & (known > 0)
             score = np.where(decided, 1 - least / rival, 0.0)
             language = names.take(np.where(decided, best, known))
             fields = [language, score, ~decided | (score < min_margin)]
@@ -72,6 +72,10 @@ class LanguageModel:
         return classify
 
 
+def has_letter(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(r"\p{L}"))
+
+
 def fit_languages(
     labelled: DataFrame,
     *,
@@ -82,11 +86,15 @@ def fit_languages(
     """Learn from the ``text`` and ``lang`` of at most ``sample_documents`` texts per language.
 
     The sample is the distinct texts with the smallest hashes, so copies count once and row order
-    does not matter. Each gives an excerpt from its middle, where boilerplate is rarest. Rows with a
-    null ``lang`` or no letter are skipped, and an empty table gives a model without languages.
-    Languages are ordered by their number of texts. More than ``max_languages`` are an error.
+    does not matter. Each gives an excerpt from its middle, where boilerplate is rarest. A
+    language's excerpts share ``dictionary_bytes`` evenly, and what short ones leave goes to the
+    others, up to four shares each. So every sampled text is in the dictionary.
+
+    Rows with a null ``lang`` or no letter are skipped, and an empty table gives a model without
+    languages. Languages are ordered by their number of texts. More than ``max_languages`` are an
+    error.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
     rows = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     width = max(4 * dictionary_bytes // sample_documents, 1)
     middle = F.greatest(((F.length("text") - width) / 2).cast("int"), F.lit(0)) + 1
@@ -107,11 +115,20 @@ def fit_languages(
 
     def dictionary(language: str) -> bytes:
         own = excerpts.filter(pc.field("lang") == language)["excerpt"].combine_chunks()
-        return b"".join(_letters(own))[:dictionary_bytes]
+        return b"".join(_sharing(_letters(own), dictionary_bytes))
 
     return LanguageModel({language: dictionary(language) for language in languages})
 
 
+def _sharing(excerpts: list[bytes], room: int) -> list[bytes]:
+    """All ``excerpts``, with the longest cut to one length so that together they fit ``room``."""
+    fitted = list(excerpts)
+    for done, at in enumerate(np.argsort([*map(len, excerpts)], kind="stable")):
+        fitted[at] = excerpts[at][: room // (len(excerpts) - done)]
+        room -= len(fitted[at])
+    return fitted
+
+
 def _letters(texts: pa.Array) -> list[bytes]:
     """The texts in lower case, without ASCII digits and punctuation, which tell no language."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from shelfloom.llm.language_id import fit_languages
+from shelfloom.llm.language_id import _compressor, fit_languages
 from tests.llm.corpus import documents, prose, table
 
 # The syllables of two made-up languages.
@@ -49,6 +50,28 @@ def test_the_sample_is_bounded_and_ignores_copies_and_order(spark, labelled):
         fit_languages(labelled, max_languages=1)
 
 
+def test_every_sampled_text_is_in_its_dictionary(spark):
+    texts = [f"{letter * 9} " * (90 if letter > "c" else 1) for letter in "abcdefghijklmnop"]
+    rows = table(spark, [("aa", text) for text in texts], LABELLED)
+    content = fit_languages(rows, sample_documents=16, dictionary_bytes=800).dictionaries["aa"]
+    assert len(content) == 800 and all(text[:9].encode() in content for text in texts)
+
+
+def test_predictions_equal_compressing_each_text_with_each_dictionary(spark, labelled):
+    def size(text: str, language: str) -> int:
+        data = b" %b " % re.sub("[0-9,]", "", text.lower()).replace("\n", " ").encode()
+        pieces = (data[at : at + 2048] for at in range(0, len(data), 2048))
+        return sum(len(encoders[language](bytes(32) + piece + bytes(32))) for piece in pieces)
+
+    rng, model = random.Random(1), fit_languages(labelled)
+    encoders = {name: _compressor(content).compress for name, content in model.dictionaries.items()}
+    drawn = ([text_in(x, rng.randint(1, 300), seed) for x in LANGUAGES] for seed in range(100, 160))
+    texts = [f"{one.upper()}, 12\n{other}" for one, other in drawn]
+    for text, guess in zip(texts, predictions(spark, model, texts), strict=True):
+        (least, best), (rival, _) = sorted((size(text, name), name) for name in LANGUAGES)
+        assert guess == (best, pytest.approx(1 - least / rival), 1 - least / rival < 0.02)
+
+
 def test_one_language_or_none(spark, labelled):
     texts = [text_in("aa", 30, 900), text_in("bb", 30, 901)]
     alone = predictions(spark, fit_languages(labelled.where("lang = 'aa'")), texts)
