@@ -15,13 +15,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm.words import word_count
-from shelfloom.plans.ordering import in_blocks, running_totals, serial_numbers
+from shelfloom.plans.joins import skew_join
+from shelfloom.plans.ordering import in_blocks, number_rows, running_totals, serial_numbers
 from shelfloom.plans.staging import Staged, stage, stage_measured
 
 _MAX_STEPS = 100
@@ -70,20 +70,25 @@ class Mixer:
         It reads ``doc_id``, ``source`` and ``text``; ``size`` counts words. Rounding leaves each
         source within half a document of its target, and reruns agree. Null is a source like any
         other. A null or blank text has size 0 and is not taken. Rows that are equal in all three
-        columns are rounded together, as one document. An empty table gives no rows.
+        columns take an extra copy one by one, like any others. An empty table gives no rows.
         """
-        units = self._rounded(docs)
-        columns = "doc_id", "size", "source_size", "target", "rate", "copies"
-        return _repeated(units, F.col("rows")).select(*columns)
+        rows = _repeated(self._rounded(docs), F.col("rows"), "place")
+        copies = F.col("whole") + (F.col("place") <= F.col("extras")).cast("int")
+        columns = "doc_id", "size", "source_size", "target", "rate"
+        return rows.select(*columns, copies.alias("copies"))
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """All columns of ``docs``, with each row as many times as the plan takes it."""
-        key, copies = f"key_{uuid4().hex}", f"copies_{uuid4().hex}"
-        taken = self._rounded(docs).where(F.col("copies") > 0)
-        by_key = taken.select(F.struct("doc_id", "draw").alias(key), F.col("copies").alias(copies))
-        keyed = docs.withColumn(key, F.struct("doc_id", self._draw().alias("draw")))
-        joined = keyed.join(stage_measured(by_key).as_lookup(), key)
-        return _repeated(joined, F.col(copies)).drop(key, copies)
+        units = self._rounded(docs).where(F.col("whole") + F.col("extras") > 0)
+        by_key = units.select(F.struct("doc_id", "draw").alias("key"), "whole", "extras")
+        taken = stage_measured(by_key, uneven=F.count_if(F.col("extras") > 0))
+        key = F.struct("doc_id", self._draw().alias("draw")).alias("key")
+        keyed = docs.select(key, F.struct("*").alias("row"))
+        rows = keyed.join(taken.as_lookup().where("extras = 0"), "key").select("row", "whole")
+        if taken.metrics["uneven"]:
+            uneven = skew_join(keyed, taken.as_lookup().where("extras > 0"), "key")
+            rows = rows.union(_with_extras_dealt(uneven))
+        return _repeated(rows.where("whole > 0"), F.col("whole"), "copy").select("row.*")
 
     def _draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "doc_id", F.isnull("source"), "source", "text")
@@ -176,31 +181,40 @@ def _in_few_tasks(table: Staged) -> DataFrame:
 
 
 def _round_to_targets(rated: DataFrame) -> DataFrame:
-    """Add ``copies``: the rate rounded down, plus one until the source's target is used up.
+    """Round each unit of equal ``rows``: all get ``whole`` copies, and ``extras`` of them one more.
 
-    Documents queue for the extra copy by the odds of a uniform draw over the odds of their rate's
-    fraction. This is Pareto sampling (Rosén, 1997), in which each gets it with about that fraction
-    as its chance. The queue is summed in blocks, so a hot source is spread over many tasks.
+    A unit's copies are rounded down, and units queue for one more until the source's target is used
+    up, by the odds of a uniform draw over the odds of their fraction. This is Pareto sampling
+    (Rosén, 1997), in which each gets it with about that fraction as its chance. The queue is summed
+    in blocks, so a hot source is spread over many tasks.
     """
-    whole, words = F.floor("rate"), F.col("size") * F.col("rows")
-    fraction = F.col("rate") - whole
+    due, size = F.col("rate") * F.col("rows"), F.col("size")
+    fraction = due - F.floor(due)
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52
     turn = F.try_divide(uniform * (1 - fraction), (1 - uniform) * fraction)
     kept = "number", "doc_id", "draw", "rows", "size", "source_size", "target", "rate"
     order = ["turn", "draw", "doc_id"]
     queue = in_blocks(rated.select(*kept, turn.alias("turn")), ["number", *order])
-    certain = queue.groupBy("number").agg(F.sum(whole * words).alias("certain"))
-    asked = F.when(fraction > 0, words).otherwise(0)
+    certain = queue.groupBy("number").agg(F.sum(F.floor(due) * size).alias("certain"))
+    asked = F.when(fraction > 0, size).otherwise(0)
     queued = running_totals(queue, within=["number"], order=order, asked=asked)
-    fits = F.col("certain") + F.col("asked") - words / 2 <= F.col("target")
-    return queued.join(stage_measured(certain).as_lookup(), "number").withColumn(
-        "copies", whole + ((fraction > 0) & fits).cast("int")
+    fits = F.col("certain") + F.col("asked") - size / 2 <= F.col("target")
+    return (
+        queued.join(stage_measured(certain).as_lookup(), "number")
+        .withColumn("copies", F.floor(due) + ((fraction > 0) & fits).cast("int"))
+        .withColumns({"whole": F.expr("copies DIV rows"), "extras": F.expr("copies % rows")})
     )
 
 
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row a positive number of ``times``, unrolled in two steps to keep arrays short."""
-    lot, copy, step = f"lot_{uuid4().hex}", f"copy_{uuid4().hex}", 1 << 16
-    lots = rows.withColumn(lot, F.explode(F.sequence(F.lit(0), times - 1, F.lit(step))))
-    within = F.sequence(F.lit(1), F.least(times - F.col(lot), F.lit(step)))
-    return lots.withColumn(copy, F.explode(within)).drop(lot, copy)
+def _with_extras_dealt(rows: DataFrame) -> DataFrame:
+    """Each ``row`` and its copies. Those of one ``key`` are numbered in blocks, however many."""
+    marks = {"content": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    numbered = number_rows(stage(rows.withColumns(marks)), "place", within=["key"], order=[*marks])
+    return numbered.select("row", F.col("whole") + (F.col("place") <= F.col("extras")).cast("int"))
+
+
+def _repeated(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, with a ``number`` from 1. Two steps keep the arrays short."""
+    before, step = F.col("before"), 1 << 16
+    lots = rows.withColumn("before", F.explode(F.sequence(F.lit(0), times - 1, F.lit(step))))
+    return lots.withColumn(number, F.explode(F.sequence(before + 1, F.least(times, before + step))))

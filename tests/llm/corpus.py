@@ -17,7 +17,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "Two words", "ÀÉ\u00a0x \x0b y\x1cz 
 
 # Names that the operators use for columns of their own.
 CLASHING = """size rate copies score kept words tokens owner blob path spans rules count host
-    verdict n_words item seed draw part chat rows first target rejected component_id""".split()
+    verdict n_words item seed draw part chat rows first target rejected component_id row key
+    place""".split()
 
 
 def words_of(text: str | None) -> list[str]:

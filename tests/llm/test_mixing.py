@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from collections.abc import Callable
 
 import pytest
 
@@ -73,5 +74,40 @@ def test_repeated_rows_null_ids_and_a_source_without_words(spark):
     assert_same_rows(twice.mix(docs).select("doc_id"), [(1,)] * 4 + [(None,)] * 2)
 
 
+def test_equal_rows_take_the_extra_copy_one_by_one(spark, either_join):
+    docs = table(spark, [(1, "a", "w " * 10)] * 1000 + [(2, "a", "w " * 10)] * 4, DOCS)
+    counted = MIXER.plan(docs).groupBy("doc_id", "copies").count()
+    assert_same_rows(counted, [(1, 1, 500), (1, 2, 500), (2, 1, 2), (2, 2, 2)])
+    mixed = MIXER.mix(docs)
+    assert mixed.dtypes == docs.dtypes
+    assert_same_rows(mixed.groupBy("doc_id").count(), [(1, 1500), (2, 6)])
+
+
+def bisected(rising: Callable[[float], float], goal: float, low: float, high: float) -> float:
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < goal else (low, middle)
+    return high
+
+
+def test_targets_and_rates_equal_those_found_by_bisection(spark):
+    def rate(tilt: float, size: int) -> float:
+        return min(math.exp(tilt * size), 2)
+
+    def targets(level: float) -> list[float]:
+        return [min(level * (3, 1, 2)[at % 3], 2 * sum(own)) for at, own in enumerate(sizes)]
+
+    rng = random.Random(2)
+    sizes = [[rng.randint(1, 90) for _ in range(rng.choice([9, 90, 400]))] for _ in range(9)]
+    rows = [(1000 * n + at, f"s{n}", "w " * x) for n in range(9) for at, x in enumerate(sizes[n])]
+    plan = MIXER.plan(table(spark, rows, DOCS)).collect()
+    level = bisected(lambda level: sum(targets(level)), 1.5 * sum(map(sum, sizes)), 0, 1e9)
+    for source, (own, target) in enumerate(zip(sizes, targets(level))):
+        tilt = bisected(lambda tilt: sum(size * rate(tilt, size) for size in own), target, -7, 7)
+        for row in (row for row in plan if row.doc_id // 1000 == source):
+            assert row.target == pytest.approx(target)
+            assert row.rate == pytest.approx(rate(tilt, row.size), rel=0.01)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert MIXER.plan(table(spark, [], DOCS)).count() == 0
