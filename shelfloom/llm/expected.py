@@ -31,8 +31,7 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, other FROM reached JOIN links USING (one)
 )
 SELECT doc_id, size AS n_shingles,
-       (SELECT min(one) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+       (SELECT min(one) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

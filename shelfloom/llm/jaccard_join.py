@@ -9,9 +9,11 @@
 4. For two such blocks only the pivots are intersected. All members' answers are derived from that
    one, and leave the task as spanning edges and counts, never as pairs.
 
-In a family of several blocks, the sets so close to the pivot that their links follow from that
-alone are its *core*. They are never compared with each other, and the index holds them as one
-*unit*. Any other block is a unit of its own.
+Sets that are known to be connected, and fill several blocks, are *settled*. They are never compared
+with each other, and the index holds them as one *unit*. Any other block is a unit of its own. At
+first, the sets so close to a pivot that their links follow from that alone are settled. Where the
+rest would still cost far more than their number, the join goes in *rounds*: each unit tries a few
+partners, all that got connected is settled, and only what is left open goes on, with more tries.
 
 Pivots are chosen by min-hashes, but a poor choice only costs time. The result is exact up to
 collisions of 64-bit hashes.
@@ -22,17 +24,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm import jaccard_tasks as tasks
 from shelfloom.llm.private_shingles import private_shingles
 from shelfloom.plans.components import connected_components
-from shelfloom.plans.joins import skew_join
-from shelfloom.plans.staging import stage, stage_measured, stage_only
+from shelfloom.plans.joins import skew_join, union_all, with_keys, without_keys
+from shelfloom.plans.ordering import top_k
+from shelfloom.plans.staging import Staged, stage, stage_measured, stage_only
 
 # What a member weighs in its block besides its changes. It bounds the members of a block.
 _MEMBER_LOAD = 64
+# Bringing two blocks together costs about as much as this many derived answers.
+_MEETING_COST = 16
+# Another round is worth while once a set would meet more than this share of a block per try.
+_ALLOWED_SHARE = 1 / 16
+# The partners that a unit tries in the first round, and the factor from one round to the next.
+_FIRST_TRIES, _MORE_TRIES = 2, 16
+_NO_UNIT = -1
 
 
 @dataclass(frozen=True)
@@ -40,13 +50,13 @@ class JaccardJoin:
     """Links documents whose sets of ``words``-word shingles have a Jaccard of ``percent`` or more.
 
     ``block_load`` bounds the changes in a block and ``list_load`` the entries in a piece of an
-    inverted list. Neither changes the result. Without ``count_links`` only connectivity matters,
-    so every set that links with its pivot belongs to the core.
+    inverted list. Neither changes the result. To ``count_links``, connected sets have to be
+    compared too, which is quadratic in a large family that lies right around the threshold.
     """
 
     words: int = 5
     percent: int = 80
-    count_links: bool = True
+    count_links: bool = False
     block_load: int = 1 << 15
     list_load: int = 256
 
@@ -62,83 +72,107 @@ class JaccardJoin:
         that links reach, and ``n_links`` counts the other rows linked directly.
 
         A null or blank text has no shingles and links with nothing. Neither does a row with a null
-        ``doc_id``, whose component is null. Rows that share an id must be copies; each stays a row
-        and counts as a link. An empty table gives no rows.
+        ``doc_id``, whose component is null. Every row is a document of its own and links by its
+        text alone, even if it is repeated or shares its id. An empty table gives no rows.
         """
-        sets = stage(self._sets(docs))
+        return self._with_leaders(docs).select(
+            *("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")),
+            *(["n_links"] if self.count_links else []),
+        )
+
+    def unique(self, docs: DataFrame) -> DataFrame:
+        """All columns of one row per component, that with the smallest ``doc_id``.
+
+        Rows with a null ``doc_id`` or without words link with nothing and stay, but any other row
+        that is repeated stays once.
+        """
+
+        def copies() -> DataFrame:
+            found = self._with_leaders(docs).where(F.isnotnull("doc_id"))
+            leads = F.every(F.col("leader") == F.struct("doc_id", "owner")).alias("leads")
+            rows = found.groupBy("doc_id", "owner").agg(F.count("*").alias("rows"), leads)
+            return rows.where("rows > 1 OR NOT leads").drop("rows")
+
+        affected = stage_only(docs.sparkSession, copies, repeated=F.count_if("leads"))
+        keyed, key = docs.select(*_identity(), F.struct("*").alias("row")), ["doc_id", "owner"]
+        kept = without_keys(keyed, affected, key).select("row.*")
+        if not affected.metrics["repeated"]:
+            return kept
+        repeated = with_keys(keyed, affected, key).where("leads").dropDuplicates(key)
+        return kept.union(repeated.select("row.*"))
+
+    def _with_leaders(self, docs: DataFrame) -> DataFrame:
+        """Every row's ``doc_id`` and ``owner``, and as ``leader`` the least in its component."""
+        sets, row = stage(self._sets(docs)), F.struct("doc_id", "owner")
         linkable = sets.where(F.col("fingerprint").isNotNull())
-        classes = [F.min("doc_id").alias("set_id"), F.count("*").alias("copies")]
+        classes = [F.min(row).alias("first"), F.count("*").alias("copies")]
         candidates = stage(
             linkable.where(F.size("tokens") > 0)
             .groupBy("fingerprint")
             .agg(*classes, F.first("tokens").alias("tokens"), F.first("bands").alias("bands"))
-            .drop("fingerprint")
+            .withColumn("set_id", F.monotonically_increasing_id())
         )
-        blocks = stage(self._blocks(candidates))
-        answers = stage(self._answers(blocks))
+        answers = self._answers(candidates)
 
-        roots = connected_components(answers.select("set_id", "partner")).toDF("set_id", "root")
+        grouped = stage(_regrouped(candidates.select("set_id", "fingerprint", "first"), answers))
+        leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
         totals = answers.groupBy("set_id").agg(F.sum("links").alias("links"))
-        outcomes = (
-            linkable.groupBy("fingerprint")
-            .agg(*classes)
-            .join(roots, "set_id", "left")
-            .join(totals, "set_id", "left")
-        )
-        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
+        linked = skew_join(grouped.drop("first"), leaders, "group").join(totals, "set_id", "left")
+        outcomes = linkable.groupBy("fingerprint").agg(*classes).join(linked, "fingerprint", "left")
         return skew_join(sets, outcomes, "fingerprint", "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("root", "set_id", "doc_id").alias("component_id"),
-            *([n_links.alias("n_links")] if self.count_links else []),
+            *("doc_id", "owner", F.col("size").alias("n_shingles")),
+            F.coalesce("leader", "first", row).alias("leader"),
+            (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
         )
 
     def _sets(self, docs: DataFrame) -> DataFrame:
         """Every row's size and fingerprint, and its tokens if another set could link with it."""
-        owner = F.xxhash64("text").alias("owner")
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text", owner)
+        texts = docs.select(*_identity(), "text")
         share = min(1.1 - self.percent / 100, 1)
         private = stage_measured(private_shingles(texts.drop("doc_id"), self.words, share))
-        return texts.join(private.as_lookup(), "owner", "left").mapInArrow(
+        return skew_join(texts, private.as_lookup(), "owner", "left").mapInArrow(
             partial(tasks.describe_sets, words=self.words, percent=self.percent),
-            "doc_id long, size long, fingerprint binary, tokens array<long>, bands array<long>",
+            """doc_id long, owner long, size long, fingerprint binary, tokens array<long>,
+            bands array<long>""",
         )
 
-    def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """``block, unit, core, pivot, tokens, members``, where the tokens are the pivot's."""
-        pivots = candidates.select(F.col("set_id").alias("pivot"), "tokens")
-        proposed = stage_measured(_proposed_pivots(candidates))
-        followers = candidates.drop("bands").join(proposed.as_lookup(), "set_id")
-        followed = pivots.join(proposed.as_lookup(), "pivot", "semi").toDF("pivot", "pivot_tokens")
+    def _members(self, candidates: DataFrame) -> DataFrame:
+        """``set_id, copies, size, pivot, changed``, and a ``group`` of sets known to link."""
+        proposed = stage_measured(_proposed_pivots(candidates)).as_lookup()
+        followers = candidates.select("set_id", "copies", "tokens").join(proposed, "set_id")
+        pivots = candidates.select("set_id", "tokens").toDF("pivot", "pivot_tokens")
+        followed = pivots.join(proposed, "pivot", "semi")
         rewritten = skew_join(followers, followed, "pivot").mapInArrow(
             partial(tasks.as_changes, percent=self.percent, count_links=self.count_links),
             "set_id long, copies long, size long, pivot long, close boolean, changed array<long>",
         )
-        leaders = candidates.join(proposed.as_lookup(), "set_id", "left_anti").select(
+        leaders = candidates.join(proposed, "set_id", "left_anti").select(
             "set_id", "copies", F.size("tokens"), "set_id", F.lit(True), F.array()
         )
-        members = stage(rewritten.union(leaders))
+        group = F.when(F.col("close"), F.col("pivot")).otherwise(F.bitwise_not("set_id"))
+        return rewritten.union(leaders).withColumn("group", group)
 
-        load = _MEMBER_LOAD + F.size("changed")
-        families = members.groupBy("pivot").agg(
-            F.sum(load * F.col("close").cast("int")).alias("core_load"),
-            F.sum(load).alias("load"),
-            F.min(F.when(F.col("close"), F.col("set_id"))).alias("core_unit"),
-        )
-        core = F.col("close") & (F.col("load") > self.block_load)
-        own_load = F.when(core, F.col("core_load")).otherwise(F.col("load") - F.col("core_load"))
-        part = F.pmod(F.xxhash64("set_id"), F.floor(own_load / self.block_load) + 1)
+    def _blocks(self, members: DataFrame, pivots: DataFrame) -> Staged:
+        """``block, unit, settled, pivot, part, tokens, members``; the tokens are the pivot's."""
+        members, load = stage(members), F.sum(_MEMBER_LOAD + F.size("changed"))
+        is_large = (load > self.block_load) & (F.count("*") > 1)
+        groups = members.groupBy("group").agg(F.when(is_large, F.min("set_id")).alias("unit"))
+        placed = skew_join(members, groups.dropna(), "group", "left").fillna(_NO_UNIT, ["unit"])
+        parts = (F.floor(load / self.block_load) + 1).alias("parts")
         blocks = (
-            skew_join(members, families, "pivot")
-            .groupBy("pivot", "core_unit", core.alias("core"), part.alias("part"))
+            skew_join(placed, placed.groupBy("pivot", "unit").agg(parts), ["pivot", "unit"])
+            .groupBy("pivot", "unit", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
             .agg(
                 F.min("set_id").alias("block"),
                 F.collect_list(F.struct("set_id", "copies", "size", "changed")).alias("members"),
             )
         )
-        unit = F.when(F.col("core"), F.col("core_unit")).otherwise(F.col("block"))
-        return skew_join(blocks, pivots, "pivot").select(
-            "block", unit.alias("unit"), "core", "pivot", "tokens", "members"
+        settled = F.col("unit") != _NO_UNIT
+        unit = F.when(settled, F.col("unit")).otherwise(F.col("block"))
+        return stage_measured(
+            skew_join(blocks, pivots, "pivot").withColumns({"settled": settled, "unit": unit}),
+            sets=F.sum(F.size("members")),
+            split=F.count_if(~F.col("settled") & (F.col("part") > 1)),
         )
 
     def _index(self, blocks: DataFrame) -> DataFrame:
@@ -164,7 +198,10 @@ class JaccardJoin:
         return entries.groupBy("token", "unit", "size").agg(F.min("position").alias("position"))
 
     def _unit_pairs(self, blocks: DataFrame) -> DataFrame:
-        """``unit, other_unit`` that may hold a link. Long lists are read in pieces."""
+        """``unit, other_unit, other_blocks, cost`` that may hold a link; the other is the larger.
+
+        Long inverted lists are read in pieces.
+        """
         entries = stage(self._index(blocks))
         lengths = entries.groupBy("token").count().where(F.col("count") > 1)
         pieces = F.ceil(F.col("count") / self.list_load)
@@ -177,46 +214,104 @@ class JaccardJoin:
         cells = placed.groupBy("token", F.least("piece", "meets"), F.greatest("piece", "meets"))
         gathered = cells.agg(F.collect_list("entry").alias("entries")).select("entries")
         probe = partial(tasks.probe_index, percent=self.percent)
-        return gathered.mapInArrow(probe, "unit long, other_unit long").distinct()
+        pairs = gathered.mapInArrow(probe, "one long, two long").distinct()
+
+        figures = F.count("*").alias("blocks"), F.sum(F.size("members")).alias("sets")
+        sizes = blocks.groupBy("unit").agg(F.struct(*figures, "unit"))
+        for end in ("one", "two"):
+            pairs = skew_join(pairs, sizes.toDF(end, f"{end}_size"), end)
+        small, large = F.least("one_size", "two_size"), F.greatest("one_size", "two_size")
+        cost = 1.0 * small.sets * large.sets + _MEETING_COST * small.blocks * large.blocks
+        sized = pairs.select(small.unit, large.unit, large.blocks, cost)
+        return sized.toDF("unit", "other_unit", "other_blocks", "cost")
 
-    def _answers(self, blocks: DataFrame) -> DataFrame:
+    def _answers(self, candidates: DataFrame) -> DataFrame:
         """``set_id, partner, links``: edges that span the components, and rows to add to counts."""
-        own = blocks.select("unit", "tokens", "members")
-        others = own.toDF("other_unit", "other_tokens", "other_members")
-        across = skew_join(skew_join(self._unit_pairs(blocks), own, "unit"), others, "other_unit")
-        within = blocks.where(~F.col("core") & (F.size("members") > 1)).select(*own.columns)
-        compared = across.unionByName(within, allowMissingColumns=True).mapInArrow(
-            partial(tasks.compare_blocks, percent=self.percent),
-            "set_id long, partner long, links long",
-        )
-        cores = blocks.where("core").select("pivot", F.inline("members"))
-        totals = cores.groupBy("pivot").agg(F.sum("copies").alias("total"))
-        implied = skew_join(cores, totals, "pivot")
-        return compared.union(implied.select("set_id", "pivot", F.col("total") - F.col("copies")))
+        pivots = candidates.select(F.col("set_id").alias("pivot"), "tokens")
+        blocks = self._blocks(self._members(candidates), pivots)
+        answers, tries = _implied(blocks.rows), _FIRST_TRIES
+
+        def regrouped(open_blocks: DataFrame) -> Staged:
+            members = open_blocks.select("pivot", F.inline("members"))
+            return self._blocks(_regrouped(members, answers), pivots)
+
+        if blocks.metrics["split"] and not self.count_links:
+            answers = answers.union(self._compared(_with_next_part(blocks.rows)))
+            blocks = regrouped(blocks.rows)
+        while True:
+            pairs = stage_measured(self._unit_pairs(blocks.rows), cost=F.sum("cost"))
+            cost_per_set = (pairs.metrics["cost"] or 0) / (blocks.metrics["sets"] or 1)
+            allowed = tries * _ALLOWED_SHARE * self.block_load / _MEMBER_LOAD
+            if self.count_links or cost_per_set <= allowed:
+                return answers.union(self._compared(_meetings(pairs.rows, blocks.rows)))
+            order = [F.desc("other_blocks"), F.xxhash64("unit", "other_unit", F.lit(tries))]
+            tried = stage(top_k(pairs.rows, tries, within=["unit"], order=order, rank="attempt"))
+            answers = answers.union(self._compared(_meetings(tried, blocks.rows, tries)))
+            done = tried.where(F.col("other_blocks") <= tries)
+            left = pairs.rows.join(done, ["unit", "other_unit"], "left_anti")
+            ends = left.select(F.explode(F.array("unit", "other_unit")).alias("unit"))
+            units = stage_measured(ends.distinct())
+            if not units.count:
+                return answers
+            blocks = regrouped(skew_join(blocks.rows, units.as_lookup(), "unit", "left_semi"))
+            tries *= _MORE_TRIES
+
+    def _compared(self, meetings: DataFrame) -> DataFrame:
+        compare = partial(tasks.compare_blocks, percent=self.percent)
+        return stage(meetings.mapInArrow(compare, "set_id long, partner long, links long"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """All columns of the row with the smallest ``doc_id`` in each component; a repeated row once.
+    """All columns of one row per group of exact and near copies; see ``JaccardJoin.unique``."""
+    return JaccardJoin(words, percent).unique(docs)
+
+
+def _identity() -> tuple[Column, Column]:
+    """``doc_id`` and ``owner``, a hash of the text, which tells apart rows that share an id."""
+    return F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("owner")
 
-    Rows with a null ``doc_id`` or without words link with nothing, and stay.
-    """
 
-    def copies() -> DataFrame:
-        found = JaccardJoin(words, percent, count_links=False).components(docs).dropna()
-        ids = found.groupBy("doc_id").agg(F.count("*"), F.every(F.expr("component_id = doc_id")))
-        return ids.toDF("doc_id", "rows", "leads").where("rows > 1 OR NOT leads")
+def _regrouped(sets: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add each set's ``group``: the least ``set_id`` that ``answers`` connect it with."""
+    roots = connected_components(answers.select("set_id", "partner")).toDF("set_id", "group")
+    return sets.join(roots, "set_id", "left").withColumn("group", F.ifnull("group", "set_id"))
 
-    affected = stage_only(docs.sparkSession, copies, repeated=F.count_if("leads"))
-    kept = docs.join(affected.as_lookup(), "doc_id", "left_anti")
-    if affected.metrics["repeated"]:
-        repeated = docs.join(affected.as_lookup().where("leads"), "doc_id", "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
-    return kept.select(docs["*"])
+
+def _implied(blocks: DataFrame) -> DataFrame:
+    """The answers among the sets that are settled by being close to their pivot."""
+    close = blocks.where("settled").select("pivot", F.inline("members"))
+    totals = close.groupBy("pivot").agg(F.sum("copies").alias("total"))
+    answers = skew_join(close, totals, "pivot").withColumnRenamed("pivot", "partner")
+    return answers.select("set_id", "partner", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _with_next_part(blocks: DataFrame) -> DataFrame:
+    """Each block beside the next unsettled one of its family, which connects most large ones."""
+    unsettled = blocks.where("NOT settled AND part > 0")
+    following = unsettled.select("pivot", F.col("part") - 1, "tokens", "members")
+    others = following.toDF("pivot", "part", "other_tokens", "other_members")
+    return blocks.join(others, ["pivot", "part"])
+
+
+def _meetings(pairs: DataFrame, blocks: DataFrame, sample: int | None = None) -> DataFrame:
+    """Each unsettled block alone, and the blocks of paired units side by side.
+
+    With a ``sample``, about that many blocks of the other unit take part, and always its first.
+    """
+    own, others = blocks.select("unit", "tokens", "members"), blocks
+    if sample:
+        drawn = F.pmod(F.xxhash64("block", F.lit(sample)), "count") < sample
+        counted = skew_join(blocks, blocks.groupBy("unit").count(), "unit")
+        others = counted.where(drawn | (F.col("block") == F.col("unit")))
+    others = others.select(*own.columns).toDF("other_unit", "other_tokens", "other_members")
+    across = skew_join(skew_join(pairs, own, "unit"), others, "other_unit")
+    within = blocks.where(~F.col("settled") & (F.size("members") > 1)).select(*own.columns)
+    return across.unionByName(within, allowMissingColumns=True)
 
 
 def _proposed_pivots(candidates: DataFrame) -> DataFrame:
     """``set_id, pivot``: the other set that leads most of a set's bands. Copied sets lead first."""
-    rank = F.struct((-F.col("copies")).alias("rarity"), "set_id")
+    rank = F.struct((-F.col("copies")).alias("rarity"), "first.doc_id", "set_id")
     bands = candidates.select("set_id", rank.alias("rank"), F.explode("bands").alias("band"))
     leader = F.min("rank").set_id.alias("leader")
     leaders = bands.groupBy("band").agg(leader, F.count("*").alias("n"))

@@ -27,6 +27,7 @@ def describe_sets(batches: Batches, words: int, percent: int) -> Iterator[pa.Rec
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "owner": batch["owner"],
                 "size": sizes,
                 "fingerprint": pa.array(prints, pa.binary(), mask=~linkable),
                 "tokens": lists(sets.values[np.repeat(joins, sizes)], sizes * joins),
@@ -36,7 +37,7 @@ def describe_sets(batches: Batches, words: int, percent: int) -> Iterator[pa.Rec
 
 
 def as_changes(batches: Batches, percent: int, count_links: bool) -> Iterator[pa.RecordBatch]:
-    """A set that differs from its pivot by more than they share becomes a pivot it
+    """A set that differs from its pivot by more than they share becomes a pivot itself.
 
     With ``d`` tokens dropped and ``a`` added, a set is ``d + t * a`` away from a pivot ``P`` at
     threshold ``t``. Two sets link if their distances add up to ``(1 - t) * |P|`` or less.
@@ -87,7 +88,7 @@ def probe_index(batches: Batches, percent: int) -> Iterator[pa.RecordBatch]:
             unit, size, position = (field.to_numpy() for field in fields)
             list_no = np.repeat(np.arange(len(lengths[rows])), lengths[rows])
             one, other = (unit[at] for at in probe_lists(list_no, size, position, percent))
-            pairs = {"unit": np.minimum(one, other), "other_unit": np.maximum(one, other)}
+            pairs = {"one": np.minimum(one, other), "two": np.maximum(one, other)}
             different = pa.table(pairs).filter(one != other)
             yield from different.group_by([*pairs], use_threads=False).aggregate([]).to_batches()
 

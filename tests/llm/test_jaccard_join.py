@@ -52,10 +52,10 @@ def tangled_corpus() -> dict[int, str | None]:
     "join",
     [
         JaccardJoin(3, 90),
-        JaccardJoin(3, 90, block_load=300, list_load=3),
-        JaccardJoin(5, 80, count_links=False, block_load=500, list_load=5),
+        JaccardJoin(3, 90, count_links=True, block_load=300, list_load=3),
+        JaccardJoin(5, 80, block_load=500, list_load=5),
     ],
-    ids=["production", "small blocks", "connectivity only"],
+    ids=["production", "counted in small blocks", "in rounds"],
 )
 def test_join_equals_brute_force(spark, join):
     texts = tangled_corpus()
@@ -67,39 +67,68 @@ def test_join_equals_brute_force(spark, join):
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     ten = "a b c d e f g h i j"
     rows = [(1, ten), (2, ten[:-2]), (3, ten[4:]), (None, ten), (4, "x y"), (4, "x y")]
-    found = JaccardJoin(1, 90).components(table(spark, rows, "doc_id long, text string"))
+    rows += [(2, "k l m n o p q r s t"), (5, "k l m n o p q r s")]
+    docs = table(spark, rows, "doc_id long, text string")
     expected = [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0), (None, 10, None, 0)]
-    assert_same_rows(found, [*expected, (4, 2, 4, 1), (4, 2, 4, 1)])
+    expected += [(4, 2, 4, 1), (4, 2, 4, 1), (2, 10, 2, 1), (5, 9, 2, 1)]
+    assert_same_rows(JaccardJoin(1, 90, count_links=True).components(docs), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
 
-def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    base = prose(random.Random(2), 400)
-    texts = [" ".join([*base[: n % 400], f"edit{n}", *base[n % 400 + 1 :]]) for n in range(3000)]
-    compared, compare = spark.sparkContext.accumulator(0), jaccard_tasks.compare_blocks
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs of sets whose overlap is worked out."""
+    count, compare = spark.sparkContext.accumulator(0), jaccard_tasks.compare_blocks
 
     def counting(batches, percent):
         for batch in batches:
-            compared.add(len(batch))
+            own, other = (batch[name].value_lengths() for name in ("members", "other_members"))
+            count.add(sum(x * (y or x) for x, y in zip(own.to_pylist(), other.to_pylist())))
             yield from compare([batch], percent)
 
     monkeypatch.setattr(jaccard_tasks, "compare_blocks", counting)
-    found = JaccardJoin(3, 90, block_load=2000).components(documents(spark, texts))
+    return count
+
+
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, comparisons):
+    base = prose(random.Random(2), 400)
+    texts = [" ".join([*base[: n % 400], f"edit{n}", *base[n % 400 + 1 :]]) for n in range(3000)]
+    join = JaccardJoin(3, 90, count_links=True, block_load=2000)
+    found = join.components(documents(spark, texts))
     assert_same_rows(found.select("component_id", "n_links").distinct(), [(0, 2999)])
-    assert compared.value < 500
+    assert comparisons.value < 100 * len(texts)
+
 
+def test_comparisons_grow_in_proportion_to_a_family_around_the_threshold(spark, comparisons):
+    def replaced(places: list[int], mark: str) -> str:
+        return " ".join(f"{mark}.{at}" if at in places else f"w{at}" for at in range(200))
 
-def test_dropping_keeps_all_columns_of_one_row_per_group(spark):
-    text = " ".join(prose(random.Random(3), 80))
+    rng, spent = random.Random(4), []
+    # Texts with two edits link only if those lie close together. Those with six link with none.
+    loners = [replaced(range(9 + n, 190, 32), f"far{n}") for n in range(5)]
+    for count in (3000, 12_000):
+        family = [replaced(rng.sample(range(200), 2), f"edit{n}") for n in range(count)]
+        comparisons.value = 0
+        found = JaccardJoin(3, 90).components(documents(spark, family + loners))
+        sizes = [(0, count), *((count + n, 1) for n in range(5))]
+        assert_same_rows(found.groupBy("component_id").count(), sizes)
+        spent.append(comparisons.value)
+    print(spent)
+    assert spent[1] < 6 * spent[0]
+
+
+def test_dropping_keeps_all_columns_of_one_row_per_group(spark, either_join):
+    text, other = (" ".join(prose(random.Random(seed), 80)) for seed in (3, 4))
     rows = [(5, text), (2, text + " more"), (2, text + " more"), (9, text), (7, None), (None, text)]
-    docs = table(spark, rows, "doc_id long, text string")
+    docs = table(spark, [*rows, (2, text + " less"), (9, other)], "doc_id long, text string")
     docs = docs.select(*reversed(docs.columns))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "size"), [(2, "extra"), (7, "extra"), (None, "extra")])
+    expected = [(2, len(text) + 5), (7, None), (None, len(text)), (9, len(other))]
+    assert_same_rows(kept.where("size = 'extra'").selectExpr("doc_id", "length(text)"), expected)
 
 
 SETS = st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=2, max_size=5)
