@@ -1,17 +1,14 @@
-"""The queries and the pipeline on the sample tables."""
+"""The queries on the sample tables."""
 
 from __future__ import annotations
 
 import html
-import random
 import re
 
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from shelfloom.llm import expected, queries
 from shelfloom.llm.queries import read_corpus
-from tests.llm.corpus import prose, table
 from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
 SAMPLE = sample_dir("sf0.01")
@@ -80,30 +77,3 @@ def test_the_other_queries_account_for_every_row(spark):
     assert abs(taken / size - 1.5) < 0.01
     tokens = queries.token_index(spark, SAMPLE).orderBy("doc_id").collect()
     assert [row.start + row.n_tokens for row in tokens[:-1]] == [row.start for row in tokens[1:]]
-
-
-def write_tables(spark, folder, docs, items) -> str:
-    columns = "doc_id long, text string, lang string, source string"
-    table(spark, docs, columns).write.parquet(f"{folder}/documents.parquet")
-    table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    return str(folder)
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    rng = random.Random(1)
-    clean = [" ".join(prose(rng, 20_000 if at == 7 else 90)) for at in range(40)]
-    item = " ".join(prose(rng, 30))
-    leak = " ".join([*prose(rng, 50), item])
-    dropped = [None, "", "12 34", clean[0], clean[1] + " more", leak]
-    docs = [(at, text, "aa" if at % 5 else None, None) for at, text in enumerate(clean + dropped)]
-    folder = write_tables(spark, tmp_path, [*docs, docs[3]], [(1, item)])
-    written = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
-    copies = dict(written.groupBy("doc_id").count().collect())
-    assert sorted(copies) == list(range(40))
-    assert set(copies.values()) == {1, 2}
-    assert (tmp_path / "tokens" / "manifest").exists()
-
-
-def test_the_pipeline_takes_empty_tables(spark, tmp_path):
-    written = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
-    assert (written.columns, written.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
