@@ -4,47 +4,90 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``
 and ``benchmark.parquet``. All but the last return the columns of ``docs``.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
+
+After a stop, the same command goes on behind the last stage that was finished. In every stage, an
+empty table gives an empty one, further columns may have any name, and texts are read whole.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfloom.llm.batches import in_small_batches
 from shelfloom.llm.decontamination import Decontaminator
 from shelfloom.llm.jaccard_join import drop_near_duplicates
-from shelfloom.llm.language_id import fit_languages
+from shelfloom.llm.language_id import fit_languages, has_letter
 from shelfloom.llm.queries import MIXER, read_corpus, tokens_read_back
+from shelfloom.llm.stages import files_digest, run_stages
+from shelfloom.llm.token_files import holds_tokens, read_tokens
 from shelfloom.plans.staging import scratch_folder, scratch_scope
 from shelfloom.session import build_session
+from shelfloom.sources.files import SharedPath
+
+log = logging.getLogger("corpus_pipeline")
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that fit none of them clearly."""
-    return docs.where(~fit_languages(docs).predict(F.col("text")).rejected)
+    """Learn the labelled languages, and drop the documents that fit none of them clearly.
+
+    A document with a null ``lang`` is judged like any other, and so is a repeated row. A tie
+    between languages rejects it, as does a text that is null or has no letter. If no document is
+    labelled there is nothing to judge by, so all that have a letter stay, with a warning.
+    """
+    model = fit_languages(docs)
+    if not model.dictionaries:
+        log.warning("no document has a language label, so none is dropped for its language")
+        return docs.where(has_letter("text"))
+    return docs.where(~model.predict(F.col("text")).rejected)
 
 
+@in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once, while unrelated texts that share an id all stay. So do rows with a
+    null id, or with a null or blank text.
+    """
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
+@in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Rows that share an id go together, and repeated clean rows stay. Rows with a null id, or with a
+    null or empty text, stay; so does everything if the benchmark is empty.
+    """
     return Decontaminator().clean(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source and an id like any other, and every repeated row counts. A null or blank text
+    has no words and is left out. Ties are broken by a hash of the row, so reruns agree.
+    """
     return MIXER.mix(docs)
 
 
+@in_small_batches
 def write_token_files(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token files, to a scratch folder unless ``output`` is given, and list them."""
+    """Write the token files, to a scratch folder unless ``output`` is given, and list them.
+
+    Every row is written, repeated ones again and null ids first. A null or empty text leaves just
+    the end id. Files that are complete in ``output`` already are only listed.
+    """
+    if output and holds_tokens(spark, output):
+        return read_tokens(spark, output, with_ids=False)
     return tokens_read_back(docs, output)
 
 
@@ -60,27 +103,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages, and return ``doc_id, start, n_tokens, ids_crc32`` of the token files.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost
-    executor costs only tasks of the current stage. A stage's scratch data goes when it ends.
+    The stages' results pass through ``stages`` in ``output``, which defaults to a scratch folder
+    under ``spark.checkpoint.dir``. Another run on the same input files skips the stages that are
+    finished there. An ``output`` that holds the work of any other input is refused.
     """
-    docs, previous = read_corpus(spark, sf_dir), None
-    output = output or str(scratch_folder(spark, "tokens"))
-    for name, apply in STAGES:
-        folder = scratch_folder(spark, name)
+    docs, output = read_corpus(spark, sf_dir), output or str(scratch_folder(spark, "tokens"))
+    inputs = files_digest(docs, read_corpus(spark, sf_dir, "benchmark"))
+    runs = SharedPath(spark, output) / "stages"
+    if not (runs / inputs).exists() and (runs.exists() or holds_tokens(spark, output)):
+        raise FileExistsError(f"{output} holds a run on other input files")
+
+    def bound(apply: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
         target = [output] if apply is write_token_files else []
-        with scratch_scope():
-            result = apply(spark, docs, sf_dir, *target)
-            result.write.parquet(str(folder), mode="append")
-        if previous:
-            previous.remove()
-        docs, previous = spark.read.schema(result.schema).parquet(str(folder)), folder
-    return docs
+        return lambda rows: apply(spark, rows, sf_dir, *target)
+
+    return run_stages(docs, {name: bound(apply) for name, apply in STAGES}, runs / inputs)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a table of documents into token files.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("output", help="folder for the token files, new or of a stopped run")
     arguments = parser.parse_args()
     with scratch_scope():
         written = run(build_session("corpus pipeline"), arguments.tables, arguments.output)
