@@ -99,6 +99,7 @@ def all_hidden_pairs_linked(tables: dict) -> dict:
         (learning.recommend_products, held_out_reviews(lambda r: (r[0], "0020", *r[2:])), []),
         (learning.predict_product_group, other_held_out_groups, ["group_name"]),
         (learning.predict_related_products, all_hidden_pairs_linked, []),
+        (learning.nearest_products, all_hidden_pairs_linked, []),
     ],
 )
 def test_held_out_data_changes_no_prediction(spark, awkward_dir, tmp_path, model, alter, truth):
@@ -251,6 +252,18 @@ def test_nearest_products_are_near_and_find_hidden_pairs(spark, data_dir, ask, m
     assert np.mean([(b in picks[a], a in picks[b]) for a, b in hidden]) >= 0.25
 
 
+def test_the_index_finds_most_neighbours_in_a_small_share_of_all_pairs(spark):
+    vectors = stage(embeddings.product_embeddings(open_catalog(spark, sample_dir("sf0.1"))))
+    index, stored = nearest.CellIndex(vectors), vectors.toArrow().to_pydict()
+    matrix, asked = np.array(stored["embedding"]), stored["asin"][::20]
+    tenth = dict(zip(asked, np.partition(matrix[::20] @ matrix.T, -11)[:, -11]))
+    asking = vectors.join(rows_of(spark, zip(asked), asin="string"), "asin")
+    found = index.search(asking).collect()
+    recall = np.mean([row.cosine >= tenth[row.product_asin] - 1e-4 for row in found])
+    share = index.comparisons(asking) / len(asked) / len(matrix)
+    assert len(found) == 10 * len(asked) and recall >= 0.9 and share <= 0.15
+
+
 def test_planted_rings_are_found_but_not_crowds_or_busy_customers(spark):
     """The reviews are made up: random ones, crowds, and rings of which half have cover reviews."""
     random, start = Random(5), date(2020, 1, 1)
