@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import possibly_repeated, skew_join
-from shelfloom.plans.overlap import PAIR, overlapping_pairs, set_digest, set_sizes, with_sizes
+from shelfloom.plans.overlap import PAIR, containment_links, set_digest, set_sizes
 from shelfloom.plans.staging import stage
 from shelfloom.schema import REVIEW_CONTENT
 
@@ -63,20 +63,15 @@ def _matches(reviews: DataFrame, min_shared: int, min_containment: float) -> Dat
         .where(F.col("shared") >= min_shared)
         .join(set_sizes(contents), "owner")
     )
-    smallest = F.min(F.struct("size", "owner")).alias("first")
-    firsts = stage(kinds.groupBy("kind").agg(smallest).select("kind", "first.owner", "first.size"))
+    smallest = F.min(F.struct("size", "owner", "shared")).alias("first")
+    firsts = stage(kinds.groupBy("kind").agg(smallest).select("kind", "first.*"))
     of_firsts = stage(skew_join(shared, firsts, "owner", "semi"))
-    across = overlapping_pairs(of_firsts, min_shared=min_shared)
-    across = stage(with_sizes(across.select(*PAIR, "shared"), firsts.drop("kind")))
+    limits = {"min_shared": min_shared, "min_containment": min_containment}
+    across = stage(containment_links(of_firsts, firsts.select("owner", "size"), **limits))
 
-    # A product that lies mostly within a kind's contents matches every product of that kind.
-    def is_within(size: str) -> Column:
-        return F.col("shared") >= min_containment * F.col(size)
-
-    own = kinds.join(firsts.select("owner"), "owner").where(is_within("size")).select("owner")
-    gathered = own.union(across.where(is_within("size1")).select("owner2")).union(
-        across.where(is_within("size2")).select("owner1")
-    )
+    # A first that does not match its own kind can only match a smaller product, which lies mostly
+    # within the kind's contents and so matches all of it.
+    own = firsts.where(F.col("shared") >= min_containment * F.col("size")).select("owner")
+    gathered = own.union(across.select(F.explode(F.array(*PAIR)))).distinct()
     leaders = firsts.join(gathered, "owner", "semi").select("kind", F.col("owner").alias("first"))
-    within = skew_join(kinds, leaders, "kind").select("owner", "first")
-    return within.union(across.where(is_within("size1") | is_within("size2")).select(*PAIR))
+    return skew_join(kinds, leaders, "kind").select("owner", "first").union(across)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import skew_join, union_all
 from shelfloom.plans.ordering import number_rows, top_k
 from shelfloom.plans.staging import Staged, stage, stage_measured
@@ -19,6 +20,8 @@ PAIR = ["owner1", "owner2"]
 RARE_ITEM_OWNERS = 32
 # An item with more owners than this is *common*. Its owners are joined in tiles of this size.
 TILE_OWNERS = 1000
+# How many leaders a set tries before it is paired with all that it is not yet connected with.
+LEADERS_TRIED = 8
 # Keeps rounding in fractional thresholds from raising a bound to the next integer.
 _SLACK = 1e-9
 
@@ -47,6 +50,32 @@ def overlapping_pairs(
     return _pairs(_rated(members, _popular_items(members)), owners, min_jaccard)
 
 
+def containment_links(
+    members: DataFrame, sizes: DataFrame, *, min_shared: int, min_containment: float
+) -> DataFrame:
+    """``owner1, owner2``: enough of the matching pairs to connect all that matches connect.
+
+    Two sets match if they share ``min_shared`` items, which are ``min_containment`` of the smaller
+    of their ``sizes``. Each set first tries a few leaders of its popular items. Of an item's
+    owners, the largest group that this connects is not paired again, so a large family costs about
+    its size instead of its square.
+    """
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_containment - _SLACK))
+    spares = {"spare1": needed - 1, "spare2": F.lit(min_shared - 1)}
+    owners = sizes.withColumns({"needed": needed, **spares})
+    popular = _popular_items(members)
+    rated = _rated(members, popular)
+    if not popular.count:
+        return _pairs(rated, owners).select(*PAIR)
+    crowded = stage(skew_join(rated.where(F.isnotnull("popularity")), sizes, "owner"))
+    tried = overlap_of_pairs(_with_leaders(crowded), members).select(*PAIR, "shared")
+    sized = with_sizes(tried, sizes).withColumn("size", F.least("size1", "size2"))
+    links = stage(sized.where(F.col("shared") >= needed).select(*PAIR))
+    marked = _with_insiders(crowded, links).select(*rated.columns)
+    apart = _pairs(stage(rated.where(F.isnull("popularity")).union(marked)), owners)
+    return links.union(apart.select(*PAIR))
+
+
 def best_partners(members: DataFrame, k: int, *, min_shared: int = 1) -> DataFrame:
     """``owner, rank, partner, shared``: each set's ``k`` best partners, the lesser first on ties.
 
@@ -114,6 +143,28 @@ def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.fillna(0, ["size1", "size2"])
 
 
+def _with_leaders(crowded: DataFrame) -> DataFrame:
+    """Each owner with those that lead most of its items. An item's are its smallest and a lot."""
+    lot = F.xxhash64("owner", "item")
+    smallest, drawn = (F.min(F.struct(*keys, "owner")).owner for keys in (["size", lot], [lot]))
+    leaders = crowded.groupBy("item").agg(F.array(smallest, drawn).alias("leaders"))
+    led = skew_join(crowded, leaders, "item").select("owner", F.explode("leaders")).toDF(*PAIR)
+    votes = led.where(F.col("owner1") != F.col("owner2")).groupBy(*PAIR).count()
+    order = [F.desc("count"), F.xxhash64(*PAIR)]
+    return top_k(votes, LEADERS_TRIED, within=["owner1"], order=order, rank="rank").select(*PAIR)
+
+
+def _with_insiders(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``inside`` the largest group of an item's owners that ``links`` connect."""
+    roots = connected_components(links).toDF("owner", "root")
+    root = F.ifnull("root", "owner")
+    grouped = stage(skew_join(crowded, roots, "owner", "left").withColumn("root", root))
+    groups = grouped.groupBy("item", "root").count()
+    largest = groups.groupBy("item").agg(F.max(F.struct("count", "root")).alias("largest"))
+    marks = {"inside": F.col("root") == F.col("largest.root"), "insiders": F.col("largest.count")}
+    return skew_join(grouped, largest, "item").withColumns(marks)
+
+
 def _partners_of_followers(common: DataFrame, k: int, min_shared: int) -> DataFrame:
     """``owner, partner, shared``: each follower's ``k`` best partners by ``common`` items alone."""
     kinds = stage(
@@ -176,8 +227,12 @@ def _popular_items(members: DataFrame) -> Staged:
 
 
 def _rated(members: DataFrame, popular: Staged) -> DataFrame:
-    """Add the ``popularity`` and ``standing`` of popular items; they are null for the others."""
-    return skew_join(members.select("owner", "item"), popular.as_lookup(), "item", "left")
+    """Add the ``popularity`` and ``standing`` of popular items; they are null for the others.
+
+    An item has no ``insiders`` yet, who are the owners that need not meet each other on it.
+    """
+    rated = skew_join(members.select("owner", "item"), popular.as_lookup(), "item", "left")
+    return rated.withColumns({"inside": F.lit(False), "insiders": F.lit(0)})
 
 
 def _pairs(rated: DataFrame, owners: DataFrame, min_jaccard: float = 0.0) -> DataFrame:
@@ -241,15 +296,22 @@ def _is_held(side: str) -> Column:
 
 
 def _meetings(tagged: DataFrame) -> DataFrame:
-    """Pair the owners that do not hold an item back, in tiles of bounded size."""
-    tiles = F.ceil(F.ifnull("popularity", F.lit(1)) / TILE_OWNERS).cast("int")
+    """Pair the owners that do not hold an item back, in tiles of bounded size.
+
+    An item's insiders fill its last tiles, which do not meet each other.
+    """
+    counts = F.ifnull("popularity", F.lit(1)) - F.col("insiders"), F.col("insiders")
+    outer, inner = (F.ceil(count / TILE_OWNERS).cast("int") for count in counts)
+    inside, lot = F.col("inside"), F.hash("owner")
+    tile = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    met = F.when(inside, outer).otherwise(outer + inner)
 
     def side(own: str, other: str) -> DataFrame:
         return tagged.where(~_is_held(own)).select(
             *("item", f"cut{own}", f"held{own}"),
             *(F.col(name).alias(name + own) for name in ("owner", "size", "needed", "popular")),
-            F.pmod(F.hash("owner"), tiles).alias(f"tile{own}"),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile{other}"),
+            tile.alias(f"tile{own}"),
+            F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))).alias(f"tile{other}"),
         )
 
     return side("1", "2").join(side("2", "1"), ["item", "tile1", "tile2"])
