@@ -12,14 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
-from shelfloom.jobs import retire, summaries
+from shelfloom.jobs import repair, retire, summaries
 from shelfloom.jobs.dashboard import run_dashboard, serve_requests
 from shelfloom.jobs.database import open_database_catalog, publish_catalog
 from shelfloom.jobs.load import LoadRefused, load_catalog
 from shelfloom.jobs.merge import copy_catalog, link_catalog, merge_feeds
 from shelfloom.models.embeddings import product_embeddings
 from shelfloom.models.nearest import nearest_products
-from shelfloom.operators.dump import classify, number_lines
+from shelfloom.operators.dump import RECORD_KINDS, classify, number_lines
 from shelfloom.operators.lookups import Selector
 from shelfloom.operators.quality import broken_rules
 from shelfloom.operators.rendering import record_lines
@@ -102,9 +102,8 @@ def _link(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Apply batches of feed rows to a store's catalog."""
-    paths = {feed: getattr(args, feed.name) for feed in _FEEDS}
-    batch = {feed: read_parquet(spark, path, feed) for feed, path in paths.items() if path}
-    log.info("published version %d", merge_feeds(TableStore(spark, args.store), batch).version)
+    merged = merge_feeds(TableStore(spark, args.store), _feeds(spark, args))
+    log.info("published version %d", merged.version)
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +127,20 @@ def _retire(spark: SparkSession, args: Namespace) -> None:
     log.info("the store is at version %d", after.version)
 
 
+def _repair_links(spark: SparkSession, args: Namespace) -> None:
+    """Restore a store's links from products to the ancestors of their categories."""
+    log.info("added %d links", repair.repair_category_links(TableStore(spark, args.store)).count())
+
+
+def _worklist(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the list of products that a dump and the feeds refer to, but nothing supplies."""
+    lines = number_lines(classify(read_dump(spark, args.input), *RECORD_KINDS))
+    batch = {feed: spark.createDataFrame([], feed.schema) for feed in _FEEDS} | _feeds(spark, args)
+    store, catalog = TableStore(spark, args.store), _catalog(spark, args)
+    missing = summaries.refresh_worklist(store, catalog.products, lines, batch)
+    log.info("%d products are missing", missing.count())
+
+
 def _export_dump(spark: SparkSession, args: Namespace) -> None:
     """Export a catalog as dump text."""
     write_records(record_lines(_catalog(spark, args)), args.output)
@@ -215,6 +228,11 @@ def _follow(spark: SparkSession, job: StreamJob, args: Namespace) -> None:
     job.start(TableStore(spark, args.store), **trigger).awaitTermination()
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> dict[Table, DataFrame]:
+    paths = {feed: getattr(args, feed.name) for feed in _FEEDS}
+    return {feed: read_parquet(spark, path, feed) for feed, path in paths.items() if path}
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     if args.catalog.startswith("jdbc:"):
         return open_database_catalog(_database(spark, args.catalog, args))
@@ -270,6 +288,8 @@ def _add_writing_commands(commands) -> None:
     _add(commands, "summarize", _summarize, _CATALOG, _LOGIN, _STORE, feeds[PRODUCT_FEED])
     _add(commands, "consolidate", _consolidate, _CATALOG, _LOGIN, _STORE)
     _add(commands, "retire", _retire, _DUMP, _STORE)
+    _add(commands, "repair_links", _repair_links, _STORE)
+    _add(commands, "worklist", _worklist, _CATALOG, _LOGIN, _DUMP, _STORE, *feeds.values())
 
     publish = _add(commands, "publish", _publish, _CATALOG, _LOGIN)
     publish.add_argument("--database", required=True, help="the JDBC URL to write to")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from shelfloom.operators import editions, feeds, review_analytics
-from shelfloom.plans.staging import scratch_scope
-from shelfloom.schema import Catalog, Table
+from shelfloom.operators import dump, editions, feeds, normalize, review_analytics, worklist
+from shelfloom.plans.staging import scratch_scope, stage
+from shelfloom.schema import CATEGORY_FEED, PRODUCT_FEED, REVIEW_FEED, Catalog, Table
 from shelfloom.sources.store import Snapshot, TableStore, refresh_table
 
 PRODUCT_REVIEW_SUMMARY = Table.of(
@@ -50,6 +52,16 @@ WORK_REVIEWS = Table.of(
     helpful="int",
 )
 
+CRAWL_WORKLIST = Table.of(
+    "crawl_worklist",
+    ("asin",),
+    asin="string",
+    listed_by="bigint",
+    feed_reviews="bigint",
+    feed_categories="bigint",
+    was_crawled="boolean",
+)
+
 
 def refresh_review_summary(store: TableStore, catalog: Catalog) -> DataFrame:
     """Replace the stored summary of each product's reviews, categories and neighbours."""
@@ -70,3 +82,13 @@ def refresh_works(store: TableStore, catalog: Catalog) -> Snapshot:
         works = draft.read(PRODUCT_WORKS)
         draft.replace(WORK_REVIEWS, editions.reviews_of_works(works, catalog.reviews))
         return draft.publish()
+
+
+def refresh_worklist(
+    store: TableStore, products: DataFrame, lines: DataFrame, batch: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """Replace the list of products that numbered dump ``lines`` and all three feeds leave open."""
+    judged = normalize.judge_records(stage(dump.records(lines)))
+    delivered = (batch[feed] for feed in (PRODUCT_FEED, REVIEW_FEED, CATEGORY_FEED))
+    missing = worklist.missing_products(products, judged, *delivered)
+    return refresh_table(store, CRAWL_WORKLIST, missing)

@@ -74,6 +74,25 @@ def full_paths(categories: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
 
 
+def missing_links(hierarchy: DataFrame, links: DataFrame) -> DataFrame:
+    """The links to ancestors that ``links`` imply but lack, with their least ``distance`` from one.
+
+    Only where a link's own parent is missing does a product climb, so sound paths cost one lookup.
+    """
+    key = ["product_asin", "category_id"]
+    parents = hierarchy.withColumnRenamed("child_category_id", "category_id")
+    lifted = skew_join(links, parents, "category_id").select("product_asin", "parent_category_id")
+    gaps = lifted.toDF(*key).join(links, key, "left_anti")
+    nodes = hierarchy.select(F.col("parent_category_id").alias("category_id")).distinct()
+    above = closure(nodes, hierarchy).withColumnRenamed("descendant_id", "category_id")
+    return (
+        skew_join(gaps, above, "category_id")
+        .groupBy("product_asin", F.col("ancestor_id").alias("category_id"))
+        .agg((F.min("distance") + 1).alias("distance"))
+        .join(links, key, "left_anti")
+    )
+
+
 def subtree_products(categories: DataFrame, hierarchy: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct pairs of a product and a category at or above one that it is linked to."""
     above = closure(categories, hierarchy).withColumnRenamed("descendant_id", "category_id")

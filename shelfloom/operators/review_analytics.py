@@ -195,3 +195,30 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
         .where(F.col("review_id") != F.col("original_review_id"))
         .select("review_id", "product_asin", "original_review_id", "copies")
     )
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Per cohort of customers with the same first month, and per month: who is still reviewing.
+
+    ``active_customers`` reviewed in that month, and ``remaining_customers`` in it or later. A month
+    in which nobody of the cohort is active has no row.
+    """
+    month, customer = F.col("month"), Window.partitionBy("customer_id")
+    active = reviews.groupBy("customer_id", F.trunc("review_date", "month").alias("month")).count()
+    span = {"cohort_month": F.min(month).over(customer), "last": F.max(month).over(customer)}
+    months = active.withColumns(span).groupBy("cohort_month", month).agg(
+        F.count("*").alias("active_customers"),
+        F.count_if(month == F.col("last")).alias("leaving"),
+        F.sum("count").alias("review_count"),
+    )
+    cohort = Window.partitionBy("cohort_month")
+    size = F.sum("leaving").over(cohort)
+    return months.select(
+        "cohort_month",
+        F.months_between(month, "cohort_month").cast("int").alias("months_since"),
+        size.alias("cohort_size"),
+        "active_customers",
+        F.sum("leaving").over(cohort.orderBy(month.desc())).alias("remaining_customers"),
+        "review_count",
+        (F.col("active_customers") / size).alias("retention"),
+    )

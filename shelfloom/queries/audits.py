@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom import schema
-from shelfloom.operators import feeds, quality
+from shelfloom.jobs.summaries import refresh_worklist
+from shelfloom.operators import dump, feeds, quality
 from shelfloom.plans.joins import union_all
-from shelfloom.queries.common import archived_lines, loaded_table
+from shelfloom.queries.common import archived_lines, loaded_table, new_store, numbered_lines
 from shelfloom.sources.tables import open_catalog, read_table
 
 # Feed rows have no serial id yet, so the rules on those ids do not apply to them.
@@ -97,3 +98,15 @@ def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A load silently keeps the first sighting; ``overruled`` counts those that disagree with it.
     """
     return quality.category_conflicts(archived_lines(spark, data_dir, "path"))
+
+
+def missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next crawl's worklist: the products that rows refer to, but that nothing supplies.
+
+    Loading drops the similar links, reviews and category links of such a product. Each row counts
+    them, and tells whether the product has a record that the load refuses.
+    """
+    tables = schema.PRODUCT_FEED, schema.REVIEW_FEED, schema.CATEGORY_FEED
+    batch = {feed: read_table(spark, data_dir, feed) for feed in tables}
+    lines = numbered_lines(spark, data_dir, *dump.RECORD_KINDS)
+    return refresh_worklist(new_store(spark), open_catalog(spark, data_dir).products, lines, batch)

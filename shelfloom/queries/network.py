@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.jobs.summaries import PRODUCT_WORKS, WORK_REVIEWS, refresh_works
-from shelfloom.operators import editions, graph, similarity
+from shelfloom.operators import associations, editions, graph, similarity
 from shelfloom.queries.common import new_store
 from shelfloom.schema import Catalog
 from shelfloom.sources.tables import open_catalog
@@ -120,3 +120,11 @@ def related_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.related_pair_overlap(
         catalog.related_products, catalog.product_category, catalog.reviews
     )
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which further product a set of products implies, for all sets that ten customers reviewed.
+
+    Sets have no size limit. Each gives a rule per member, with its support, confidence and lift.
+    """
+    return associations.association_rules(open_catalog(spark, data_dir).reviews)

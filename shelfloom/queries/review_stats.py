@@ -106,3 +106,12 @@ def approx_heavy_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = open_catalog(spark, data_dir)
     return sketches.heavy_reviewers(catalog.products, catalog.reviews)
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who first reviewed in one month come back in each later month.
+
+    ``retention`` is the active share of the cohort, and ``remaining_customers`` counts those who
+    review in that month or any later one.
+    """
+    return review_analytics.reviewer_retention(open_catalog(spark, data_dir).reviews)

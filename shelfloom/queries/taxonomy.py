@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfloom.jobs import merge, repair
 from shelfloom.operators import hierarchy
+from shelfloom.queries.common import new_store
+from shelfloom.schema import CATEGORY_HIERARCHY, PRODUCT_CATEGORY
 from shelfloom.sources.tables import open_catalog
 
 
@@ -35,3 +38,15 @@ def category_subtree_helpfulness(spark: SparkSession, data_dir: str) -> DataFram
     return hierarchy.subtree_helpfulness(
         catalog.categories, catalog.category_hierarchy, catalog.product_category, catalog.reviews
     )
+
+
+def repair_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category links, each once, after those to all missing ancestors are restored.
+
+    ``distance`` is 0 for a stored link, and else counts the edges up from the nearest stored one.
+    """
+    store = new_store(spark)
+    merge.link_catalog(data_dir, store, [PRODUCT_CATEGORY, CATEGORY_HIERARCHY])
+    added = repair.repair_category_links(store)
+    written = store.published().read(PRODUCT_CATEGORY)
+    return written.join(added, PRODUCT_CATEGORY.columns, "left").fillna(0, ["distance"])

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from shelfloom.queries import audits, merging, network, rankings, review_stats, taxonomy
+from shelfloom.queries import audits, exports, merging, network, rankings, review_stats, taxonomy
 from tests.samples import INPUT_TABLES, feed_review, product, product_version, write_tables
 from tests.support import assert_same_rows
 
@@ -305,3 +305,90 @@ def test_editions_are_joined_through_the_one_with_few_reviews(run):
         [(asin, "B", 3, 14, 1.07) for asin in "ABC"]
         + [("D", "D", 1, 7, 1.0), ("E", "E", 1, 7, 1.0), ("F", "F", 1, 0, None)],
     )
+
+
+def test_a_record_lists_fields_neighbours_deepest_paths_summary_and_reviews(run):
+    record = [
+        *("Id: 7", "ASIN: B", "title: Two lines", "group: Book", "salesrank: -1", "similar: 5 A C"),
+        *("|Root[10]|a b[30]", "|Root[10]|Last[20]"),
+        "reviews: total: 0 downloaded: 2 avg rating: 4.50",
+        "2020-01-09 cutomer: Z rating: 5 votes: 3 helpful: 2",
+        "2020-01-01 cutomer: C rating: 4 votes: 0 helpful: 0",
+    ]
+    bare = ["Id: 8", "ASIN: A", "title: Title", "group: Book", "salesrank: 3", "similar: 0 B"]
+    assert_same_rows(
+        run(
+            exports.catalog_to_dump,
+            [review("B", "Z", on=8, votes=3, helpful=2), review("B", rating=4)],
+            products=[
+                (7, "B", "Two\nlines", "Book", None, None, 2, Decimal("4.5"), 5, 0),
+                product("A", 8, salesrank=3),
+            ],
+            categories=[(1, 10, "Root"), (3, 20, "Last"), (2, 30, "a|b")],
+            category_hierarchy=[(1, 2), (1, 3)],
+            product_category=[("B", 3), ("B", 1), ("B", 2)],
+            related_products=[("B", "C"), ("A", "B")],
+        ),
+        [(7, *line) for line in enumerate(record, 1)] + [(8, *line) for line in enumerate(bare, 1)],
+    )
+
+
+def test_a_removed_pair_counts_for_both_its_ends(run):
+    assert_same_rows(
+        run(
+            merging.retire_products,
+            [review("A"), review("A"), review("B")],
+            "Id: 1\nASIN: A\nId: 2\nASIN: B\nId: 2\nASIN: B\ntitle: Back again\nId: 3\nASIN: X",
+            products=[product(asin) for asin in "ABC"],
+            product_category=[("A", 1), ("B", 1), ("B", 2)],
+            related_products=[("A", "B"), ("A", "C"), ("B", "C")],
+        ),
+        [("A", True, 0, 0, 0, 5), ("B", False, 1, 2, 1, 1), ("C", False, 0, 0, 1, 1)],
+    )
+
+
+def test_only_loadable_records_list_or_supply_a_product(run):
+    dump = "Id: 1\nASIN: D\ntitle: T\ngroup: G\nsimilar: 4 X X S F\nId: 2\nASIN: X\nsimilar: 1 N"
+    versions = [product_version(seq, "F", similar=["X", None, "Z" * 21]) for seq in (1, 2)]
+    assert_same_rows(
+        run(
+            audits.missing_products,
+            dump=dump,
+            products=[product("S")],
+            product_feed=[*versions, product_version(3, "Y", title="", similar=["N"])],
+            review_feed=[*map(feed_review, (1, 1, 2, 3, 4), ("Y", "Y", "Y", "s", "D"))],
+            category_feed=[(seq, "X", 5 + seq // 3, "Name", None) for seq in (1, 2, 3)],
+        ),
+        [("X", 2, 0, 2, True), ("Y", 0, 2, 0, True), ("s", 0, 1, 0, False)],
+    )
+
+
+def test_a_restored_link_counts_from_the_nearest_stored_one(run):
+    assert_same_rows(
+        run(
+            taxonomy.repair_category_links,
+            category_hierarchy=[(1, 2), (2, 3), (3, 4), (4, 5), (7, 8), (8, 7)],
+            product_category=[("A", 5), ("A", 5), ("A", 2), ("B", 7), ("C", 99)],
+        ),
+        [("A", 5, 0), ("A", 4, 1), ("A", 3, 2), ("A", 2, 0), ("A", 1, 1)]
+        + [("B", 7, 0), ("B", 8, 1), ("C", 99, 0)],
+    )
+
+
+def test_a_customer_remains_through_the_months_between_two_reviews(run):
+    days = {"X": [30, 30, 31], "Y": [0, 91], "Z": [5], "L": [59]}
+    reviews = [review(customer=customer, on=on) for customer in days for on in days[customer]]
+    assert_same_rows(
+        run(review_stats.reviewer_retention, reviews),
+        [(day(0), 0, 3, 3, 3, 4, 1.0), (day(0), 1, 3, 1, 2, 1, 1 / 3)]
+        + [(day(0), 3, 3, 1, 1, 1, 1 / 3), (day(31), 0, 1, 1, 1, 1, 1.0)],
+    )
+
+
+def test_a_rule_needs_ten_baskets_and_its_lift_counts_all(run):
+    audiences = {"A": range(20), "B": range(10), "C": [*range(9), 30], "D": range(20, 40)}
+    reviews = [review(asin, f"C{n}") for asin in audiences for n in audiences[asin]]
+    assert_same_rows(
+        run(network.product_association_rules, reviews * 2),
+        [("A", "B", 2, 10, 0.5, 2.0), ("B", "A", 2, 10, 1.0, 2.0)],
+    )

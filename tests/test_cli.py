@@ -7,6 +7,7 @@ import pytest
 
 from shelfloom import schema
 from shelfloom.cli import main
+from shelfloom.jobs.summaries import CRAWL_WORKLIST
 from shelfloom.sources.jdbc import in_process_database
 from shelfloom.sources.store import TableStore
 from shelfloom.sources.tables import open_catalog
@@ -139,3 +140,20 @@ def test_the_nearest_of_one_product_are_all_others_if_few(run, small_store, tmp_
     assert run("nearest", "A001", "--catalog", small_store, "--output", tmp_path / "near") == 0
     (exported,) = (tmp_path / "near").glob("*.csv")
     assert [line[:6] for line in exported.read_text().split()[1:]] == [f"A001,{n}" for n in "1234"]
+
+
+def test_repairing_links_twice_adds_them_once(spark, run, tmp_path, caplog):
+    tables = {schema.CATEGORY_HIERARCHY: [(1, 2)], schema.PRODUCT_CATEGORY: [("A", 2)]}
+    store = tmp_path / "store"
+    assert run("link", "--tables", write_tables(tmp_path, tables), "--store", store) == 0
+    for added in (1, 0):
+        assert run("repair_links", "--store", store) == 0
+        assert f"added {added} links" in caplog.text
+    assert_same_rows(open_catalog(spark, str(store)).product_category, [("A", 1), ("A", 2)])
+
+
+def test_the_worklist_of_a_dump_without_feeds(spark, run, small_dump, small_store, tmp_path):
+    inputs = "--catalog", small_store, "--input", small_dump
+    assert run("worklist", *inputs, "--store", tmp_path) == 0
+    worklist = TableStore(spark, tmp_path).published().read(CRAWL_WORKLIST)
+    assert_same_rows(worklist, [("A000", 1, 0, 0, True), ("Z999", 1, 0, 0, False)])

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfloom.operators.associations import frequent_sets
 from shelfloom.plans import distances, ordering, overlap
 from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import absent_from, skew_join
@@ -206,6 +207,46 @@ def test_partners_assured_by_rare_items_spare_the_busy_ones(spark, monkeypatch,
     assert sum(pairings) < in_full / 10
 
 
+def test_a_large_family_is_connected_without_pairing_it(spark, monkeypatch, pairings):
+    monkeypatch.setattr(overlap, "TILE_OWNERS", 50)
+    random = Random(3)
+    family = [set(random.sample(range(24), random.randint(10, 16))) for _ in range(1500)]
+    scattered = [set(random.sample(range(100, 160), random.randint(9, 12))) for _ in range(220)]
+    sets = [*family, *scattered, {0, 1, 2, *range(-9, 0)}, {*range(12), *range(-40, -20)}]
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    rows = stage(rows_of(spark, members, owner="int", item="int"))
+    limits = {"min_shared": 3, "min_containment": 0.6}
+    found = overlap.containment_links(rows, overlap.set_sizes(rows), **limits).collect()
+
+    def groups(links) -> list[int]:
+        group = list(range(len(sets)))
+        for one, other in links:
+            if group[one] != group[other]:
+                low, high = sorted((group[one], group[other]))
+                group = [low if own == high else own for own in group]
+        return group
+
+    pairs = combinations(enumerate(sets), 2)
+    matching = {(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 3 * min(len(x), len(y))}
+    assert {(min(link), max(link)) for link in found} <= matching
+    assert groups(found) == groups(matching)
+    in_full = sum(count**2 for count in Counter(item for _, item in members).values())
+    assert sum(pairings) < in_full / 100
+
+
+def test_frequent_sets_equal_counting_every_subset(spark):
+    random = Random(4)
+    baskets = [random.sample("ABCDEFGHI", random.randint(1, 8)) for _ in range(70)]
+    baskets.append([*"ABCDEFGHI", *(f"P{n}" for n in range(3000))])
+    reviews = [(asin, f"C{n}") for n, basket in enumerate(baskets) for asin in basket]
+    subsets = (subset for size in range(1, 10) for subset in combinations("ABCDEFGHI", size))
+    counted = [(own, sum({*own} <= {*basket} for basket in baskets)) for own in subsets]
+    found = frequent_sets(rows_of(spark, reviews, product_asin="string", customer_id="string"))
+    expected = [(subset, support) for subset, support in counted if support >= 10]
+    assert max(len(subset) for subset, _ in expected) >= 5
+    assert_same_rows([((*sorted(asins),), support) for asins, support in found.collect()], expected)
+
+
 def test_best_partners_of_a_hundred_thousand_equal_sets(spark):
     """All pairs would be five billion."""
     members = spark.range(300_000).selectExpr("id DIV 3 AS owner", "id % 3 AS item")
