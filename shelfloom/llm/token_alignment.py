@@ -10,7 +10,7 @@ The last A token and the last B token of a group end together, and are *linked*.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,7 +31,6 @@ from shelfloom.llm.batches import (
     owners,
     raw_bytes,
     sums,
-    text_function,
     text_slices,
 )
 from shelfloom.llm.token_groups import TEXT_START, Fragment, Runs, TokenizerPair
@@ -127,12 +126,26 @@ class Alignment:
         counts = self.link_counts().toArrow().sort_by(order)
         a_ids, b_ids, *known = (column.to_numpy() for column in counts.columns)
         shared = self.runs.sparkSession.sparkContext.broadcast((_links(a_ids, b_ids), *known))
-        returns = ", ".join(f"{name} long" for name in FIGURES)
-        return text_function(lambda: partial(_figures, *shared.value), returns)("tokens")
+
+        @F.arrow_udf(", ".join(f"{name} long" for name in FIGURES))
+        def figures_of(tokens: pa.Array) -> pa.Array:
+            return _figures(Runs.unpack(tokens), *shared.value)
+
+        return figures_of("tokens")
 
     def spelled(self) -> Column:
         """A run as the ASCII bytes ``a1,a2|b1;a3|b2,b3``."""
-        return text_function(partial(_speller, len(self.widths)), "binary")("tokens")
+        # After a token stands a comma or, if the side changes, the sign of the side that ends.
+        signed = (b"%d%c" % (at, sign) for at in range(len(self.widths) // 2) for sign in b",|,;")
+        entries = self.runs.sparkSession.sparkContext.broadcast(pa.array(signed))
+
+        @F.arrow_udf("binary")
+        def spell(tokens: pa.Array) -> pa.Array:
+            runs = Runs.unpack(tokens)
+            data, borders = raw_bytes(entries.value.take(2 * runs.tokens + runs.changes_side()))
+            return pc.binary_slice(binaries(data, borders[runs.borders]), 0, -1)
+
+        return spell("tokens")
 
 
 def _whole(batches: Batches, pair: TokenizerPair, memo: WorkerMemo) -> Iterator[pa.RecordBatch]:
@@ -246,8 +259,7 @@ def _count_links(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from totals.to_batches()
 
 
-def _figures(known: np.ndarray, counts: np.ndarray, best: np.ndarray, packed: pa.Array) -> pa.Array:
-    runs = Runs.unpack(packed)
+def _figures(runs: Runs, known: np.ndarray, counts: np.ndarray, best: np.ndarray) -> pa.Array:
     last_a, last_b = runs.last_tokens()
     links = pc.dictionary_encode(_links(runs.tokens[last_a] >> 1, runs.tokens[last_b] >> 1))
     at = np.searchsorted(known, links.dictionary.to_numpy())[links.indices.to_numpy()]
@@ -256,15 +268,3 @@ def _figures(known: np.ndarray, counts: np.ndarray, best: np.ndarray, packed: pa
     sizes = [np.diff(runs.borders) - n_b, n_b, n_groups, n_groups]
     scores = [sums(best[at], groups), sums(counts[at], groups)]
     return pa.StructArray.from_arrays(sizes + scores, FIGURES)
-
-
-def _speller(tokens: int) -> Callable[[pa.Array], pa.Array]:
-    # After a token stands a comma or, if the side changes, the sign of the side that ends.
-    entries = pa.array(b"%d%c" % (at, sign) for at in range(tokens // 2) for sign in b",|,;")
-
-    def spell(packed: pa.Array) -> pa.Array:
-        runs = Runs.unpack(packed)
-        data, borders = raw_bytes(entries.take(2 * runs.tokens + runs.changes_side()))
-        return pc.binary_slice(binaries(data, borders[runs.borders]), 0, -1)
-
-    return spell
