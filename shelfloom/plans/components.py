@@ -22,13 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    moved = F.count_if("moved")
-    state = stage_measured(_large_star(downward), moved=moved)
+    state = stage_measured(downward)
     while True:
-        state = state.replaced_by(_small_star(state.rows), moved=moved)
+        state = state.replaced_by(_large_star(state.compact()))
+        state = state.replaced_by(_small_star(state.compact()), moved=F.count_if("moved"))
         if not state.metrics["moved"]:
             return state.rows.select("high", "low").toDF("node", "component")
-        state = state.replaced_by(_large_star(state.rows))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -83,8 +83,18 @@ class Staged:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES))
-        return self.bytes < int(limit)
+        return self.bytes < self._limit
+
+    @property
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+    def compact(self) -> DataFrame:
+        """The rows, in one partition if they are a few megabytes, for steps of linear cost.
+
+        Joins and aggregates of such a partition need no shuffle, which would cost more than they.
+        """
+        return self.rows.coalesce(1) if 4 * self.bytes < self._limit else self.rows
 
     def as_lookup(self) -> DataFrame:
         """The rows, marked for broadcast if their measured bytes allow it."""
