@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.llm import jaccard_tasks as tasks
@@ -153,15 +153,22 @@ class JaccardJoin:
         return rewritten.union(leaders).withColumn("group", group)
 
     def _blocks(self, members: DataFrame, pivots: DataFrame) -> Staged:
-        """``block, unit, settled, pivot, part, tokens, members``; the tokens are the pivot's."""
+        """``block, unit, settled, pivot, crowded, part, members`` and the pivot's ``tokens``.
+
+        A family is ``crowded`` if it has more than two unsettled blocks.
+        """
         members, load = stage(members), F.sum(_MEMBER_LOAD + F.size("changed"))
         is_large = (load > self.block_load) & (F.count("*") > 1)
         groups = members.groupBy("group").agg(F.when(is_large, F.min("set_id")).alias("unit"))
         placed = skew_join(members, groups.dropna(), "group", "left").fillna(_NO_UNIT, ["unit"])
         parts = (F.floor(load / self.block_load) + 1).alias("parts")
+        many = F.bool_or((F.col("unit") == _NO_UNIT) & (F.col("parts") > 2))
+        families = placed.groupBy("pivot", "unit").agg(parts)
+        families = families.withColumn("crowded", many.over(Window.partitionBy("pivot")))
+        part = F.pmod(F.xxhash64("set_id"), "parts").alias("part")
         blocks = (
-            skew_join(placed, placed.groupBy("pivot", "unit").agg(parts), ["pivot", "unit"])
-            .groupBy("pivot", "unit", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
+            skew_join(placed, families, ["pivot", "unit"])
+            .groupBy("pivot", "unit", "crowded", part)
             .agg(
                 F.min("set_id").alias("block"),
                 F.collect_list(F.struct("set_id", "copies", "size", "changed")).alias("members"),
@@ -172,7 +179,7 @@ class JaccardJoin:
         return stage_measured(
             skew_join(blocks, pivots, "pivot").withColumns({"settled": settled, "unit": unit}),
             sets=F.sum(F.size("members")),
-            split=F.count_if(~F.col("settled") & (F.col("part") > 1)),
+            crowded=F.count_if("crowded"),
         )
 
     def _index(self, blocks: DataFrame) -> DataFrame:
@@ -228,33 +235,34 @@ class JaccardJoin:
     def _answers(self, candidates: DataFrame) -> DataFrame:
         """``set_id, partner, links``: edges that span the components, and rows to add to counts."""
         pivots = candidates.select(F.col("set_id").alias("pivot"), "tokens")
-        blocks = self._blocks(self._members(candidates), pivots)
-        answers, tries = _implied(blocks.rows), _FIRST_TRIES
-
-        def regrouped(open_blocks: DataFrame) -> Staged:
-            members = open_blocks.select("pivot", F.inline("members"))
-            return self._blocks(_regrouped(members, answers), pivots)
-
-        if blocks.metrics["split"] and not self.count_links:
-            answers = answers.union(self._compared(_with_next_part(blocks.rows)))
-            blocks = regrouped(blocks.rows)
+        first = self._blocks(self._members(candidates), pivots)
+        blocks, sets, tries = first.rows, first.metrics["sets"] or 0, _FIRST_TRIES
+        answers = _implied(blocks)
+        if first.metrics["crowded"] and not self.count_links:
+            crowded, others = blocks.where("crowded"), blocks.where("NOT crowded")
+            answers = answers.union(self._compared(_with_next_part(crowded)))
+            blocks = others.unionByName(self._resettled(crowded, answers).rows)
         while True:
-            pairs = stage_measured(self._unit_pairs(blocks.rows), cost=F.sum("cost"))
-            cost_per_set = (pairs.metrics["cost"] or 0) / (blocks.metrics["sets"] or 1)
-            allowed = tries * _ALLOWED_SHARE * self.block_load / _MEMBER_LOAD
-            if self.count_links or cost_per_set <= allowed:
-                return answers.union(self._compared(_meetings(pairs.rows, blocks.rows)))
+            pairs = stage_measured(self._unit_pairs(blocks), cost=F.sum("cost"))
+            allowed = sets * tries * _ALLOWED_SHARE * self.block_load / _MEMBER_LOAD
+            if self.count_links or (pairs.metrics["cost"] or 0) <= allowed:
+                return answers.union(self._compared(_meetings(pairs.rows, blocks)))
             order = [F.desc("other_blocks"), F.xxhash64("unit", "other_unit", F.lit(tries))]
             tried = stage(top_k(pairs.rows, tries, within=["unit"], order=order, rank="attempt"))
-            answers = answers.union(self._compared(_meetings(tried, blocks.rows, tries)))
+            answers = answers.union(self._compared(_meetings(tried, blocks, tries)))
             done = tried.where(F.col("other_blocks") <= tries)
             left = pairs.rows.join(done, ["unit", "other_unit"], "left_anti")
             ends = left.select(F.explode(F.array("unit", "other_unit")).alias("unit"))
             units = stage_measured(ends.distinct())
             if not units.count:
                 return answers
-            blocks = regrouped(skew_join(blocks.rows, units.as_lookup(), "unit", "left_semi"))
-            tries *= _MORE_TRIES
+            still_open = self._resettled(skew_join(blocks, units.as_lookup(), "unit"), answers)
+            blocks, sets, tries = still_open.rows, still_open.metrics["sets"], tries * _MORE_TRIES
+
+    def _resettled(self, blocks: DataFrame, answers: DataFrame) -> Staged:
+        """New blocks of the same sets, in which all that ``answers`` connect counts as a group."""
+        members = _regrouped(blocks.select("pivot", F.inline("members")), answers)
+        return self._blocks(members, blocks.select("pivot", "tokens").dropDuplicates(["pivot"]))
 
     def _compared(self, meetings: DataFrame) -> DataFrame:
         compare = partial(tasks.compare_blocks, percent=self.percent)
