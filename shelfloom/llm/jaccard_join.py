@@ -114,7 +114,8 @@ class JaccardJoin:
         )
         answers = self._answers(candidates)
 
-        grouped = stage(_regrouped(candidates.select("set_id", "fingerprint", "first"), answers))
+        names = candidates.select("set_id", "fingerprint", "first")
+        grouped = stage_measured(_regrouped(names, answers)).compact()
         leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
         totals = answers.groupBy("set_id").agg(F.sum("links").alias("links"))
         linked = skew_join(grouped.drop("first"), leaders, "group").join(totals, "set_id", "left")
@@ -157,7 +158,7 @@ class JaccardJoin:
 
         A family is ``crowded`` if it has more than two unsettled blocks.
         """
-        members, load = stage(members), F.sum(_MEMBER_LOAD + F.size("changed"))
+        members, load = stage_measured(members).compact(), F.sum(_MEMBER_LOAD + F.size("changed"))
         is_large = (load > self.block_load) & (F.count("*") > 1)
         groups = members.groupBy("group").agg(F.when(is_large, F.min("set_id")).alias("unit"))
         placed = skew_join(members, groups.dropna(), "group", "left").fillna(_NO_UNIT, ["unit"])
@@ -224,9 +225,9 @@ class JaccardJoin:
         pairs = gathered.mapInArrow(probe, "one long, two long").distinct()
 
         figures = F.count("*").alias("blocks"), F.sum(F.size("members")).alias("sets")
-        sizes = blocks.groupBy("unit").agg(F.struct(*figures, "unit"))
+        sizes = stage_measured(blocks.groupBy("unit").agg(F.struct(*figures, "unit").alias("size")))
         for end in ("one", "two"):
-            pairs = skew_join(pairs, sizes.toDF(end, f"{end}_size"), end)
+            pairs = skew_join(pairs, sizes.as_lookup().toDF(end, f"{end}_size"), end)
         small, large = F.least("one_size", "two_size"), F.greatest("one_size", "two_size")
         cost = 1.0 * small.sets * large.sets + _MEETING_COST * small.blocks * large.blocks
         sized = pairs.select(small.unit, large.unit, large.blocks, cost)
@@ -244,8 +245,7 @@ class JaccardJoin:
             blocks = others.unionByName(self._resettled(crowded, answers).rows)
         while True:
             pairs = stage_measured(self._unit_pairs(blocks), cost=F.sum("cost"))
-            allowed = sets * tries * _ALLOWED_SHARE * self.block_load / _MEMBER_LOAD
-            if self.count_links or (pairs.metrics["cost"] or 0) <= allowed:
+            if self.count_links or not self._is_worth_a_round(pairs, sets * tries):
                 return answers.union(self._compared(_meetings(pairs.rows, blocks)))
             order = [F.desc("other_blocks"), F.xxhash64("unit", "other_unit", F.lit(tries))]
             tried = stage(top_k(pairs.rows, tries, within=["unit"], order=order, rank="attempt"))
@@ -259,6 +259,13 @@ class JaccardJoin:
             still_open = self._resettled(skew_join(blocks, units.as_lookup(), "unit"), answers)
             blocks, sets, tries = still_open.rows, still_open.metrics["sets"], tries * _MORE_TRIES
 
+    def _is_worth_a_round(self, pairs: Staged, tries_of_all: int) -> bool:
+        """Whether ``pairs`` cost more than the tries would, and than one meeting in every task."""
+        block = self.block_load / _MEMBER_LOAD
+        partitions = int(pairs.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        allowed = block * max(tries_of_all * _ALLOWED_SHARE, partitions * block)
+        return (pairs.metrics["cost"] or 0) > allowed
+
     def _resettled(self, blocks: DataFrame, answers: DataFrame) -> Staged:
         """New blocks of the same sets, in which all that ``answers`` connect counts as a group."""
         members = _regrouped(blocks.select("pivot", F.inline("members")), answers)

@@ -114,7 +114,6 @@ def test_recall_against_aligning_every_document_with_every_item(spark):
     matches = Decontaminator().matches(documents(spark, map(" ".join, texts)), benchmark)
     found = {row[:2] for row in matches.where("leaked").collect() if row.doc_id in edits}
     planted, caught = (Counter(edits[doc_id] for doc_id, _ in pairs) for pairs in (true, found))
-    print(caught, "of", planted)
     assert found <= true and len(true) > 240
     assert all(caught[plan] >= 0.95 * planted[plan] > 0 for plan in edits.values())
 

@@ -116,7 +116,6 @@ def test_comparisons_grow_in_proportion_to_a_family_around_the_threshold(spark,
         sizes = [(0, count), *((count + n, 1) for n in range(5))]
         assert_same_rows(found.groupBy("component_id").count(), sizes)
         spent.append(comparisons.value)
-    print(spent)
     assert spent[1] < 6 * spent[0]
 
 
