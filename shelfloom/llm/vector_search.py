@@ -54,6 +54,7 @@ def search(
     A row with a null anywhere, or with arrays of unequal length, takes no part. A repeated row is
     found as often as it occurs, and of the queries that share an id the least is asked. An empty
     input gives no rows. ``tile_postings`` sizes shards and blocks, and does not change the result.
+    Weights so large that a score could leave 62 bits fail the job rather than rank wrongly.
     """
     if k < 1 or tile_postings < 1:
         raise ValueError("k and tile_postings must be positive")
