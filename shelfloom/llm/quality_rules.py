@@ -73,6 +73,9 @@ def apply_rules(
 ) -> DataFrame:
     """Measure every ``text`` and judge it by ``rules``.
 
+    The default ``stop_words`` cover four languages. A clean text of 50 words in any other fails
+    ``few_stop_words``, unless its stop words are passed or that rule is left out.
+
     Returns one row per input row, repeated ones included: the ``carry`` columns, ``failed_rules``
     in the table's order, ``kept``, and these counts.
 
