@@ -156,19 +156,23 @@ class JaccardJoin:
     def _blocks(self, members: DataFrame, pivots: DataFrame) -> Staged:
         """``block, unit, settled, pivot, crowded, part, members`` and the pivot's ``tokens``.
 
-        A family is ``crowded`` if it has more than two unsettled blocks.
+        A family is ``crowded`` if it has more than two unsettled blocks. Only the few groups and
+        families that overflow a block are looked up, so the members' changes are shuffled once.
         """
         members, load = stage_measured(members).compact(), F.sum(_MEMBER_LOAD + F.size("changed"))
         is_large = (load > self.block_load) & (F.count("*") > 1)
         groups = members.groupBy("group").agg(F.when(is_large, F.min("set_id")).alias("unit"))
-        placed = skew_join(members, groups.dropna(), "group", "left").fillna(_NO_UNIT, ["unit"])
+        units = stage_measured(groups.dropna()).as_lookup()
+        placed = skew_join(members, units, "group", "left").fillna(_NO_UNIT, ["unit"])
         parts = (F.floor(load / self.block_load) + 1).alias("parts")
         many = F.bool_or((F.col("unit") == _NO_UNIT) & (F.col("parts") > 2))
         families = placed.groupBy("pivot", "unit").agg(parts)
         families = families.withColumn("crowded", many.over(Window.partitionBy("pivot")))
+        split = stage_measured(families.where("parts > 1 OR crowded")).as_lookup()
         part = F.pmod(F.xxhash64("set_id"), "parts").alias("part")
         blocks = (
-            skew_join(placed, families, ["pivot", "unit"])
+            skew_join(placed, split, ["pivot", "unit"], "left")
+            .fillna({"parts": 1, "crowded": False})
             .groupBy("pivot", "unit", "crowded", part)
             .agg(
                 F.min("set_id").alias("block"),
