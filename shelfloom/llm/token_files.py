@@ -67,11 +67,12 @@ def write_tokens(
     if not 0 <= end_id <= np.iinfo(encoder.dtype).max:
         raise ValueError(f"end id {end_id} does not fit into {encoder.dtype}")
     (root / "shards").make_folder()
-    memo, location = WorkerMemo(spark), str(root)
+    # As a broadcast, the tokenizer is parsed once per worker rather than once per task.
+    shared, memo, location = spark.sparkContext.broadcast(encoder), WorkerMemo(spark), str(root)
 
     def write_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        files, task = _shard_folder(location), TaskContext.get().partitionId()
-        pending = (_encoded(rows, encoder, memo.entries, end_id) for rows in by_text_size(batches))
+        files, task, own = _shard_folder(location), TaskContext.get().partitionId(), shared.value
+        pending = (_encoded(rows, own, memo.entries, end_id) for rows in by_text_size(batches))
         for place, first in enumerate(pending):
             name = f"{task:06d}-{place:04d}-{uuid4().hex[:12]}"
             sizes = _write_shard(files, name, chain([first], pending), shard_tokens)
