@@ -6,13 +6,16 @@ with few reviews towards 0, which is also the effect of anything unseen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.models.customer_blocks import customer_blocks
 from shelfloom.plans.joins import skew_join
 from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.tasks import split_busy
 from shelfloom.schema import HIGHEST_RATING, LOWEST_RATING
 
 
@@ -60,7 +63,7 @@ def fit_effects(
         alone = F.col("residual") / F.col("diagonal")
         solved = stage(equations.withColumn("product_effect", alone))
     else:
-        solved = _conjugate_gradients(pairs, equations, ridge, tolerance)
+        solved = _solve(pairs, equations, ridge, tolerance)
     products = solved.select("product_asin", "review_count", "product_effect")
     unexplained = F.sum(F.col("excess") - F.col("n") * F.col("product_effect"))
     customers = (
@@ -89,27 +92,44 @@ def _product_equations(pairs: DataFrame, ridge: float) -> DataFrame:
     )
 
 
-def _multiply(pairs: DataFrame, state: DataFrame, ridge: float) -> DataFrame:
-    """Add ``image``, the system's matrix times the column ``guess``."""
+def _solve(pairs: DataFrame, equations: DataFrame, ridge: float, tolerance: float) -> DataFrame:
+    """Solve the equations. Only customers too busy for one task are shuffled in every step."""
+    ordinary, busy = split_busy(pairs.select("product_asin", "customer_id", "n"), "customer_id")
+    if busy is not None:
+        busy = stage(busy)
+    image = (F.col("review_count") + ridge) * F.col("guess") - F.col("absorbed")
+    with customer_blocks(ordinary, ridge) as absorbed_in_blocks:
+
+        def multiply(state: DataFrame) -> DataFrame:
+            absorbed = absorbed_in_blocks(state)
+            if busy is not None:
+                parts = absorbed.unionByName(_absorbed(busy, state, ridge))
+                absorbed = parts.groupBy("product_asin").agg(F.sum("absorbed").alias("absorbed"))
+            return state.join(absorbed, "product_asin").withColumn("image", image).drop("absorbed")
+
+        return _conjugate_gradients(equations, multiply, tolerance)
+
+
+def _absorbed(pairs: DataFrame, state: DataFrame, ridge: float) -> DataFrame:
+    """Per product, what its customers' leniency has ``absorbed`` of the column ``guess``."""
     leniency = (
         skew_join(pairs, state.select("product_asin", "guess"), "product_asin")
         .groupBy("customer_id")
         .agg((F.sum(F.col("n") * F.col("guess")) / (F.sum("n") + ridge)).alias("leniency"))
     )
-    absorbed = (
+    return (
         skew_join(pairs, leniency, "customer_id")
         .groupBy("product_asin")
         .agg(F.sum(F.col("n") * F.col("leniency")).alias("absorbed"))
     )
-    image = (F.col("review_count") + ridge) * F.col("guess") - F.col("absorbed")
-    return state.join(absorbed, "product_asin").withColumn("image", image).drop("absorbed")
 
 
 def _conjugate_gradients(
-    pairs: DataFrame, equations: DataFrame, ridge: float, tolerance: float
+    equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
     """Solve for ``product_effect`` in the form of Chronopoulos and Gear, with one pass per step.
 
+    ``multiply`` adds ``image``, the system's matrix times the column ``guess``.
     The matrix has a non-negative inverse, so no effect is further from the solution than the
     largest ratio of a residual to its row sum.
     """
@@ -120,7 +140,7 @@ def _conjugate_gradients(
     rows, last_norm, step = state.rows, None, 1.0
     while rows.agg(error).first()[0] > tolerance:
         state = state.replaced_by(
-            _multiply(pairs, rows.withColumn("guess", residual / F.col("diagonal")), ridge),
+            multiply(rows.withColumn("guess", residual / F.col("diagonal"))),
             norm=F.sum(residual * guess),
             curvature=F.sum(F.col("image") * guess),
         )
