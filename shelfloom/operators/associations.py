@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfloom.plans.joins import skew_join, union_all
 from shelfloom.plans.overlap import overlapping_pairs, set_sizes
-from shelfloom.plans.staging import stage, stage_measured
+from shelfloom.plans.staging import stage, stage_bulky, stage_measured
 
 
 def frequent_sets(reviews: DataFrame, min_support: int = 10) -> DataFrame:
     """``asins, support`` for each set of any size that ``min_support`` customers all reviewed."""
-    reviewed = stage(reviews.select("product_asin", "customer_id").distinct().toDF("owner", "item"))
+    reviewed = reviews.select("product_asin", "customer_id").toDF("owner", "item")
+    reviewed = stage_bulky(reviewed.distinct())
     singles = stage_measured(set_sizes(reviewed).where(F.col("size") >= min_support))
-    members = stage(skew_join(reviewed, singles.as_lookup(), "owner", "left_semi"))
+    members = stage_bulky(skew_join(reviewed, singles.as_lookup(), "owner", "left_semi"))
     pairs = stage(overlapping_pairs(members, min_shared=min_support))
     following = pairs.select("owner1", "owner2").toDF("last", "owner")
 
@@ -30,7 +31,10 @@ def frequent_sets(reviews: DataFrame, min_support: int = 10) -> DataFrame:
     while candidates.count:
         asked = skew_join(holders, candidates.as_lookup(), "asins")
         held = asked.join(members, ["owner", "item"], "left_semi")
-        holders = stage(held.select(F.array_append("asins", F.col("owner")).alias("asins"), "item"))
+        grown = F.array_append("asins", F.col("owner")).alias("asins")
+        holders = stage_bulky(held.select(grown, "item"))
+        # A set is extended by the last product of a sibling, whose holders are all at hand.
+        members = holders.select(F.element_at("asins", -1).alias("owner"), "item")
         counted = holders.groupBy("asins").agg(F.count("*").alias("support"))
         levels.append(stage(counted.where(F.col("support") >= min_support)))
         candidates = candidates.replaced_by(_extensions(levels[-1], following))
