@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.operators.hierarchy import full_paths
 from shelfloom.operators.reports import both_ways
 from shelfloom.plans.joins import skew_join, union_all
-from shelfloom.plans.ordering import running_counts
-from shelfloom.plans.staging import stage
+from shelfloom.plans.staging import stage, stage_bulky, stage_measured
 from shelfloom.schema import Catalog
 
 _OPENING = "Id: "
@@ -49,14 +53,65 @@ def record_lines(catalog: Catalog) -> DataFrame:
 
 
 def numbered_in_records(lines: DataFrame) -> DataFrame:
-    """``source_id, line_no, line_text`` of rendered records, from ``read_dump`` of their files."""
+    """``source_id, line_no, line_text`` of rendered records, from ``read_dump`` of their files.
+
+    No line is shuffled. Those that continue a record from an earlier block get its id and their
+    offset from a summary with one row per block.
+    """
+    numbered, key = stage_bulky(_numbered_in_blocks(lines)), ["file_name", "block"]
+    ends = numbered.groupBy(*key).agg(
+        F.count("*").alias("lines"), F.max(F.struct("record", "line_no", "source_id")).alias("last")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    start = (F.col("before") + F.col("lines") - F.col("last.line_no")).alias("start")
+    opened = F.when(F.col("last.record") > 0, F.struct("last.source_id", start))
+    carried = (
+        ends.withColumn("before", F.zeroifnull(F.sum("lines").over(earlier)))
+        .withColumn("open", F.last(opened, ignorenulls=True).over(earlier))
+        .select(*key, "open.source_id", F.col("before") - F.col("open.start"))
+        .toDF(*key, "open_id", "offset")
+    )
+    continues = F.col("record") == 0
+    completed = numbered.join(stage_measured(carried).as_lookup(), key).select(
+        F.when(continues, F.col("open_id")).otherwise(F.col("source_id")).alias("source_id"),
+        (F.col("line_no") + F.when(continues, F.col("offset")).otherwise(0)).alias("line_no"),
+        "line_text",
+    )
+    return completed.where(F.isnotnull("line_no"))
+
+
+def _numbered_in_blocks(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record`` within its block, with its ``source_id`` and ``line_no`` there.
+
+    The lines before a block's first opening are record 0.
+    """
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for batch in filter(len, batches):
+            names, blocks = batch["file_name"], batch["block"].to_numpy()
+            other_file = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+            borders = [0, *np.flatnonzero(other_file | (np.diff(blocks) != 0)) + 1, len(batch)]
+            for first, end in zip(borders, borders[1:]):
+                if block != (block := (names[first].as_py(), blocks[first])):
+                    record, line_no, source_id = 0, 0, pa.nulls(1, pa.int64())
+                run = batch[first:end]
+                opens = run["source_id"].is_valid().to_numpy(zero_copy_only=False)
+                owner = np.cumsum(opens)
+                ids = pa.concat_arrays([source_id, run["source_id"].drop_null()])
+                starts = np.append(-line_no, np.flatnonzero(opens))
+                places = np.arange(len(run)) - starts[owner] + 1
+                added = [ids.take(owner), pa.array(record + owner), pa.array(places)]
+                yield pa.record_batch(run.columns[:3] + added, [*run.column_names, *counters])
+                record, line_no, source_id = record + owner[-1], places[-1], ids[-1:]
+
+    counters = "record", "line_no"
     opens = F.col("line_text").startswith(_OPENING)
-    counted = running_counts(lines, {"line": F.lit(True), "record": opens}, within=["file_name"])
-    source_id = F.substring_index("line_text", " ", -1).cast("bigint").alias("source_id")
-    record = ["record", "file_name"]
-    openings = counted.where(opens).select(*record, source_id, F.col("line").alias("first"))
-    line_no = (F.col("line") - F.col("first") + 1).alias("line_no")
-    return skew_join(counted, openings, record).select("source_id", line_no, "line_text")
+    opened = F.when(opens, F.substring_index("line_text", " ", -1).cast("bigint"))
+    marked = lines.select("file_name", "block", "line_text", opened.alias("source_id"))
+    columns = "file_name string, block long, line_text string, source_id long"
+    return marked.mapInArrow(number, f"{columns}, record long, line_no long")
 
 
 def _fields(catalog: Catalog) -> DataFrame:
