@@ -13,6 +13,7 @@ from shelfloom.functions.numbers import rounded_ratio
 from shelfloom.operators.reports import POSITIVE_RATING, daily_totals, with_group
 from shelfloom.plans.joins import possibly_repeated, skew_join, union_all
 from shelfloom.plans.staging import stage
+from shelfloom.plans.tasks import Tasks
 from shelfloom.schema import REVIEW_CONTENT, Catalog
 
 
@@ -71,33 +72,35 @@ def review_bursts(
 def rating_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews, distinct customers and products, and mean rating by group and year, with subtotals.
 
-    The two distinct counts take separate routes, each from rows that are already reduced. In one
-    cube over the reviews, Spark would copy every review twelve times.
+    The two distinct counts take separate routes, each from rows that are already reduced and dealt
+    by what is counted, so that subtotals need no shuffle. In one cube over the reviews, Spark would
+    copy every review twelve times.
     """
-    cell = ["group_name", "review_year"]
-    dated = reviews.withColumn("review_year", F.year("review_date"))
-    per_product = dated.groupBy("product_asin", "review_year").agg(
-        F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")
-    )
-    volume = (
-        with_group(per_product, products)
-        .cube(*cell)
-        .agg(
-            F.grouping_id().alias("level"),
-            F.sum("review_count").alias("review_count"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.count_distinct("product_asin").alias("product_count"),
-        )
-    )
-    audience = (
-        with_group(dated, products)
-        .select(*cell, "customer_id")
-        .distinct()
-        .cube(*cell)
-        .agg(
-            F.grouping_id().alias("level"), F.count_distinct("customer_id").alias("reviewer_count")
+    cell, tasks = ["group_name", "review_year"], Tasks.of(reviews)
+    year = F.year("review_date").alias("review_year")
+    dated = reviews.select("product_asin", "customer_id", "rating", year)
+    grouped = with_group(dated, tasks.lookup(products))
+    level = F.col("level")
+    blanked = {
+        "group_name": F.when(level < 2, F.col("group_name")),
+        "review_year": F.when(level % 2 == 0, F.col("review_year")),
+    }
+
+    def at_all_levels(key: str, distinct: str, **amounts: Column) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in amounts]
+        return (
+            tasks.sums(grouped, key, *cell, **amounts)
+            .withColumn("level", F.explode(F.lit([0, 1, 2, 3])))
+            .withColumns(blanked)
+            .groupBy(key, "level", *cell)
+            .agg(*sums)
+            .groupBy("level", *cell)
+            .agg(F.count(key).alias(distinct), *sums)
         )
-    )
+
+    figures = {"review_count": F.lit(1), "rating_sum": F.col("rating")}
+    volume = at_all_levels("product_asin", "product_count", **figures)
+    audience = at_all_levels("customer_id", "reviewer_count", reviews=F.lit(1)).drop("reviews")
     counts = ["review_count", "reviewer_count", "product_count"]
     merged = (
         union_all([volume, audience])
