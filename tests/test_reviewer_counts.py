@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql
 
 COUNTING = [
     "ambiguous_title_candidates",
+    "dashboard",
 ]
 
 
