@@ -10,6 +10,7 @@ from shelfloom.plans.components import connected_components
 from shelfloom.plans.joins import possibly_repeated, skew_join
 from shelfloom.plans.overlap import PAIR, containment_links, set_digest, set_sizes
 from shelfloom.plans.staging import stage
+from shelfloom.plans.tasks import Tasks
 from shelfloom.schema import REVIEW_CONTENT
 
 
@@ -21,8 +22,11 @@ def works_of_products(
     Two products match if they share ``min_shared`` distinct review contents, which are at least
     ``min_containment`` of those of the one with fewer. A work is all that chains of matches join.
     """
-    known = skew_join(reviews, products.select("asin").toDF("product_asin"), "product_asin", "semi")
-    roots = connected_components(_matches(known, min_shared, min_containment)).toDF("asin", "root")
+    tasks = Tasks.of(reviews)
+    asins = tasks.lookup(products.select("asin").toDF("product_asin"))
+    known = skew_join(reviews, asins, "product_asin", "semi")
+    matches = _matches(known, tasks, min_shared, min_containment)
+    roots = connected_components(matches).toDF("asin", "root")
     rank = F.when(F.col("salesrank") > 0, F.col("salesrank"))
     standing = F.min(F.struct(rank.isNull(), rank, "asin")).alias("standing")
     editions = products.groupBy("asin").agg(standing).join(roots, "asin", "left")
@@ -33,8 +37,10 @@ def works_of_products(
 
 def reviews_of_works(works: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review content once per ``work_asin``."""
-    placed = skew_join(reviews, works.withColumnRenamed("asin", "product_asin"), "product_asin")
-    return placed.select("work_asin", *REVIEW_CONTENT).distinct()
+    tasks, columns = Tasks.of(reviews), ["work_asin", *REVIEW_CONTENT]
+    of_products = tasks.lookup(works.withColumnRenamed("asin", "product_asin"))
+    placed = skew_join(reviews, of_products, "product_asin")
+    return tasks.by(placed.select(*columns), *columns).distinct()
 
 
 def work_figures(works: DataFrame, work_reviews: DataFrame) -> DataFrame:
@@ -48,15 +54,18 @@ def work_figures(works: DataFrame, work_reviews: DataFrame) -> DataFrame:
     return skew_join(works, figures, "work_asin").select("asin", *figures.columns)
 
 
-def _matches(reviews: DataFrame, min_shared: int, min_containment: float) -> DataFrame:
+def _matches(
+    reviews: DataFrame, tasks: Tasks, min_shared: int, min_containment: float
+) -> DataFrame:
     """Enough matching pairs to join every work, without pairing all editions of a large one.
 
     Take the products whose shared contents are the same. The one with fewest contents matches
     whatever any of them matches, so it alone looks for partners among the other kinds.
     """
     item = F.struct(*REVIEW_CONTENT).alias("item")
-    contents = stage(reviews.select(F.col("product_asin").alias("owner"), item).distinct())
-    shared = stage(possibly_repeated(contents, ["item"]))
+    shown = reviews.select(F.col("product_asin").alias("owner"), item)
+    contents = stage(tasks.by(shown, "owner", "item").distinct())
+    shared = stage(possibly_repeated(contents, ["item"], tasks))
     kinds = stage(
         shared.groupBy("owner")
         .agg(set_digest().alias("kind"), F.count("*").alias("shared"))
