@@ -79,7 +79,7 @@ def rating_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
     cell, tasks = ["group_name", "review_year"], Tasks.of(reviews)
     year = F.year("review_date").alias("review_year")
     dated = reviews.select("product_asin", "customer_id", "rating", year)
-    grouped = with_group(dated, tasks.lookup(products))
+    grouped = with_group(dated, products, Tasks.of_join(reviews, products))
     level = F.col("level")
     blanked = {
         "group_name": F.when(level < 2, F.col("group_name")),

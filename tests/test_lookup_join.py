@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.plans import tasks
 from shelfloom.plans.joins import lookup_join
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -40,3 +40,8 @@ def test_a_busy_key_is_spread_and_nothing_is_sorted(facts, labels):
 def test_the_larger_side_sets_the_number_of_tasks(spark, facts):
     few = spark.range(3)
     assert tasks.Tasks.of_join(few, facts) == tasks.Tasks.of_join(facts, few) == tasks.Tasks(24)
+
+
+def test_a_session_with_many_partitions_adds_no_tasks(spark, facts, labels):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert lookup_join(facts, labels, "key", tasks.Tasks(3)).rdd.getNumPartitions() == 3

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 import pytest
 
+from shelfloom.plans import tasks
 from shelfloom.plans.tasks import Tasks
 from shelfloom.queries import all_queries, expected_sql
-from tests.support import assert_matches_sql
+from shelfloom.schema import PRODUCTS, REVIEWS
+from tests.samples import product, write_tables
+from tests.support import assert_matches_sql, final_plan
 
 COUNTING = [
     "ambiguous_title_candidates",
@@ -21,3 +27,14 @@ def test_reviewers_are_counted_in_tasks_sized_by_the_reviews(spark, awkward_dir,
     monkeypatch.setattr(Tasks, "of", lambda rows: sized.append(rows) or Tasks(3))
     assert_matches_sql(all_queries()[name](spark, awkward_dir), expected_sql(name), awkward_dir)
     assert ["customer_id" in rows.columns for rows in sized] == [True]
+
+
+@pytest.mark.parametrize("name", ["top_reviewers_by_group", "rating_rollup"])
+def test_more_products_are_hashed_in_more_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 100)
+    products = [product(f"P{n}", n, group=f"G{n % 3}") for n in range(1300)]
+    reviews = [(n, f"P{n % 2 * n}", f"C{n % 307}", 5, date(2020, 1, 1), 0, 0) for n in range(900)]
+    folder = write_tables(tmp_path, {PRODUCTS: products, REVIEWS: reviews})
+    result = all_queries()[name](spark, folder)
+    assert_matches_sql(result, expected_sql(name), folder)
+    assert re.search(r"hashpartitioning\(product_asin#\d+, _piece#\d+, 13\)", final_plan(result))
