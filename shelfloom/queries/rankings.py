@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators import reports
+from shelfloom.plans.staging import stage
 from shelfloom.sources.tables import open_catalog
 
 
@@ -69,7 +70,7 @@ def top_products_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame
     A review is positive from three stars up. One such review is enough to rank.
     """
     catalog = open_catalog(spark, data_dir)
-    totals = reports.positive_totals(catalog.reviews)
+    totals = stage(reports.positive_totals(catalog.reviews))
     return reports.top_products_by_helpfulness(catalog.products, totals)
 
 
@@ -88,7 +89,7 @@ def top_categories_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFra
     A review counts for a category and again for each child that its product is linked to.
     """
     catalog = open_catalog(spark, data_dir)
-    totals = reports.positive_totals(catalog.reviews)
+    totals = stage(reports.positive_totals(catalog.reviews))
     return reports.top_categories_by_helpfulness(
         totals, catalog.product_category, catalog.categories, catalog.category_hierarchy
     )
